@@ -9,7 +9,7 @@ from starmart.functions.measures import row_count, totals
 from starmart.models.reports import TALLIES, response_rates, tally_responses
 from starmart.models.states import complaints_per_100k
 from starmart.operators.frames import union_all
-from starmart.operators.gapfill import fill_gaps, scaffold
+from starmart.operators.gapfill import fill_gaps
 
 CUBE_ATTRIBUTES = ("year_number", "product_group", "census_region", "submission_channel")
 
@@ -73,25 +73,29 @@ def dashboard_cube(facts: DataFrame, states: DataFrame) -> DataFrame:
     return cube.selectExpr("total_level", "* EXCEPT (total_level)")
 
 
-def daily_volume(facts: DataFrame, products: DataFrame, dates: DataFrame) -> DataFrame:
+def daily_volume(facts: DataFrame, dates: DataFrame) -> DataFrame:
     """Complaints for every day and product group, with trailing 7-day and 28-day totals."""
-    groups = products.select("product_group").where("product_group IS NOT NULL").distinct()
-    day = F.col("received_date").alias("date_day")
-    counts = facts.groupBy(day, "product_group").agg(row_count("complaint_count"))
-    cells = scaffold(dates.select("date_day", "is_weekend"), groups)
+    counts = (
+        facts.where("product_group IS NOT NULL")
+        .groupBy(F.col("received_date").alias("date_day"), "product_group")
+        .agg(row_count("complaint_count"))
+    )
     by_day = Window.partitionBy("product_group").orderBy("date_day")
-    trailing = {
-        f"count_{days}_days": F.sum("complaint_count").over(by_day.rowsBetween(1 - days, 0))
+    trailing = (
+        F.sum("complaint_count").over(by_day.rowsBetween(1 - days, 0)).alias(f"count_{days}_days")
         for days in (7, 28)
-    }
-    series = fill_gaps(cells, counts, ["date_day", "product_group"], ["complaint_count"])
-    return series.withColumns(trailing)
+    )
+    return (
+        fill_gaps(counts, ["product_group"], dates.select("date_day"))
+        .join(dates, "date_day")
+        .select("date_day", "product_group", "is_weekend", "complaint_count", *trailing)
+    )
 
 
 def calendar_activity(facts: DataFrame, dates: DataFrame) -> DataFrame:
     """The date dimension with each day's complaints, for a calendar view that shows silent days."""
     tallies = tally_responses(facts, [F.col("received_date").alias("date_day")])
-    return fill_gaps(dates, tallies, ["date_day"], TALLIES)
+    return dates.join(tallies, "date_day", "left").fillna(0, subset=list(TALLIES))
 
 
 def _cells(report: DataFrame, *axis: str) -> DataFrame:

@@ -4,11 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def surrogate_key(*columns: str) -> Column:
-    """A 32-character digest that depends on the columns' text alone and is never null.
+def surrogate_key(name: str, *qualifiers: str) -> Column:
+    """A 32-character digest that depends on the columns' text alone; null only if ``name`` is.
 
-    Each part is prefixed with its length, so that no two combinations spell the same input: not
-    ``("a-b", "c")`` and ``("a", "b-c")``, nor a null and any text.
+    Each qualifier is prefixed with its length, so that no two combinations spell the same input:
+    not ``("a-b", "c")`` and ``("a", "b-c")``, nor a null and any text.
     """
-    parts = (f"coalesce(concat(octet_length({name}), ':', {name}), '-')" for name in columns)
-    return F.expr(f"md5(concat({', '.join(parts)}))")
+    parts = [f"coalesce(concat(octet_length({part}), ':', {part}), '-')" for part in qualifiers]
+    return F.expr(f"md5({' || '.join([*parts, name])})")

@@ -16,14 +16,16 @@ _ZONED_TIME = (
 )
 
 
-def strip_spaces(text: Column | str) -> Column:
-    """The text without leading and trailing space separators."""
-    return F.btrim(text, F.lit(SPACE_SEPARATORS))
+def strip_spaces(column: str) -> Column:
+    """The column's text without leading and trailing space separators."""
+    # Trimming by a set of characters is many times slower, and ASCII text has only one of them.
+    is_ascii = f"length({column}) = octet_length({column})"
+    return F.expr(f"if({is_ascii}, trim({column}), btrim({column}, '{SPACE_SEPARATORS}'))")
 
 
-def trimmed(text: Column | str) -> Column:
-    """The text without padding, or null if nothing is left."""
-    return F.nullif(strip_spaces(text), F.lit(""))
+def trimmed(column: str) -> Column:
+    """The column's text without padding, or null if nothing is left."""
+    return F.nullif(strip_spaces(column), F.lit(""))
 
 
 def folded(text: Column | str) -> Column:

@@ -50,7 +50,7 @@ def fit_relief_model(
         weightCol="weight",
         regParam=1 / (prior_variance * examples.agg(F.sum("weight")).first()[0]),
         standardization=False,
-        tol=1e-5,
+        maxIter=15,
     )
     examples = examples.withColumn("label", F.col("label").cast("double"))
     learner.fit(_with_features(examples, feature_slots)).save(path)

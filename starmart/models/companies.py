@@ -46,7 +46,7 @@ def canonical_company_names(staged: DataFrame, overrides: DataFrame) -> DataFram
 
 def company_key() -> Column:
     """The key of ``company_name``, or null without one."""
-    return F.when(F.expr("company_name IS NOT NULL"), surrogate_key("company_name"))
+    return surrogate_key("company_name")
 
 
 def dim_company(names: DataFrame) -> DataFrame:

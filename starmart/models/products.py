@@ -1,7 +1,6 @@
 """Products and the dashboard groups that they belong to."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from starmart.functions.keys import surrogate_key
 from starmart.sources.tables import DIM_PRODUCT, PRODUCT_GROUPS
@@ -14,7 +13,7 @@ def with_product_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 def product_key() -> Column:
     """The key of ``product`` and ``sub_product``, or null without a product."""
-    return F.when(F.expr("product IS NOT NULL"), surrogate_key("product", "sub_product"))
+    return surrogate_key("product", "sub_product")
 
 
 def dim_product(staged: DataFrame, groups: DataFrame) -> DataFrame:

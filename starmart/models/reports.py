@@ -13,11 +13,13 @@ from starmart.functions.dates import month_start
 from starmart.functions.measures import row_count, totals
 from starmart.models.companies import company_key
 from starmart.models.states import complaints_per_100k
-from starmart.operators.gapfill import fill_gaps, scaffold
+from starmart.operators.gapfill import fill_gaps
 from starmart.sources import tables
 
 TALLIES = ("complaint_count", "timely_count", "relief_count")
 
+_GROUP = tuple(tables.GROUP_COLUMNS)
+
 
 def tally_responses(facts: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Per key, the complaints and how many were timely or relieved. Tallies can be added up."""
@@ -61,44 +63,51 @@ def company_scorecard(facts: DataFrame, companies: DataFrame | None = None) -> D
     return scores.selectExpr(*tables.COMPANY_SCORECARD.columns)
 
 
-def groups_in_use(products: DataFrame) -> DataFrame:
-    """The distinct ``product_group, display_order`` pairs; unmapped products give two nulls."""
-    return products.select(*tables.GROUP_COLUMNS).distinct()
-
-
 def monthly_tallies(facts: DataFrame) -> DataFrame:
-    """Tallies for each month, ``product_group`` and ``display_order`` that has complaints."""
+    """Tallies for each month, ``product_group`` and ``display_order`` among facts with a product."""
     month = month_start("received_date").alias("month_start_date")
-    return tally_responses(facts, [month, *tables.GROUP_COLUMNS])
+    return tally_responses(facts.where("product IS NOT NULL"), [month, *_GROUP])
 
 
-def monthly_trends(tallies: DataFrame, products: DataFrame, dates: DataFrame) -> DataFrame:
-    """Complaints and response rates for every calendar month and every group among ``products``.
+def monthly_trends(tallies: DataFrame, dates: DataFrame) -> DataFrame:
+    """Complaints and response rates for every calendar month and every group that has complaints.
 
     An empty month counts 0 and has null rates: there is no rate over no complaints.
     """
-    keys = ["month_start_date", "product_group"]
-    figures = tallies.groupBy(*keys).agg(*totals("complaint_count"), *response_rates())
-    months = dates.select("month_start_date", "year_month").distinct()
-    cells = scaffold(months, groups_in_use(products))
-    filled = fill_gaps(cells, figures, keys, ["complaint_count"])
-    return filled.selectExpr(*tables.MONTHLY_TRENDS.columns)
+    return _by_group(tallies, dates.select("month_start_date")).selectExpr(
+        "month_start_date",
+        "date_format(month_start_date, 'yyyy-MM') AS year_month",
+        *_GROUP,
+        "complaint_count",
+        "try_divide(timely_count, complaint_count) AS timely_response_rate",
+        "try_divide(relief_count, complaint_count) AS relief_rate",
+    )
 
 
-def state_summary(facts: DataFrame, products: DataFrame, states: DataFrame) -> DataFrame:
+def state_summary(facts: DataFrame, states: DataFrame) -> DataFrame:
     """Complaints, rate per resident and response breakdown for every jurisdiction and group.
 
-    ``facts`` carry ``product_group``. Those that cannot be placed on the map count nowhere.
+    ``facts`` carry their product and its group. Those that cannot be placed count nowhere.
     """
-    keys = ["state_code", "product_group"]
     by_bucket = (
         F.expr(f"count_if(response_bucket = '{bucket}') AS {name}")
         for bucket, name in zip(tables.RESPONSE_BUCKETS, tables.BUCKET_COUNTS)
     )
-    counts = facts.groupBy(*keys).agg(row_count("complaint_count"), *by_bucket)
-    cells = scaffold(states, groups_in_use(products))
+    counts = (
+        facts.where("product IS NOT NULL")
+        .groupBy("state_code", *_GROUP)
+        .agg(row_count("complaint_count"), *by_bucket)
+    )
     return (
-        fill_gaps(cells, counts, keys, ["complaint_count", *tables.BUCKET_COUNTS])
+        _by_group(counts, states.select("state_code"))
+        .join(states, "state_code")
         .withColumn("complaints_per_100k", complaints_per_100k())
         .selectExpr(*tables.STATE_SUMMARY.columns)
     )
+
+
+def _by_group(counts: DataFrame, axis: DataFrame) -> DataFrame:
+    """Unmapped products show as a null group, for a check to trip over, but are not counted."""
+    (point,) = axis.columns
+    mapped_only = counts.withColumn(point, F.expr(f"if(product_group IS NULL, NULL, {point})"))
+    return fill_gaps(mapped_only, _GROUP, axis)

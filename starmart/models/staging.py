@@ -36,15 +36,7 @@ def received_from(first_date: date) -> Column:
 
 def clean(raw: DataFrame, *extra: Column) -> DataFrame:
     """The staged columns of every raw row, followed by any ``extra`` expressions over raw."""
-    return raw.select(*_staged_columns(), *extra)
-
-
-def _state_code(state: str) -> Column:
-    code = F.upper(trimmed(state))
-    standard = code
-    for spelling, meaning in STATE_SPELLINGS.items():
-        standard = F.when(code == spelling, meaning).otherwise(standard)
-    return standard
+    return raw.select(*_staged_columns(), *extra).replace(STATE_SPELLINGS, subset=["state_code"])
 
 
 @cache
@@ -59,7 +51,7 @@ def _staged_columns() -> list[Column]:
         "sub_issue": trimmed("sub_issue"),
         "tags": trimmed("tags"),
         "company_name_raw": trimmed("company"),
-        "state_code": _state_code("state"),
+        "state_code": F.upper(trimmed("state")),
         "zip_code": trimmed("zip_code"),
         "submission_channel": trimmed("submitted_via"),
         "company_response": trimmed("company_response_to_consumer"),

@@ -101,8 +101,7 @@ class Star:
     @cached_property
     def monthly_trends(self) -> DataFrame:
         """The monthly report."""
-        tallies = reports.monthly_tallies(self.group_facts)
-        return reports.monthly_trends(tallies, self.dim_product, self.dim_date)
+        return reports.monthly_trends(reports.monthly_tallies(self.group_facts), self.dim_date)
 
     @cached_property
     def company_scorecard(self) -> DataFrame:
@@ -112,4 +111,4 @@ class Star:
     @cached_property
     def state_summary(self) -> DataFrame:
         """The jurisdiction report."""
-        return reports.state_summary(self.group_facts, self.dim_product, self.dim_state)
+        return reports.state_summary(self.group_facts, self.dim_state)

@@ -1,4 +1,4 @@
-"""Making aggregates gap-free, so that a chart shows a zero where nothing happened."""
+"""Making counts gap-free, so that a chart shows a zero where nothing happened."""
 
 from collections.abc import Sequence
 
@@ -6,21 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def scaffold(axis: DataFrame, series: DataFrame) -> DataFrame:
-    """Every row of ``axis`` once for each row of ``series``.
+def fill_gaps(counts: DataFrame, series: Sequence[str], axis: DataFrame) -> DataFrame:
+    """Every series in ``counts`` at every point of ``axis``, with zeros where it has no row.
 
-    ``series`` is a chart's legend, such as the product groups of a hand-kept lookup. It travels as
-    one array, so it must not be something that grows with the data.
+    ``axis`` has one column, such as a calendar's months, and must not grow with the data: it
+    travels as one array. ``counts`` has at most one row per series and point, and its remaining
+    columns are the counts. A row off the axis is left out, though its series still appears.
     """
-    legend = series.agg(F.collect_list(F.struct(*series.columns))).scalar()
-    return axis.select("*", F.inline(legend))
-
-
-def fill_gaps(
-    cells: DataFrame, measures: DataFrame, keys: Sequence[str], counts: Sequence[str]
-) -> DataFrame:
-    """The measures of every cell. Missing ``counts`` are 0; other missing measures stay null.
-
-    Measures outside the cells are left out, and a cell with a null key matches nothing.
-    """
-    return cells.join(measures, list(keys), "left").fillna(0, subset=list(counts))
+    (point,) = axis.columns
+    measures = [name for name in counts.columns if name not in (*series, point)]
+    cell = f"struct({point}, {', '.join(measures)})"
+    empty_cell = f"struct(gap AS {point}, {', '.join(f'0L AS {name}' for name in measures)})"
+    gaps = f"transform(array_except(points, cells.{point}), gap -> {empty_cell})"
+    points = axis.agg(F.collect_set(point)).scalar()
+    return (
+        counts.withColumn("on_axis", F.array_contains(points, F.col(point)))
+        .groupBy(*series)
+        .agg(F.expr(f"collect_list(if(on_axis, {cell}, NULL)) AS cells"))
+        .withColumn("points", points)
+        .selectExpr(*series, f"inline_outer(concat(cells, {gaps}))")
+        .where(f"{point} IS NOT NULL")
+    )

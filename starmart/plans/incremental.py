@@ -1,18 +1,19 @@
 """Keeping stored tables current from later loads, without rebuilding them.
 
-Every function takes a batch of staged rows and a ``batch_id`` that names it. The first batch
-creates the tables. Applied batches are recorded per table, so after a failure the same calls can
-simply be made again. The result does not depend on how rows are split or ordered into batches.
+Every job takes a batch of staged rows and a ``batch_id`` that names it. The first batch creates the
+tables. Applied batches are recorded per table, so after a failure the same calls can simply be made
+again. The result does not depend on how rows are split or ordered into batches.
 
 Keep these tables in a warehouse of their own: they carry more columns than those of a full build.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import in_months
+from starmart.functions.dates import in_months, utc_date
 from starmart.functions.measures import row_count
 from starmart.models import reports
 from starmart.models.companies import company_key, with_company_name
@@ -22,9 +23,10 @@ from starmart.models.responses import with_response_flags
 from starmart.models.versions import newest_versions
 from starmart.session import concurrently
 from starmart.sources import tables
-from starmart.sources.merge import BatchId, merge_batch
+from starmart.sources.merge import Merger
 from starmart.sources.tables import Table, typed
-from starmart.sources.warehouse import Warehouse, months_in
+from starmart.sources.upsert import KeyedTable
+from starmart.sources.warehouse import BatchId, Warehouse, months_in
 
 _LOAD_SPAN = typed("timestamp", "first_loaded_at", "last_loaded_at")
 COMPANY_SPELLINGS = Table(
@@ -32,11 +34,12 @@ COMPANY_SPELLINGS = Table(
 )
 TRACKED_COMPANIES = Table(tables.DIM_COMPANY.name, {**tables.DIM_COMPANY.columns, **_LOAD_SPAN})
 
-# These keep every staged column, since any may settle a tie with a row that arrives later.
-CURRENT_COMPLAINTS = Table("current_complaints", tables.STAGED_COLUMNS, month_of="received_date")
+# Every staged column is kept, since any may settle a tie with a row that arrives later.
+_VERSION = {**tables.STAGED_COLUMNS, "load_date": "date"}
+CURRENT_COMPLAINTS = Table("current_complaints", _VERSION, month_of="received_date")
 CURRENT_FACT = Table(
     tables.FCT_COMPLAINTS.name,
-    {**tables.FCT_COMPLAINTS.columns, **tables.STAGED_COLUMNS},
+    {**tables.FCT_COMPLAINTS.columns, **_VERSION},
     month_of="received_date",
 )
 
@@ -46,6 +49,11 @@ MONTHLY_TALLIES = Table(
 )
 
 
+def current_fact(warehouse: Warehouse) -> KeyedTable:
+    """The fact that :func:`merge_into_fact` keeps, with one row per complaint."""
+    return KeyedTable(warehouse, CURRENT_FACT, "complaint_id")
+
+
 def merge_into_fact(
     warehouse: Warehouse,
     batch: DataFrame,
@@ -54,11 +62,14 @@ def merge_into_fact(
     groups: DataFrame,
 ) -> None:
     """Insert new complaints into the fact, update changed ones, and extend both dimensions."""
-    facts = with_fact_columns(batch, overrides).selectExpr(*CURRENT_FACT.columns)
+
+    def as_facts(versions: DataFrame) -> DataFrame:
+        return with_fact_columns(versions, overrides)
+
     concurrently(
         warehouse.spark,
         [
-            lambda: _keep_newest(warehouse, CURRENT_FACT, facts, batch_id),
+            lambda: _keep_newest(current_fact(warehouse), batch, batch_id, as_facts),
             lambda: upsert_companies(warehouse, batch, batch_id, overrides),
             lambda: add_products(warehouse, batch, batch_id, groups),
         ],
@@ -66,8 +77,8 @@ def merge_into_fact(
 
 
 def read_current_fact(warehouse: Warehouse) -> DataFrame:
-    """The fact kept by :func:`merge_into_fact`, with its names and each version's load time."""
-    fact = warehouse.read(CURRENT_FACT).selectExpr(*tables.FCT_COMPLAINTS.columns, "loaded_at")
+    """The current facts, with the names that their keys lead to and the time of their load."""
+    fact = current_fact(warehouse).read().selectExpr(*tables.FCT_COMPLAINTS.columns, "loaded_at")
     named = with_dimension_names(
         fact, warehouse.read(TRACKED_COMPANIES), warehouse.read(tables.DIM_PRODUCT)
     )
@@ -79,44 +90,46 @@ def upsert_companies(
 ) -> None:
     """Add the batch's new companies to the dimension, and update those that it mentions again.
 
-    The spellings seen so far are kept too, so that a known one is never counted twice.
+    Each batch's spellings are logged, so that one seen before is not counted a second time.
     """
     load_span = (
         F.expr("min(first_loaded_at) AS first_loaded_at"),
         F.expr("max(last_loaded_at) AS last_loaded_at"),
     )
-    mentions = batch.where("company_name_raw IS NOT NULL").selectExpr(
-        "company_name_raw", "loaded_at AS first_loaded_at", "loaded_at AS last_loaded_at"
-    )
-    seen = with_company_name(mentions.groupBy("company_name_raw").agg(*load_span), overrides)
-
-    def merged_spellings(stored: DataFrame) -> DataFrame:
-        return stored.unionByName(seen).groupBy("company_name_raw", "company_name").agg(*load_span)
 
-    def merged_companies(stored: DataFrame) -> DataFrame:
+    def merged(stored: DataFrame) -> DataFrame:
+        spellings = (
+            batch.where("company_name_raw IS NOT NULL")
+            .withColumns(dict.fromkeys(_LOAD_SPAN, F.col("loaded_at")))
+            .groupBy("company_name_raw")
+            .agg(*load_span)
+        )
+        named = with_company_name(spellings, overrides)
+        seen = warehouse.append_batch(COMPANY_SPELLINGS, named, batch_id)
         refreshed = (
-            warehouse.read(COMPANY_SPELLINGS)
+            warehouse.read_batches(COMPANY_SPELLINGS, id_type="string")
             .join(seen, "company_name", "left_semi")
+            .groupBy("company_name", "company_name_raw")
+            .agg(*load_span)
             .groupBy("company_name")
             .agg(row_count("name_variant_count"), *load_span)
             .withColumn("company_key", company_key())
         )
         return stored.join(seen, "company_name", "left_anti").unionByName(refreshed)
 
-    merge_batch(warehouse, COMPANY_SPELLINGS, batch_id, merged_spellings)
-    merge_batch(warehouse, TRACKED_COMPANIES, batch_id, merged_companies)
+    Merger(warehouse, TRACKED_COMPANIES).merge(batch_id, merged)
 
 
 def add_products(
     warehouse: Warehouse, batch: DataFrame, batch_id: BatchId, groups: DataFrame
 ) -> None:
     """Add the batch's new product and sub-product pairs to the dimension."""
-    seen = dim_product(batch, groups)
 
     def merged(stored: DataFrame) -> DataFrame:
-        return stored.unionByName(seen.join(stored, "product_key", "left_anti"))
+        unknown = dim_product(batch, groups).join(stored, "product_key", "left_anti")
+        return stored.unionByName(unknown)
 
-    merge_batch(warehouse, tables.DIM_PRODUCT, batch_id, merged)
+    Merger(warehouse, tables.DIM_PRODUCT).merge(batch_id, merged)
 
 
 def refresh_monthly_trends(
@@ -127,30 +140,45 @@ def refresh_monthly_trends(
     That includes the month which a complaint leaves when its date is corrected. The counts of all
     months are stored beside the report, which is laid out from them without reading a complaint.
     """
-    months = _keep_newest(warehouse, CURRENT_COMPLAINTS, batch, batch_id)
+    complaints = KeyedTable(warehouse, CURRENT_COMPLAINTS, "complaint_id")
+    months = _touched_months(complaints, batch, batch_id)
+    _keep_newest(complaints, batch, batch_id)
 
     def merged(stored: DataFrame) -> DataFrame:
-        touched = warehouse.read(CURRENT_COMPLAINTS, months=months).where("product IS NOT NULL")
-        recount = reports.monthly_tallies(with_product_group(with_response_flags(touched), groups))
-        if months is None:
-            return recount
-        return stored.where(~in_months("month_start_date", months)).unionByName(recount)
+        facts = with_product_group(with_response_flags(complaints.read(months)), groups)
+        untouched = stored.where(~in_months("month_start_date", months))
+        return untouched.unionByName(reports.monthly_tallies(facts))
 
-    merge_batch(warehouse, MONTHLY_TALLIES, batch_id, merged)
-    tallies = warehouse.read(MONTHLY_TALLIES)
-    warehouse.replace(tables.MONTHLY_TRENDS, reports.monthly_trends(tallies, tallies, dates))
+    Merger(warehouse, MONTHLY_TALLIES).merge(batch_id, merged)
+    report = reports.monthly_trends(warehouse.read(MONTHLY_TALLIES), dates)
+    warehouse.replace(tables.MONTHLY_TRENDS, report)
 
 
-def _keep_newest(
-    warehouse: Warehouse, table: Table, arrivals: DataFrame, batch_id: BatchId
-) -> set[date] | None:
-    """Upsert by complaint id, rewriting the months that the arrivals enter or may leave."""
-
-    def touched_months(stored: DataFrame) -> set[date]:
-        rivals = stored.join(arrivals.select("complaint_id").distinct(), "complaint_id")
-        return months_in(rivals.unionByName(arrivals), table)
+def _touched_months(complaints: KeyedTable, batch: DataFrame, batch_id: BatchId) -> set[date]:
+    """Noted before the upsert, since a rerun could no longer see where complaints used to be."""
+    notes, key = complaints.warehouse.ledger("touched_months"), f"batch-{batch_id}"
+    if not notes.has(key):
+        dated = batch.select("complaint_id", "received_date")
+        if complaints.exists():
+            arriving = batch.select("complaint_id").distinct()
+            stored = complaints.read().join(arriving, "complaint_id", "left_semi")
+            dated = dated.union(stored.select(*dated.columns))
+        notes.put(key, {"months": sorted(map(str, months_in(dated, complaints.table)))})
+    return set(map(date.fromisoformat, notes.get(key)["months"]))
 
-    def merged(stored: DataFrame) -> DataFrame:
-        return newest_versions(stored.unionByName(arrivals))
 
-    return merge_batch(warehouse, table, batch_id, merged, touched_months)
+def _keep_newest(
+    table: KeyedTable,
+    batch: DataFrame,
+    batch_id: BatchId,
+    finish: Callable[[DataFrame], DataFrame] = lambda versions: versions,
+) -> None:
+    def resolve(stored: DataFrame) -> DataFrame:
+        # A stored row from before the batch's first load cannot win. When loads come in order
+        # that is every row, and Parquet's statistics let the scan skip them unread.
+        first_load = batch.agg(utc_date(F.min("loaded_at"))).scalar()
+        rivals = stored.where(F.col("load_date") >= first_load).selectExpr(*tables.STAGED_COLUMNS)
+        newest = newest_versions(batch.unionByName(rivals))
+        return finish(newest.withColumn("load_date", utc_date("loaded_at")))
+
+    table.upsert(batch_id, batch, resolve)

@@ -1,15 +1,13 @@
 """Each complaint's history as validity intervals, although every load overwrites the raw table."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.models.versions import load_versions
 from starmart.operators.frames import union_all
-from starmart.sources.merge import BatchId, merge_batch
 from starmart.sources.tables import Table, typed
-from starmart.sources.warehouse import Warehouse, months_in
+from starmart.sources.upsert import KeyedTable
+from starmart.sources.warehouse import BatchId, Warehouse
 
 TRACKED_COLUMNS = (
     "company_name_raw",
@@ -40,18 +38,16 @@ def extend_snapshot(warehouse: Warehouse, batch: DataFrame, batch_id: BatchId) -
     Apply whole loads, in time order. A version that is not newer than its complaint's current row
     is ignored, so applying a load again changes nothing.
     """
-
-    def touched_months(stored: DataFrame) -> set[date]:
-        known = stored.join(batch.select("complaint_id").distinct(), "complaint_id")
-        arriving = batch.select("received_date")
-        return months_in(known.select("first_received_date").union(arriving), SNAPSHOT)
-
-    merge_batch(warehouse, SNAPSHOT, batch_id, lambda old: _extended(old, batch), touched_months)
+    _snapshot(warehouse).upsert(batch_id, batch, lambda history: _extended(history, batch))
 
 
 def read_snapshot(warehouse: Warehouse) -> DataFrame:
     """One row per complaint and state, valid from ``valid_from`` until just before ``valid_to``."""
-    return warehouse.read(SNAPSHOT).drop("first_received_date")
+    return _snapshot(warehouse).read().drop("first_received_date")
+
+
+def _snapshot(warehouse: Warehouse) -> KeyedTable:
+    return KeyedTable(warehouse, SNAPSHOT, "complaint_id")
 
 
 def _extended(history: DataFrame, batch: DataFrame) -> DataFrame:

@@ -66,10 +66,9 @@ def report_rows(report: Table, warehouse: Warehouse, settings: Settings) -> Data
         return reports.company_scorecard(period, warehouse.read(tables.DIM_COMPANY))
     products = warehouse.read(tables.DIM_PRODUCT)
     facts = warehouse.read(tables.FCT_COMPLAINTS).join(products, "product_key")
-    if report == tables.MONTHLY_TRENDS:
-        tallies = reports.monthly_tallies(facts)
-        return reports.monthly_trends(tallies, products, warehouse.read(tables.DIM_DATE))
-    return reports.state_summary(facts, products, warehouse.read(tables.DIM_STATE))
+    if report == tables.STATE_SUMMARY:
+        return reports.state_summary(facts, warehouse.read(tables.DIM_STATE))
+    return reports.monthly_trends(reports.monthly_tallies(facts), warehouse.read(tables.DIM_DATE))
 
 
 def relation_sizes(find: RelationFinder, names: Iterable[str]) -> DataFrame:

@@ -39,7 +39,7 @@ def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free daily volume per product group, with trailing weekly and four-weekly totals."""
     star = star_of(spark, data_dir)
-    return dashboard.daily_volume(star.group_facts, star.dim_product, star.dim_date)
+    return dashboard.daily_volume(star.group_facts, star.dim_date)
 
 
 def calendar_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,8 @@
 -- The staged rows of all loads, with their flags, names, group and keys.
 SELECT c.*, g.product_group, g.display_order,
        coalesce(o.canonical_name, company_name_raw) AS company_name,
-       md5(strlen(company_name) || ':' || company_name) AS company_key,
-       md5(strlen(c.product) || ':' || c.product
-           || coalesce(strlen(sub_product) || ':' || sub_product, '-')) AS product_key,
+       md5(company_name) AS company_key,
+       md5(coalesce(strlen(sub_product) || ':' || sub_product, '-') || c.product) AS product_key,
        is_timely_response = 'Yes' AS is_timely,
        regexp_full_match(company_response, 'Closed with (non-)?monetary relief') AS got_relief,
        CASE regexp_extract(company_response,

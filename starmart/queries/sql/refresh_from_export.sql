@@ -11,7 +11,7 @@ named AS (
     SELECT *, coalesce(canonical_name, spelling) AS company_name
     FROM recent LEFT JOIN override_rules ON variant = upper(spelling)
 )
-SELECT md5(strlen(company_name) || ':' || company_name) AS company_key, company_name,
+SELECT md5(company_name) AS company_key, company_name,
        count(*) AS complaint_count,
        avg((is_timely IS TRUE)::INT) AS timely_response_rate,
        avg((got_relief IS TRUE)::INT) AS relief_rate,

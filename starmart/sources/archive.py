@@ -1,31 +1,57 @@
 """Restoring archived exports to a folder, so that they can be loaded again.
 
-Each file is put in a folder ``delivery=<file_id>_<fetched_at in microseconds>``, which is how its
-identity travels with it.
+A delivered file is named ``<file_id>@<fetched_at in microseconds>@<its own name>``, which is how
+its identity travels with it.
 """
 
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_DELIVERY = r"/delivery=(-?\d+)_(-?\d+)/[^/]*\z"
+from starmart.sources.files import locate
+
+_DELIVERY = r"/(-?\d+)@(-?\d+)@[^/]*\z"
 
 
 def restore_exports(archive: DataFrame, folder: str) -> None:
-    """Write each ``body`` as a file under ``folder``, with a line break after its last line."""
-    files = archive.selectExpr("concat(file_id, '_', unix_micros(fetched_at)) AS delivery", "body")
-    # Creating files costs far more than their size suggests, so use every core even for a small
-    # archive. A large one already has enough partitions and is written without a shuffle.
-    cores = archive.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        files = files.repartition(cores, "delivery")
-    files.write.mode("append").partitionBy("delivery").text(folder, compression="none")
+    """Write each ``body`` as a file in ``folder``, from the executors.
+
+    Spark's own writers can neither name a file nor leave its last line open, so the tasks write
+    through Arrow. A file is renamed into place when it is complete, which makes retried tasks
+    harmless. An empty body becomes one line break, since Spark never shows a reader a file of no
+    bytes, and the loader should get to refuse it.
+    """
+    file_system, location = locate(archive.sparkSession, folder)
+    file_system.mkdirs(location)
+    target = file_system.makeQualified(location).toUri()
+    is_local, local_path = target.getScheme() == "file", target.getPath()
+    uri = target.toString().replace("s3a://", "s3://", 1)
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = (LocalFileSystem(), local_path) if is_local else FileSystem.from_uri(uri)
+        for batch in batches:
+            for name, body in zip(batch["name"], batch["body"]):
+                draft = f"{root}/_{uuid.uuid4().hex}"
+                with storage.open_output_stream(draft, compression=None) as file:
+                    file.write(body.as_py().encode() or b"\n")
+                storage.move(draft, f"{root}/{name.as_py()}")
+            yield batch.select(["name"])
+
+    own_name = F.regexp_replace(F.right("file_name", F.lit(100)), r"[^A-Za-z0-9_.-]|_COPYING_", "-")
+    name = F.concat_ws("@", "file_id", F.unix_micros("fetched_at"), own_name)
+    written = archive.select(name.alias("name"), "body").mapInArrow(write_files, "name string")
+    written.write.format("noop").mode("append").save()
 
 
 def delivery_file_id(path: Column | str) -> Column:
-    """The file id in a delivered file's path, or null."""
+    """The file id in a delivered file's name, or null."""
     return F.regexp_extract(path, _DELIVERY, 1).try_cast("bigint")
 
 
 def delivery_time(path: Column | str) -> Column:
-    """The time of delivery in a delivered file's path, or null."""
+    """The time of delivery in a delivered file's name, or null."""
     return F.timestamp_micros(F.regexp_extract(path, _DELIVERY, 2).try_cast("bigint"))

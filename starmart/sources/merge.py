@@ -14,72 +14,71 @@ from pyspark.sql import DataFrame
 from starmart.operators.frames import literal_rows
 from starmart.sources.files import Ledger
 from starmart.sources.tables import Table
-from starmart.sources.warehouse import Warehouse
+from starmart.sources.warehouse import BatchId, Warehouse
 
-BatchId = str | int
 
-
-def merge_batch(
-    warehouse: Warehouse,
-    table: Table,
-    batch_id: BatchId,
-    merged: Callable[[DataFrame], DataFrame],
-    touched_months: Callable[[DataFrame], set[date]] | None = None,
-) -> set[date] | None:
-    """Replace the table's rows by ``merged(stored rows)``, unless this batch was applied before.
-
-    For a table stored by month, ``touched_months(stored rows)`` names the months that the batch
-    can change; only those are handed to ``merged`` and rewritten. Returns those months, also for a
-    batch applied earlier, or None if the whole table was written.
-    """
-    applied = warehouse.ledger(f"merges/{table.name}")
-    pending = _PendingCopy(warehouse, table)
-    pending.move_in(applied)
-
-    key = f"batch-{batch_id}"
-    if not applied.has(key):
-        if not warehouse.has(table) and not applied.has("creation"):
-            applied.put("creation", {"key": key})
-        creation = applied.get("creation")
-        if creation and not applied.has(creation["key"]):
-            if creation["key"] != key:
-                raise RuntimeError(f"{table.name} is half-made: apply {creation['key']} again")
-            nothing = literal_rows(warehouse.spark, [], table.schema)
-            warehouse.replace(table, merged(nothing))
-            applied.put(key, {"months": None})
-        else:
-            months = touched_months(warehouse.read(table)) if touched_months else None
-            pending.prepare(key, merged(warehouse.read(table, months=months)), months)
-            pending.move_in(applied)
-    return _months_of(applied.get(key))
-
-
-class _PendingCopy:
-    """The merged rows of the latest batch, with a note that is added once they are complete."""
+class Merger:
+    """Applies batches to one table. Opening it completes a merge that was cut short."""
 
     def __init__(self, warehouse: Warehouse, table: Table) -> None:
         self._warehouse = warehouse
         self._table = table
-        self._area = warehouse.area("pending")
+        self._applied = warehouse.ledger(f"merges/{table.name}")
+        self._pending = warehouse.area("pending")
         self._copy = replace(table, month_of=None)
-        self._notes = Ledger(warehouse.spark, self._area.path(table))
-
-    def prepare(self, key: str, rows: DataFrame, months: set[date] | None) -> None:
-        self._area.replace(self._copy, rows)
+        # The note lies inside the pending copy, so writing the next copy withdraws it.
+        self._notes = Ledger(warehouse.spark, self._pending.path(table))
+        self._move_in()
+
+    def was_applied(self, batch_id: BatchId) -> bool:
+        """Whether the table already holds the batch."""
+        return self._applied.has(f"batch-{batch_id}")
+
+    def is_created(self) -> bool:
+        """Whether the table exists and its first write was finished."""
+        first = self._applied.get("first")
+        return self.was_applied(first["batch_id"]) if first else self._warehouse.has(self._table)
+
+    def merge(
+        self,
+        batch_id: BatchId,
+        merged: Callable[[DataFrame], DataFrame],
+        touched_months: Callable[[DataFrame], set[date]] | None = None,
+    ) -> None:
+        """Replace the table's rows by ``merged(stored rows)``, unless the batch was applied before.
+
+        For a table stored by month, ``touched_months(stored rows)`` names the months that the batch
+        can change; only those are handed to ``merged`` and rewritten.
+        """
+        warehouse, table = self._warehouse, self._table
+        if self.was_applied(batch_id):
+            return
+        if not self.is_created():
+            self._create(batch_id, merged(literal_rows(warehouse.spark, [], table.schema)))
+            return
+        months = touched_months(warehouse.read(table)) if touched_months else None
+        self._pending.replace(self._copy, merged(warehouse.read(table, months=months)))
         listed = None if months is None else sorted(map(str, months))
-        self._notes.put("_complete", {"key": key, "months": listed})
-
-    def move_in(self, applied: Ledger) -> None:
+        self._notes.put("_complete", {"batch_id": batch_id, "months": listed})
+        self._move_in()
+
+    def _create(self, batch_id: BatchId, rows: DataFrame) -> None:
+        first = self._applied.get("first")
+        if first is None:
+            self._applied.put("first", {"batch_id": str(batch_id)})
+        elif first["batch_id"] != str(batch_id):
+            raise RuntimeError(f"batch {first['batch_id']} of {self._table.name} is unfinished")
+        self._warehouse.replace(self._table, rows)
+        self._applied.put(f"batch-{batch_id}", {})
+
+    def _move_in(self) -> None:
         note = self._notes.get("_complete")
-        if note is None or applied.has(note["key"]):
+        if note is None or self.was_applied(note["batch_id"]):
             return
-        rows, months = self._area.read(self._copy), _months_of(note)
-        if months is None:
+        rows = self._pending.read(self._copy)
+        if note["months"] is None:
             self._warehouse.replace(self._table, rows)
         else:
+            months = set(map(date.fromisoformat, note["months"]))
             self._warehouse.replace_months(self._table, rows, months)
-        applied.put(note["key"], {"months": note["months"]})
-
-
-def _months_of(record: dict) -> set[date] | None:
-    return None if record["months"] is None else set(map(date.fromisoformat, record["months"]))
+        self._applied.put(f"batch-{note['batch_id']}", {})

@@ -14,7 +14,9 @@ from starmart.session import concurrently
 from starmart.sources.files import Ledger, exists, literal_path
 from starmart.sources.tables import Table
 
-_MONTH = "month"
+BatchId = str | int
+
+_YEAR, _MONTH = "year", "month"
 
 
 @dataclass(frozen=True)
@@ -48,15 +50,16 @@ class Warehouse:
     def read(
         self, table: Table, since: date | None = None, months: Collection[date] | None = None
     ) -> DataFrame:
-        """The table's rows: for one stored by month, optionally from a date on or in some months."""
-        schema = f"{table.schema}, {_MONTH} date" if table.month_of else table.schema
-        rows = self.spark.read.schema(schema).parquet(literal_path(self.path(table)))
+        """The table's rows. One stored by month can be read from a date on, or for some months."""
+        if table.month_of is None:
+            return self._open(self.path(table), table.schema)
+        rows = self._open(self.path(table), f"{table.schema}, {_YEAR} int, {_MONTH} date")
         if since is not None:
             rows = rows.where(F.col(_MONTH) >= since.replace(day=1))
             rows = rows.where(F.col(table.month_of) >= since)
         if months is not None:
             rows = rows.where(in_months(_MONTH, months))
-        return rows.drop(_MONTH) if table.month_of else rows
+        return rows.drop(_YEAR, _MONTH)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace the whole table by the declared columns of ``rows``."""
@@ -87,26 +90,28 @@ class Warehouse:
             raise ValueError(f"rows of {table.name} lie outside the months to replace: {strays}")
         _overwriter(table, rows, "dynamic").save(self.path(table))
         for month in set(months) - filled:
-            nothing = _declared(table, rows.limit(0))
-            nothing.write.parquet(f"{self.path(table)}/{_MONTH}={month}", mode="overwrite")
+            folder = f"{self.path(table)}/{_YEAR}={month.year}/{_MONTH}={month}"
+            _declared(table, rows.limit(0)).write.parquet(folder, mode="overwrite")
         if self.catalog_schema is not None:
             listed_as = f"`{self.catalog_schema}`.{table.name}"
             if self.spark.catalog.tableExists(listed_as):
                 self.spark.catalog.recoverPartitions(listed_as)
 
-    def append_batch(self, table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add a numbered batch to a table that only grows, and read that batch back.
+    def append_batch(self, table: Table, rows: DataFrame, batch_id: BatchId) -> DataFrame:
+        """Add a batch to a table that only grows, and read that batch back.
 
         Each batch has a folder of its own, so one that is delivered again replaces itself.
         """
         folder = f"{self.path(table)}/batch_id={batch_id}"
         _declared(table, rows).write.parquet(folder, mode="overwrite")
-        return self.spark.read.schema(table.schema).parquet(literal_path(folder))
+        return self._open(folder, table.schema)
 
-    def read_batches(self, table: Table) -> DataFrame:
+    def read_batches(self, table: Table, id_type: str = "bigint") -> DataFrame:
         """Everything added with :meth:`append_batch`, with each row's ``batch_id``."""
-        schema = f"{table.schema}, batch_id bigint"
-        return self.spark.read.schema(schema).parquet(literal_path(self.path(table)))
+        return self._open(self.path(table), f"{table.schema}, batch_id {id_type}")
+
+    def _open(self, folder: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(literal_path(folder))
 
 
 def months_in(rows: DataFrame, table: Table) -> set[date]:
@@ -124,6 +129,7 @@ def _overwriter(table: Table, rows: DataFrame, partition_mode: str) -> DataFrame
     if table.month_of is None:
         return rows.write.format("parquet").mode("overwrite")
     # Rebalancing gathers each month into well-sized files, and splits a large month over tasks.
-    by_month = rows.withColumn(_MONTH, month_start(table.month_of)).hint("rebalance", _MONTH)
-    writer = by_month.write.format("parquet").mode("overwrite").partitionBy(_MONTH)
+    folders = {_YEAR: F.year(table.month_of), _MONTH: month_start(table.month_of)}
+    by_month = rows.withColumns(folders).hint("rebalance", _MONTH)
+    writer = by_month.write.format("parquet").mode("overwrite").partitionBy(*folders)
     return writer.option("partitionOverwriteMode", partition_mode)

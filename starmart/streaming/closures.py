@@ -8,7 +8,7 @@ from starmart.functions.dates import hours_between, utc_date
 from starmart.models.responses import with_response_flags
 from starmart.models.versions import VERSION_KEY, load_versions
 from starmart.operators.ranking import greatest_per_key
-from starmart.sources.merge import merge_batch
+from starmart.sources.merge import Merger
 from starmart.sources.tables import Table, typed
 from starmart.sources.warehouse import Warehouse, months_in
 from starmart.streaming.runner import start_job, state_on_disk
@@ -50,7 +50,7 @@ def track_closures(
         def merged(stored: DataFrame) -> DataFrame:
             return stored.join(arrived, "complaint_id", "left_anti").unionByName(closures)
 
-        merge_batch(warehouse, CLOSURES, batch_id, merged, lambda _: months_in(openings, CLOSURES))
+        Merger(warehouse, CLOSURES).merge(batch_id, merged, lambda _: months_in(openings, CLOSURES))
 
     with state_on_disk(warehouse.spark):
         return start_job(load_versions(staged), warehouse, CLOSURES.name, apply, interval, "update")

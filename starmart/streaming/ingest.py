@@ -24,8 +24,8 @@ def ingest_exports(
 ) -> StreamingQuery:
     """Watch ``inbox`` and append each CSV file's good records to the raw table exactly once.
 
-    Bad records and refused files are set aside and don't stop the stream. A file outside a delivery
-    folder (see :mod:`starmart.sources.archive`) has no ``file_id``, and is stamped with the time at
+    Bad records and refused files are set aside and don't stop the stream. A file not named as a
+    delivery (see :mod:`starmart.sources.archive`) has no ``file_id``, and is stamped with the time at
     which it was last modified.
 
     The stream hands over file names, at most ``files_per_batch`` at a time, and the batch loader

@@ -11,7 +11,7 @@ from starmart.models.responses import with_response_flags
 from starmart.models.versions import newest_versions
 from starmart.operators.frames import union_all
 from starmart.operators.ranking import greatest_per_key
-from starmart.sources.merge import merge_batch
+from starmart.sources.merge import Merger
 from starmart.sources.tables import Table, typed
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.runner import start_job, state_on_disk
@@ -44,10 +44,12 @@ def keep_scorecard(
 
     def apply(newest: DataFrame, batch_id: int) -> None:
         added = warehouse.append_batch(CONTRIBUTIONS, _contributions(newest, overrides), batch_id)
-        earlier = warehouse.read_batches(CONTRIBUTIONS).where(F.col("batch_id") < batch_id)
-        superseded = greatest_per_key(
-            earlier.join(added, "complaint_id", "left_semi"), ["complaint_id"], ["batch_id"]
+        earlier = (
+            warehouse.read_batches(CONTRIBUTIONS)
+            .where(F.col("batch_id") < batch_id)
+            .join(added, "complaint_id", "left_semi")
         )
+        superseded = greatest_per_key(earlier, ["complaint_id"], ["batch_id"])
         taken_back = superseded.selectExpr("company_name", *(f"-{n} AS {n}" for n in _COUNTS))
 
         def merged(stored: DataFrame) -> DataFrame:
@@ -59,7 +61,7 @@ def keep_scorecard(
                 .where("complaint_count > 0")
             )
 
-        merge_batch(warehouse, LIVE_SCORECARD, batch_id, merged)
+        Merger(warehouse, LIVE_SCORECARD).merge(batch_id, merged)
 
     newest = newest_versions(staged)
     with state_on_disk(warehouse.spark):

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions.measures import row_count, totals
 from starmart.models.companies import with_company_name
 from starmart.settings import DEFAULT_START_DATE
-from starmart.sources.merge import merge_batch
+from starmart.sources.merge import Merger
 from starmart.sources.tables import Table, typed
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.runner import start_job
@@ -73,7 +73,7 @@ def watch_surges(
             )
             return unaffected.select(*SURGE_ALERTS.columns).union(fresh)
 
-        merge_batch(warehouse, SURGE_ALERTS, batch_id, merged)
+        Merger(warehouse, SURGE_ALERTS).merge(batch_id, merged)
 
     arrivals = staged.select("company_name_raw", "received_date")
     return start_job(arrivals, warehouse, SURGE_ALERTS.name, apply, interval)
