@@ -43,8 +43,8 @@ def parse_zoned_time(text: Column) -> Column:
 
     A plain cast would read a time without a zone in the session's own.
     """
-    spelled_out = F.regexp_replace(text, _ZONED_TIME, "$1-$2-$3T$4:$5:${second}.${fraction}0${zone}")
-    with_seconds = F.replace(spelled_out, F.lit(":."), F.lit(":00."))
+    extended = F.regexp_replace(text, _ZONED_TIME, "$1-$2-$3T$4:$5:${second}.${fraction}0${zone}")
+    with_seconds = F.replace(extended, F.lit(":."), F.lit(":00."))
     return F.when(text.rlike(_ZONED_TIME), with_seconds.try_cast("timestamp_ltz"))
 
 

@@ -38,9 +38,10 @@ def company_segments(
 
 
 def _first_centres(companies: DataFrame, segments: int, seed: int) -> list[Point]:
-    if segments == 1 or companies.isEmpty():
-        return [(0.0, 0.0)]
     points = companies.groupBy(*_RATES).agg(row_count("weight"))
+    some = [point[:2] for point in points.take(segments + 1)]
+    if len(some) <= segments or segments == 1:
+        return some[:segments] or [(0.0, 0.0)]
     points = points.withColumn("features", array_to_vector(F.array(*_RATES)))
     model = KMeans(k=segments, seed=seed, weightCol="weight", tol=_SETTLED).fit(points)
     return [tuple(map(float, centre)) for centre in model.clusterCenters()]

@@ -64,7 +64,7 @@ def company_scorecard(facts: DataFrame, companies: DataFrame | None = None) -> D
 
 
 def monthly_tallies(facts: DataFrame) -> DataFrame:
-    """Tallies for each month, ``product_group`` and ``display_order`` among facts with a product."""
+    """Tallies for each month, ``product_group`` and ``display_order``, of facts with a product."""
     month = month_start("received_date").alias("month_start_date")
     return tally_responses(facts.where("product IS NOT NULL"), [month, *_GROUP])
 
@@ -107,7 +107,15 @@ def state_summary(facts: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def _by_group(counts: DataFrame, axis: DataFrame) -> DataFrame:
-    """Unmapped products show as a null group, for a check to trip over, but are not counted."""
+    """The gap-free counts of each group, shown in full under each of its display orders.
+
+    Unmapped products appear as a null group, for a check to trip over, but are not counted.
+    """
     (point,) = axis.columns
     mapped_only = counts.withColumn(point, F.expr(f"if(product_group IS NULL, NULL, {point})"))
-    return fill_gaps(mapped_only, _GROUP, axis)
+    whole_group = {
+        name: F.expr(f"sum({name}) OVER (PARTITION BY product_group, {point})")
+        for name in counts.columns
+        if name not in (point, *_GROUP)
+    }
+    return fill_gaps(mapped_only, _GROUP, axis).withColumns(whole_group)

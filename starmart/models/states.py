@@ -22,5 +22,5 @@ def with_unknown_state(rows: DataFrame, jurisdictions: DataFrame) -> DataFrame:
 
 
 def complaints_per_100k() -> Column:
-    """``complaint_count`` per 100,000 of ``population``, to two decimals; null without residents."""
+    """``complaint_count`` per 100,000 of ``population``, to two decimals; null if it has none."""
     return rounded_ratio("complaint_count", "population", per=100_000, digits=2)

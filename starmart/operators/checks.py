@@ -115,11 +115,11 @@ def _offenders(find: RelationFinder, checks: Sequence[Check]) -> DataFrame:
 
 
 def _offered(rows: DataFrame, offers: list[tuple[int, bool, str]]) -> DataFrame:
-    check_ids, from_parent, values = (f"array({', '.join(map(str, part))})" for part in zip(*offers))
+    ids, from_parent, values = map(_array, zip(*offers))
     return (
         rows.selectExpr(f"posexplode({values}) AS (slot, value)")
         .where("value IS NOT NULL")
-        .selectExpr(f"{check_ids}[slot] AS check_id", f"{from_parent}[slot] AS from_parent", "value")
+        .selectExpr(f"{ids}[slot] AS check_id", f"{from_parent}[slot] AS from_parent", "value")
     )
 
 
@@ -133,7 +133,11 @@ def _labelled(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
 
 
 def _by_check(literals: Iterable) -> str:
-    return f"array({', '.join(map(str, literals))})[check_id]"
+    return f"{_array(literals)}[check_id]"
+
+
+def _array(expressions: Iterable) -> str:
+    return f"array({', '.join(map(str, expressions))})"
 
 
 def _text(expression: str) -> str:

@@ -39,7 +39,7 @@ def backfill_months(
 
 
 def month_summary(fact: DataFrame, rebuilt: Collection[date]) -> DataFrame:
-    """What each month of the fact holds, to judge a backfill by."""
+    """What each month of the fact holds, to see what a backfill did."""
     return (
         fact.withColumn("month_start_date", month_start("received_date"))
         .groupBy("month_start_date")

@@ -91,12 +91,11 @@ def resume_build(
 
     def write(table: Table, run: int) -> None:
         if table in tables.LOOKUPS:
-            rows = getattr(inputs, table.name)
+            store_lookup(inputs, warehouse, table)
         elif table == tables.QUALITY_REPORT:
-            rows = star.check(checks)
+            warehouse.replace(table, star.check(checks))
         else:
-            rows = star.rows_for(table)
-        warehouse.replace(table, rows)
+            warehouse.replace(table, star.rows_for(table))
         record.finish(table, run)
 
     if any(unfinished):
@@ -107,6 +106,18 @@ def resume_build(
     return star
 
 
+def store_lookup(inputs: Inputs, warehouse: Warehouse, table: Table) -> None:
+    """Copy a lookup into the warehouse, unless that is where it was loaded in the first place."""
+    rows = getattr(inputs, table.name)
+    if not warehouse.is_source_of(table, rows):
+        warehouse.replace(table, rows)
+
+
+def loaded_inputs(warehouse: Warehouse) -> Sources:
+    """The raw table and the lookups that the load jobs have put into a warehouse."""
+    return Sources(**{t.name: warehouse.read(t) for t in (tables.RAW_COMPLAINTS, *tables.LOOKUPS)})
+
+
 def open_warehouse(raw: DataFrame, warehouse: Warehouse) -> StoredStar:
     """A warehouse as its latest build left it, for checking or querying."""
     return StoredStar(raw, warehouse, BuildRecord(warehouse).settings)

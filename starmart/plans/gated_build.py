@@ -1,8 +1,8 @@
 """A build in which a failed check stops everything that is made from the failing relation.
 
-A table with blocking checks is written to the warehouse's ``candidates`` area and checked there.
-It replaces the published copy only if it passes; otherwise it stays there to be looked at. Readers
-thus keep the last good copy of whatever failed or was skipped.
+A dimension, fact or report with blocking checks is written to the warehouse's ``candidates`` area
+and checked there. It replaces the published copy only if it passes; otherwise it stays there to be
+looked at. Readers thus keep the last good copy of whatever failed or was skipped.
 """
 
 from collections.abc import Sequence
@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 from starmart.models.star import Star
 from starmart.operators.checks import Check, run_checks
 from starmart.operators.frames import literal_rows
-from starmart.plans.stored_star import STORED_TABLES, relation_sizes, report_rows
+from starmart.plans.build import BuildRecord, store_lookup
+from starmart.plans.stored_star import MARTS, STORED_TABLES, relation_sizes, report_rows
 from starmart.session import concurrently
 from starmart.settings import Settings
 from starmart.sources.inputs import Inputs
-from starmart.sources.tables import REPORTS, Table
+from starmart.sources.tables import LOOKUPS, REPORTS, Table
 from starmart.sources.warehouse import Warehouse
 
 # Each relation with those it is made from. A layer comes after everything that its relations or
@@ -48,37 +49,51 @@ def build_gated(
     inputs: Inputs, warehouse: Warehouse, settings: Settings, blocking: Sequence[Check]
 ) -> DataFrame:
     """Build every branch that no failure reaches. Returns ``relation, status, row_count``."""
-    star, candidates = Star(inputs, settings), warehouse.area("candidates")
-    status: dict[str, str] = {}
-    written_to: dict[Table, Warehouse] = {}
-
-    def rows_for(table: Table) -> DataFrame:
-        if table in REPORTS:
-            return report_rows(table, warehouse, settings)
-        return star.relation(table.name)
-
-    def find(name: str) -> DataFrame:
-        table = STORED_TABLES.get(name)
-        return written_to[table].read(table) if table in written_to else star.relation(name)
-
+    build, status = _GatedBuild(inputs, warehouse, settings), {}
     for layer in _LAYERS:
         for name, parents in layer.items():
             status[name] = OK if all(status[parent] == OK for parent in parents) else SKIPPED
-        ready = [name for name in layer if status[name] == OK]
+        ready = {name for name in layer if status[name] == OK}
         checks = [c for c in blocking if c.relation in ready and status.get(c.parent) != SKIPPED]
-        gated = {check.relation for check in checks}
-
-        stored = [STORED_TABLES[name] for name in ready if name in STORED_TABLES]
-        written_to |= {table: candidates if table.name in gated else warehouse for table in stored}
-        writes = (partial(written_to[table].replace, table, rows_for(table)) for table in stored)
-        concurrently(warehouse.spark, writes)
-
-        if checks:
-            failures = run_checks(find, checks).where("status = 'fail'").collect()
-            status |= {failure.relation: FAILED for failure in failures}
-        passed = [table for table in stored if table.name in gated and status[table.name] == OK]
-        warehouse.replace_all({table: candidates.read(table) for table in passed})
+        failed = build.failing_relations(checks) if checks else set()
+        status |= dict.fromkeys(failed, FAILED)
+        passed = [table for name, table in STORED_TABLES.items() if name in ready - failed]
+        concurrently(warehouse.spark, (partial(build.release, table) for table in passed))
 
     outcome = literal_rows(warehouse.spark, status.items(), "relation string, status string")
-    sizes = relation_sizes(find, [name for name in status if status[name] != SKIPPED])
+    sizes = relation_sizes(build.relation, [name for name in status if status[name] != SKIPPED])
     return outcome.join(sizes.drop("complaint_total"), "relation", "left")
+
+
+class _GatedBuild:
+    def __init__(self, inputs: Inputs, warehouse: Warehouse, settings: Settings) -> None:
+        self._star = Star(inputs, settings)
+        self._warehouse = warehouse
+        self._record = BuildRecord.begin(warehouse, settings)
+        self._run = self._record.begin_run()
+        self._written: dict[str, DataFrame] = {}
+
+    def relation(self, name: str) -> DataFrame:
+        """The relation as this build has written it, or else as it would write it."""
+        if name in self._written:
+            return self._written[name]
+        if STORED_TABLES.get(name) in REPORTS:
+            return report_rows(STORED_TABLES[name], self._warehouse, self._star.settings)
+        return self._star.relation(name)
+
+    def failing_relations(self, checks: Sequence[Check]) -> set[str]:
+        """Write candidates for the checked tables, and name the relations that fail."""
+        candidates, checked = self._warehouse.area("candidates"), {c.relation for c in checks}
+        marts = [mart for mart in MARTS if mart.name in checked]
+        candidates.replace_all({mart: self.relation(mart.name) for mart in marts})
+        self._written |= {mart.name: candidates.read(mart) for mart in marts}
+        failures = run_checks(self.relation, checks).where("status = 'fail'").collect()
+        return {failure.relation for failure in failures}
+
+    def release(self, table: Table) -> None:
+        """Replace the copy that readers see."""
+        if table in LOOKUPS:
+            store_lookup(self._star.inputs, self._warehouse, table)
+        else:
+            self._written[table.name] = self._warehouse.store(table, self.relation(table.name))
+        self._record.finish(table, self._run)

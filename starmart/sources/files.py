@@ -15,7 +15,7 @@ def literal_path(path: str) -> str:
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` objects of a location."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -25,6 +25,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished file or folder its final name, which must not be taken."""
+    file_system, location = locate(spark, target)
+    if file_system.exists(location) or not file_system.rename(locate(spark, source)[1], location):
+        raise FileExistsError(f"cannot move {source} to {target}")
+
+
 @dataclass(frozen=True)
 class Ledger:
     """A folder of small JSON records, each written once, that says which work is finished."""
@@ -49,15 +56,14 @@ class Ledger:
 
     def put(self, key: str | int, record: dict) -> None:
         """Add a record. It is renamed into place, so it appears whole or not at all."""
-        file_system, location = locate(self.spark, self._path(key))
-        draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = file_system.create(draft)
+        draft = f"{self._path(key)}.{uuid.uuid4().hex}.draft"
+        file_system, location = locate(self.spark, draft)
+        stream = file_system.create(location)
         try:
             stream.write(json.dumps(record).encode())
         finally:
             stream.close()
-        if file_system.exists(location) or not file_system.rename(draft, location):
-            raise FileExistsError(f"{self._path(key)} was already recorded by another job")
+        move(self.spark, draft, self._path(key))
 
     def last_number(self, prefix: str) -> int:
         """The highest n among records keyed ``prefix-1``, ``prefix-2`` and so on, or 0."""

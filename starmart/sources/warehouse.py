@@ -4,14 +4,16 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import in_months, month_start
 from starmart.functions.text import sql_string
+from starmart.operators.frames import literal_rows
 from starmart.session import concurrently
-from starmart.sources.files import Ledger, exists, literal_path
+from starmart.sources.files import Ledger, exists, literal_path, locate
 from starmart.sources.tables import Table
 
 BatchId = str | int
@@ -47,6 +49,12 @@ class Warehouse:
         """Whether anything was ever written to the table."""
         return exists(self.spark, self.path(table))
 
+    def is_source_of(self, table: Table, rows: DataFrame) -> bool:
+        """Whether the rows are read from this very table, which they then must not replace."""
+        file_system, location = locate(self.spark, self.path(table))
+        folder = file_system.makeQualified(location).toUri().getRawPath()
+        return any(urlsplit(uri).path.startswith(f"{folder}/") for uri in rows.inputFiles())
+
     def read(
         self, table: Table, since: date | None = None, months: Collection[date] | None = None
     ) -> DataFrame:
@@ -108,7 +116,10 @@ class Warehouse:
 
     def read_batches(self, table: Table, id_type: str = "bigint") -> DataFrame:
         """Everything added with :meth:`append_batch`, with each row's ``batch_id``."""
-        return self._open(self.path(table), f"{table.schema}, batch_id {id_type}")
+        schema = f"{table.schema}, batch_id {id_type}"
+        if not self.has(table):
+            return literal_rows(self.spark, [], schema)
+        return self._open(self.path(table), schema)
 
     def _open(self, folder: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(literal_path(folder))

@@ -9,7 +9,6 @@ from starmart.session import concurrently
 from starmart.sources.archive import delivery_file_id, delivery_time
 from starmart.sources.csv_records import read_records
 from starmart.sources.exports import parse_records
-from starmart.sources.files import literal_path
 from starmart.sources.tables import Table
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.runner import arriving_files, start_job
@@ -25,8 +24,8 @@ def ingest_exports(
     """Watch ``inbox`` and append each CSV file's good records to the raw table exactly once.
 
     Bad records and refused files are set aside and don't stop the stream. A file not named as a
-    delivery (see :mod:`starmart.sources.archive`) has no ``file_id``, and is stamped with the time at
-    which it was last modified.
+    delivery (see :mod:`starmart.sources.archive`) has no ``file_id``, and is stamped with the time
+    at which it was last modified.
 
     The stream hands over file names, at most ``files_per_batch`` at a time, and the batch loader
     reads them. That way a very large file is still split over many tasks.
@@ -34,10 +33,10 @@ def ingest_exports(
     spark = warehouse.spark
     arrivals = (
         arriving_files(spark, _FILE_SCHEMA)
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+        .option("maxFilesPerTrigger", files_per_batch)
         .load(inbox, format="binaryFile")
         .select(
-            F.col("path").alias("file"),
+            F.col("_metadata.file_path").alias("file"),
             delivery_file_id("path").alias("file_id"),
             F.coalesce(delivery_time("path"), "modificationTime").alias("loaded_at"),
         )
@@ -45,10 +44,10 @@ def ingest_exports(
 
     def append(files: DataFrame, batch_id: int) -> None:
         listed = files.toArrow()
-        paths = [literal_path(path) for path in listed["file"].to_pylist()]
-        if not paths:
+        if listed.num_rows == 0:
             return
-        good, rejected = land(parse_records(read_records(spark, paths)), warehouse)
+        records = read_records(spark, inbox, only=listed["file"].to_pylist())
+        good, rejected = land(parse_records(records), warehouse)
         stamped = good.join(spark.createDataFrame(listed), "file")
         concurrently(
             spark,

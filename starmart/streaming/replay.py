@@ -1,28 +1,34 @@
 """Running a streaming job over rows that are already stored, to seed its tables from history."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.session import concurrently
+from starmart.sources.files import move
 from starmart.sources.scratch import temporary_folder
 
 
-def append_parquet(rows: DataFrame, inbox: str) -> None:
-    """Deliver rows to an inbox as Parquet files."""
-    rows.write.parquet(inbox, mode="append")
+def write_parquet(rows: DataFrame, folder: str) -> None:
+    """Write a delivery as Parquet files."""
+    rows.write.parquet(folder)
 
 
 def replay(
     deliveries: Sequence[DataFrame],
     start: Callable[[str], StreamingQuery],
-    deliver: Callable[[DataFrame, str], None] = append_parquet,
+    write: Callable[[DataFrame, str], None] = write_parquet,
 ) -> None:
-    """Deliver each batch to a temporary inbox, and run the job on it until it stops.
+    """Hand each delivery to a temporary inbox in turn, and run the job on it until it stops.
 
-    ``start(inbox)`` starts the job; after the first batch it resumes from its checkpoint.
+    ``start(inbox)`` starts the job; after the first delivery it resumes from its checkpoint.
     """
-    with temporary_folder(deliveries[0].sparkSession, "inbox") as inbox:
-        for rows in deliveries:
-            deliver(rows, inbox)
+    spark = deliveries[0].sparkSession
+    with temporary_folder(spark, "outbox") as outbox, temporary_folder(spark, "inbox") as inbox:
+        writes = (partial(write, rows, f"{outbox}/{n}") for n, rows in enumerate(deliveries))
+        concurrently(spark, writes)
+        for n in range(len(deliveries)):
+            move(spark, f"{outbox}/{n}", f"{inbox}/{n}")
             start(inbox).awaitTermination()

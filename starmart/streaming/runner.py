@@ -24,7 +24,7 @@ _DISK_STATE = {
 
 def arriving_files(spark: SparkSession, schema: str) -> DataStreamReader:
     """A file source that takes every new file. By default Spark skips those modified a week ago."""
-    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
 
 
 def read_feed(spark: SparkSession, inbox: str) -> DataFrame:
