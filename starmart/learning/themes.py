@@ -1,15 +1,14 @@
 """Themes in the narratives that the fixed list of issues does not capture.
 
-Consumers name what went wrong in short phrases: "the late fee", "a lost cheque". Cutting a
-narrative at punctuation, numbers and stop words leaves those phrases, as in Rose et al.,
-"Automatic Keyword Extraction from Individual Documents" (2010). Counting them shows which recur
-and which are rising, and comparing them with the issues shows which are news.
+Consumers name what went wrong in a word or two: "overdraft", "late fee". One pass over the
+narratives counts such terms. Everything else works on those counts: which terms are set phrases,
+which always come together, which the issue list covers already, and which are rising.
 """
 
 from datetime import date, timedelta
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import utc_date
@@ -20,8 +19,11 @@ from starmart.sources.scratch import materialize
 # Captures a word, or nothing for a run of punctuation and digits.
 _TOKEN = r"([\p{L}\p{M}]++(?:'\p{L}++)?+)|[^\p{L}\p{M}\s\p{Z}-]++"
 
-# Every narrative also counts under this theme, which gives the totals without a second pass.
-_ANY_THEME = ""
+# Every narrative also counts under this term, which gives the totals without a second pass.
+_ANY_TERM = ""
+
+# Terms whose narratives have the same smallest hashes occur in nearly the same narratives.
+_MIN_HASHES = tuple(f"min_hash_{seed}" for seed in range(8))
 
 
 def narrative_themes(
@@ -30,102 +32,147 @@ def narrative_themes(
     recent_days: int = 365,
     min_narratives: int = 5,
     max_share: float = 0.3,
-    max_issue_share: float = 0.5,
     rising_score: float = 3.0,
 ) -> DataFrame:
     """One row per theme: its reach, its trend, and the product and issue that it comes with most.
 
-    A phrase is a theme if at least ``min_narratives`` use it. It is not if more than ``max_share``
-    of them do, since that is how people write rather than what about. Nor is it if the issue list
-    captures it: an issue's wording has the phrase, or more than ``max_issue_share`` of its
-    narratives were filed under one issue.
+    A theme needs ``min_narratives``. A term in more than ``max_share`` of all narratives is none,
+    since it shows how people write rather than what about. Terms that always come together, as in
+    a form letter, make one theme and are listed in ``terms``.
 
     ``trend_score`` is the z-score of the theme's share in the last ``recent_days`` against its
     share before. From ``rising_score`` on the theme is ``rising``, or ``new`` if it never occurred
     before; otherwise it is ``recurring``.
     """
-    counts = materialize(_phrase_counts(records, today, recent_days), "themes")
-    everything = counts.where(F.col("theme") == _ANY_THEME)
-    overall = everything.agg(F.struct(*totals("narrative_count", "recent_count"))).scalar()
-    issue_wordings = everything.select(F.explode(key_phrases("issue")).alias("theme")).distinct()
-    themes = (
-        counts.where(F.col("theme") != _ANY_THEME)
-        .groupBy("theme")
+    counts = materialize(_term_counts(records, today, recent_days), "terms")
+    everything = counts.where(F.col("term") == _ANY_TERM)
+    terms = (
+        counts.where(F.col("term") != _ANY_TERM)
+        .groupBy("term")
         .agg(
             *totals("narrative_count", "recent_count"),
             F.min("first_received").alias("first_received"),
+            F.xxhash64(*map(F.min, _MIN_HASHES)).alias("signature"),
         )
+        .where(F.col("narrative_count") >= min_narratives)
+    )
+    overall = everything.agg(F.struct(*totals("narrative_count", "recent_count"))).scalar()
+    candidates = (
+        _set_phrases_and_words(materialize(terms, "terms"))
         .withColumn("overall", overall)
         .withColumn("share", F.expr("try_divide(narrative_count, overall.narrative_count)"))
-        .where((F.col("narrative_count") >= min_narratives) & (F.col("share") <= max_share))
-    )
-    recent = "(overall.recent_count / overall.narrative_count)"
-    spread = f"sqrt(narrative_count * {recent} * (1 - {recent}) * (1 - share))"
-    trend_score = F.expr(f"try_divide(recent_count - narrative_count * {recent}, {spread})")
-    is_rising = F.col("trend_score") >= rising_score
-    status = (
-        F.when(is_rising & F.expr("recent_count = narrative_count"), "new")
-        .when(is_rising, "rising")
-        .otherwise("recurring")
+        .where(F.col("share") <= max_share)
     )
-    return (
-        themes.join(_commonest(counts, "product"), "theme", "left")
-        .join(_commonest(counts, "issue"), "theme", "left")
-        .join(issue_wordings, "theme", "left_anti")
-        .withColumn("top_issue_share", F.expr("coalesce(top_issue_count, 0) / narrative_count"))
-        .where(F.col("top_issue_share") <= max_issue_share)
-        .withColumn("trend_score", trend_score)
-        .select(
-            "theme",
-            status.alias("status"),
-            "narrative_count",
-            "share",
-            "recent_count",
-            "trend_score",
-            "first_received",
-            "top_product",
-            "top_issue",
-            "top_issue_share",
-        )
+    themes = _one_per_signature(_beyond_the_issue_list(candidates, counts))
+    return _with_trend(themes, rising_score).selectExpr(
+        "term AS theme",
+        "status",
+        "narrative_count",
+        "share",
+        "recent_count",
+        "trend_score",
+        "first_received",
+        "top_product",
+        "top_issue",
+        "top_issue_share",
+        "terms",
     )
 
 
-def key_phrases(text: str) -> Column:
-    """The distinct runs of lower-cased words between punctuation, numbers and stop words."""
+def _with_terms(rows: DataFrame, text: str) -> DataFrame:
+    """A row for each distinct ``term`` of a text: its words and pairs of adjacent words.
+
+    Stop words, punctuation and numbers become null, and so take the pairs next to them along.
+    """
     breaks = ", ".join(map(sql_string, ["", *StopWordsRemover.loadDefaultStopWords("english")]))
     tokens = f"regexp_extract_all(replace(lower({text}), '’', '\\''), {sql_string(_TOKEN)}, 1)"
-    marked = f"array_join(transform({tokens}, token -> if(token IN ({breaks}), '|', token)), ' ')"
-    return F.array_distinct(F.regexp_extract_all(F.expr(marked), F.lit("[^| ]++(?: [^| ]++)*+"), 0))
+    words = f"transform({tokens}, token -> if(token IN ({breaks}), NULL, token))"
+    pairs = "transform(words, (word, at) -> concat(word, ' ', get(words, at + 1)))"
+    terms = f"array_except(concat(words, {pairs}, array('{_ANY_TERM}')), array(string(NULL)))"
+    return rows.withColumn("words", F.expr(words)).withColumn("term", F.explode(F.expr(terms)))
 
 
-def _phrase_counts(records: DataFrame, today: date, recent_days: int) -> DataFrame:
+def _term_counts(records: DataFrame, today: date, recent_days: int) -> DataFrame:
     received = utc_date("date_received")
+    narratives = records.where(F.col("narrative").isNotNull() & (received <= today)).select(
+        trimmed("product").alias("product"),
+        trimmed("issue").alias("issue"),
+        received.alias("received"),
+        F.xxhash64("narrative", "date_received").alias("identity"),
+        "narrative",
+    )
     return (
-        records.where(F.col("narrative").isNotNull() & (received <= today))
-        .select(
-            trimmed("product").alias("product"),
-            trimmed("issue").alias("issue"),
-            received.alias("received"),
-            "narrative",
-        )
-        .withColumn("theme", F.explode(F.array_append(key_phrases("narrative"), _ANY_THEME)))
-        .groupBy("theme", "product", "issue")
+        _with_terms(narratives, "narrative")
+        .groupBy("term", "product", "issue")
         .agg(
             row_count("narrative_count"),
             F.count_if(F.col("received") >= today - timedelta(recent_days)).alias("recent_count"),
             F.min("received").alias("first_received"),
+            *(F.expr(f"min(hash({n}, identity)) AS {name}") for n, name in enumerate(_MIN_HASHES)),
         )
     )
 
 
+def _set_phrases_and_words(terms: DataFrame, min_cohesion: float = 0.2) -> DataFrame:
+    """The pairs whose words belong together, and the words that don't mostly stand in one.
+
+    Cohesion is a pair's count over the geometric mean of its words' counts.
+    """
+    words = terms.where("NOT contains(term, ' ')")
+    word_counts = words.select("term", "narrative_count")
+    phrases = (
+        terms.selectExpr("*", "split_part(term, ' ', 1) AS a", "split_part(term, ' ', 2) AS b")
+        .where("b != ''")
+        .join(word_counts.toDF("a", "a_count"), "a")
+        .join(word_counts.toDF("b", "b_count"), "b")
+        .where(f"narrative_count >= {min_cohesion} * sqrt(a_count) * sqrt(b_count)")
+    )
+    absorbed = phrases.selectExpr(
+        "narrative_count", "stack(2, a, a_count, b, b_count) AS (term, word_count)"
+    ).where("2 * narrative_count > word_count")
+    return words.join(absorbed, "term", "left_anti").unionByName(phrases.select(*terms.columns))
+
+
+def _beyond_the_issue_list(terms: DataFrame, counts: DataFrame) -> DataFrame:
+    """Leave out terms that an issue's wording has, or that are mostly filed under one issue."""
+    issues = counts.where(F.col("term") == _ANY_TERM).select("issue").distinct()
+    return (
+        terms.join(_with_terms(issues, "issue").select("term").distinct(), "term", "left_anti")
+        .join(_commonest(counts, "product"), "term", "left")
+        .join(_commonest(counts, "issue"), "term", "left")
+        .withColumn("top_issue_share", F.expr("coalesce(top_issue_count, 0) / narrative_count"))
+        .where("top_issue_share <= 0.5")
+    )
+
+
 def _commonest(counts: DataFrame, label: str) -> DataFrame:
     return (
         counts.where(f"{label} IS NOT NULL")
-        .groupBy("theme", label)
+        .groupBy("term", label)
         .agg(F.sum("narrative_count").alias("n"))
-        .groupBy("theme")
+        .groupBy("term")
         .agg(
             F.expr(f"min(struct(-n, {label})).{label} AS top_{label}"),
             F.expr(f"max(n) AS top_{label}_count"),
         )
     )
+
+
+def _one_per_signature(terms: DataFrame) -> DataFrame:
+    """Terms with one signature all occur in one narrative, which bounds how many there are."""
+    leading = F.expr("min_by(struct(*), struct(-narrative_count, -length(term), term)) AS best")
+    listed = F.expr("array_join(sort_array(collect_list(term)), ', ') AS terms")
+    return terms.groupBy("signature").agg(leading, listed).select("best.*", "terms")
+
+
+def _with_trend(themes: DataFrame, rising_score: float) -> DataFrame:
+    recent = "(overall.recent_count / overall.narrative_count)"
+    spread = f"sqrt(narrative_count * {recent} * (1 - {recent}) * (1 - share))"
+    trend_score = F.expr(f"try_divide(recent_count - narrative_count * {recent}, {spread})")
+    is_rising = F.col("trend_score") >= rising_score
+    status = (
+        F.when(is_rising & F.expr("recent_count = narrative_count"), "new")
+        .when(is_rising, "rising")
+        .otherwise("recurring")
+    )
+    return themes.withColumn("trend_score", trend_score).withColumn("status", status)

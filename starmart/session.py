@@ -1,7 +1,9 @@
 """Starting a Spark session, and sharing one between independent writes."""
 
-from collections.abc import Callable, Iterable, Mapping
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,11 +12,13 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 # No result depends on these. Microsecond timestamps carry Parquet statistics, so that date
-# filters skip row groups; recording a call site for every column slows plan building.
+# filters skip row groups. A build has more stages than the default code cache holds, and recording
+# a call site for every column slows plan building.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -27,6 +31,24 @@ def get_session(master: str | None = None, conf: Mapping[str, str] | None = None
     return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one JVM."""
+    return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
+
+
+@contextmanager
+def preferring(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """Use these settings for a while, except where the session has made its own choice."""
+    unset = [key for key in conf if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, conf[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones don't leave executors idle.
 

@@ -4,15 +4,17 @@ No job sets a watermark. Complaints arrive months late, and one misdated row wou
 far ahead, so any cut-off would drop real complaints.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from starmart.session import is_local, preferring
 from starmart.sources.tables import RAW_COMPLAINTS
 from starmart.sources.warehouse import Warehouse
 
+_MIN_CLUSTER_PARTITIONS = 200
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _DISK_STATE = {
     f"{_STATE_STORE}.providerClass": (
@@ -46,27 +48,24 @@ def start_job(
     arrived and stops. After a failure Spark offers the last batch again under the same id, so
     ``write_batch`` must be safe to repeat.
     """
+    spark = warehouse.spark
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
-        .foreachBatch(write_batch)
-        .trigger(**trigger)
-        .start()
-    )
+    # Adaptive execution cannot resize state, so its partitions must suit the cores from the start.
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)
+    with preferring(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        return (
+            rows.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
+            .foreachBatch(write_batch)
+            .trigger(**trigger)
+            .start()
+        )
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """Jobs started inside keep their state in RocksDB, unless the session has chosen otherwise.
 
     State with an entry for each complaint does not fit the default store, which lives on the heap.
     """
-    unset = [key for key in _DISK_STATE if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _DISK_STATE[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return preferring(spark, _DISK_STATE)

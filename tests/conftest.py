@@ -21,7 +21,6 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(folder / "catalog"),
         "spark.sql.session.timeZone": "America/Anchorage",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",

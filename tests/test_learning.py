@@ -86,7 +86,7 @@ def test_relief_is_predicted_better_than_by_the_overall_rate(spark, sample_dir):
     assert wins / (len(relieved) * len(refused)) >= 0.70
 
     closed = facts.where("response_bucket NOT IN ('in_progress', 'no_response')")
-    rate = closed.where("received_date < '2026-01-01'").selectExpr("avg(int(got_relief))").first()[0]
+    (rate,) = closed.where("year(received_date) < 2026").selectExpr("avg(int(got_relief))").first()
     fitted = sum(map(math.log, relieved)) + sum(math.log(1 - p) for p in refused)
     assert fitted > len(relieved) * math.log(rate) + len(refused) * math.log(1 - rate)
 
@@ -187,6 +187,7 @@ def test_themes_leave_out_boilerplate_and_what_the_issues_capture(spark):
         *told(12, 2024, "of " * 20_000 + "crypto kiosk"),
         *told(40, 2022, "late fee"),
         *told(40, 2022, "rude clerk", issue="A late fee"),
+        *told(6, 2022, "statute; I hereby demand validation"),
         *told(200, 2022, "17"),
         *told(2, 2022, "rare remark"),
         *told(9, 2062, "misdated story"),
@@ -194,8 +195,9 @@ def test_themes_leave_out_boilerplate_and_what_the_issues_capture(spark):
     ]
     columns = "date_received timestamp, product string, issue string, narrative string"
     found = themes.narrative_themes(literal_rows(spark, records, columns), date(2024, 12, 31))
-    assert rows(found, "theme", "status", "narrative_count", "recent_count") == [
-        ("crypto kiosk", "new", 12, 12),
-        ("frozen app", "rising", 22, 20),
-        ("lost letter", "recurring", 68, 8),
+    assert rows(found, "theme", "status", "narrative_count", "recent_count", "terms") == [
+        ("crypto kiosk", "new", 12, 12, "crypto kiosk"),
+        ("demand validation", "recurring", 6, 0, "demand validation, hereby demand, statute"),
+        ("frozen app", "rising", 22, 20, "frozen app"),
+        ("lost letter", "recurring", 68, 8, "lost letter"),
     ]
