@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.measures import row_count, totals
-from starmart.models.reports import TALLIES, response_rates, tally_responses
+from starmart.functions.measures import row_count, share_of, totals
+from starmart.models.reports import response_rates, tally_responses
 from starmart.models.states import complaints_per_100k
 from starmart.operators.frames import union_all
 from starmart.operators.gapfill import fill_gaps
@@ -94,8 +94,12 @@ def daily_volume(facts: DataFrame, dates: DataFrame) -> DataFrame:
 
 def calendar_activity(facts: DataFrame, dates: DataFrame) -> DataFrame:
     """The date dimension with each day's complaints, for a calendar view that shows silent days."""
-    tallies = tally_responses(facts, [F.col("received_date").alias("date_day")])
-    return dates.join(tallies, "date_day", "left").fillna(0, subset=list(TALLIES))
+    figures = facts.groupBy(F.col("received_date").alias("date_day")).agg(
+        row_count("complaint_count"),
+        share_of("is_timely").alias("timely_response_rate"),
+        share_of("got_relief").alias("relief_rate"),
+    )
+    return dates.join(figures, "date_day", "left").fillna(0, subset=["complaint_count"])
 
 
 def _cells(report: DataFrame, *axis: str) -> DataFrame:

@@ -14,6 +14,11 @@ def totals(*columns: str) -> list[Column]:
     return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in columns]
 
 
+def share_of(flag: Column | str) -> Column:
+    """Aggregate: the share of rows whose flag is true. A null flag stays in the denominator."""
+    return F.try_divide(F.count_if(flag), F.count("*"))
+
+
 def rounded_ratio(count: str, base: str, per: int, digits: int) -> Column:
     """``count`` for every ``per`` of ``base``, with halves going away from zero.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 SPACE_SEPARATORS = "".join(c for c in map(chr, range(0x3001)) if unicodedata.category(c) == "Zs")
 
 _INTEGER = r"^[+-]?\d+\z"
+_USUAL_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d)\z"
 _ZONED_TIME = (
     r"^(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)"
     r"(?::?(?<second>\d\d)(?:[.,](?<fraction>\d+))?)?"
@@ -45,7 +46,8 @@ def parse_zoned_time(text: Column) -> Column:
     """
     extended = F.regexp_replace(text, _ZONED_TIME, "$1-$2-$3T$4:$5:${second}.${fraction}0${zone}")
     with_seconds = F.replace(extended, F.lit(":."), F.lit(":00."))
-    return F.when(text.rlike(_ZONED_TIME), with_seconds.try_cast("timestamp_ltz"))
+    castable = F.when(text.rlike(_USUAL_TIME), text).when(text.rlike(_ZONED_TIME), with_seconds)
+    return castable.try_cast("timestamp_ltz")
 
 
 def sql_string(value: str) -> str:

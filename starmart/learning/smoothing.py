@@ -6,7 +6,6 @@ a weight that the data itself decides, lets small and large companies be ranked
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -66,15 +65,25 @@ def fit_beta_prior(rows: DataFrame, successes: str, trials: str) -> tuple[float,
     return float(alpha), float(beta)
 
 
-@dataclass(frozen=True)
 class _Histogram:
-    values: np.ndarray
-    frequencies: np.ndarray
+    def __init__(self, values: np.ndarray, frequencies: np.ndarray) -> None:
+        is_small = values < 32
+        self._small = list(zip(values[is_small].tolist(), frequencies[is_small].tolist()))
+        self._large = values[~is_small], frequencies[~is_small]
+        self._size = float(frequencies.sum())
 
     def log_rising(self, shape: float) -> float:
-        """The sum of ln(Gamma(shape + value) / Gamma(shape)) over all counted values."""
-        logs = np.fromiter(map(math.lgamma, (self.values + shape).tolist()), float)
-        return float(self.frequencies @ (logs - math.lgamma(shape)))
+        """The sum of ln(Gamma(shape + value) / Gamma(shape)) over all values, up to a constant.
+
+        Large values go through Stirling's series without its constant part, which for a huge
+        company would drown the digits that depend on the shape.
+        """
+        values, frequencies = self._large
+        x = values + shape
+        series = (1 / 12 - (1 / 360 - 1 / (1260 * x * x)) / (x * x)) / x
+        large = (x - 0.5) * np.log1p(shape / values) + shape * (np.log(values) - 1) + series
+        small = sum(times * math.lgamma(value + shape) for value, times in self._small)
+        return small + float(frequencies @ large) - self._size * math.lgamma(shape)
 
 
 def _peak(function: Callable[[float], float], low: float, high: float) -> float:

@@ -7,6 +7,7 @@ stops can therefore be resumed, even on another day, without redoing or trusting
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,14 +37,17 @@ class BuildRecord:
         number = builds.last_number("build")
         if number == 0:
             raise FileNotFoundError(f"no build was ever started in {warehouse.root}")
-        self.settings = Settings.from_record(builds.get(f"build-{number}"))
+        record = builds.get(f"build-{number}")
+        self.settings = Settings.from_record(record["settings"])
+        self.is_gated = record["is_gated"]
         self._progress = warehouse.ledger(f"builds/{number}")
 
     @classmethod
-    def begin(cls, warehouse: Warehouse, settings: Settings) -> "BuildRecord":
+    def begin(cls, warehouse: Warehouse, settings: Settings, is_gated: bool = False) -> Self:
         """Open a new build, in which no table is finished."""
         builds = warehouse.ledger("builds")
-        builds.put(f"build-{builds.last_number('build') + 1}", settings.to_record())
+        record = {"settings": settings.to_record(), "is_gated": is_gated}
+        builds.put(f"build-{builds.last_number('build') + 1}", record)
         return cls(warehouse)
 
     def begin_run(self) -> int:
@@ -85,6 +89,8 @@ def resume_build(
 ) -> StoredStar:
     """Write what the latest build has not finished, with that build's dates."""
     record = BuildRecord(warehouse)
+    if record.is_gated:
+        raise RuntimeError("resuming would bypass the last build's gate; run a new build instead")
     star = StoredStar(inputs.raw_complaints, warehouse, record.settings)
     layers = (*_LAYERS, (tables.QUALITY_REPORT,)) if checks else _LAYERS
     unfinished = [[t for t in layer if record.finished_in(t) is None] for layer in layers]

@@ -69,7 +69,7 @@ class _GatedBuild:
     def __init__(self, inputs: Inputs, warehouse: Warehouse, settings: Settings) -> None:
         self._star = Star(inputs, settings)
         self._warehouse = warehouse
-        self._record = BuildRecord.begin(warehouse, settings)
+        self._record = BuildRecord.begin(warehouse, settings, is_gated=True)
         self._run = self._record.begin_run()
         self._written: dict[str, DataFrame] = {}
 

@@ -13,7 +13,7 @@ from starmart.functions.dates import in_months, month_start
 from starmart.functions.text import sql_string
 from starmart.operators.frames import literal_rows
 from starmart.session import concurrently
-from starmart.sources.files import Ledger, exists, literal_path, locate
+from starmart.sources.files import Ledger, absolute, exists, literal_path, locate
 from starmart.sources.tables import Table
 
 BatchId = str | int
@@ -60,7 +60,7 @@ class Warehouse:
     ) -> DataFrame:
         """The table's rows. One stored by month can be read from a date on, or for some months."""
         if table.month_of is None:
-            return self._open(self.path(table), table.schema)
+            return self._open(self.path(table), table.schema).drop("batch_id")
         rows = self._open(self.path(table), f"{table.schema}, {_YEAR} int, {_MONTH} date")
         if since is not None:
             rows = rows.where(F.col(_MONTH) >= since.replace(day=1))
@@ -75,9 +75,10 @@ class Warehouse:
         if self.catalog_schema is None:
             writer.save(self.path(table))
             return
-        schema = f"`{self.catalog_schema}`"
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {sql_string(self.root)}")
-        writer.saveAsTable(f"{schema}.{table.name}", path=self.path(table))
+        # The catalog would take a relative path from its own folder, not the working directory.
+        schema, root = f"`{self.catalog_schema}`", absolute(self.spark, self.root)
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {sql_string(root)}")
+        writer.saveAsTable(f"{schema}.{table.name}", path=f"{root}/{table.name}")
 
     def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
         """Replace several tables side by side. None may be made from another of them."""
@@ -110,6 +111,8 @@ class Warehouse:
 
         Each batch has a folder of its own, so one that is delivered again replaces itself.
         """
+        if exists(self.spark, f"{self.path(table)}/_SUCCESS"):
+            raise ValueError(f"{table.name} was written whole; batch folders would hide its rows")
         folder = f"{self.path(table)}/batch_id={batch_id}"
         _declared(table, rows).write.parquet(folder, mode="overwrite")
         return self._open(folder, table.schema)

@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.plans.incremental import merge_into_fact
+from starmart.sources.tables import STAGED_COLUMNS, Table
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.runner import start_job
 
+# The merge reads a batch several times, a few columns each, which only a stored copy makes cheap.
+_BATCH = Table("staged_updates", STAGED_COLUMNS)
+
 
 def upsert_facts(
     staged: DataFrame,
@@ -24,6 +28,7 @@ def upsert_facts(
         # The query's id survives restarts, and keeps a fresh checkpoint's batch 0 from being
         # mistaken for one that was applied already.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        merge_into_fact(warehouse, batch, f"{query_id}-{batch_id}", overrides, groups)
+        stored = warehouse.area("incoming").store(_BATCH, batch)
+        merge_into_fact(warehouse, stored, f"{query_id}-{batch_id}", overrides, groups)
 
     return start_job(staged, warehouse, "upsert_facts", merge, interval)

@@ -81,6 +81,8 @@ def test_a_gate_keeps_the_last_good_tables(spark, warehouse):
     assert [data_files(warehouse.path(table)) for table in protected] == before
     assert warehouse.read(tables.DIM_COMPANY).count() == 3
     assert warehouse.area("candidates").read(tables.DIM_PRODUCT).count() == 3
+    with pytest.raises(RuntimeError, match="bypass"):
+        build.resume_build(unmapped, warehouse)
 
 
 def test_a_check_that_points_to_a_skipped_relation_is_ignored(spark, warehouse):

@@ -14,10 +14,14 @@ from starmart.operators.frames import literal_rows
 from starmart.queries import learning
 from starmart.queries.common import SETTINGS, star_of
 from starmart.sources.tables import COMPANY_SCORECARD
-from tests.builders import MONEY, OPEN, complaint, frame, instant, sources
+from tests.builders import EXPLAINED, MONEY, OPEN, complaint, frame, instant, sources
 from tests.comparison import rows
 
 
+def facts_of(spark, complaints):
+    return Star(sources(spark, complaints), SETTINGS).company_facts
+
+
 def assert_prior_is_most_likely(counts: list[tuple[int, int]], alpha: float, beta: float) -> None:
     frequencies = Counter(counts)
 
@@ -91,16 +95,29 @@ def test_relief_is_predicted_better_than_by_the_overall_rate(spark, sample_dir):
     assert fitted > len(relieved) * math.log(rate) + len(refused) * math.log(1 - rate)
 
 
+def test_relief_is_predicted_for_a_combination_that_training_never_saw(spark, tmp_path):
+    relief_in_100 = {("Kind", "Card"): 80, ("Strict", "Card"): 50, ("Kind", "Wire"): 50}
+    training = [
+        complaint(n, outcome=MONEY if n < relieved else EXPLAINED, company=name, product=product)
+        for (name, product), relieved in relief_in_100.items()
+        for n in range(100)
+    ]
+    undecided = [complaint(0, outcome=outcome, company="Kind") for outcome in (OPEN, None)]
+    model = str(tmp_path / "model")
+    relief.fit_relief_model(facts_of(spark, training * 10 + undecided * 500), model)
+    held_out = [complaint(1, company=" Kind "), complaint(2, company="Strict", product="Wire")]
+    chances = [row[3] for row in rows(relief.score_relief(facts_of(spark, held_out), model))]
+    assert chances == pytest.approx([0.8, 0.2], abs=0.04)
+
+
 @pytest.mark.parametrize("outcome", [MONEY, OPEN], ids=["one_outcome", "nothing_closed"])
 def test_relief_is_scored_for_unseen_and_missing_values(spark, tmp_path, outcome):
-    def facts(complaints):
-        return Star(sources(spark, complaints), SETTINGS).company_facts
-
     model = str(tmp_path / "model")
-    relief.fit_relief_model(facts([complaint(1, outcome=outcome)] * 3), model)
+    relief.fit_relief_model(facts_of(spark, [complaint(1, outcome=outcome)] * 3), model)
     blank = dict.fromkeys(["company", "product", "state", "submitted_via"])
     later = [complaint(2, company="New"), complaint(3, outcome=MONEY, company="New")]
-    scored = rows(relief.score_relief(facts([*later, complaint(4, outcome=OPEN, **blank)]), model))
+    later.append(complaint(4, outcome=OPEN, **blank))
+    scored = rows(relief.score_relief(facts_of(spark, later), model))
     assert [row[2] for row in scored] == [False, True, None]
     assert scored[0][3] == scored[1][3]
     assert all(0 < row[3] < 1 for row in scored)

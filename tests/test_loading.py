@@ -2,6 +2,7 @@
 
 import csv
 import io
+import os
 import random
 from datetime import date
 from pathlib import Path
@@ -75,9 +76,7 @@ def test_a_very_long_field_is_read_whole(spark, tmp_path):
     assert rows(parsed.where("verdict = 'good'"), "narrative") == [(narrative,)]
 
 
-def test_a_load_replaces_the_table_keeps_unknown_columns_and_names_rejects(
-    spark, tmp_path, warehouse
-):
+def test_a_load_replaces_the_table_keeps_unknown_columns_and_names_rejects(spark, tmp_path):
     good = {"Complaint ID": 1, "ZIP code": "01234", "Desk": "north", HEADERS[-1]: "private story"}
     source = write_files(
         tmp_path / "exports",
@@ -86,7 +85,7 @@ def test_a_load_replaces_the_table_keeps_unknown_columns_and_names_rejects(
             "error.csv": "<html>busy</html>",
         },
     )
-    listed = Warehouse(spark, warehouse.root, "loading_test")
+    listed = Warehouse(spark, os.path.relpath(tmp_path / "my warehouse"), "loading_test")
     for _ in range(2):
         assert load.load_export(source, listed, LOADED_AT) == load.LoadResult(1, 1)
 

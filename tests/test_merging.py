@@ -79,6 +79,13 @@ def test_rows_outside_the_months_to_replace_are_refused(spark, warehouse):
         warehouse.replace_months(TOTALS, frame(spark, TOTALS, [(1, JAN, 1)]), [FEB])
 
 
+def test_batches_cannot_be_appended_to_a_table_that_was_written_whole(spark, warehouse):
+    log, batch = Table("log", TOTALS.columns), frame(spark, TOTALS, [(1, JAN, 1)])
+    warehouse.replace(log, batch)
+    with pytest.raises(ValueError, match="written whole"):
+        warehouse.append_batch(log, batch, 0)
+
+
 def test_upserts_leave_the_main_table_alone_until_enough_have_gathered(warehouse):
     table = KeyedTable(warehouse, TOTALS, "id", fold_min_rows=3)
     upsert(table, "full", [(1, JAN, 1), (2, FEB, 1), (3, FEB, 1)])
