@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import month_index, month_start
 from starmart.functions.measures import row_count, totals
 from starmart.models.reports import score_tallies, tally_responses
-from starmart.operators.frames import join_null_safe
+from starmart.operators.joins import join_null_safe
 from starmart.operators.ranking import with_rank_and_total
 from starmart.settings import Settings
 

@@ -7,6 +7,7 @@ from starmart.functions.measures import row_count
 from starmart.functions.text import folded
 from starmart.models.companies import override_rules, spelling_counts, with_company_name
 from starmart.operators.graphs import connected_components, follow_chains
+from starmart.operators.joins import join_salted
 from starmart.operators.near_matches import one_edit_pairs
 from starmart.sources.scratch import materialize
 
@@ -55,7 +56,7 @@ def company_name_clusters(staged: DataFrame, overrides: DataFrame) -> DataFrame:
         row_count("cluster_size"),
         F.sum("complaint_count").alias("cluster_complaints"),
     )
-    return members.join(clusters, "component").drop("component")
+    return join_salted(members, clusters, "component").drop("component")
 
 
 def override_chains(staged: DataFrame, overrides: DataFrame) -> DataFrame:

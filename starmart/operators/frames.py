@@ -34,10 +34,3 @@ def spread(scan: DataFrame) -> DataFrame:
     """A scan's rows on every core, ahead of costly work. Only a small scan is shuffled for it."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
-
-
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner equi-join in which null equals null. The key columns appear once."""
-    renamed = right.withColumnsRenamed({key: f"right_{key}" for key in keys})
-    same = [left[key].eqNullSafe(renamed[f"right_{key}"]) for key in keys]
-    return left.join(renamed, same).drop(*(f"right_{key}" for key in keys))

@@ -6,6 +6,7 @@ Every pass is written to shared scratch space, which keeps plans short and survi
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import join_salted
 from starmart.sources.scratch import materialize
 
 
@@ -25,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = materialize(edges.distinct(), "components")
         if _are_stars(edges):
             return edges.toDF("node", "component")
-        edges = _small_star(_large_star(edges))
+        edges = _small_star(materialize(_large_star(edges), "components"))
 
 
 def follow_chains(steps: DataFrame) -> DataFrame:
@@ -69,14 +70,14 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at the smallest node that it knows, itself included."""
     smallest = _smallest_neighbours(edges).withColumnRenamed("node", "neighbour")
-    return edges.join(smallest, "neighbour", "left").selectExpr(
+    return join_salted(edges, smallest, "neighbour").selectExpr(
         "node", "coalesce(smallest, neighbour) AS neighbour"
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of those."""
-    return edges.join(_smallest_neighbours(edges), "node").selectExpr(
+    return join_salted(edges, _smallest_neighbours(edges), "node").selectExpr(
         "if(neighbour = smallest, node, neighbour) AS node", "smallest AS neighbour"
     )
 

@@ -1,8 +1,4 @@
-"""Running counts that are small enough to store whole after each batch.
-
-The counts live in Spark's state store, and the stored table is a copy of them. A batch that is
-offered twice therefore writes the same table twice.
-"""
+"""Running counts of complaints and of their defects."""
 
 from datetime import date
 
@@ -10,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.functions.measures import row_count
+from starmart.functions.measures import row_count, totals
 from starmart.models.products import with_product_group
 from starmart.models.staging import clean, is_staged
 from starmart.models.states import with_unknown_state
 from starmart.quality.suite import SUBMISSION_CHANNELS
 from starmart.settings import DEFAULT_START_DATE
+from starmart.sources.merge import Merger
 from starmart.sources.tables import Table, typed
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.runner import start_job, state_on_disk
@@ -38,17 +35,32 @@ LOAD_QUALITY = Table(
 def count_daily_volume(
     staged: DataFrame, warehouse: Warehouse, groups: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the exact number of distinct complaints for each day and product group."""
+    """Keep the exact number of distinct complaints for each day and product group.
+
+    Spark's state remembers each complaint in each cell, and a batch adds those that it is the first
+    to bring. That is done by an aggregation rather than ``dropDuplicates``, which on a stream would
+    send every copy of a much repeated complaint to the same task.
+    """
     cell = ("received_date", "product_group")
-    counts = (
+    sightings = (
         with_product_group(staged, groups)
-        .select(*cell, "complaint_id")
-        .dropDuplicates()
-        .groupBy(*cell)
-        .agg(row_count("complaint_count"))
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*cell, "complaint_id")
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
     )
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.where("is_new").groupBy(*cell).agg(row_count("complaint_count"))
+        # Stored even if the merge was applied already: Spark saves its state only as it is read.
+        added = warehouse.area("incoming").store(DAILY_COUNTS, counts)
+
+        def merged(stored: DataFrame) -> DataFrame:
+            return stored.union(added).groupBy(*cell).agg(*totals("complaint_count"))
+
+        Merger(warehouse, DAILY_COUNTS).merge(batch_id, merged)
+
     with state_on_disk(warehouse.spark):
-        return _mirror(counts, warehouse, DAILY_COUNTS, interval)
+        return start_job(sightings, warehouse, DAILY_COUNTS.name, add, interval, "update")
 
 
 def count_violations(
@@ -59,7 +71,10 @@ def count_violations(
     start_date: date = DEFAULT_START_DATE,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep, for each load, the number of its rows with each kind of defect."""
+    """Keep, for each load, the number of its rows with each kind of defect.
+
+    The counts live in Spark's state, and are few enough to be stored whole after every batch.
+    """
     cleaned = clean(raw, is_staged(start_date).alias("is_staged"))
     rows = with_unknown_state(with_product_group(cleaned, groups), jurisdictions)
     defects = {
@@ -75,13 +90,8 @@ def count_violations(
         F.expr("count_if(is_staged) AS staged_rows"),
         *(F.count_if(F.col("is_staged") & test).alias(name) for name, test in defects.items()),
     )
-    return _mirror(counts, warehouse, LOAD_QUALITY, interval)
 
+    def replace(all_loads: DataFrame, _: int) -> None:
+        warehouse.replace(LOAD_QUALITY, all_loads)
 
-def _mirror(
-    counts: DataFrame, warehouse: Warehouse, table: Table, interval: str | None
-) -> StreamingQuery:
-    def replace(batch: DataFrame, _: int) -> None:
-        warehouse.replace(table, batch)
-
-    return start_job(counts, warehouse, table.name, replace, interval, "complete")
+    return start_job(counts, warehouse, LOAD_QUALITY.name, replace, interval, "complete")

@@ -9,6 +9,7 @@ from starmart.operators.batches import split_by_time
 from starmart.operators.frames import literal_rows
 from starmart.operators.gapfill import fill_gaps
 from starmart.operators.graphs import connected_components, follow_chains
+from starmart.operators.joins import join_salted
 from starmart.operators.near_matches import one_edit_pairs
 from starmart.operators.sampling import sample_by_key
 from tests.builders import instant
@@ -62,6 +63,12 @@ def test_chains_end_or_loop(spark):
     assert rows(ends) == [walk(node) for node in sorted(steps) if steps[node] != node]
 
 
+def test_a_salted_join_equals_a_plain_one(spark):
+    skewed = spark.range(3_000).selectExpr("if(id < 2000, 0, nullif(id % 7, 6)) AS key", "id")
+    labels = spark.range(5).selectExpr("id AS key", "id * 10 AS label")
+    assert rows(join_salted(skewed, labels, "key")) == rows(skewed.join(labels, "key", "left"))
+
+
 def test_gaps_are_filled_and_points_off_the_axis_left_out(spark):
     counts = literal_rows(spark, [("a", 1, 5), (None, 9, 7)], "series string, point int, n bigint")
     axis = literal_rows(spark, [[1], [2], [2]], "point int")
