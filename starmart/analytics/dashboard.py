@@ -1,14 +1,13 @@
-"""The dashboard's charts. The first four need only the reports; the others read the facts."""
+"""The dashboard's charts. Those of its three main pages can be drawn from the stored reports."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import row_count, share_of, totals
 from starmart.models.reports import response_rates, tally_responses
 from starmart.models.states import complaints_per_100k
-from starmart.operators.frames import union_all
 from starmart.operators.gapfill import fill_gaps
 
 CUBE_ATTRIBUTES = ("year_number", "product_group", "census_region", "submission_channel")
@@ -21,31 +20,42 @@ def top_companies(scorecard: DataFrame, count: int = 15) -> DataFrame:
     return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("company_rank"), "*")
 
 
-def volume_trend(trends: DataFrame, dates: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Complaints in the chosen product groups for every month of the calendar."""
+def count_by_group(facts: DataFrame, axis: Column | str) -> DataFrame:
+    """Complaints per product group along an axis, for a chart whose report is not at hand."""
+    return facts.groupBy(axis, "product_group").agg(row_count("complaint_count"))
+
+
+def volume_trend(monthly: DataFrame, dates: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Complaints in the chosen product groups for every month of the calendar.
+
+    ``monthly`` is the monthly report, or other counts by ``month_start_date`` and group.
+    """
     month = ("month_start_date", "year_month")
-    chosen = _cells(trends, *month).where(F.col("product_group").isin(*groups))
-    return union_all([chosen, dates.select(*month)]).groupBy(*month).agg(*totals("complaint_count"))
+    chosen = _cells(monthly, "month_start_date").where(F.col("product_group").isin(*groups))
+    on_calendar = dates.select(*month).distinct().join(chosen, "month_start_date", "left")
+    return on_calendar.groupBy(*month).agg(*totals("complaint_count"))
 
 
-def product_mix(state_summary: DataFrame) -> DataFrame:
-    """Each product group's share of the complaints that can be placed on the map."""
+def product_mix(by_state: DataFrame, states: DataFrame) -> DataFrame:
+    """Each product group's share of the complaints that can be placed on the map.
+
+    ``by_state`` is the state report, or other counts by ``state_code`` and group.
+    """
     groups = (
-        _cells(state_summary, "state_code")
-        .where("product_group IS NOT NULL")
+        _cells(by_state, "state_code")
+        .join(states.selectExpr("state_code", "true AS is_on_map"), "state_code", "left")
         .groupBy("product_group")
-        .agg(*totals("complaint_count"))
+        .agg(F.expr("sum(if(is_on_map, complaint_count, 0)) AS complaint_count"))
     )
     everything = groups.agg(F.sum("complaint_count")).scalar()
     return groups.withColumn("share", F.try_divide("complaint_count", everything))
 
 
-def state_rates(state_summary: DataFrame, states: DataFrame) -> DataFrame:
+def state_rates(by_state: DataFrame, states: DataFrame) -> DataFrame:
     """Complaints per 100,000 residents over all groups: counts are added, never rounded rates."""
-    state = ("state_code", "state_name", "population")
     return (
-        union_all([_cells(state_summary, *state), states.select(*state)])
-        .groupBy(*state)
+        states.join(_cells(by_state, "state_code"), "state_code", "left")
+        .groupBy("state_code", "state_name", "population")
         .agg(*totals("complaint_count"))
         .withColumn("complaints_per_100k", complaints_per_100k())
     )
@@ -75,11 +85,8 @@ def dashboard_cube(facts: DataFrame, states: DataFrame) -> DataFrame:
 
 def daily_volume(facts: DataFrame, dates: DataFrame) -> DataFrame:
     """Complaints for every day and product group, with trailing 7-day and 28-day totals."""
-    counts = (
-        facts.where("product_group IS NOT NULL")
-        .groupBy(F.col("received_date").alias("date_day"), "product_group")
-        .agg(row_count("complaint_count"))
-    )
+    mapped = facts.where("product_group IS NOT NULL")
+    counts = count_by_group(mapped, F.col("received_date").alias("date_day"))
     by_day = Window.partitionBy("product_group").orderBy("date_day")
     trailing = (
         F.sum("complaint_count").over(by_day.rowsBetween(1 - days, 0)).alias(f"count_{days}_days")
@@ -102,6 +109,7 @@ def calendar_activity(facts: DataFrame, dates: DataFrame) -> DataFrame:
     return dates.join(figures, "date_day", "left").fillna(0, subset=["complaint_count"])
 
 
-def _cells(report: DataFrame, *axis: str) -> DataFrame:
-    """A report's counts with each group once, although two display orders list it twice."""
-    return report.select(*axis, "product_group", "complaint_count").distinct()
+def _cells(counts: DataFrame, axis: str) -> DataFrame:
+    """The counts of mapped groups, each once even where two display orders list it twice."""
+    mapped = counts.where("product_group IS NOT NULL")
+    return mapped.select(axis, "product_group", "complaint_count").distinct()

@@ -122,7 +122,9 @@ def lookback_audit(
 
     def current_fact(applied: DataFrame) -> DataFrame:
         newest = newest_versions(full_load.unionByName(applied))
-        return with_company_name(with_response_flags(newest), overrides)
+        facts = with_company_name(with_response_flags(newest), overrides)
+        # A fact reaches its sub-product through the product key, and has none without a product.
+        return facts.withColumn("sub_product", F.expr("if(product IS NULL, NULL, sub_product)"))
 
     recent = updates.where(_days_until_load() <= lookback_days)
     return compare_columns(

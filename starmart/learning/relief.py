@@ -58,7 +58,7 @@ def fit_relief_model(
 
 def score_relief(facts: DataFrame, path: str) -> DataFrame:
     """Each fact's chance of relief under the stored model, beside its outcome if it has one."""
-    model = LogisticRegressionModel.load(path)
+    model = LogisticRegressionModel.load(path).setRawPredictionCol("").setPredictionCol("")
     intake = facts.selectExpr("complaint_id", "received_date", _LABEL, *INTAKE_COLUMNS)
     return model.transform(_with_features(intake, model.numFeatures)).select(
         "complaint_id",

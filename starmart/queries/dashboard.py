@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.analytics import companies, dashboard
+from starmart.functions.dates import month_start
 from starmart.queries.common import SETTINGS, TODAY, star_of
 
 TREND_GROUPS = ("Housing", "Transfers")
@@ -16,18 +17,23 @@ def top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 def volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap-free monthly volume line under a product filter."""
     star = star_of(spark, data_dir)
-    return dashboard.volume_trend(star.monthly_trends, star.dim_date, TREND_GROUPS)
+    month = month_start("received_date").alias("month_start_date")
+    monthly = dashboard.count_by_group(star.group_facts, month)
+    return dashboard.volume_trend(monthly, star.dim_date, TREND_GROUPS)
 
 
 def product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product group's share of the complaints on the map."""
-    return dashboard.product_mix(star_of(spark, data_dir).state_summary)
+    star = star_of(spark, data_dir)
+    by_state = dashboard.count_by_group(star.group_facts, "state_code")
+    return dashboard.product_mix(by_state, star.dim_state)
 
 
 def state_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map: complaints per 100,000 residents for each jurisdiction."""
     star = star_of(spark, data_dir)
-    return dashboard.state_rates(star.state_summary, star.dim_state)
+    by_state = dashboard.count_by_group(star.group_facts, "state_code")
+    return dashboard.state_rates(by_state, star.dim_state)
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,5 @@
 WITH lookback AS (
-    SELECT * FROM ranked_rows
+    SELECT * REPLACE (if(product IS NULL, NULL, sub_product) AS sub_product) FROM ranked_rows
     WHERE NOT is_update OR loaded_at::DATE - received_date <= 30
     QUALIFY precedence = min(precedence) OVER (PARTITION BY complaint_id)
 ),
@@ -11,7 +11,7 @@ compared AS (
 ),
 sides AS (
     SELECT f.fact AS full_fact, l.fact AS lookback_fact
-    FROM (SELECT complaint_id, to_json(v) AS fact FROM newest_versions v) f
+    FROM (SELECT complaint_id, to_json(v) AS fact FROM fact_incremental_merge v) f
     LEFT JOIN (SELECT complaint_id, to_json(v) AS fact FROM lookback v) l USING (complaint_id)
 )
 SELECT column_name,

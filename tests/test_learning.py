@@ -62,6 +62,17 @@ def assert_segments_are_settled(result) -> float:
     return within / (sum(math.dist(point, mean) ** 2 for point in points) or 1)
 
 
+def test_every_model_copes_with_the_odd_tables(spark, odd_dir):
+    companies = rows(learning.smoothed_relief_rates(spark, odd_dir))
+    assert_prior_is_most_likely([company[1:3] for company in companies], *companies[0][3:5])
+    assert_segments_are_settled(learning.company_segments(spark, odd_dir))
+    assert all(0 < row[-1] < 1 for row in rows(learning.relief_prediction(spark, odd_dir)))
+    assert all(0 <= row[-1] < math.inf for row in rows(learning.volume_forecast(spark, odd_dir)))
+    routed = {row[-1] for row in rows(learning.narrative_product_routing(spark, odd_dir))}
+    assert routed and routed <= {"Housing", "Credit files", "Transfers"}
+    assert ("late fee",) in rows(learning.narrative_themes(spark, odd_dir), "theme")
+
+
 def test_smoothed_rates_lie_between_a_companys_own_and_the_markets(spark, sample_dir):
     companies = rows(learning.smoothed_relief_rates(spark, sample_dir))
     ((alpha, beta),) = {company[3:5] for company in companies}

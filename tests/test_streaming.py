@@ -2,6 +2,7 @@
 
 import os
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -125,8 +126,19 @@ def test_each_export_file_is_taken_once_however_old_it_looks(tmp_path, warehouse
     assert rows(warehouse.read_batches(REJECTED_RECORDS), "reason") == [("bad_header",)]
 
 
-def test_disk_state_is_chosen_for_the_job_only(spark):
-    provider = "spark.sql.streaming.stateStore.providerClass"
-    with runner.state_on_disk(spark):
-        assert "RocksDB" in spark.conf.get(provider)
-    assert "RocksDB" not in spark.conf.get(provider)
+def test_state_is_kept_on_disk_and_sized_to_the_cores_without_changing_the_session(
+    spark, inputs, warehouse
+):
+    def start(inbox):
+        return closures.track_closures(staged(runner.read_feed(spark, inbox)), warehouse)
+
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    try:
+        replay([inputs.complaint_updates], start)
+        assert spark.conf.get("spark.sql.shuffle.partitions", None) is None
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    changelogs = list(Path(warehouse.root).rglob("1.changelog"))
+    assert len(changelogs) == spark.sparkContext.defaultParallelism
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
