@@ -1,57 +1,61 @@
 """Restoring archived exports to a folder, so that they can be loaded again.
 
-A delivered file is named ``<file_id>@<fetched_at in microseconds>@<its own name>``, which is how
-its identity travels with it.
+A delivery is named ``<file_id>@<fetched_at in microseconds>@<its own name>``, which is how its
+identity travels with it. It is either a file, or a ``delivery=`` folder that holds one.
 """
 
 import uuid
 from collections.abc import Iterator
+from pathlib import Path
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.sources.files import locate
+from starmart.sources.files import absolute
 
-_DELIVERY = r"/(-?\d+)@(-?\d+)@[^/]*\z"
+_DELIVERY = r"/(?:delivery=)?(-?\d+)@(-?\d+)@[^/]*(?:/[^/]*)?\z"
 
 
 def restore_exports(archive: DataFrame, folder: str) -> None:
-    """Write each ``body`` as a file in ``folder``, from the executors.
+    """Write each ``body`` as a delivery in ``folder``, from the executors.
 
-    Spark's own writers can neither name a file nor leave its last line open, so the tasks write
-    through Arrow. A file is renamed into place when it is complete, which makes retried tasks
-    harmless. An empty body becomes one line break, since Spark never shows a reader a file of no
-    bytes, and the loader should get to refuse it.
+    An empty body becomes one line break: Spark never shows a reader a file of no bytes, and the
+    loader should get to refuse it.
     """
-    file_system, location = locate(archive.sparkSession, folder)
-    file_system.mkdirs(location)
-    target = file_system.makeQualified(location).toUri()
-    is_local, local_path = target.getScheme() == "file", target.getPath()
-    uri = target.toString().replace("s3a://", "s3://", 1)
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = (LocalFileSystem(), local_path) if is_local else FileSystem.from_uri(uri)
-        for batch in batches:
-            for name, body in zip(batch["name"], batch["body"]):
-                draft = f"{root}/_{uuid.uuid4().hex}"
-                with storage.open_output_stream(draft, compression=None) as file:
-                    file.write(body.as_py().encode() or b"\n")
-                storage.move(draft, f"{root}/{name.as_py()}")
-            yield batch.select(["name"])
-
     own_name = F.regexp_replace(F.right("file_name", F.lit(100)), r"[^A-Za-z0-9_.-]|_COPYING_", "-")
     name = F.concat_ws("@", "file_id", F.unix_micros("fetched_at"), own_name)
-    written = archive.select(name.alias("name"), "body").mapInArrow(write_files, "name string")
-    written.write.format("noop").mode("append").save()
+    deliveries = archive.select(name.alias("delivery"), "body")
+    scheme, _, path = absolute(archive.sparkSession, folder).partition(":")
+    if scheme == "file":
+        _write_mounted(deliveries, Path(path))
+    else:
+        deliveries.write.mode("append").partitionBy("delivery").text(folder, compression="none")
 
 
 def delivery_file_id(path: Column | str) -> Column:
-    """The file id in a delivered file's name, or null."""
+    """The file id in a delivered file's path, or null."""
     return F.regexp_extract(path, _DELIVERY, 1).try_cast("bigint")
 
 
 def delivery_time(path: Column | str) -> Column:
-    """The time of delivery in a delivered file's name, or null."""
+    """The time of delivery in a delivered file's path, or null."""
     return F.timestamp_micros(F.regexp_extract(path, _DELIVERY, 2).try_cast("bigint"))
+
+
+def _write_mounted(deliveries: DataFrame, folder: Path) -> None:
+    """Write plain files to a mounted folder, where Hadoop may start several processes for each.
+
+    A file is renamed into place once it is complete, which makes retried tasks harmless.
+    """
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, body in zip(batch["delivery"], batch["body"]):
+                draft = folder / f"_{uuid.uuid4().hex}"
+                draft.write_bytes(body.as_py().encode() or b"\n")
+                draft.replace(folder / name.as_py())
+            yield batch.select(["delivery"])
+
+    folder.mkdir(parents=True, exist_ok=True)
+    deliveries.mapInArrow(write_files, "delivery string").write.save(format="noop", mode="append")

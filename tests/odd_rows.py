@@ -118,7 +118,7 @@ def write_tables(folder: Path, contents: dict[tables.Table, list[tuple]]) -> str
 
 def _dirty(chance: random.Random, values: list[str]) -> str | None:
     value = chance.choice(values)
-    spoiled = [None, "", "  ", f" {value}　", f"{value} ", f"\t{value}", f"{value}\n"]
+    spoiled = [None, "", " \u00a0", f" {value}\u3000", f"{value} ", f"\t{value}", f"{value}\n"]
     return chance.choice(spoiled) if chance.random() < 0.25 else value
 
 

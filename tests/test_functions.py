@@ -23,10 +23,10 @@ def evaluate(spark, expression, texts) -> dict:
 def test_trimming_removes_unicode_spaces_but_not_tabs_or_line_breaks(spark):
     cases = {
         "  a b ": "a b",
-        "  é　 ": "é",
+        "\u00a0\u2003é\u3000 ": "é",
         "\ta\n ": "\ta\n",
-        "​a": "​a",
-        "  ": None,
+        "\u200ba": "\u200ba",
+        " \u202f": None,
         "": None,
         None: None,
     }

@@ -11,12 +11,13 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from starmart.plans import load
-from starmart.queries import loading
-from starmart.sources import exports, tables
+from starmart.queries import loading, streams
+from starmart.queries.plain_sql import plain_sql
+from starmart.sources import archive, exports, tables
 from starmart.sources.csv_records import read_records
 from starmart.sources.warehouse import Warehouse
 from tests.builders import HEADERS, export_text, instant
-from tests.comparison import rows
+from tests.comparison import assert_matches_sql, rows
 
 LOADED_AT = instant("2024-03-15T22:00:00")
 
@@ -59,7 +60,7 @@ def test_records_match_pythons_csv_reader(spark, tmp_path, tiny_blocks, whole_fi
         for text in texts.values()
         for row in csv.DictReader(io.StringIO(text, newline=""))
     )
-    texts["b.csv"] = "﻿" + texts["b.csv"]
+    texts["b.csv"] = "\ufeff" + texts["b.csv"]
     texts["cut.csv"] = export_text([]) + "," * 15 + '"never\n' + "closed\n" * 300
     folder = write_files(tmp_path / "in [box]", texts)
 
@@ -109,6 +110,12 @@ def test_a_trial_load_keeps_only_qualifying_records(tmp_path, warehouse):
     assert set(rows(warehouse.read(load.RAW_TABLE), "complaint_id")) < {(2,), (3,), (4,)}
 
 
+def test_exports_can_be_restored_through_sparks_own_writer(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(archive, "absolute", lambda _, folder: f"remote:{folder}")
+    ingested = streams.stream_export_ingest(spark, odd_dir)
+    assert_matches_sql(ingested, plain_sql("stream_export_ingest"), odd_dir)
+
+
 def test_everything_that_validation_counts_as_bad_is_set_aside(spark, odd_dir):
     refused = "int(status IN ('empty', 'bad_header'))"
     verdicts = loading.validate_export_files(spark, odd_dir).where("status != 'ok'")
