@@ -14,8 +14,8 @@ from starmart.models.companies import with_company_name
 from starmart.models.facts import NAME_COLUMNS
 from starmart.models.responses import response_bucket, with_response_flags
 from starmart.models.staging import is_staged, stage_complaints
-from starmart.models.versions import CONTENT_COLUMNS, load_versions, newest_versions
-from starmart.operators.compare import compare_columns
+from starmart.models.versions import CONTENT_COLUMNS, PRECEDENCE, load_versions, newest_versions
+from starmart.operators.compare import compare_fields
 from starmart.operators.frames import literal_rows, union_all
 from starmart.operators.ranking import greatest_per_key
 from starmart.sources.tables import RESPONSE_BUCKETS
@@ -34,11 +34,9 @@ COMPARED_FACT_COLUMNS = (
 
 def latest_complaints(staged: DataFrame) -> DataFrame:
     """Each complaint's current state, with how many loads delivered it and when the first did."""
-    deliveries = staged.groupBy("complaint_id").agg(
-        F.count_distinct("loaded_at").alias("version_count"),
-        F.min("loaded_at").alias("first_loaded_at"),
+    return newest_versions(
+        staged, version_count=F.count_distinct("loaded_at"), first_loaded_at=F.min("loaded_at")
     )
-    return newest_versions(staged).join(deliveries, "complaint_id")
 
 
 def status_as_known(staged: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -57,7 +55,7 @@ def status_as_known(staged: DataFrame, first_day: date, last_day: date) -> DataF
         "was_revised": F.last("response_bucket").over(whole) != F.col("response_bucket"),
     }
     spans = (
-        greatest_per_key(dated, ["complaint_id", "known_from"], ["loaded_at", *CONTENT_COLUMNS])
+        greatest_per_key(dated, ["complaint_id", "known_from"], PRECEDENCE)
         .withColumn("response_bucket", response_bucket("company_response"))
         .withColumns(outlook)
         .where("known_from < known_until")
@@ -117,19 +115,30 @@ def lookback_audit(
     """What a fact would get wrong if it took only the updates of recently received complaints.
 
     Both inputs are staged. The fact kept that way is compared, column by column, with one that
-    takes every update.
+    takes every update. That one is the first with the skipped updates laid over it, so the full
+    load is read only once.
     """
 
-    def current_fact(applied: DataFrame) -> DataFrame:
-        newest = newest_versions(full_load.unionByName(applied))
-        facts = with_company_name(with_response_flags(newest), overrides)
-        # A fact reaches its sub-product through the product key, and has none without a product.
-        return facts.withColumn("sub_product", F.expr("if(product IS NULL, NULL, sub_product)"))
+    def newest(rows: DataFrame, side: str) -> DataFrame:
+        return newest_versions(rows).select("complaint_id", F.struct(*PRECEDENCE).alias(side))
 
-    recent = updates.where(_days_until_load() <= lookback_days)
-    return compare_columns(
-        current_fact(updates), current_fact(recent), "complaint_id", COMPARED_FACT_COLUMNS
+    is_taken = _days_until_load() <= lookback_days
+    pairs = (
+        newest(full_load.unionByName(updates.where(is_taken)), "actual")
+        .join(newest(updates.where(~is_taken), "skipped"), "complaint_id", "full")
+        .selectExpr("greatest(actual, skipped) AS expected", "actual")
     )
+    for side in pairs.columns:
+        pairs = _version_to_fact(pairs, side, overrides)
+    return compare_fields(pairs, COMPARED_FACT_COLUMNS)
+
+
+def _version_to_fact(rows: DataFrame, column: str, overrides: DataFrame) -> DataFrame:
+    facts = with_company_name(with_response_flags(rows.select("*", f"{column}.*")), overrides)
+    # A fact reaches its sub-product through the product key, and has none without a product.
+    facts = facts.withColumn("sub_product", F.expr("if(product IS NULL, NULL, sub_product)"))
+    fact = F.when(F.col(column).isNotNull(), F.struct(*COMPARED_FACT_COLUMNS))
+    return facts.withColumn(column, fact).select(*rows.columns)
 
 
 def _days_until_load() -> Column:

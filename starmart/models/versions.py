@@ -4,13 +4,14 @@ A later load wins. Within one load the greatest row wins, comparing the staged c
 right. The rule looks at the rows alone, so order of arrival, batching and repeats never matter.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from starmart.operators.ranking import greatest_per_key
 from starmart.sources.tables import STAGED_COLUMNS
 
 VERSION_KEY = ("complaint_id", "loaded_at")
 CONTENT_COLUMNS = tuple(name for name in STAGED_COLUMNS if name not in VERSION_KEY)
+PRECEDENCE = ("loaded_at", *CONTENT_COLUMNS)
 
 
 def load_versions(staged: DataFrame) -> DataFrame:
@@ -18,6 +19,6 @@ def load_versions(staged: DataFrame) -> DataFrame:
     return greatest_per_key(staged, VERSION_KEY, CONTENT_COLUMNS)
 
 
-def newest_versions(staged: DataFrame) -> DataFrame:
+def newest_versions(staged: DataFrame, **aggregates: Column) -> DataFrame:
     """One row for each complaint: its version in the last load that delivered it."""
-    return greatest_per_key(staged, ["complaint_id"], ["loaded_at", *CONTENT_COLUMNS])
+    return greatest_per_key(staged, ["complaint_id"], PRECEDENCE, **aggregates)

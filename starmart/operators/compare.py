@@ -17,25 +17,18 @@ def require_same_row_count(source: DataFrame, result: DataFrame, name: str) -> N
         raise RowCountMismatch(f"{name} differs from its source by {surplus:+} rows")
 
 
-def compare_columns(
-    expected: DataFrame, actual: DataFrame, key: str, columns: Sequence[str]
-) -> DataFrame:
-    """For each column, how many expected rows are equal, differing or missing in ``actual``.
+def compare_fields(pairs: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """For each field, in how many pairs it is equal, differs, or is missing.
 
-    Rows are matched by ``key``, which is unique on both sides. Two nulls are equal.
+    ``pairs`` has the structs ``expected`` and ``actual``; the latter is null for a missing row.
+    Two null fields are equal.
     """
-    packed = f"struct({', '.join(columns)})"
-    matched = expected.selectExpr(key, f"{packed} AS expected").join(
-        actual.selectExpr(key, f"{packed} AS actual"), key, "left"
-    )
-    counts = matched.selectExpr(
+    counts = pairs.selectExpr(
         "count(actual) AS matched_rows",
         "count(*) - count(actual) AS missing_rows",
-        *(f"count_if(actual IS NOT NULL AND expected.{c} <=> actual.{c}) AS {c}" for c in columns),
-    )
-    by_column = counts.unpivot(
-        ["matched_rows", "missing_rows"], list(columns), "column_name", "equal_rows"
+        *(f"count_if(actual IS NOT NULL AND expected.{f} <=> actual.{f}) AS {f}" for f in fields),
     )
-    return by_column.selectExpr(
+    kept = ["matched_rows", "missing_rows"]
+    return counts.unpivot(kept, list(fields), "column_name", "equal_rows").selectExpr(
         "column_name", "equal_rows", "matched_rows - equal_rows AS differing_rows", "missing_rows"
     )

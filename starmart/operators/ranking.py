@@ -2,22 +2,25 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import row_count
 
 
-def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def greatest_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
+) -> DataFrame:
     """Each key's greatest row, whole, comparing ``order`` left to right with null lowest.
 
-    This is an aggregate, so a key with many copies shrinks to one row per task before the
-    shuffle, and it also works on a stream.
+    This is an aggregation, so a key with many copies shrinks to one row per task before the
+    shuffle, it works on a stream, and other ``aggregates`` over the key's rows can come along.
     """
     rest = [name for name in rows.columns if name not in (*keys, *order)]
     greatest = F.expr(f"max(struct({', '.join([*order, *rest])})) AS greatest")
+    others = (aggregate.alias(name) for name, aggregate in aggregates.items())
     unpacked = [name if name in keys else f"greatest.{name}" for name in rows.columns]
-    return rows.groupBy(*keys).agg(greatest).selectExpr(*unpacked)
+    return rows.groupBy(*keys).agg(greatest, *others).selectExpr(*unpacked, *aggregates)
 
 
 def with_rank_and_total(rows: DataFrame, group: str, count: str) -> DataFrame:
