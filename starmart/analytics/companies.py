@@ -56,7 +56,7 @@ def scorecard_history(facts: DataFrame, settings: Settings) -> DataFrame:
     """The rolling scorecard at every past month end whose whole period lies in the calendar.
 
     A complaint counts at a run of month ends. Complaints with the same run are tallied together,
-    and only the tallies are copied to each month end in it.
+    and only the tallies are copied to each month end in it, after the last shuffle.
     """
     days = settings.scorecard_days
     earliest = F.date_add(F.lit(settings.start_date), days)
@@ -66,6 +66,7 @@ def scorecard_history(facts: DataFrame, settings: Settings) -> DataFrame:
     counted = facts.withColumns(run).where("company_name IS NOT NULL AND months > 0")
     tallies = (
         tally_responses(counted, ["company_name", *run, "days_to_company"])
+        .repartition("company_name")
         .selectExpr("*", "explode(sequence(0, months - 1)) AS later")
         .withColumn("as_of_date", F.expr("last_day(add_months(first_month, later))"))
     )

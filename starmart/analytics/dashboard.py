@@ -65,22 +65,28 @@ def dashboard_cube(facts: DataFrame, states: DataFrame) -> DataFrame:
     """Volume and response figures for every filter on year, group, region and channel.
 
     ``total_level`` has a bit for each attribute that a row totals over, which tells a subtotal
-    from a null value. Facts are tallied per company first, so it is tallies and not facts that
-    are copied to the sixteen levels.
+    from a null value. Facts are tallied per company, and each company's tallies are brought
+    together before they are copied to the sixteen levels. ``DataFrame.cube`` would shuffle all the
+    copies to count distinct companies.
     """
     attributed = facts.join(states.select("state_code", "census_region"), "state_code", "left")
     attributed = attributed.withColumn("year_number", F.year("received_date").cast("bigint"))
-    cube = (
+    at_level = {
+        name: F.expr(f"if(total_level & {2**bit} = 0, {name}, NULL)")
+        for bit, name in enumerate(reversed(CUBE_ATTRIBUTES))
+    }
+    return (
         tally_responses(attributed, [*CUBE_ATTRIBUTES, "company_name"])
-        .cube(*CUBE_ATTRIBUTES)
+        .repartition("company_name")
+        .selectExpr("*", f"explode(sequence(0, {2 ** len(CUBE_ATTRIBUTES) - 1})) AS total_level")
+        .withColumns(at_level)
+        .groupBy("total_level", *CUBE_ATTRIBUTES)
         .agg(
-            F.grouping_id().cast("int").alias("total_level"),
             *totals("complaint_count"),
             F.count_distinct("company_name").alias("company_count"),
             *response_rates(),
         )
     )
-    return cube.selectExpr("total_level", "* EXCEPT (total_level)")
 
 
 def daily_volume(facts: DataFrame, dates: DataFrame) -> DataFrame:

@@ -1,9 +1,12 @@
 """Complaints that are counted more than once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import row_count, totals
+from starmart.sources.scratch import materialize
 from starmart.sources.tables import RAW_COMPLAINTS
 
 MATTER = ("received_date", "company_name_raw", "product", "sub_product", "issue", "zip_code")
@@ -11,8 +14,9 @@ MATTER = ("received_date", "company_name_raw", "product", "sub_product", "issue"
 
 def repeated_complaint_ids(raw: DataFrame) -> DataFrame:
     """Each id on several raw rows, and whether those rows are plain copies or disagree."""
+    identified = raw.where("complaint_id IS NOT NULL")
     return (
-        raw.where("complaint_id IS NOT NULL")
+        _suspects(identified, ["complaint_id"], having="count(*) > 1")
         .groupBy(*RAW_COMPLAINTS.columns)
         .agg(row_count("row_count"))
         .groupBy("complaint_id")
@@ -24,8 +28,10 @@ def repeated_complaint_ids(raw: DataFrame) -> DataFrame:
 
 def repeated_filings(staged: DataFrame) -> DataFrame:
     """Matters filed under several ids on one day, with the first of those ids."""
+    numbered = staged.withColumn("id", F.col("complaint_id").cast("bigint"))
     return (
-        staged.groupBy(*MATTER, F.expr("CAST(complaint_id AS BIGINT) AS id"))
+        _suspects(numbered, MATTER, having="min(id) < max(id)")
+        .groupBy(*MATTER, "id")
         .agg(row_count("row_count"))
         .groupBy(*MATTER)
         .agg(
@@ -35,3 +41,14 @@ def repeated_filings(staged: DataFrame) -> DataFrame:
         )
         .where("id_count > 1")
     )
+
+
+def _suspects(rows: DataFrame, columns: Sequence[str], having: str) -> DataFrame:
+    """The rows whose group may meet a condition, going by a hash of the grouping columns.
+
+    Repeats are rare, so this leaves few rows to compare in full. A collision only adds to them.
+    """
+    hashed = rows.withColumn("fingerprint", F.xxhash64(*columns))
+    groups = hashed.groupBy("fingerprint").agg(F.expr(having).alias("is_suspect"))
+    suspects = materialize(groups.where("is_suspect"), "suspects")
+    return hashed.join(suspects, "fingerprint", "left_semi")
