@@ -6,14 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.operators.frames import spread
 from starmart.session import concurrently
 from starmart.sources.files import move
 from starmart.sources.scratch import temporary_folder
 
 
 def write_parquet(rows: DataFrame, folder: str) -> None:
-    """Write a delivery as Parquet files."""
-    rows.write.parquet(folder)
+    """Write a delivery as Parquet files, enough of them for the job to use every core."""
+    spread(rows).write.parquet(folder)
 
 
 def replay(
