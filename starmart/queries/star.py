@@ -11,8 +11,9 @@ from starmart.sources import tables
 
 def stage_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned feed, which SQL can also read as the view ``stage_complaints``."""
-    star_of(spark, data_dir).stage_complaints.createOrReplaceTempView(STAGING_VIEW)
-    return spark.table(STAGING_VIEW)
+    staged = star_of(spark, data_dir).stage_complaints
+    staged.createOrReplaceTempView(STAGING_VIEW)
+    return staged
 
 
 def response_flags(spark: SparkSession, data_dir: str) -> DataFrame:

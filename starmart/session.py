@@ -1,6 +1,7 @@
 """Starting a Spark session, and sharing one between independent writes."""
 
 import re
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,6 +12,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_SETTINGS_LOCK = threading.RLock()
+
 # No result depends on these. Microsecond timestamps carry Parquet statistics, so that date
 # filters skip row groups. A build has more stages than the default code cache holds, and recording
 # a call site for every column slows plan building.
@@ -39,14 +42,15 @@ def is_local(spark: SparkSession) -> bool:
 @contextmanager
 def preferring(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     """Use these settings for a while, except where the session has made its own choice."""
-    unset = [key for key in conf if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, conf[key])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        unset = [key for key in conf if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, conf[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
