@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import join_salted
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import Passes
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,11 +22,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.toDF("a", "b").where("a != b")
     edges = edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS neighbour")
+    passes = Passes("components")
     while True:
-        edges = materialize(edges.distinct(), "components")
+        edges = passes.store(edges.distinct())
         if _are_stars(edges):
             return edges.toDF("node", "component")
-        edges = _small_star(materialize(_large_star(edges), "components"))
+        edges = _small_star(passes.store(_large_star(edges)))
 
 
 def follow_chains(steps: DataFrame) -> DataFrame:
@@ -39,7 +40,8 @@ def follow_chains(steps: DataFrame) -> DataFrame:
     from its end, so once a pass settles nothing new, only loops are left.
     """
     moves = steps.toDF("node", "last").where("node != last")
-    paths = materialize(moves.selectExpr("*", "1L AS hops", "true AS is_open"), "chains")
+    passes = Passes("chains")
+    paths = passes.store(moves.selectExpr("*", "1L AS hops", "true AS is_open"))
     still_open, open_before = paths.count(), None
     while still_open not in (0, open_before):
         onward = paths.toDF("last", "next_last", "next_hops", "next_is_open")
@@ -49,7 +51,7 @@ def follow_chains(steps: DataFrame) -> DataFrame:
             "hops + coalesce(next_hops, 0) AS hops",
             "coalesce(next_is_open, false) AS is_open",
         )
-        paths = materialize(doubled, "chains")
+        paths = passes.store(doubled)
         still_open, open_before = paths.where("is_open").count(), still_open
     return paths.selectExpr(
         "node",

@@ -40,6 +40,25 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+class Passes:
+    """The scratch tables of an iteration, each of which is removed once the next is written."""
+
+    def __init__(self, label: str) -> None:
+        self._label = label
+        self._latest: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`. What the call before returned can no longer be read."""
+        spark = rows.sparkSession
+        folder = scratch_folder(spark, self._label)
+        rows.write.parquet(folder)
+        if self._latest is not None:
+            file_system, location = locate(spark, self._latest)
+            file_system.delete(location, True)
+        self._latest = folder
+        return spark.read.schema(rows.schema).parquet(folder)
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
