@@ -59,7 +59,7 @@ class ChunkedEncoder:
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         self._memo = self._memo or WordMemo(self.encode_chunks)
         data, bounds = ragged.from_binaries(texts)
-        is_cut = self.safe_cuts(data)
+        is_cut = self.safe_cuts(data, bounds)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         ids, offsets = ragged.from_lists(self._memo(ragged.to_binaries(data, cuts)))
@@ -69,8 +69,8 @@ class ChunkedEncoder:
         """The ids of each of the non-empty binary ``chunks``."""
         raise NotImplementedError
 
-    def safe_cuts(self, data: np.ndarray) -> np.ndarray:
-        """For each byte and for the end, whether a chunk may begin there."""
+    def safe_cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each byte of some texts and for their end, whether a chunk may begin there."""
         may_follow = np.arange(256) > ord(" ")
         may_follow[[*_WIDE_SPACE_LEADS, *(token[0] for token in self._added_bytes)]] = False
         is_cut = np.zeros(len(data) + 1, bool)
@@ -79,6 +79,8 @@ class ChunkedEncoder:
         after_letter = (data[:-1] | np.uint8(32)) - np.uint8(ord("a")) < 26
         for mark in set(_PUNCTUATION).difference(*self._added_bytes):
             is_cut[1:-1] |= after_letter & (data[1:] == mark)
+        # What follows a text's last byte belongs to the next text, and proves nothing.
+        is_cut[bounds - 1] = False
         return is_cut
 
 

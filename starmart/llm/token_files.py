@@ -150,7 +150,7 @@ class LibraryEncoder(ChunkedEncoder):
     def encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
         """A call per chunk is slow, so many are strung together wherever that joins no words."""
         data, bounds = ragged.from_binaries(chunks)
-        is_apart = ~self.safe_cuts(data)[bounds]
+        is_apart = ~self.safe_cuts(data, bounds)[bounds]
         is_apart[::_CHUNKS_PER_CALL] = True
         ids, _ = ragged.from_lists(self._encode(ragged.to_binaries(data, bounds[is_apart])))
         starts = ragged.offsets_of(self._token_bytes[ids])
