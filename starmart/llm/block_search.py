@@ -18,6 +18,7 @@ from starmart.llm import ragged
 from starmart.llm.batches import Columns, map_batches, whole_groups
 
 _LONG = np.iinfo(np.int64)
+_EXACT_BITS = {np.float32: 24, np.float64: 53, np.int64: 63}
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -143,7 +144,7 @@ def _exact_matrix(vectors: pa.Array) -> np.ndarray:
     lengths = np.diff(offsets)
     width = max(int(lengths.max()), 1)
     reach = width * max(int(values.max(initial=0)), -int(values.min(initial=0))) ** 2
-    kind = np.float32 if reach < 2**24 else np.float64 if reach < 2**53 else object
+    kind = next((kind for kind, bits in _EXACT_BITS.items() if reach < 2**bits), object)
     matrix = np.zeros((len(lengths), width), kind)
     matrix[np.arange(width) < lengths[:, None]] = values.astype(kind)
     return matrix
