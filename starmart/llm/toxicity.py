@@ -24,6 +24,7 @@ THRESHOLD = 0.3
 
 _PREFIX_LENGTHS = range(3, 9)
 _LONGEST_ENDING = 4
+_LEAST_EVIDENCE, _GUILTY, _SUSPECT = 7.0, 0.1, 0.02
 _CONTEXT, _WINDOW, _WINDOW_STRIDE = 2, 8, 12
 
 
@@ -91,23 +92,19 @@ def label_tokens(tokens: Tokens, toxic_texts: np.ndarray) -> tuple[np.ndarray, n
     text, code = np.divmod(_distinct(texts * len(features) + codes), max(len(features), 1))
     is_toxic = toxic_texts[text]
 
-    # Only a feature that toxic texts hold more than twice as often can earn much blame.
     names, ids = np.unique(features, return_inverse=True)
     in_toxic, in_clean = (
         np.bincount(ids.ravel(), np.repeat(np.bincount(code[side], None, len(ids)), ids.shape[1]))
         for side in (is_toxic, ~is_toxic)
     )
-    leans = (in_toxic >= 3) & (in_toxic * (~is_toxic).sum() >= 2 * in_clean * is_toxic.sum())
-    leans &= names != 0
+    leans = _leans_toxic(in_toxic, in_clean, (is_toxic.sum() + 1) / (len(text) + 2)) & (names != 0)
     rows, slots = np.nonzero(leans[ids][code])
-    pairs = _distinct(text[rows] * len(names) + ids[code[rows], slots])
-    text, feature = np.divmod(pairs, max(len(names), 1))
-    used, feature = np.unique(feature, return_inverse=True)
+    used, feature = np.unique(ids[code[rows], slots], return_inverse=True)
 
     chances = np.zeros(len(names))
-    chances[used] = _noisy_or(text, feature, toxic_texts)
+    chances[used] = _noisy_or(text[rows], feature, toxic_texts)
     blame = (1 - np.prod(1 - chances[ids], axis=1))[codes]
-    return (blame > 0.25) & toxic_texts[texts], blame > 0.02
+    return (blame > _GUILTY) & toxic_texts[texts], blame > _SUSPECT
 
 
 def fit_tagger(
@@ -160,8 +157,15 @@ def tokenize(texts: pa.Array) -> Tokens:
     return Tokens(words, encoded.indices.to_numpy(), np.column_stack(features))
 
 
+def _leans_toxic(in_toxic: np.ndarray, in_clean: np.ndarray, base_rate: float) -> np.ndarray:
+    """Whether toxic texts have twice the odds of a feature, by more than chance would give."""
+    rate = (in_toxic + 1e-9) / (in_toxic + in_clean + 2e-9)
+    evidence = in_toxic * np.log(rate / base_rate) + in_clean * np.log((1 - rate) / (1 - base_rate))
+    return (in_toxic * (1 - base_rate) >= 2 * in_clean * base_rate) & (evidence >= _LEAST_EVIDENCE)
+
+
 def _noisy_or(text: np.ndarray, feature: np.ndarray, toxic_texts: np.ndarray) -> np.ndarray:
-    """Each feature's chance of making a text toxic, from the pairs of a text and a feature in it.
+    """Each feature's chance of making a text toxic, once for every distinct word that has it.
 
     One imagined clean text per feature, and a small chance that a text is toxic for no visible
     reason, keep rare words from taking the blame for a wrong label.
