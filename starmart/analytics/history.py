@@ -34,9 +34,9 @@ COMPARED_FACT_COLUMNS = (
 
 def latest_complaints(staged: DataFrame) -> DataFrame:
     """Each complaint's current state, with how many loads delivered it and when the first did."""
-    return newest_versions(
-        staged, version_count=F.count_distinct("loaded_at"), first_loaded_at=F.min("loaded_at")
-    )
+    # A set of load times is as small as the number of loads, and spares a distinct count's shuffle.
+    loads = F.size(F.collect_set("loaded_at")).cast("bigint")
+    return newest_versions(staged, version_count=loads, first_loaded_at=F.min("loaded_at"))
 
 
 def status_as_known(staged: DataFrame, first_day: date, last_day: date) -> DataFrame:

@@ -8,13 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.models.staging import stage_complaints
 from starmart.plans import backfill, build, gated_build, incremental, load, publish, snapshot
+from starmart.plans.stored_star import StoredStar
+from starmart.plans.trial import try_lookups
+from starmart.quality import audit, reconciliation
 from starmart.quality.freshness import source_freshness
 from starmart.quality.suite import GATE_POLICIES
 from starmart.queries.registry import JOBS
 from starmart.session import get_session
 from starmart.settings import DEFAULT_START_DATE, Settings
 from starmart.sources import tables
+from starmart.sources.files import exists
 from starmart.sources.inputs import DataFolder, Inputs
+from starmart.sources.lookups import read_lookup
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.ingest import ingest_exports
 
@@ -63,10 +68,27 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
 
 def _check(spark: SparkSession, args: Arguments) -> bool:
     """Run the declared checks on a built warehouse."""
-    star = build.open_warehouse(_inputs(spark, args).raw_complaints, _warehouse(spark, args))
+    star = _built(spark, args)
     return _show(star.warehouse.store(tables.QUALITY_REPORT, star.check()), "status = 'fail'")
 
 
+def _audit(spark: SparkSession, args: Arguments) -> bool:
+    """Audit a built warehouse against its raw table, without changing it."""
+    star, scope = _built(spark, args), audit.Scope(args.first_date, tuple(args.products))
+    _show(reconciliation.row_count_reconciliation(star.relation, star.settings))
+    return _show(audit.audit_warehouse(star.relation, star.models, scope), "status = 'fail'")
+
+
+def _try_lookups(spark: SparkSession, args: Arguments) -> None:
+    """Show what the edited lookup files in a folder would change, by building a trial target."""
+    edited = {
+        table: read_lookup(spark, args.source, table)
+        for table in tables.LOOKUPS
+        if exists(spark, f"{args.source}/{table.name}.csv")
+    }
+    _show(try_lookups(_built(spark, args), Warehouse(spark, args.trial), edited))
+
+
 def _freshness(spark: SparkSession, args: Arguments) -> bool:
     """Grade the age of the last load."""
     graded = source_freshness(_inputs(spark, args).raw_complaints, [args.now])
@@ -75,7 +97,8 @@ def _freshness(spark: SparkSession, args: Arguments) -> bool:
 
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Merge a Parquet batch of raw rows into the current fact and the complaint history."""
-    inputs, target = _inputs(spark, args), _warehouse(spark, args).area("current")
+    schema = args.catalog_schema and f"{args.catalog_schema}_current"
+    inputs, target = _inputs(spark, args), Warehouse(spark, f"{args.warehouse}/current", schema)
     batch = stage_complaints(_raw_rows(spark, args.source), args.start_date)
     lookups = inputs.company_overrides, inputs.product_groups
     incremental.merge_into_fact(target, batch, args.batch_id, *lookups)
@@ -86,8 +109,8 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Rebuild months of the fact from the raw table and a Parquet folder of later loads."""
     inputs, target = _inputs(spark, args), _warehouse(spark, args)
     all_loads = inputs.raw_complaints.unionByName(_raw_rows(spark, args.source))
-    staged = stage_complaints(all_loads, build.BuildRecord(target).settings.staging_start)
-    rebuilt = backfill.backfill_months(target, staged, inputs.company_overrides, *args.months)
+    overrides, start = inputs.company_overrides, build.BuildRecord(target).settings.staging_start
+    rebuilt = backfill.backfill_months(target, all_loads, overrides, *args.months, start)
     _show(backfill.month_summary(target.read(tables.FCT_COMPLAINTS, months=rebuilt), rebuilt))
 
 
@@ -120,7 +143,12 @@ def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
 def _inputs(spark: SparkSession, args: Arguments) -> Inputs:
     if args.data:
         return DataFolder(spark, args.data)
-    return build.loaded_inputs(Warehouse(spark, args.inputs or args.warehouse))
+    source = Warehouse(spark, args.inputs) if args.inputs else _warehouse(spark, args)
+    return build.loaded_inputs(source)
+
+
+def _built(spark: SparkSession, args: Arguments) -> StoredStar:
+    return build.open_warehouse(_inputs(spark, args).raw_complaints, _warehouse(spark, args))
 
 
 def _settings(args: Arguments) -> Settings:
@@ -149,6 +177,7 @@ def _month(text: str) -> date:
 _OPTIONS = {
     "source": {"help": "folder to read"},
     "warehouse": {"help": "folder that holds the tables"},
+    "trial": {"help": "folder for the trial's tables"},
     "name": {"choices": JOBS, "metavar": "name", "help": "one of: %(choices)s"},
     "folder": {"help": "folder of <table>.parquet inputs"},
     "--catalog-schema": {"help": "also list the written tables in this schema of the catalog"},
@@ -160,6 +189,8 @@ _OPTIONS = {
     "--gate": {"choices": GATE_POLICIES, "help": "stop at failed checks under this policy"},
     "--received-from": {"type": date.fromisoformat, "help": "load no earlier complaints"},
     "--row-limit": {"type": int, "help": "load at most this many rows; 0 for all"},
+    "--first-date": {"type": date.fromisoformat, "required": True, "help": "audit from this date"},
+    "--products": {"nargs": "+", "required": True, "help": "audit these products"},
     "--batch-id": {"required": True, "help": "a name that no other batch has had"},
     "--months": {"type": _month, "nargs": 2, "required": True, "help": "first and last, YYYY-MM"},
     "--interval": {"help": "such as '5 minutes'; without it, take what is there and stop"},
@@ -175,6 +206,8 @@ _COMMANDS = {
     "resume": (_resume, *_TARGET, *_INPUTS),
     "refresh": (_refresh, "source", *_TARGET, *_DATES),
     "check": (_check, *_TARGET, *_INPUTS),
+    "audit": (_audit, *_TARGET, *_INPUTS, "--first-date", "--products"),
+    "try-lookups": (_try_lookups, "source", *_TARGET, "trial", *_INPUTS),
     "freshness": (_freshness, *_TARGET, *_INPUTS),
     "merge": (_merge, "source", *_TARGET, *_INPUTS, "--batch-id", "--start-date"),
     "backfill": (_backfill, "source", *_TARGET, *_INPUTS, "--months"),

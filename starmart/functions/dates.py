@@ -20,6 +20,11 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def utc_date_sql(instant: str) -> str:
+    """:func:`utc_date` as SQL, for a view."""
+    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / {SECONDS_PER_DAY})))"
+
+
 def start_of_utc_date(day: Column | str) -> Column:
     """The timestamp at which a UTC date begins."""
     return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)

@@ -19,14 +19,17 @@ _ZONED_TIME = (
 
 def strip_spaces(column: str) -> Column:
     """The column's text without leading and trailing space separators."""
-    # Trimming by a set of characters is many times slower, and ASCII text has only one of them.
-    is_ascii = f"length({column}) = octet_length({column})"
-    return F.expr(f"if({is_ascii}, trim({column}), btrim({column}, '{SPACE_SEPARATORS}'))")
+    return F.expr(_stripped_sql(column))
 
 
 def trimmed(column: str) -> Column:
     """The column's text without padding, or null if nothing is left."""
-    return F.nullif(strip_spaces(column), F.lit(""))
+    return F.expr(trimmed_sql(column))
+
+
+def trimmed_sql(column: str) -> str:
+    """:func:`trimmed` as SQL, for a view."""
+    return f"nullif({_stripped_sql(column)}, '')"
 
 
 def folded(text: Column | str) -> Column:
@@ -53,3 +56,9 @@ def parse_zoned_time(text: Column) -> Column:
 def sql_string(value: str) -> str:
     """The value as a Spark SQL string literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _stripped_sql(column: str) -> str:
+    # Trimming by a set of characters is many times slower, and ASCII text has only one of them.
+    is_ascii = f"length({column}) = octet_length({column})"
+    return f"if({is_ascii}, trim({column}), btrim({column}, '{SPACE_SEPARATORS}'))"

@@ -5,6 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 
+class CalendarGap(RuntimeError):
+    """Complaints were received on a day that the date dimension lacks."""
+
+
 def date_spine(spark: SparkSession, first: date, last: date) -> DataFrame:
     """One ``date_day`` for every date from ``first`` through ``last``."""
     if first > last:
@@ -24,3 +28,11 @@ def dim_date(spine: DataFrame) -> DataFrame:
         "date_format(date_day, 'yyyy-MM') AS year_month",
         "weekday(date_day) >= 5 AS is_weekend",
     )
+
+
+def require_coverage(dates: DataFrame, staged: DataFrame, today: date) -> None:
+    """Raise unless the dimension holds every staged date of receipt up to ``today``."""
+    days = staged.selectExpr("received_date AS date_day").where(f"date_day <= DATE '{today}'")
+    missing = days.distinct().join(dates, "date_day", "left_anti")
+    if gap := missing.selectExpr("min(date_day)").first()[0]:
+        raise CalendarGap(f"the date dimension lacks {gap}")

@@ -1,19 +1,46 @@
-"""Staging: the one place where the raw feed is renamed, typed and cleaned."""
+"""Staging: the one place where the raw feed is renamed, typed and cleaned.
+
+The rules are SQL text, so that DataFrames and the catalog's lasting view share them.
+"""
 
 from datetime import date
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import utc_date, utc_midnight
-from starmart.functions.text import trimmed
+from starmart.functions.dates import utc_date_sql
+from starmart.functions.text import trimmed_sql
 from starmart.settings import DEFAULT_START_DATE
 
 STAGING_VIEW = "stage_complaints"
 
+_CONVERSIONS = {
+    "complaint_id": "string(complaint_id)",
+    "received_date": utc_date_sql("date_received"),
+    "sent_to_company_date": utc_date_sql("date_sent_to_company"),
+    "product": trimmed_sql("product"),
+    "sub_product": trimmed_sql("sub_product"),
+    "issue": trimmed_sql("issue"),
+    "sub_issue": trimmed_sql("sub_issue"),
+    "tags": trimmed_sql("tags"),
+    "company_name_raw": trimmed_sql("company"),
+    "state_code": f"upper({trimmed_sql('state')})",
+    "zip_code": trimmed_sql("zip_code"),
+    "submission_channel": trimmed_sql("submitted_via"),
+    "company_response": trimmed_sql("company_response_to_consumer"),
+    "company_public_response": trimmed_sql("company_public_response"),
+    "is_timely_response": "timely_response",
+    "loaded_at": "loaded_at",
+}
+
 # What the feed writes in place of a postal code, and the code that it means.
-STATE_SPELLINGS = {"NONE": None, "UNITED STATES MINOR OUTLYING ISLANDS": "UM"}
+_STANDARD_STATE = """CASE state_code
+    WHEN 'NONE' THEN NULL
+    WHEN 'UNITED STATES MINOR OUTLYING ISLANDS' THEN 'UM'
+    ELSE state_code END"""
+
+_CONVERTED = [f"{expression} AS {name}" for name, expression in _CONVERSIONS.items()]
+_STANDARDISED = [f"{_STANDARD_STATE} AS {n}" if n == "state_code" else n for n in _CONVERSIONS]
 
 
 def stage_complaints(raw: DataFrame, start_date: date = DEFAULT_START_DATE) -> DataFrame:
@@ -24,39 +51,30 @@ def stage_complaints(raw: DataFrame, start_date: date = DEFAULT_START_DATE) -> D
     return clean(raw.where(is_staged(start_date)))
 
 
+def staging_sql(raw_table: str, start_date: date) -> str:
+    """:func:`stage_complaints` as a query over a table of the catalog."""
+    converted = f"SELECT {', '.join(_CONVERTED)} FROM {raw_table} WHERE {_is_staged(start_date)}"
+    return f"SELECT {', '.join(_STANDARDISED)} FROM ({converted})"
+
+
 def is_staged(start_date: date) -> Column:
     """Whether staging keeps a raw row. It tests the stored columns, so it reaches the scan."""
-    return F.col("complaint_id").isNotNull() & received_from(start_date)
+    return F.expr(_is_staged(start_date))
 
 
 def received_from(first_date: date) -> Column:
     """Whether a raw row was received on or after a UTC date."""
-    return F.col("date_received") >= utc_midnight(first_date)
-
-
-def clean(raw: DataFrame, *extra: Column) -> DataFrame:
-    """The staged columns of every raw row, followed by any ``extra`` expressions over raw."""
-    return raw.select(*_staged_columns(), *extra).replace(STATE_SPELLINGS, subset=["state_code"])
-
-
-@cache
-def _staged_columns() -> list[Column]:
-    expressions = {
-        "complaint_id": F.col("complaint_id").cast("string"),
-        "received_date": utc_date("date_received"),
-        "sent_to_company_date": utc_date("date_sent_to_company"),
-        "product": trimmed("product"),
-        "sub_product": trimmed("sub_product"),
-        "issue": trimmed("issue"),
-        "sub_issue": trimmed("sub_issue"),
-        "tags": trimmed("tags"),
-        "company_name_raw": trimmed("company"),
-        "state_code": F.upper(trimmed("state")),
-        "zip_code": trimmed("zip_code"),
-        "submission_channel": trimmed("submitted_via"),
-        "company_response": trimmed("company_response_to_consumer"),
-        "company_public_response": trimmed("company_public_response"),
-        "is_timely_response": F.col("timely_response"),
-        "loaded_at": F.col("loaded_at"),
-    }
-    return [expression.alias(name) for name, expression in expressions.items()]
+    return F.expr(_received_from(first_date))
+
+
+def clean(raw: DataFrame, *carried: str) -> DataFrame:
+    """The staged columns of every raw row, followed by any further columns to be ``carried``."""
+    return raw.selectExpr(*_CONVERTED, *carried).selectExpr(*_STANDARDISED, *carried)
+
+
+def _is_staged(start_date: date) -> str:
+    return f"complaint_id IS NOT NULL AND {_received_from(start_date)}"
+
+
+def _received_from(first_date: date) -> str:
+    return f"date_received >= TIMESTAMP_LTZ '{first_date} 00:00:00Z'"

@@ -1,24 +1,32 @@
 """The whole star as lazy DataFrames over the inputs, for use without storing anything."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart.models import calendar, companies, facts, products, reports, responses, states
-from starmart.models.staging import stage_complaints
+from starmart.models.staging import clean, is_staged, stage_complaints
+from starmart.operators.checks import Check, Derivation, run_checks
 from starmart.settings import Settings
 from starmart.sources.inputs import Inputs
 
 
 @dataclass(frozen=True)
 class Star:
-    """Every relation under its own name, each planned when it is first asked for."""
+    """Every relation under its own name, each planned when it is first asked for.
+
+    ``name_counts`` may hold the stored counts of each company spelling, product and sub-product.
+    The two dimensions and the canonical names are then made from it, not from a scan each.
+    """
 
     inputs: Inputs
     settings: Settings
     first_date: date = date.min
+    name_counts: DataFrame | None = None
 
     def relation(self, name: str) -> DataFrame:
         """A model or an input, by name."""
@@ -26,7 +34,28 @@ class Star:
 
     def since(self, first_date: date) -> "Star":
         """The star of the complaints received from a date on. The filter reaches the raw scan."""
-        return replace(self, first_date=max(first_date, self.first_date))
+        return replace(self, first_date=max(first_date, self.first_date), name_counts=None)
+
+    def check(self, checks: Sequence[Check]) -> DataFrame:
+        """Run checks on the relations as they would be built."""
+        return run_checks(self.relation, checks, self.staging_chain)
+
+    @property
+    def staging_start(self) -> date:
+        """The first date of receipt that this star holds."""
+        return max(self.settings.staging_start, self.first_date)
+
+    @property
+    def staging_chain(self) -> list[Derivation]:
+        """How staging and the flags follow from raw, which lets one scan check all three."""
+
+        def flagged(staged: DataFrame, *_: str) -> DataFrame:
+            return responses.with_response_flags(staged)
+
+        return [
+            Derivation("stage_complaints", "raw_complaints", is_staged(self.staging_start), clean),
+            Derivation("response_flags", "stage_complaints", F.lit(True), flagged),
+        ]
 
     @cached_property
     def scorecard_period(self) -> "Star":
@@ -36,8 +65,7 @@ class Star:
     @cached_property
     def stage_complaints(self) -> DataFrame:
         """The cleaned feed."""
-        start = max(self.settings.staging_start, self.first_date)
-        return stage_complaints(self.inputs.raw_complaints, start)
+        return stage_complaints(self.inputs.raw_complaints, self.staging_start)
 
     @cached_property
     def company_facts(self) -> DataFrame:
@@ -64,8 +92,7 @@ class Star:
     @cached_property
     def canonical_company_names(self) -> DataFrame:
         """Each company spelling with the name to show."""
-        overrides = self.inputs.company_overrides
-        return companies.canonical_company_names(self.stage_complaints, overrides)
+        return companies.canonical_company_names(self._names, self.inputs.company_overrides)
 
     @cached_property
     def date_spine(self) -> DataFrame:
@@ -81,7 +108,7 @@ class Star:
     @cached_property
     def dim_product(self) -> DataFrame:
         """The product dimension."""
-        return products.dim_product(self.stage_complaints, self.inputs.product_groups)
+        return products.dim_product(self._names, self.inputs.product_groups)
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -112,3 +139,7 @@ class Star:
     def state_summary(self) -> DataFrame:
         """The jurisdiction report."""
         return reports.state_summary(self.group_facts, self.dim_state)
+
+    @property
+    def _names(self) -> DataFrame:
+        return self.stage_complaints if self.name_counts is None else self.name_counts

@@ -4,13 +4,18 @@ However many checks there are, each relation is scanned once. Every row offers e
 one value; the values are counted in one aggregation, and a check's failures follow from its
 counts. A foreign key needs no join this way: its parent offers values to the same check. Copies
 of a value collapse before the shuffle, so a dominant key costs nothing extra.
+
+Relations that are made from one another row by row share a scan. Their like checks then form a
+pool, in which a value travels once with a bit for each check that it was offered to.
 """
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import dropwhile
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import pass_or_fail, totals
@@ -39,6 +44,25 @@ class Check:
     parent_value: str | None = None
 
 
+class Derivation(NamedTuple):
+    """How ``relation`` is made from those rows of ``source`` that it ``keeps``, one for one.
+
+    ``derive(rows, *carried)`` must give at least the relation's columns and the carried ones.
+    """
+
+    relation: str
+    source: str
+    keeps: Column
+    derive: Callable[..., DataFrame]
+
+
+class _Offer(NamedTuple):
+    pool: int
+    lane: int
+    from_parent: bool
+    value: str
+
+
 def not_null(relation: str, *subjects: str) -> list[Check]:
     """For each column or SQL expression, every row where it is null is a failure."""
     return [
@@ -77,12 +101,15 @@ def holds(relation: str, condition: str) -> list[Check]:
     return [Check(relation, "holds", condition, value, counts_rows=True)]
 
 
-def run_checks(find: RelationFinder, checks: Sequence[Check]) -> DataFrame:
+def run_checks(
+    find: RelationFinder, checks: Sequence[Check], chain: Sequence[Derivation] = ()
+) -> DataFrame:
     """One row per check: ``relation, check_name, subject, failures, status``.
 
-    ``find`` gives the DataFrame of a relation's name.
+    ``find`` gives the DataFrame of a relation's name. Each step of ``chain`` takes the relation of
+    the step before as its source.
     """
-    offenders = _offenders(find, checks)
+    offenders = _offenders(find, checks, chain)
     weight = f"if({_by_check(check.counts_rows for check in checks)}, row_count, 1)"
     every_check = offenders.sparkSession.range(len(checks), numPartitions=1)
     failures = offenders.selectExpr("check_id", f"{weight} AS failures").union(
@@ -94,32 +121,80 @@ def run_checks(find: RelationFinder, checks: Sequence[Check]) -> DataFrame:
 
 def offending_values(find: RelationFinder, checks: Sequence[Check]) -> DataFrame:
     """What makes the checks fail: ``relation, check_name, subject, value, row_count``."""
-    return _labelled(_offenders(find, checks), checks)
+    return _labelled(_offenders(find, checks, ()), checks)
 
 
-def _offenders(find: RelationFinder, checks: Sequence[Check]) -> DataFrame:
+def _offenders(
+    find: RelationFinder, checks: Sequence[Check], chain: Sequence[Derivation]
+) -> DataFrame:
     if not checks:
         raise ValueError("there are no checks to run")
-    offers = defaultdict(list)
+    checked = {check.relation for check in checks}
+    chain = list(dropwhile(lambda step: step.source not in checked, chain))
+    chained = {name for step in chain for name in (step.source, step.relation)}
+
+    pools, offers = defaultdict(list), defaultdict(list)
     for check_id, check in enumerate(checks):
-        offers[check.relation].append((check_id, False, check.value))
+        pool = pools[check.value if check.relation in chained and not check.parent else check_id]
+        pool.append(check_id)
+        offers[check.relation].append(_Offer(pool[0], len(pool) - 1, False, check.value))
         if check.parent:
-            offers[check.parent].append((check_id, True, check.parent_value))
+            offers[check.parent].append(_Offer(check_id, 0, True, check.parent_value))
+    scans = [_offered(find(name), own) for name, own in offers.items() if name not in chained]
+    if chain:
+        scans.append(_offered(*_along_chain(find(chain[0].source), chain, offers)))
+
+    width = max(map(len, pools.values()))
+    lanes = (f"count_if(lanes & {1 << lane} > 0)" for lane in range(width))
+    # Pools are padded to one width. A lane that no check uses counts no rows, and so never offends.
+    members = {pool[0]: pool for pool in pools.values()}
+    padded = (_array((members.get(n, [n]) * width)[:width]) for n in range(len(checks)))
     return (
-        union_all(_offered(find(relation), offered) for relation, offered in offers.items())
+        union_all(scans)
         .groupBy("check_id", "value")
-        .agg(F.expr("count(*) AS row_count"), F.expr("max(from_parent) AS in_parent"))
-        .where(f"NOT in_parent AND row_count >= {_by_check(check.min_rows for check in checks)}")
-        .drop("in_parent")
+        .agg(F.expr(f"{_array(lanes)} AS counts"), F.expr("max(from_parent) AS in_parent"))
+        .where("NOT in_parent")
+        .selectExpr("check_id", "value", "posexplode_outer(counts) AS (lane, row_count)")
+        .selectExpr(f"{_by_check(padded)}[lane] AS check_id", "value", "row_count")
+        .where(f"row_count >= {_by_check(check.min_rows for check in checks)}")
     )
 
 
-def _offered(rows: DataFrame, offers: list[tuple[int, bool, str]]) -> DataFrame:
-    ids, from_parent, values = map(_array, zip(*offers))
+def _along_chain(
+    rows: DataFrame, chain: Sequence[Derivation], offers: dict[str, list[_Offer]]
+) -> tuple[DataFrame, list[_Offer]]:
+    """Take every row down the chain, carrying along what it offers at each relation."""
+    rows, carried = rows.withColumn("is_kept", F.lit(True)), []
+    for step in (None, *chain):
+        if step is not None:
+            rows = rows.withColumn("is_kept", F.col("is_kept") & step.keeps)
+            rows = step.derive(rows, "is_kept", *(offer.value for offer in carried))
+        own = offers.get(step.relation if step else chain[0].source, [])
+        named = {f"offer_{number}": offer for number, offer in enumerate(own, len(carried))}
+        values = (f"if(is_kept, {offer.value}, NULL) AS {name}" for name, offer in named.items())
+        rows = rows.selectExpr("*", *values)
+        carried += [offer._replace(value=name) for name, offer in named.items()]
+    return rows, carried
+
+
+def _offered(rows: DataFrame, offers: list[_Offer]) -> DataFrame:
+    values, lanes = [], "1"
+    for slot, offer in enumerate(offers):
+        peers = [o for o in offers if (o.pool, o.from_parent) == (offer.pool, offer.from_parent)]
+        equal = [f"{offer.value} <=> {peer.value}" for peer in peers]
+        values.append(f"if({' OR '.join(['false', *equal[: offer.lane]])}, NULL, {offer.value})")
+        if len(peers) > 1:
+            bits = (f"if({test}, {1 << lane}, 0)" for lane, test in enumerate(equal))
+            lanes = f"if(slot = {slot}, {' + '.join(bits)}, {lanes})"
     return (
-        rows.selectExpr(f"posexplode({values}) AS (slot, value)")
-        .where("value IS NOT NULL")
-        .selectExpr(f"{ids}[slot] AS check_id", f"{from_parent}[slot] AS from_parent", "value")
+        rows.selectExpr("*", f"posexplode({_array(values)}) AS (slot, offered)")
+        .where("offered IS NOT NULL")
+        .selectExpr(
+            f"{_array(offer.pool for offer in offers)}[slot] AS check_id",
+            f"{_array(offer.from_parent for offer in offers)}[slot] AS from_parent",
+            f"{lanes} AS lanes",
+            "offered AS value",
+        )
     )
 
 

@@ -5,18 +5,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.measures import totals
+
 
 class RowCountMismatch(RuntimeError):
     """A step that must keep every row exactly once lost or multiplied some."""
 
 
-def require_same_row_count(source: DataFrame, result: DataFrame, name: str) -> None:
-    """Raise unless ``result`` has as many rows as ``source``."""
-    signed = result.selectExpr("1 AS sign").union(source.selectExpr("-1"))
+def require_same_row_count(
+    source: DataFrame, result: DataFrame, name: str, weight: str = "1"
+) -> None:
+    """Raise unless ``result`` has as many rows as ``source``, each of whose counts ``weight``."""
+    signed = result.selectExpr("1 AS sign").union(source.selectExpr(f"-{weight}"))
     if surplus := signed.agg(F.sum("sign")).first()[0]:
         raise RowCountMismatch(f"{name} differs from its source by {surplus:+} rows")
 
 
+def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``row_count, added_rows, removed_rows``, comparing whole rows and counting each copy."""
+    removed = before.selectExpr("struct(*)", "-1")
+    sides = after.selectExpr("struct(*) AS row", "1 AS sign").union(removed)
+    return (
+        sides.groupBy("row")
+        .agg(F.expr("count_if(sign > 0) AS row_count"), F.expr("sum(sign) AS net"))
+        .selectExpr("*", "greatest(net, 0) AS added_rows", "greatest(-net, 0) AS removed_rows")
+        .agg(*totals("row_count", "added_rows", "removed_rows"))
+    )
+
+
 def compare_fields(pairs: DataFrame, fields: Sequence[str]) -> DataFrame:
     """For each field, in how many pairs it is equal, differs, or is missing.
 

@@ -1,7 +1,7 @@
 """Rebuilding chosen months of the stored fact."""
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,35 +9,58 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import in_months, month_start, months_through
 from starmart.functions.measures import row_count
 from starmart.models.facts import fct_complaints
+from starmart.models.staging import received_from, stage_complaints
 from starmart.models.versions import newest_versions
-from starmart.operators.ranking import greatest_per_key
-from starmart.sources.scratch import materialize
-from starmart.sources.tables import FCT_COMPLAINTS
+from starmart.settings import DEFAULT_START_DATE
+from starmart.sources.scratch import temporary_folder
+from starmart.sources.tables import FCT_COMPLAINTS, Table
 from starmart.sources.warehouse import Warehouse
 
+_BACKFILLED = Table("backfilled_facts", FCT_COMPLAINTS.columns)
+
 
 def backfill_months(
-    warehouse: Warehouse, staged: DataFrame, overrides: DataFrame, first: date, last: date
+    warehouse: Warehouse,
+    all_loads: DataFrame,
+    overrides: DataFrame,
+    first: date,
+    last: date,
+    start_date: date = DEFAULT_START_DATE,
 ) -> list[date]:
     """Replace the months from ``first`` through ``last`` by the complaints now dated in them.
 
-    ``staged`` holds all loads. The files of other months are not touched. Returns the months.
+    ``all_loads`` holds raw rows. The files of other months are not touched. Returns the months.
     """
     months = months_through(first, last)
     if not months:
         raise ValueError(f"there is no month from {first} through {last}")
-    in_range = month_start("received_date").between(months[0], months[-1])
-    # Load time and date of receipt alone decide which month a complaint is in now, so only rows
-    # of the chosen months are compared in full.
-    decisive = ["loaded_at", "received_date"]
-    dated = greatest_per_key(staged.select("complaint_id", *decisive), ["complaint_id"], decisive)
-    newest = newest_versions(staged.where(in_range))
-    current = newest.join(dated.where(in_range).select("complaint_id"), "complaint_id")
-    facts = materialize(fct_complaints(current, overrides), "backfill")
-    warehouse.replace_months(FCT_COMPLAINTS, facts, months)
+    with temporary_folder(warehouse.spark, "backfill") as folder:
+        facts = fct_complaints(complaints_now_in(all_loads, months, start_date), overrides)
+        facts = Warehouse(warehouse.spark, folder).store(_BACKFILLED, facts)
+        warehouse.replace_months(FCT_COMPLAINTS, facts, months)
     return months
 
 
+def complaints_now_in(all_loads: DataFrame, months: list[date], start_date: date) -> DataFrame:
+    """The newest versions that were received in a run of months.
+
+    Only those months are read in full, by a filter that reaches the scan. Load time and date of
+    receipt alone decide whether a complaint has since moved to another month, so just these columns
+    are read of the rest, and only the rows of the months' own complaints are aggregated.
+    """
+    end = (months[-1] + timedelta(days=31)).replace(day=1)
+    in_range = received_from(months[0]) & ~received_from(end)
+    inside = stage_complaints(all_loads.where(in_range), start_date)
+    elsewhere = (
+        stage_complaints(all_loads.where(~in_range), start_date)
+        .join(inside.select("complaint_id").distinct(), "complaint_id", "left_semi")
+        .groupBy("complaint_id")
+        .agg(F.expr("max((loaded_at, received_date)) AS rival"))
+    )
+    contested = newest_versions(inside).join(elsewhere, "complaint_id", "left")
+    return contested.where("rival IS NULL OR rival < (loaded_at, received_date)").drop("rival")
+
+
 def month_summary(fact: DataFrame, rebuilt: Collection[date]) -> DataFrame:
     """What each month of the fact holds, to see what a backfill did."""
     return (

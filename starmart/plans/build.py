@@ -12,7 +12,8 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.models.staging import STAGING_VIEW
+from starmart.models.staging import STAGING_VIEW, staging_sql
+from starmart.models.star import Star
 from starmart.operators.checks import Check
 from starmart.operators.frames import literal_rows
 from starmart.plans.load import RAW_TABLE, load_export
@@ -21,6 +22,7 @@ from starmart.quality.suite import ALL_CHECKS
 from starmart.session import concurrently
 from starmart.settings import Settings
 from starmart.sources import tables
+from starmart.sources.catalog import Schema
 from starmart.sources.inputs import Inputs, Sources
 from starmart.sources.tables import Table
 from starmart.sources.warehouse import Warehouse
@@ -45,9 +47,8 @@ class BuildRecord:
     @classmethod
     def begin(cls, warehouse: Warehouse, settings: Settings, is_gated: bool = False) -> Self:
         """Open a new build, in which no table is finished."""
-        builds = warehouse.ledger("builds")
         record = {"settings": settings.to_record(), "is_gated": is_gated}
-        builds.put(f"build-{builds.last_number('build') + 1}", record)
+        warehouse.ledger("builds").append("build", record)
         return cls(warehouse)
 
     def begin_run(self) -> int:
@@ -75,7 +76,8 @@ def build_warehouse(
 ) -> StoredStar:
     """Replace the lookups, dimensions, fact and reports, and store the outcome of ``checks``.
 
-    Staging is offered to SQL as a temporary view. A failing check blocks nothing here.
+    A fact that differs from staging in size stops the build; a failing check blocks nothing here.
+    Staging is offered to SQL as described at :func:`expose_staging`.
     """
     BuildRecord.begin(warehouse, settings)
     return resume_build(inputs, warehouse, checks, staging_view)
@@ -101,27 +103,43 @@ def resume_build(
         elif table == tables.QUALITY_REPORT:
             warehouse.replace(table, star.check(checks))
         else:
-            warehouse.replace(table, star.rows_for(table))
+            star.rebuild(table)
         record.finish(table, run)
 
     if any(unfinished):
         run = record.begin_run()
         for layer in unfinished:
             concurrently(warehouse.spark, (partial(write, table, run) for table in layer))
-    star.relation("stage_complaints").createOrReplaceTempView(staging_view)
+    expose_staging(Star(inputs, record.settings), warehouse, staging_view)
     return star
 
 
+def expose_staging(star: Star, warehouse: Warehouse, session_name: str = STAGING_VIEW) -> None:
+    """Offer staging to this session's SQL, and to later sessions if that is possible.
+
+    A lasting view needs a catalog schema, and a raw table that SQL can name. It stores no rows, and
+    so follows each new load.
+    """
+    star.stage_complaints.createOrReplaceTempView(session_name)
+    if warehouse.catalog_schema and star.inputs.raw_name:
+        query = staging_sql(star.inputs.raw_name, star.staging_start)
+        Schema(warehouse.spark, warehouse.catalog_schema).list_view(STAGING_VIEW, query)
+
+
 def store_lookup(inputs: Inputs, warehouse: Warehouse, table: Table) -> None:
-    """Copy a lookup into the warehouse, unless that is where it was loaded in the first place."""
+    """Copy a lookup into the warehouse. If that is where it was loaded, it is only listed."""
     rows = getattr(inputs, table.name)
-    if not warehouse.is_source_of(table, rows):
+    if warehouse.is_source_of(table, rows):
+        warehouse.sql_name(table)
+    else:
         warehouse.replace(table, rows)
 
 
-def loaded_inputs(warehouse: Warehouse) -> Sources:
-    """The raw table and the lookups that the load jobs have put into a warehouse."""
-    return Sources(**{t.name: warehouse.read(t) for t in (tables.RAW_COMPLAINTS, *tables.LOOKUPS)})
+def loaded_inputs(warehouse: Warehouse, lookups: Mapping[str, DataFrame] | None = None) -> Sources:
+    """The raw table that the load job has put into a warehouse, with its lookups or given ones."""
+    lookups = lookups or {table.name: warehouse.read(table) for table in tables.LOOKUPS}
+    raw = warehouse.read(RAW_TABLE).select(*tables.RAW_COMPLAINTS.columns)
+    return Sources(raw, **lookups, raw_name=warehouse.sql_name(RAW_TABLE))
 
 
 def open_warehouse(raw: DataFrame, warehouse: Warehouse) -> StoredStar:
@@ -138,7 +156,7 @@ def refresh_from_export(
 ) -> StoredStar:
     """The nightly job: load the CSV exports, rebuild the star and its reports, and check them."""
     load_export(source, warehouse, loaded_at)
-    return build_warehouse(Sources(warehouse.read(RAW_TABLE), **lookups), warehouse, settings)
+    return build_warehouse(loaded_inputs(warehouse, lookups), warehouse, settings)
 
 
 def build_summary(star: StoredStar) -> DataFrame:

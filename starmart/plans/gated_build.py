@@ -1,66 +1,57 @@
 """A build in which a failed check stops everything that is made from the failing relation.
 
-A dimension, fact or report with blocking checks is written to the warehouse's ``candidates`` area
-and checked there. It replaces the published copy only if it passes; otherwise it stays there to be
-looked at. Readers thus keep the last good copy of whatever failed or was skipped.
+A table is written once, as a draft, and checked there. It is promoted only if it passes; otherwise
+:meth:`Warehouse.read_draft` shows it. Readers thus keep the last good copy of whatever failed or
+was skipped, and the table ``gate_report`` tells why.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
+from starmart.models.staging import STAGING_VIEW
 from starmart.models.star import Star
 from starmart.operators.checks import Check, run_checks
 from starmart.operators.frames import literal_rows
-from starmart.plans.build import BuildRecord, store_lookup
-from starmart.plans.stored_star import MARTS, STORED_TABLES, relation_sizes, report_rows
+from starmart.plans.build import BuildRecord, expose_staging, store_lookup
+from starmart.plans.stored_star import (
+    LINEAGE,
+    MARTS,
+    STORED_TABLES,
+    confirm_fact,
+    relation_sizes,
+    report_rows,
+    with_name_counts,
+)
 from starmart.session import concurrently
 from starmart.settings import Settings
 from starmart.sources.inputs import Inputs
-from starmart.sources.tables import LOOKUPS, REPORTS, Table
+from starmart.sources.tables import FCT_COMPLAINTS, LOOKUPS, QUALITY_REPORT, REPORTS, Table
 from starmart.sources.warehouse import Warehouse
 
-# Each relation with those it is made from. A layer comes after everything that its relations or
-# their checks point to, which is why the overrides wait for staging.
-_LAYERS = (
-    {"raw_complaints": (), "product_groups": (), "jurisdictions": (), "dim_date": ()},
-    {
-        "stage_complaints": ("raw_complaints",),
-        "company_overrides": (),
-        "dim_state": ("jurisdictions",),
-    },
-    {
-        "dim_company": ("stage_complaints", "company_overrides"),
-        "dim_product": ("stage_complaints", "product_groups"),
-    },
-    {"fct_complaints": ("stage_complaints", "dim_company", "dim_product")},
-    {
-        "monthly_trends": ("fct_complaints", "dim_product", "dim_date"),
-        "company_scorecard": ("fct_complaints", "dim_company"),
-        "state_summary": ("fct_complaints", "dim_product", "dim_state"),
-    },
-)
-
 OK, FAILED, SKIPPED = "ok", "failed", "skipped"
 
+GATE_REPORT = Table("gate_report", QUALITY_REPORT.columns)
+
 
 def build_gated(
     inputs: Inputs, warehouse: Warehouse, settings: Settings, blocking: Sequence[Check]
 ) -> DataFrame:
     """Build every branch that no failure reaches. Returns ``relation, status, row_count``."""
-    build, status = _GatedBuild(inputs, warehouse, settings), {}
-    for layer in _LAYERS:
+    spark, build = warehouse.spark, _GatedBuild(inputs, warehouse, settings)
+    status, results = {}, []
+    for layer in LINEAGE:
         for name, parents in layer.items():
             status[name] = OK if all(status[parent] == OK for parent in parents) else SKIPPED
         ready = {name for name in layer if status[name] == OK}
         checks = [c for c in blocking if c.relation in ready and status.get(c.parent) != SKIPPED]
-        failed = build.failing_relations(checks) if checks else set()
-        status |= dict.fromkeys(failed, FAILED)
-        passed = [table for name, table in STORED_TABLES.items() if name in ready - failed]
-        concurrently(warehouse.spark, (partial(build.release, table) for table in passed))
+        results += build.draft_and_check(ready, checks)
+        status |= {result.relation: FAILED for result in results if result.status == "fail"}
+        concurrently(spark, (partial(build.release, name) for name in ready if status[name] == OK))
+    warehouse.replace(GATE_REPORT, literal_rows(spark, results, GATE_REPORT.schema))
 
-    outcome = literal_rows(warehouse.spark, status.items(), "relation string, status string")
+    outcome = literal_rows(spark, status.items(), "relation string, status string")
     sizes = relation_sizes(build.relation, [name for name in status if status[name] != SKIPPED])
     return outcome.join(sizes.drop("complaint_total"), "relation", "left")
 
@@ -81,19 +72,26 @@ class _GatedBuild:
             return report_rows(STORED_TABLES[name], self._warehouse, self._star.settings)
         return self._star.relation(name)
 
-    def failing_relations(self, checks: Sequence[Check]) -> set[str]:
-        """Write candidates for the checked tables, and name the relations that fail."""
-        candidates, checked = self._warehouse.area("candidates"), {c.relation for c in checks}
-        marts = [mart for mart in MARTS if mart.name in checked]
-        candidates.replace_all({mart: self.relation(mart.name) for mart in marts})
-        self._written |= {mart.name: candidates.read(mart) for mart in marts}
-        failures = run_checks(self.relation, checks).where("status = 'fail'").collect()
-        return {failure.relation for failure in failures}
-
-    def release(self, table: Table) -> None:
-        """Replace the copy that readers see."""
-        if table in LOOKUPS:
-            store_lookup(self._star.inputs, self._warehouse, table)
-        else:
-            self._written[table.name] = self._warehouse.store(table, self.relation(table.name))
-        self._record.finish(table, self._run)
+    def draft_and_check(self, names: Collection[str], checks: Sequence[Check]) -> list[Row]:
+        """Write drafts of the named dimensions, fact and reports, and give the checks' results."""
+
+        def draft(mart: Table) -> None:
+            self._warehouse.draft(mart, self.relation(mart.name))
+            self._written[mart.name] = self._warehouse.read_draft(mart)
+            if mart == FCT_COMPLAINTS:
+                confirm_fact(self._star, self._written[mart.name])
+
+        concurrently(self._warehouse.spark, (partial(draft, m) for m in MARTS if m.name in names))
+        return run_checks(self.relation, checks).collect() if checks else []
+
+    def release(self, name: str) -> None:
+        """Let readers, and the relations made from it, see a relation that has passed."""
+        if name == STAGING_VIEW:
+            expose_staging(self._star, self._warehouse)
+            self._star = with_name_counts(self._star)
+        elif table := STORED_TABLES.get(name):
+            if table in LOOKUPS:
+                store_lookup(self._star.inputs, self._warehouse, table)
+            else:
+                self._warehouse.promote(table)
+            self._record.finish(table, self._run)

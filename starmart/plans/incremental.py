@@ -7,13 +7,12 @@ again. The result does not depend on how rows are split or ordered into batches.
 Keep these tables in a warehouse of their own: they carry more columns than those of a full build.
 """
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import in_months, utc_date
+from starmart.functions.dates import in_months, month_start, utc_date
 from starmart.functions.measures import row_count
 from starmart.models import reports
 from starmart.models.companies import company_key, with_company_name
@@ -21,12 +20,14 @@ from starmart.models.facts import with_dimension_names, with_fact_columns
 from starmart.models.products import dim_product, with_product_group
 from starmart.models.responses import with_response_flags
 from starmart.models.versions import newest_versions
+from starmart.operators.frames import union_all
 from starmart.session import concurrently
 from starmart.sources import tables
 from starmart.sources.merge import Merger
+from starmart.sources.parquet import months_in
 from starmart.sources.tables import Table, typed
 from starmart.sources.upsert import KeyedTable
-from starmart.sources.warehouse import BatchId, Warehouse, months_in
+from starmart.sources.warehouse import BatchId, Warehouse
 
 _LOAD_SPAN = typed("timestamp", "first_loaded_at", "last_loaded_at")
 COMPANY_SPELLINGS = Table(
@@ -36,6 +37,7 @@ TRACKED_COMPANIES = Table(tables.DIM_COMPANY.name, {**tables.DIM_COMPANY.columns
 
 # Every staged column is kept, since any may settle a tie with a row that arrives later.
 _VERSION = {**tables.STAGED_COLUMNS, "load_date": "date"}
+_WINNERS = Table("winning_versions", _VERSION)
 CURRENT_COMPLAINTS = Table("current_complaints", _VERSION, month_of="received_date")
 CURRENT_FACT = Table(
     tables.FCT_COMPLAINTS.name,
@@ -63,13 +65,13 @@ def merge_into_fact(
 ) -> None:
     """Insert new complaints into the fact, update changed ones, and extend both dimensions."""
 
-    def as_facts(versions: DataFrame) -> DataFrame:
-        return with_fact_columns(versions, overrides)
+    def changed_facts(stored: DataFrame) -> DataFrame:
+        return with_fact_columns(_winners(batch, stored), overrides)
 
     concurrently(
         warehouse.spark,
         [
-            lambda: _keep_newest(current_fact(warehouse), batch, batch_id, as_facts),
+            lambda: current_fact(warehouse).upsert(batch_id, batch, changed_facts),
             lambda: upsert_companies(warehouse, batch, batch_id, overrides),
             lambda: add_products(warehouse, batch, batch_id, groups),
         ],
@@ -90,34 +92,32 @@ def upsert_companies(
 ) -> None:
     """Add the batch's new companies to the dimension, and update those that it mentions again.
 
-    Each batch's spellings are logged, so that one seen before is not counted a second time.
+    Every spelling is kept once, so that one seen before is not counted a second time.
     """
     load_span = (
         F.expr("min(first_loaded_at) AS first_loaded_at"),
         F.expr("max(last_loaded_at) AS last_loaded_at"),
     )
 
-    def merged(stored: DataFrame) -> DataFrame:
+    def all_spellings(stored: DataFrame) -> DataFrame:
         spellings = (
             batch.where("company_name_raw IS NOT NULL")
             .withColumns(dict.fromkeys(_LOAD_SPAN, F.col("loaded_at")))
             .groupBy("company_name_raw")
             .agg(*load_span)
         )
-        named = with_company_name(spellings, overrides)
-        seen = warehouse.append_batch(COMPANY_SPELLINGS, named, batch_id)
-        refreshed = (
-            warehouse.read_batches(COMPANY_SPELLINGS, id_type="string")
-            .join(seen, "company_name", "left_semi")
-            .groupBy("company_name", "company_name_raw")
-            .agg(*load_span)
-            .groupBy("company_name")
-            .agg(row_count("name_variant_count"), *load_span)
-            .withColumn("company_key", company_key())
-        )
-        return stored.join(seen, "company_name", "left_anti").unionByName(refreshed)
-
-    Merger(warehouse, TRACKED_COMPANIES).merge(batch_id, merged)
+        named = stored.unionByName(with_company_name(spellings, overrides))
+        return named.groupBy("company_name_raw", "company_name").agg(*load_span)
+
+    state = warehouse.area("state")
+    Merger(state, COMPANY_SPELLINGS).merge(batch_id, all_spellings)
+    companies = (
+        state.read(COMPANY_SPELLINGS)
+        .groupBy("company_name")
+        .agg(row_count("name_variant_count"), *load_span)
+        .withColumn("company_key", company_key())
+    )
+    Merger(warehouse, TRACKED_COMPANIES).merge(batch_id, lambda _: companies)
 
 
 def add_products(
@@ -137,12 +137,22 @@ def refresh_monthly_trends(
 ) -> None:
     """Bring the monthly report up to date by recounting only the months that the batch touches.
 
-    That includes the month which a complaint leaves when its date is corrected. The counts of all
-    months are stored beside the report, which is laid out from them without reading a complaint.
+    A version touches a month only if it wins and differs in something that the report counts. That
+    includes the month which a complaint leaves when its date is corrected. The counts of all months
+    are stored beside the report, which is laid out from them without reading a complaint.
     """
     complaints = KeyedTable(warehouse, CURRENT_COMPLAINTS, "complaint_id")
-    months = _touched_months(complaints, batch, batch_id)
-    _keep_newest(complaints, batch, batch_id)
+    notes, key = warehouse.ledger("touched_months"), f"batch-{batch_id}"
+
+    def noted_winners(stored: DataFrame) -> DataFrame:
+        winners = warehouse.area("incoming").store(_WINNERS, _winners(batch, stored))
+        # Noted before the upsert, since a rerun could no longer see where complaints used to be.
+        if not notes.has(key):
+            notes.put(key, {"months": sorted(map(str, _touched_months(winners, stored)))})
+        return winners
+
+    complaints.upsert(batch_id, batch, noted_winners)
+    months = set(map(date.fromisoformat, notes.get(key)["months"]))
 
     def merged(stored: DataFrame) -> DataFrame:
         facts = with_product_group(with_response_flags(complaints.read(months)), groups)
@@ -154,31 +164,22 @@ def refresh_monthly_trends(
     warehouse.replace(tables.MONTHLY_TRENDS, report)
 
 
-def _touched_months(complaints: KeyedTable, batch: DataFrame, batch_id: BatchId) -> set[date]:
-    """Noted before the upsert, since a rerun could no longer see where complaints used to be."""
-    notes, key = complaints.warehouse.ledger("touched_months"), f"batch-{batch_id}"
-    if not notes.has(key):
-        dated = batch.select("complaint_id", "received_date")
-        if complaints.exists():
-            arriving = batch.select("complaint_id").distinct()
-            stored = complaints.read().join(arriving, "complaint_id", "left_semi")
-            dated = dated.union(stored.select(*dated.columns))
-        notes.put(key, {"months": sorted(map(str, months_in(dated, complaints.table)))})
-    return set(map(date.fromisoformat, notes.get(key)["months"]))
-
-
-def _keep_newest(
-    table: KeyedTable,
-    batch: DataFrame,
-    batch_id: BatchId,
-    finish: Callable[[DataFrame], DataFrame] = lambda versions: versions,
-) -> None:
-    def resolve(stored: DataFrame) -> DataFrame:
-        # A stored row from before the batch's first load cannot win. When loads come in order
-        # that is every row, and Parquet's statistics let the scan skip them unread.
-        first_load = batch.agg(utc_date(F.min("loaded_at"))).scalar()
-        rivals = stored.where(F.col("load_date") >= first_load).selectExpr(*tables.STAGED_COLUMNS)
-        newest = newest_versions(batch.unionByName(rivals))
-        return finish(newest.withColumn("load_date", utc_date("loaded_at")))
-
-    table.upsert(batch_id, batch, resolve)
+def _touched_months(winners: DataFrame, stored: DataFrame) -> set[date]:
+    """The months whose counts change when ``winners`` take the place of their stored rows."""
+    replaced = stored.join(winners, "complaint_id", "left_semi")
+    signed = [winners.withColumn("sign", F.lit(1)), replaced.withColumn("sign", F.lit(-1))]
+    changes = union_all(signed).withColumn("received_date", month_start("received_date"))
+    cell = ("received_date", "product", "is_timely", "got_relief")
+    net = with_response_flags(changes).groupBy(*cell).agg(F.sum("sign").alias("net"))
+    return months_in(net.where("net != 0"), CURRENT_COMPLAINTS)
+
+
+def _winners(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The batch's versions that are newer than what is ``stored`` for their complaints."""
+    # A stored row from before the batch's first load cannot win. When loads come in order that is
+    # every row, and Parquet's statistics let the scan skip them unread.
+    first_load = batch.agg(utc_date(F.min("loaded_at"))).scalar()
+    rivals = stored.where(F.col("load_date") >= first_load)
+    rivals = rivals.selectExpr(*tables.STAGED_COLUMNS, "true AS is_stored")
+    newest = newest_versions(batch.withColumn("is_stored", F.lit(False)).unionByName(rivals))
+    return newest.where("NOT is_stored").withColumn("load_date", utc_date("loaded_at"))

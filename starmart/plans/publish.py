@@ -11,17 +11,20 @@ from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from starmart.functions.text import sql_string
-from starmart.operators.checks import not_null, run_checks, unique_combination
+from starmart.operators.checks import RelationFinder, not_null, run_checks, unique_combination
 from starmart.operators.frames import literal_rows, union_all
 from starmart.session import concurrently
 from starmart.sources import tables
 from starmart.sources.files import Ledger
+from starmart.sources.parquet import declared
 from starmart.sources.tables import Table
 from starmart.sources.warehouse import Warehouse
 
+_OUTCOME = "report string, version int, outcome string, edition int, reason string"
+
 
 class PublicationRefused(ValueError):
     """Publishing would break a promise made to the report's readers."""
@@ -69,6 +72,9 @@ PUBLIC_REPORTS = (
     ),
 )
 
+# The types that a column may be served as besides its own, since they hold all of its values.
+_WIDER_TYPES = {"int": ("bigint", "double")}
+
 
 def publish(warehouse: Warehouse, schema: ReportSchema, rows: DataFrame) -> int:
     """Publish the rows as the version's next edition, and return that edition's number.
@@ -107,8 +113,27 @@ def publish_reports(warehouse: Warehouse, reports: Mapping[ReportSchema, DataFra
         return schema.report, schema.version, *outcome
 
     outcomes = concurrently(warehouse.spark, (partial(attempt, *item) for item in reports.items()))
-    columns = "report string, version int, outcome string, edition int, reason string"
-    return literal_rows(warehouse.spark, outcomes, columns)
+    return literal_rows(warehouse.spark, outcomes, _OUTCOME)
+
+
+def publish_submissions(
+    warehouse: Warehouse, submissions: DataFrame, find: RelationFinder
+) -> DataFrame:
+    """Publish the schemas that the reports' owners have submitted, in order, and tell each outcome.
+
+    A submission picks columns of a report, in any order, and may widen their types. Submissions
+    are written by hand, and are taken one at a time because each depends on those before.
+    """
+    outcomes = []
+    for submission in submissions.orderBy("revision_id").toLocalIterator():
+        try:
+            schema = _submitted_schema(submission)
+            rows = declared(Table(schema.report, schema.columns), find(schema.report))
+            outcome = "published", publish(warehouse, schema, rows), None
+        except PublicationRefused as refusal:
+            outcome = "refused", None, str(refusal)
+        outcomes.append((submission.revision_id, submission.report, submission.version, *outcome))
+    return literal_rows(warehouse.spark, outcomes, f"revision_id bigint, {_OUTCOME}")
 
 
 def read_published(
@@ -140,6 +165,21 @@ def published_editions(warehouse: Warehouse, reports: Sequence[str]) -> DataFram
     return described.toDF("report", "version", "edition", "columns", "row_count")
 
 
+def _submitted_schema(submission: Row) -> ReportSchema:
+    built = next((s for s in PUBLIC_REPORTS if s.report == submission.report), None)
+    _refuse([] if built else ["there is no such report"])
+    listed = [column or (None, None, None) for column in submission.declared_columns]
+    names = [name for name, _, _ in listed]
+    _refuse(sorted({f"{name} is listed twice" for name in names if names.count(name) > 1}))
+    _refuse([f"{name} is not fully declared" for name, *rest in listed if None in (name, *rest)])
+    columns = {name: kind for name, kind, _ in listed}
+    wider = {n: k for n, k in columns.items() if k in _WIDER_TYPES.get(built.columns.get(n), ())}
+    _refuse(_unfit_columns(columns, built.columns | wider))
+    _refuse([f"{name} is part of the grain" for name in built.key if name not in columns])
+    required = [name for name, _, is_required in listed if is_required]
+    return ReportSchema(built.report, submission.version, columns, built.key, required)
+
+
 def _editions(warehouse: Warehouse, report: str, version: int) -> Ledger:
     return warehouse.ledger(f"published/{report}/v{version}")
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.models.versions import load_versions
-from starmart.operators.frames import union_all
 from starmart.sources.tables import Table, typed
 from starmart.sources.upsert import KeyedTable
 from starmart.sources.warehouse import BatchId, Warehouse
@@ -17,7 +16,8 @@ TRACKED_COLUMNS = (
     "is_timely_response",
 )
 
-# A complaint's rows all lie in the month of its first known date of receipt, and never move.
+# A complaint's rows all lie in the month of its first known date of receipt. ``seen_at`` has every
+# load that showed the row's state, from which a late load's place in the history follows.
 SNAPSHOT = Table(
     "complaint_snapshot",
     {
@@ -27,6 +27,7 @@ SNAPSHOT = Table(
         **typed("timestamp", "valid_from", "valid_to"),
         "is_current": "boolean",
         "first_received_date": "date",
+        "seen_at": "array<timestamp>",
     },
     month_of="first_received_date",
 )
@@ -35,15 +36,15 @@ SNAPSHOT = Table(
 def extend_snapshot(warehouse: Warehouse, batch: DataFrame, batch_id: BatchId) -> None:
     """Close the rows that the batch's staged versions change, and add their successors.
 
-    Apply whole loads, in time order. A version that is not newer than its complaint's current row
-    is ignored, so applying a load again changes nothing.
+    Apply whole loads, in any order: a late one is spliced into the history. A complaint's version
+    from a load that was applied before is ignored, so applying a load again changes nothing.
     """
     _snapshot(warehouse).upsert(batch_id, batch, lambda history: _extended(history, batch))
 
 
 def read_snapshot(warehouse: Warehouse) -> DataFrame:
     """One row per complaint and state, valid from ``valid_from`` until just before ``valid_to``."""
-    return _snapshot(warehouse).read().drop("first_received_date")
+    return _snapshot(warehouse).read().drop("first_received_date", "seen_at")
 
 
 def _snapshot(warehouse: Warehouse) -> KeyedTable:
@@ -51,26 +52,24 @@ def _snapshot(warehouse: Warehouse) -> KeyedTable:
 
 
 def _extended(history: DataFrame, batch: DataFrame) -> DataFrame:
+    carried = ("complaint_id", *TRACKED_COLUMNS)
+    known = history.selectExpr(
+        *carried, "first_received_date", "explode(seen_at) AS loaded_at", "false AS is_new"
+    )
     arrivals = load_versions(batch).selectExpr(
-        "complaint_id",
-        *TRACKED_COLUMNS,
-        "loaded_at AS valid_from",
-        "received_date AS first_received_date",
+        *carried, "received_date AS first_received_date", "loaded_at", "true AS is_new"
     )
-    in_order = Window.partitionBy("complaint_id").orderBy("valid_from")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_order = Window.partitionBy("complaint_id").orderBy("loaded_at", "is_new")
     state = F.struct(*TRACKED_COLUMNS)
-    intervals = {
-        "version_number": F.row_number().over(in_order),
-        "valid_to": F.lead("valid_from").over(in_order),
-        "first_received_date": F.first("first_received_date").over(whole),
-    }
+    successor = F.lead("valid_from").over(Window.partitionBy("complaint_id").orderBy("valid_from"))
     return (
-        union_all([history, arrivals])
-        .withColumn("stored_until", F.max(F.expr("if(is_current, valid_from, NULL)")).over(whole))
-        .where("is_current IS NOT NULL OR stored_until IS NULL OR valid_from > stored_until")
+        known.unionByName(arrivals)
+        .withColumn("load_before", F.lag("loaded_at").over(in_order))
+        .where("loaded_at IS DISTINCT FROM load_before")
         .withColumn("is_change", ~state.eqNullSafe(F.lag(state).over(in_order)))
-        .where("is_change")
-        .withColumns(intervals)
-        .withColumn("is_current", F.col("valid_to").isNull())
+        .withColumn("version_number", F.count_if("is_change").over(in_order))
+        .withColumn("first_received_date", F.first("first_received_date").over(in_order))
+        .groupBy(*carried, "version_number", "first_received_date")
+        .agg(F.min("loaded_at").alias("valid_from"), F.collect_list("loaded_at").alias("seen_at"))
+        .withColumns({"valid_to": successor, "is_current": successor.isNull()})
     )

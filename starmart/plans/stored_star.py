@@ -1,20 +1,24 @@
 """The star as it lies in a warehouse, and how each of its tables is made from the others."""
 
+import threading
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.measures import totals
+from starmart.functions.measures import row_count, totals
 from starmart.models import reports
 from starmart.models.star import Star
 from starmart.operators.checks import Check, RelationFinder, run_checks
+from starmart.operators.compare import require_same_row_count
 from starmart.operators.frames import literal_rows, stack, union_all
 from starmart.quality.suite import ALL_CHECKS
 from starmart.settings import Settings
 from starmart.sources import tables
 from starmart.sources.inputs import Sources
+from starmart.sources.scratch import materialize
 from starmart.sources.tables import Table
 from starmart.sources.warehouse import Warehouse
 
@@ -22,6 +26,29 @@ DIMENSIONS = (tables.DIM_COMPANY, tables.DIM_PRODUCT, tables.DIM_DATE, tables.DI
 MARTS = (*DIMENSIONS, tables.FCT_COMPLAINTS, *tables.REPORTS)
 STORED_TABLES = {table.name: table for table in (*tables.LOOKUPS, *MARTS)}
 
+# Each relation with those it is made from. A layer comes after everything that its relations or
+# their checks point to, which is why the overrides wait for staging.
+LINEAGE = (
+    {"raw_complaints": (), "product_groups": (), "jurisdictions": (), "dim_date": ()},
+    {
+        "stage_complaints": ("raw_complaints",),
+        "company_overrides": (),
+        "dim_state": ("jurisdictions",),
+    },
+    {
+        "dim_company": ("stage_complaints", "company_overrides"),
+        "dim_product": ("stage_complaints", "product_groups"),
+    },
+    {"fct_complaints": ("stage_complaints", "dim_company", "dim_product")},
+    {
+        "monthly_trends": ("fct_complaints", "dim_product", "dim_date"),
+        "company_scorecard": ("fct_complaints", "dim_company"),
+        "state_summary": ("fct_complaints", "dim_product", "dim_state"),
+    },
+)
+
+_MADE_FROM_NAMES = ("canonical_company_names", "dim_company", "dim_product")
+
 
 class StoredStar:
     """A raw feed and the warehouse built from it.
@@ -34,30 +61,71 @@ class StoredStar:
         self.warehouse = warehouse
         self.settings = settings
         self._opened: dict[str, DataFrame] = {}
+        self._counted: Star | None = None
+        self._counting = threading.Lock()
 
     def relation(self, name: str) -> DataFrame:
         """A stored table, or a relation that is never stored, such as staging."""
         if name not in STORED_TABLES:
-            return self._models.relation(name)
+            return self._model(name)
         if name not in self._opened:
             self._opened[name] = self.warehouse.read(STORED_TABLES[name])
         return self._opened[name]
 
-    def rows_for(self, table: Table) -> DataFrame:
-        """What a dimension, the fact or a report should hold, given the tables stored before it."""
+    def rebuild(self, table: Table) -> None:
+        """Replace a dimension, the fact or a report, given the tables stored before it.
+
+        The fact is released only if it has as many rows as staging.
+        """
         if table in tables.REPORTS:
-            return report_rows(table, self.warehouse, self.settings)
-        return self._models.relation(table.name)
+            self.warehouse.draft(table, report_rows(table, self.warehouse, self.settings))
+        else:
+            self.warehouse.draft(table, self._model(table.name))
+        written = self.warehouse.read_draft(table)
+        if table == tables.FCT_COMPLAINTS:
+            confirm_fact(self.counted_models(), written)
+        self.warehouse.promote(table)
+        self._opened[table.name] = written
 
     def check(self, checks: Sequence[Check] = ALL_CHECKS) -> DataFrame:
         """Run checks on what is stored, without rebuilding anything."""
-        return run_checks(self.relation, checks)
+        return run_checks(self.relation, checks, self.models.staging_chain)
 
     @cached_property
-    def _models(self) -> Star:
+    def models(self) -> Star:
+        """What the raw feed and the stored lookups say that the star should hold."""
         lookups = {table.name: self.relation(table.name) for table in tables.LOOKUPS}
         return Star(Sources(self.raw, **lookups), self.settings)
 
+    def counted_models(self) -> Star:
+        """:attr:`models` with its name counts, which are stored once however many threads ask."""
+        with self._counting:
+            if self._counted is None:
+                self._counted = with_name_counts(self.models)
+            return self._counted
+
+    def _model(self, name: str) -> DataFrame:
+        return (self.counted_models() if name in _MADE_FROM_NAMES else self.models).relation(name)
+
+
+def with_name_counts(star: Star) -> Star:
+    """The star after one scan has stored the small aggregate that both dimensions come from."""
+    names = star.stage_complaints.groupBy("company_name_raw", "product", "sub_product")
+    return replace(star, name_counts=materialize(names.agg(row_count("staged_rows")), "names"))
+
+
+def confirm_fact(counted: Star, fact: DataFrame) -> None:
+    """Raise unless the fact has as many rows as staging, which the name counts add up to."""
+    require_same_row_count(counted.name_counts, fact, tables.FCT_COMPLAINTS.name, "staged_rows")
+
+
+def dependents(relations: Iterable[str]) -> set[str]:
+    """The relations that are made from the given ones, directly or through others."""
+    reached = set(given := frozenset(relations))
+    for layer in LINEAGE:
+        reached |= {name for name, parents in layer.items() if reached.intersection(parents)}
+    return reached - given
+
 
 def report_rows(report: Table, warehouse: Warehouse, settings: Settings) -> DataFrame:
     """One of the three reports, made from the warehouse's fact and dimensions."""

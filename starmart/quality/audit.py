@@ -2,6 +2,9 @@
 
 Before the star existed, people read a scorecard computed straight from raw. The audit puts that
 scorecard's totals next to the star's, so that every difference has to be explained.
+
+The star's side is always the fact, reached through its keys and dimensions. A lost month, a broken
+key or a repeated dimension row therefore shows. ``find`` gives a stored or a lazy star's relations.
 """
 
 from dataclasses import dataclass
@@ -14,10 +17,13 @@ from starmart.functions.measures import pass_or_fail, rounded_ratio, row_count,
 from starmart.functions.text import trimmed
 from starmart.models.companies import with_company_name
 from starmart.models.responses import got_relief, is_timely
-from starmart.models.staging import received_from
+from starmart.models.staging import is_staged, received_from
+from starmart.models.star import Star
+from starmart.operators.checks import RelationFinder
 from starmart.operators.frames import stack, union_all
 
 _COUNTS = ("complaints", "timely_ct", "relief_ct")
+_METRICS = ("companies", *_COUNTS)
 
 
 @dataclass(frozen=True)
@@ -27,6 +33,10 @@ class Scope:
     first_date: date
     products: tuple[str, ...]
 
+    def holds(self) -> Column:
+        """Whether a row with ``received_date`` and ``product`` is under audit."""
+        return (F.col("received_date") >= self.first_date) & F.col("product").isin(*self.products)
+
 
 def legacy_scorecard(raw: DataFrame, scope: Scope) -> DataFrame:
     """The scorecard as computed from uncleaned raw rows, largest company first."""
@@ -37,32 +47,31 @@ def legacy_scorecard(raw: DataFrame, scope: Scope) -> DataFrame:
     return _raw_counts(raw, scope).withColumns(percentages).orderBy(F.desc("complaints"), "company")
 
 
-def audit_totals(raw: DataFrame, facts: DataFrame, scope: Scope) -> DataFrame:
-    """The same four totals from the raw feed and from facts that carry their names."""
+def audit_totals(find: RelationFinder, scope: Scope) -> DataFrame:
+    """The same four totals from the raw feed and from the star."""
     sides = {
-        "legacy_monolith": _side_totals(_raw_counts(raw, scope), "company"),
-        "star_schema": _side_totals(_star_counts(facts, scope, "company_name"), "company_name"),
+        "legacy_monolith": _side_totals(_raw_counts(find("raw_complaints"), scope), "company"),
+        "star_schema": _side_totals(_star_counts(find, scope), "company_name"),
     }
     return stack(sides, "source")
 
 
-def audit_verdict(raw: DataFrame, facts: DataFrame, scope: Scope) -> DataFrame:
+def audit_verdict(find: RelationFinder, scope: Scope) -> DataFrame:
     """Pass or fail for each total.
 
     The counts must be equal. The star may have fewer companies, but only by exactly the number of
     spellings that overrides merged.
     """
-    star_companies = (
-        _star_counts(facts, scope, "company_name", "company_name_raw")
-        .groupBy("company_name")
-        .agg(*totals(*_COUNTS), F.expr("count(*) - 1 AS merged"))
+    spellings = find("stage_complaints").where(scope.holds()).select("company_name_raw").distinct()
+    merged = with_company_name(spellings, find("company_overrides")).selectExpr(
+        "'companies' AS metric", "count(company_name) - count(DISTINCT company_name) AS merged"
     )
-    legacy = _side_totals(_raw_counts(raw, scope), "company")
-    star = _side_totals(star_companies, "company_name", *totals("merged"))
-    metrics = ["companies", *_COUNTS]
+    legacy = _side_totals(_raw_counts(find("raw_complaints"), scope), "company")
+    star = _side_totals(_star_counts(find, scope), "company_name")
     sides = [
-        legacy.unpivot([], metrics, "metric", "legacy_value"),
-        star.unpivot("merged", metrics, "metric", "star_value"),
+        legacy.unpivot([], _METRICS, "metric", "legacy_value"),
+        star.unpivot([], _METRICS, "metric", "star_value"),
+        merged,
     ]
     return (
         union_all(sides)
@@ -73,20 +82,47 @@ def audit_verdict(raw: DataFrame, facts: DataFrame, scope: Scope) -> DataFrame:
             "legacy_value",
             "star_value",
             "legacy_value - star_value AS difference",
-            "if(metric = 'companies', merged, 0) AS expected_difference",
+            "merged AS expected_difference",
         )
         .withColumn("status", pass_or_fail(F.expr("difference = expected_difference")))
     )
 
 
-def audit_by_company(
-    raw: DataFrame, facts: DataFrame, overrides: DataFrame, scope: Scope
-) -> DataFrame:
+def audit_warehouse(find: RelationFinder, sound: Star, scope: Scope) -> DataFrame:
+    """``metric, raw_value, expected_value, stored_value, status`` for a warehouse as it is stored.
+
+    The expected values come from the raw feed and lookups of ``sound`` alone, so dirt in the feed
+    fails nothing, while any damage to the stored star does. The metric ``all_rows`` covers all
+    complaints, and the audit's four totals those in ``scope``. Nothing is written.
+    """
+    raw, recent = sound.inputs.raw_complaints, sound.since(scope.first_date)
+    expected = recent.company_facts.where(scope.holds()).groupBy("company_name")
+    sides = {
+        "raw_value": _side_totals(_raw_counts(raw, scope), "company"),
+        "expected_value": _side_totals(
+            expected.agg(*_counts("is_timely", "got_relief")), "company_name"
+        ),
+        "stored_value": _side_totals(_star_counts(find, scope), "company_name"),
+    }
+    staged = F.count_if(is_staged(sound.staging_start)).alias("expected_value")
+    facts = find("fct_complaints")
+    sizes = raw.agg(row_count("raw_value"), staged), facts.agg(row_count("stored_value"))
+    figures = [side.unpivot([], _METRICS, "metric", name) for name, side in sides.items()]
+    return (
+        union_all([*figures, *(size.withColumn("metric", F.lit("all_rows")) for size in sizes)])
+        .groupBy("metric")
+        .agg(*totals(*sides))
+        .withColumn("status", pass_or_fail(F.expr("stored_value = expected_value")))
+    )
+
+
+def audit_by_company(find: RelationFinder, scope: Scope) -> DataFrame:
     """The companies whose raw and star counts differ, to show where a failed audit comes from."""
-    spellings = _raw_counts(raw, scope).withColumn("company_name_raw", trimmed("company"))
+    spellings = _raw_counts(find("raw_complaints"), scope)
+    spellings = spellings.withColumn("company_name_raw", trimmed("company"))
     sides = {
-        "legacy": with_company_name(spellings, overrides),
-        "star": _star_counts(facts, scope, "company_name"),
+        "legacy": with_company_name(spellings, find("company_overrides")),
+        "star": _star_counts(find, scope),
     }
     figures = dict(zip(_COUNTS, ("complaints", "timely", "relief")))
     renamed = (
@@ -107,9 +143,20 @@ def _raw_counts(raw: DataFrame, scope: Scope) -> DataFrame:
     return raw.where(in_scope).groupBy("company").agg(*counts)
 
 
-def _star_counts(facts: DataFrame, scope: Scope, *keys: str) -> DataFrame:
-    in_scope = (F.col("received_date") >= scope.first_date) & F.col("product").isin(*scope.products)
-    return facts.where(in_scope).groupBy(*keys).agg(*_counts("is_timely", "got_relief"))
+def _star_counts(find: RelationFinder, scope: Scope) -> DataFrame:
+    """Counts per ``company_name``. The fact shrinks to its keys before it meets a dimension."""
+    products = find("dim_product").where(F.col("product").isin(*scope.products))
+    companies = find("dim_company").select("company_key", "company_name").distinct()
+    return (
+        find("fct_complaints")
+        .where(F.col("received_date") >= scope.first_date)
+        .groupBy("company_key", "product_key")
+        .agg(*_counts("is_timely", "got_relief"))
+        .join(products, "product_key")
+        .join(companies, "company_key", "left")
+        .groupBy("company_name")
+        .agg(*totals(*_COUNTS))
+    )
 
 
 def _counts(timely: Column | str, relief: Column | str) -> list[Column]:
@@ -120,11 +167,10 @@ def _counts(timely: Column | str, relief: Column | str) -> list[Column]:
     ]
 
 
-def _side_totals(by_company: DataFrame, company: str, *extra: Column) -> DataFrame:
+def _side_totals(by_company: DataFrame, company: str) -> DataFrame:
     return by_company.agg(
         F.count(company).alias("companies"),
         *totals("complaints"),
         F.sum("timely_ct").alias("timely_ct"),
         F.sum("relief_ct").alias("relief_ct"),
-        *extra,
     )

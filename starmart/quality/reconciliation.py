@@ -2,42 +2,51 @@
 
 from pyspark.sql import DataFrame
 
+from starmart.functions.dates import month_start
+from starmart.functions.measures import row_count, totals
 from starmart.models.staging import is_staged
-from starmart.models.star import Star
 from starmart.models.states import with_unknown_state
+from starmart.operators.checks import RelationFinder
 from starmart.operators.frames import union_all
+from starmart.settings import Settings
 from starmart.sources.tables import BUCKET_COUNTS, RESPONSE_BUCKETS
 
 
-def row_count_reconciliation(star: Star) -> DataFrame:
+def row_count_reconciliation(find: RelationFinder, settings: Settings) -> DataFrame:
     """Where every raw row went, as ``measure, row_count``.
 
-    Each relation is counted on its own, so these equations are a test rather than a definition:
+    Raw is read once, and the fact through its product keys. Each relation that ``find`` gives is
+    counted on its own, so these equations are a test rather than a definition:
 
     - raw = null_id + undated_or_early + staged, and staged = fact
     - fact = no_group + after_calendar + in_trends
     - fact = no_group + no_state + unknown_state + in_state_summary
     """
-    raw = star.inputs.raw_complaints.withColumn("is_kept", is_staged(star.settings.staging_start))
-    unstaged = raw.selectExpr(
+    raw = find("raw_complaints").withColumn("is_kept", is_staged(settings.staging_start))
+    delivered = raw.selectExpr(
         "count(*) AS raw",
         "count_if(complaint_id IS NULL) AS null_id",
         "count_if(complaint_id IS NOT NULL AND is_kept IS NOT TRUE) AS undated_or_early",
+        "count_if(is_kept) AS staged",
     )
-    calendar_end = f"last_day(DATE '{star.settings.today}')"
-    unreported = with_unknown_state(star.group_facts, star.inputs.jurisdictions).selectExpr(
-        "count(*) AS staged",
-        "count_if(product_group IS NULL) AS no_group",
-        f"count(product_group) FILTER (WHERE received_date > {calendar_end}) AS after_calendar",
-        "count(product_group) FILTER (WHERE state_code IS NULL) AS no_state",
-        "count(product_group) FILTER (WHERE unknown_state) AS unknown_state",
-    )
+    is_late = (month_start("received_date") > settings.today).alias("is_late")
+    cells = find("fct_complaints").groupBy("product_key", "state_code", is_late).agg(row_count("n"))
+    cells = cells.join(find("dim_product"), "product_key", "left")
+    cells = with_unknown_state(cells, find("dim_state"))
+    kinds = {
+        "fact": "true",
+        "no_group": "product_group IS NULL",
+        "after_calendar": "product_group IS NOT NULL AND is_late",
+        "no_state": "product_group IS NOT NULL AND state_code IS NULL",
+        "unknown_state": "product_group IS NOT NULL AND unknown_state",
+    }
     counts = [
-        unstaged,
-        unreported,
-        star.fct_complaints.selectExpr("count(*) AS fact"),
-        _reported(star.monthly_trends, "month_start_date", "in_trends"),
-        _reported(star.state_summary, "state_code", "in_state_summary"),
+        delivered,
+        cells.selectExpr(*(f"if({k}, n, 0) AS {name}" for name, k in kinds.items())).agg(
+            *totals(*kinds)
+        ),
+        _reported(find("monthly_trends"), "month_start_date", "in_trends"),
+        _reported(find("state_summary"), "state_code", "in_state_summary"),
     ]
     return union_all(row.unpivot([], row.columns, "measure", "row_count") for row in counts)
 

@@ -4,8 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.operators.checks import RelationFinder
+from starmart.plans.build import build_warehouse
+from starmart.plans.stored_star import with_name_counts
 from starmart.quality import audit, reconciliation
-from starmart.queries.common import SETTINGS, star_of
+from starmart.queries.common import SETTINGS, new_warehouse, star_of
 from starmart.sources.inputs import DataFolder
 
 AUDITED_PRODUCTS = ("Credit file", "Home loan", "Everyday account")
@@ -19,29 +22,30 @@ def legacy_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_star_vs_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four totals from the raw feed and from the star, side by side."""
-    star = star_of(spark, data_dir).since(AUDIT_SCOPE.first_date)
-    return audit.audit_totals(star.inputs.raw_complaints, star.company_facts, AUDIT_SCOPE)
+    """Four totals from the raw feed and from the fact with its dimensions, side by side."""
+    return audit.audit_totals(_audited_star(spark, data_dir), AUDIT_SCOPE)
 
 
 def audit_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass or fail for each of the audit's totals."""
-    star = star_of(spark, data_dir).since(AUDIT_SCOPE.first_date)
-    return audit.audit_verdict(star.inputs.raw_complaints, star.company_facts, AUDIT_SCOPE)
+    return audit.audit_verdict(_audited_star(spark, data_dir), AUDIT_SCOPE)
 
 
 def audit_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """The companies whose raw and star totals disagree."""
-    star = star_of(spark, data_dir).since(AUDIT_SCOPE.first_date)
-    raw, overrides = star.inputs.raw_complaints, star.inputs.company_overrides
-    return audit.audit_by_company(raw, star.company_facts, overrides, AUDIT_SCOPE)
+    return audit.audit_by_company(_audited_star(spark, data_dir), AUDIT_SCOPE)
 
 
 def row_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An account of every raw row on its way to the fact and the reports."""
-    return reconciliation.row_count_reconciliation(star_of(spark, data_dir))
+    """Build a warehouse, and account for every raw row in its stored fact and reports."""
+    star = build_warehouse(DataFolder(spark, data_dir), new_warehouse(spark), SETTINGS, checks=())
+    return reconciliation.row_count_reconciliation(star.relation, SETTINGS)
 
 
 def bucket_partition_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the state report's six response counts add up to its totals."""
     return reconciliation.bucket_partition_check(star_of(spark, data_dir).state_summary)
+
+
+def _audited_star(spark: SparkSession, data_dir: str) -> RelationFinder:
+    return with_name_counts(star_of(spark, data_dir).since(AUDIT_SCOPE.first_date)).relation

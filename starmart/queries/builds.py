@@ -9,12 +9,17 @@ from starmart.models.staging import STAGING_VIEW
 from starmart.operators.frames import stack
 from starmart.plans import build
 from starmart.plans.gated_build import build_gated
-from starmart.plans.stored_star import MARTS, relation_sizes
+from starmart.plans.load import RAW_TABLE, store_raw
+from starmart.plans.publish import publish_submissions
+from starmart.plans.stored_star import MARTS, STORED_TABLES, relation_sizes
+from starmart.quality.inventory import served_objects
 from starmart.quality.suite import GATE_POLICIES
 from starmart.queries.common import SETTINGS, new_warehouse
-from starmart.session import concurrently
+from starmart.session import concurrently, session_with
 from starmart.sources.inputs import DataFolder
+from starmart.sources.scratch import materialize
 
+CATALOG_SCHEMAS = ("landing", "marts")
 TARGETS = {"prod": SETTINGS, "dev": replace(SETTINGS, lookback_days=90)}
 
 
@@ -45,3 +50,25 @@ def build_warehouse_gated(spark: SparkSession, data_dir: str) -> DataFrame:
         for policy, blocking in GATE_POLICIES.items()
     )
     return stack(dict(zip(GATE_POLICIES, concurrently(spark, builds))), "policy")
+
+
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build into the catalog, load again without rebuilding, and list what new sessions find."""
+    inputs = DataFolder(spark, data_dir)
+    landing, marts = (new_warehouse(spark, schema) for schema in CATALOG_SCHEMAS)
+    served = [(landing.catalog_schema, RAW_TABLE.name)]
+    served += [(marts.catalog_schema, name) for name in (STAGING_VIEW, *STORED_TABLES)]
+
+    store_raw(inputs.raw_complaints, landing)
+    build.build_warehouse(build.loaded_inputs(landing, inputs.lookups), marts, SETTINGS)
+    built = materialize(served_objects(session_with(spark, {}), served), "catalog")
+    store_raw(inputs.all_loads, landing)
+    reloaded = materialize(served_objects(session_with(spark, {}), served), "catalog")
+    return stack({"built": built, "reloaded": reloaded}, "phase")
+
+
+def publish_submitted_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the reports, and publish or refuse each schema that their owners have submitted."""
+    inputs = DataFolder(spark, data_dir)
+    star = build.build_warehouse(inputs, new_warehouse(spark), SETTINGS, checks=())
+    return publish_submissions(star.warehouse, inputs.report_revisions, star.relation)

@@ -5,9 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.dates import utc_midnight
-from starmart.operators.checks import offending_values, run_checks
+from starmart.operators.checks import offending_values
 from starmart.plans.build import build_warehouse, open_warehouse
 from starmart.plans.quarantine import QUARANTINED_FACTS, quarantine_facts
+from starmart.plans.stored_star import with_name_counts
 from starmart.quality import freshness, lookup_review, orphans, profiles, repeats, suite
 from starmart.queries.common import SETTINGS, TODAY, new_warehouse, star_of
 from starmart.sources.inputs import DataFolder
@@ -24,27 +25,27 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checks_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the raw feed and the staging layer, before any stored table is rebuilt."""
-    return run_checks(star_of(spark, data_dir).relation, suite.STAGING_CHECKS)
+    return star_of(spark, data_dir).check(suite.STAGING_CHECKS)
 
 
 def checks_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the three lookups, including overrides that collide or match no complaint."""
-    return run_checks(star_of(spark, data_dir).relation, suite.LOOKUP_CHECKS)
+    return star_of(spark, data_dir).check(suite.LOOKUP_CHECKS)
 
 
 def checks_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the keys, grain and required columns of the four dimensions."""
-    return run_checks(star_of(spark, data_dir).relation, suite.DIMENSION_CHECKS)
+    return with_name_counts(star_of(spark, data_dir)).check(suite.DIMENSION_CHECKS)
 
 
 def checks_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the fact's grain, required columns, response buckets and foreign keys."""
-    return run_checks(star_of(spark, data_dir).relation, suite.FACT_CHECKS)
+    return with_name_counts(star_of(spark, data_dir)).check(suite.FACT_CHECKS)
 
 
 def checks_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the grain and required columns of the three reports."""
-    return run_checks(star_of(spark, data_dir).relation, suite.REPORT_CHECKS)
+    return star_of(spark, data_dir).check(suite.REPORT_CHECKS)
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,16 +16,20 @@ def has_plain_sql(name: str) -> bool:
 
 
 def plain_sql(name: str) -> str:
-    """A statement that can run on its own, with those it selects from in a WITH clause."""
+    """The statement of that name, in a form that can run on its own."""
+    return with_statements(f"SELECT * FROM {name}")
+
+
+def with_statements(query: str) -> str:
+    """A query with the statements that it selects from in a WITH clause."""
     statements: dict[str, str] = {}
 
-    def add(relation: str) -> None:
-        if relation in statements or not has_plain_sql(relation):
-            return
-        text = (_FOLDER / f"{relation}.sql").read_text(encoding="utf-8")
+    def add_sources(text: str) -> None:
         for source in re.findall(r"\b(?:FROM|JOIN) (\w+)", text):
-            add(source)
-        statements[relation] = f"{relation} AS (\n{text})"
+            if source not in statements and has_plain_sql(source):
+                statement = (_FOLDER / f"{source}.sql").read_text(encoding="utf-8")
+                add_sources(statement)
+                statements[source] = f"{source} AS (\n{statement})"
 
-    add(name)
-    return "WITH " + ",\n".join(statements.values()) + f"\nSELECT * FROM {name}"
+    add_sources(query)
+    return "WITH " + ",\n".join(statements.values()) + f"\n{query}"

@@ -4,15 +4,14 @@ SELECT c.*, g.product_group, g.display_order,
        md5(company_name) AS company_key,
        md5(coalesce(strlen(sub_product) || ':' || sub_product, '-') || c.product) AS product_key,
        is_timely_response = 'Yes' AS is_timely,
-       regexp_full_match(company_response, 'Closed with (non-)?monetary relief') AS got_relief,
-       CASE regexp_extract(company_response,
-                           '^(Closed with (monetary|non-monetary|explanation)|In progress$)')
-           WHEN 'Closed with monetary' THEN 'monetary_relief'
-           WHEN 'Closed with non-monetary' THEN 'nonmonetary_relief'
-           WHEN 'Closed with explanation' THEN 'explanation_only'
-           WHEN 'In progress' THEN 'in_progress'
-           WHEN '' THEN 'other'
-           ELSE 'no_response'
+       company_response IN ('Closed with monetary relief', 'Closed with non-monetary relief')
+           AS got_relief,
+       CASE WHEN company_response IS NULL THEN 'no_response'
+            WHEN company_response = 'In progress' THEN 'in_progress'
+            WHEN starts_with(company_response, 'Closed with monetary') THEN 'monetary_relief'
+            WHEN starts_with(company_response, 'Closed with non-monetary') THEN 'nonmonetary_relief'
+            WHEN starts_with(company_response, 'Closed with explanation') THEN 'explanation_only'
+            ELSE 'other'
        END AS response_bucket,
        sent_to_company_date - received_date AS days_to_company,
        date_trunc('month', received_date)::DATE AS month_start_date

@@ -1,13 +1,20 @@
 """The relations of the star schema and its three reports, one at a time."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.models.calendar import require_coverage
 from starmart.models.facts import with_dimension_names
 from starmart.models.staging import STAGING_VIEW
-from starmart.operators.compare import require_same_row_count
-from starmart.queries.common import new_warehouse, star_of
+from starmart.models.star import Star
+from starmart.plans.stored_star import confirm_fact, with_name_counts
+from starmart.queries.common import TODAY, new_warehouse, star_of
+from starmart.session import concurrently
 from starmart.sources import tables
 
+_KEYED_DIMENSIONS = (tables.DIM_COMPANY, tables.DIM_PRODUCT)
+
 
 def stage_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned feed, which SQL can also read as the view ``stage_complaints``."""
@@ -36,6 +43,13 @@ def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, data_dir, tables.DIM_PRODUCT)
 
 
+def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the date dimension, and confirm that it has every day on which a complaint came."""
+    dates = _stored(spark, data_dir, tables.DIM_DATE)
+    require_coverage(dates, star_of(spark, data_dir).stage_complaints, TODAY)
+    return dates
+
+
 def dim_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the jurisdiction dimension, flagging those with no population to divide by."""
     return _stored(spark, data_dir, tables.DIM_STATE)
@@ -44,11 +58,16 @@ def dim_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def fct_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact, confirm that it matches staging in size, and add the names of its keys."""
     star, warehouse = star_of(spark, data_dir), new_warehouse(spark)
-    stored = (tables.FCT_COMPLAINTS, tables.DIM_COMPANY, tables.DIM_PRODUCT)
-    warehouse.replace_all({table: star.relation(table.name) for table in stored})
-    fact, companies, products = map(warehouse.read, stored)
-    require_same_row_count(star.stage_complaints, fact, tables.FCT_COMPLAINTS.name)
-    return with_dimension_names(fact, companies, products)
+
+    def store_dimensions() -> Star:
+        counted = with_name_counts(star)
+        warehouse.replace_all({table: counted.relation(table.name) for table in _KEYED_DIMENSIONS})
+        return counted
+
+    store_fact = partial(warehouse.store, tables.FCT_COMPLAINTS, star.fct_complaints)
+    fact, counted = concurrently(spark, [store_fact, store_dimensions])
+    confirm_fact(counted, fact)
+    return with_dimension_names(fact, *map(warehouse.read, _KEYED_DIMENSIONS))
 
 
 def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from starmart.streaming import closures, counts, facts, ingest, scorecard, surge
 from starmart.streaming.replay import replay
 from starmart.streaming.runner import read_feed
 
+STREAMED_SCHEMA = "streamed"
 FEED_BATCHES = 3
 EXPORT_BATCHES = 2
 
@@ -33,7 +34,7 @@ def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a fact current from the stream of updates, and return it."""
-    inputs, warehouse = DataFolder(spark, data_dir), new_warehouse(spark)
+    inputs, warehouse = DataFolder(spark, data_dir), new_warehouse(spark, STREAMED_SCHEMA)
     lookups = inputs.company_overrides, inputs.product_groups
     _stream_updates(inputs, lambda raw: facts.upsert_facts(staged(raw), warehouse, *lookups))
     return read_current_fact(warehouse)

@@ -11,6 +11,7 @@ from starmart.queries.common import SETTINGS, TODAY, new_warehouse, staged, star
 from starmart.sources import tables
 from starmart.sources.inputs import DataFolder
 
+MERGED_SCHEMA, HISTORY_SCHEMA = "merged", "history"
 UPDATE_BATCHES = 2
 BACKFILL_MONTHS = (date(2026, 6, 1), date(2026, 7, 1))
 STATUS_DAYS = (TODAY + timedelta(days=1), TODAY + timedelta(days=15))
@@ -40,7 +41,7 @@ def incremental_vs_full_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact from the full load, merge the later loads into it, and return it."""
-    inputs, warehouse = DataFolder(spark, data_dir), new_warehouse(spark)
+    inputs, warehouse = DataFolder(spark, data_dir), new_warehouse(spark, MERGED_SCHEMA)
     overrides, groups = inputs.company_overrides, inputs.product_groups
     for batch_id, batch in enumerate(_batches(inputs)):
         incremental.merge_into_fact(warehouse, batch, batch_id, overrides, groups)
@@ -66,7 +67,7 @@ def monthly_trends_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complaint_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each complaint's history load by load, and return its validity intervals."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, HISTORY_SCHEMA)
     for batch_id, loads in enumerate(_in_time_order(DataFolder(spark, data_dir).all_loads)):
         snapshot.extend_snapshot(warehouse, staged(loads), batch_id)
     return snapshot.read_snapshot(warehouse)
@@ -76,7 +77,7 @@ def fact_month_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact, rebuild two of its months from the newest data, and summarise every month."""
     star, warehouse = star_of(spark, data_dir), new_warehouse(spark)
     warehouse.replace(tables.FCT_COMPLAINTS, star.fct_complaints)
-    all_loads, overrides = staged(star.inputs.all_loads), star.inputs.company_overrides
+    all_loads, overrides = star.inputs.all_loads, star.inputs.company_overrides
     rebuilt = backfill.backfill_months(warehouse, all_loads, overrides, *BACKFILL_MONTHS)
     return backfill.month_summary(warehouse.read(tables.FCT_COMPLAINTS), rebuilt)
 

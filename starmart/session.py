@@ -1,10 +1,12 @@
 """Starting a Spark session, and sharing one between independent writes."""
 
+import os
 import re
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -39,6 +41,22 @@ def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers on this machine import the library from where the session found it."""
+    root, environment = str(Path(__file__).resolve().parents[1]), spark.sparkContext.environment
+    folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
+    if root not in folders:
+        environment["PYTHONPATH"] = os.pathsep.join([*folders, root])
+
+
+def session_with(spark: SparkSession, conf: Mapping[str, str | int]) -> SparkSession:
+    """A sibling of the session that has these settings on top of its own."""
+    sibling = spark.newSession()
+    for key, value in [*(spark.conf.getAll.items() - sibling.conf.getAll.items()), *conf.items()]:
+        sibling.conf.set(key, value)
+    return sibling
+
+
 @contextmanager
 def preferring(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     """Use these settings for a while, except where the session has made its own choice."""

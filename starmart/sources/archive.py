@@ -4,33 +4,20 @@ A delivery is named ``<file_id>@<fetched_at in microseconds>@<its own name>``, w
 identity travels with it. It is either a file, or a ``delivery=`` folder that holds one.
 """
 
-import uuid
-from collections.abc import Iterator
-from pathlib import Path
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.sources.files import absolute
+from starmart.operators.frames import spread
 
 _DELIVERY = r"/(?:delivery=)?(-?\d+)@(-?\d+)@[^/]*(?:/[^/]*)?\z"
 
 
 def restore_exports(archive: DataFrame, folder: str) -> None:
-    """Write each ``body`` as a delivery in ``folder``, from the executors.
-
-    An empty body becomes one line break: Spark never shows a reader a file of no bytes, and the
-    loader should get to refuse it.
-    """
+    """Write each ``body`` as a delivery in ``folder``. Spark ends every file with a line feed."""
     own_name = F.regexp_replace(F.right("file_name", F.lit(100)), r"[^A-Za-z0-9_.-]|_COPYING_", "-")
     name = F.concat_ws("@", "file_id", F.unix_micros("fetched_at"), own_name)
-    deliveries = archive.select(name.alias("delivery"), "body")
-    scheme, _, path = absolute(archive.sparkSession, folder).partition(":")
-    if scheme == "file":
-        _write_mounted(deliveries, Path(path))
-    else:
-        deliveries.write.mode("append").partitionBy("delivery").text(folder, compression="none")
+    deliveries = spread(archive.select(name.alias("delivery"), "body"))
+    deliveries.write.mode("append").partitionBy("delivery").text(folder, compression="none")
 
 
 def delivery_file_id(path: Column | str) -> Column:
@@ -41,21 +28,3 @@ def delivery_file_id(path: Column | str) -> Column:
 def delivery_time(path: Column | str) -> Column:
     """The time of delivery in a delivered file's path, or null."""
     return F.timestamp_micros(F.regexp_extract(path, _DELIVERY, 2).try_cast("bigint"))
-
-
-def _write_mounted(deliveries: DataFrame, folder: Path) -> None:
-    """Write plain files to a mounted folder, where Hadoop may start several processes for each.
-
-    A file is renamed into place once it is complete, which makes retried tasks harmless.
-    """
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, body in zip(batch["delivery"], batch["body"]):
-                draft = folder / f"_{uuid.uuid4().hex}"
-                draft.write_bytes(body.as_py().encode() or b"\n")
-                draft.replace(folder / name.as_py())
-            yield batch.select(["delivery"])
-
-    folder.mkdir(parents=True, exist_ok=True)
-    deliveries.mapInArrow(write_files, "delivery string").write.save(format="noop", mode="append")

@@ -3,9 +3,11 @@
 import json
 import re
 import uuid
+from bisect import bisect_left
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def literal_path(path: str) -> str:
@@ -13,6 +15,17 @@ def literal_path(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
+def plain_path(uri: Column | str) -> Column:
+    """A file's URI as :func:`absolute` would write it: unescaped, and without an empty host."""
+    hostless = F.replace(uri, F.lit(":///"), F.lit(":/"))
+    return F.url_decode(F.replace(hostless, F.lit("+"), F.lit("%2B")))
+
+
+def is_hidden(path: str) -> bool:
+    """Whether Spark's readers pass over a file or folder because of its name."""
+    return re.search(r"/(_[^/=]*|\.[^/]*|[^/]*\._COPYING_)$", path) is not None
+
+
 def locate(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` objects of a location."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -31,6 +44,30 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it exists, and return its path."""
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+    return path
+
+
+def list_files(spark: SparkSession, path: str) -> dict[str, int]:
+    """The full path and size of a file, or of all files under a folder but Spark's success marks.
+
+    A hidden folder is listed like a file, and not entered.
+    """
+    file_system, location = locate(spark, path)
+    sizes, folders = {}, [location]
+    while folders:
+        for status in file_system.listStatus(folders.pop()):
+            name = (entry := status.getPath()).toString()
+            if status.isDirectory() and not is_hidden(name):
+                folders.append(entry)
+            elif not name.endswith("/_SUCCESS"):
+                sizes[name] = status.getLen()
+    return sizes
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a finished file or folder its final name, which must not be taken."""
     file_system, location = locate(spark, target)
@@ -71,10 +108,24 @@ class Ledger:
             stream.close()
         move(self.spark, draft, self._path(key))
 
+    def append(self, prefix: str, record: dict) -> int:
+        """Add a record to the series keyed ``prefix-1``, ``prefix-2`` and so on. Returns its n."""
+        number = self.last_number(prefix) + 1
+        self.put(f"{prefix}-{number}", record)
+        return number
+
+    def latest(self, prefix: str) -> dict | None:
+        """The last record of a series, or None."""
+        number = self.last_number(prefix)
+        return self.get(f"{prefix}-{number}") if number else None
+
     def last_number(self, prefix: str) -> int:
-        """The highest n among records keyed ``prefix-1``, ``prefix-2`` and so on, or 0."""
-        file_system, pattern = locate(self.spark, f"{literal_path(self.folder)}/{prefix}-*.json")
-        return len(file_system.globStatus(pattern) or ())
+        """The length of a series, found by bisection since a stream's series grow long."""
+        beyond = 1
+        while self.has(f"{prefix}-{beyond}"):
+            beyond *= 2
+        unknown = range(beyond // 2 + 1, beyond)
+        return beyond // 2 + bisect_left(unknown, True, key=lambda n: not self.has(f"{prefix}-{n}"))
 
     def _path(self, key: str | int) -> str:
         if not re.fullmatch(r"[\w.-]+", str(key)):

@@ -6,16 +6,21 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.sources import tables
+from starmart.sources.catalog import parquet_relation
 
 
 @dataclass(frozen=True)
 class Sources:
-    """Inputs given as DataFrames, from wherever the caller keeps them."""
+    """Inputs given as DataFrames, from wherever the caller keeps them.
+
+    ``raw_name`` is what SQL calls the raw table, if it has a name there.
+    """
 
     raw_complaints: DataFrame
     company_overrides: DataFrame
     product_groups: DataFrame
     jurisdictions: DataFrame
+    raw_name: str | None = None
 
 
 @dataclass(frozen=True)
@@ -30,6 +35,16 @@ class DataFolder:
         """The raw table after one full load."""
         return self._read(tables.RAW_COMPLAINTS)
 
+    @property
+    def raw_name(self) -> str:
+        """What SQL calls the raw table."""
+        return parquet_relation(self.spark, self._path(tables.RAW_COMPLAINTS))
+
+    @property
+    def lookups(self) -> dict[str, DataFrame]:
+        """The three lookups by name."""
+        return {table.name: getattr(self, table.name) for table in tables.LOOKUPS}
+
     @cached_property
     def complaint_updates(self) -> DataFrame:
         """The rows that later loads brought."""
@@ -45,6 +60,16 @@ class DataFolder:
         """The archive of delivered CSV exports, one row per file."""
         return self._read(tables.EXPORT_FILES)
 
+    @cached_property
+    def complaint_narratives(self) -> DataFrame:
+        """The consumers' own stories for some complaints of the raw table."""
+        return self._read(tables.COMPLAINT_NARRATIVES)
+
+    @cached_property
+    def report_revisions(self) -> DataFrame:
+        """The schemas that the reports' owners have submitted for publication."""
+        return self._read(tables.REPORT_REVISIONS)
+
     @cached_property
     def company_overrides(self) -> DataFrame:
         """Hand-kept display names for company spellings."""
@@ -61,7 +86,10 @@ class DataFolder:
         return self._read(tables.JURISDICTIONS)
 
     def _read(self, table: tables.Table) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(f"{self.folder}/{table.name}.parquet")
+        return self.spark.read.schema(table.schema).parquet(self._path(table))
+
+    def _path(self, table: tables.Table) -> str:
+        return f"{self.folder}/{table.name}.parquet"
 
 
 Inputs = Sources | DataFolder

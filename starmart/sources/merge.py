@@ -1,8 +1,8 @@
 """Merging a batch into a stored Parquet table exactly once.
 
-Parquet has no MERGE, so the affected rows are rewritten. They go to a pending copy first: a job
-that dies while overwriting the table is then repaired by copying them again, instead of losing
-the rows it was replacing. One job at a time may merge into a table.
+Parquet has no MERGE, so the affected rows are rewritten. A whole table is simply replaced, with the
+batch's id in the record that promotes it. Single months are overwritten in place, and so go to a
+pending copy first: a job that dies meanwhile is repaired by copying them again.
 """
 
 from collections.abc import Callable
@@ -12,32 +12,36 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from starmart.operators.frames import literal_rows
-from starmart.sources.files import Ledger
 from starmart.sources.tables import Table
 from starmart.sources.warehouse import BatchId, Warehouse
 
 
+class AppliedBatches:
+    """The batches that a table already holds."""
+
+    def __init__(self, warehouse: Warehouse, table: Table) -> None:
+        self._ledger = warehouse.ledger(f"merges/{table.name}")
+
+    def __contains__(self, batch_id: BatchId) -> bool:
+        return self._ledger.has(f"batch-{batch_id}")
+
+    def add(self, batch_id: BatchId | None) -> None:
+        """Record a batch, unless it is None or known."""
+        if batch_id is not None and batch_id not in self:
+            self._ledger.put(f"batch-{batch_id}", {})
+
+
 class Merger:
     """Applies batches to one table. Opening it completes a merge that was cut short."""
 
     def __init__(self, warehouse: Warehouse, table: Table) -> None:
         self._warehouse = warehouse
         self._table = table
-        self._applied = warehouse.ledger(f"merges/{table.name}")
+        self._applied = AppliedBatches(warehouse, table)
         self._pending = warehouse.area("pending")
         self._copy = replace(table, month_of=None)
-        # The note lies inside the pending copy, so writing the next copy withdraws it.
-        self._notes = Ledger(warehouse.spark, self._pending.path(table))
-        self._move_in()
-
-    def was_applied(self, batch_id: BatchId) -> bool:
-        """Whether the table already holds the batch."""
-        return self._applied.has(f"batch-{batch_id}")
-
-    def is_created(self) -> bool:
-        """Whether the table exists and its first write was finished."""
-        first = self._applied.get("first")
-        return self.was_applied(first["batch_id"]) if first else self._warehouse.has(self._table)
+        self._applied.add(warehouse.promotion(table).get("batch_id"))
+        self._move_months_in()
 
     def merge(
         self,
@@ -51,34 +55,26 @@ class Merger:
         can change; only those are handed to ``merged`` and rewritten.
         """
         warehouse, table = self._warehouse, self._table
-        if self.was_applied(batch_id):
-            return
-        if not self.is_created():
-            self._create(batch_id, merged(literal_rows(warehouse.spark, [], table.schema)))
+        if batch_id in self._applied:
             return
-        months = touched_months(warehouse.read(table)) if touched_months else None
-        self._pending.replace(self._copy, merged(warehouse.read(table, months=months)))
-        listed = None if months is None else sorted(map(str, months))
-        self._notes.put("_complete", {"batch_id": batch_id, "months": listed})
-        self._move_in()
-
-    def _create(self, batch_id: BatchId, rows: DataFrame) -> None:
-        first = self._applied.get("first")
-        if first is None:
-            self._applied.put("first", {"batch_id": str(batch_id)})
-        elif first["batch_id"] != str(batch_id):
-            raise RuntimeError(f"batch {first['batch_id']} of {self._table.name} is unfinished")
-        self._warehouse.replace(self._table, rows)
-        self._applied.put(f"batch-{batch_id}", {})
-
-    def _move_in(self) -> None:
-        note = self._notes.get("_complete")
-        if note is None or self.was_applied(note["batch_id"]):
-            return
-        rows = self._pending.read(self._copy)
-        if note["months"] is None:
-            self._warehouse.replace(self._table, rows)
+        if not warehouse.has(table):
+            self._replace(batch_id, merged(literal_rows(warehouse.spark, [], table.schema)))
+        elif touched_months is None:
+            self._replace(batch_id, merged(warehouse.read(table)))
         else:
+            months = touched_months(warehouse.read(table))
+            self._pending.draft(self._copy, merged(warehouse.read(table, months=months)))
+            self._pending.promote(self._copy, {"batch_id": batch_id, "months": [*map(str, months)]})
+            self._move_months_in()
+
+    def _replace(self, batch_id: BatchId, rows: DataFrame) -> None:
+        self._warehouse.draft(self._table, rows)
+        self._warehouse.promote(self._table, {"batch_id": batch_id})
+        self._applied.add(batch_id)
+
+    def _move_months_in(self) -> None:
+        note = self._pending.promotion(self._copy)
+        if note and note["batch_id"] not in self._applied:
             months = set(map(date.fromisoformat, note["months"]))
-            self._warehouse.replace_months(self._table, rows, months)
-        self._applied.put(f"batch-{note['batch_id']}", {})
+            self._warehouse.replace_months(self._table, self._pending.read(self._copy), months)
+            self._applied.add(note["batch_id"])

@@ -7,8 +7,8 @@ from dataclasses import dataclass, field
 class Table:
     """A table's name and typed columns.
 
-    ``month_of`` names a date column: the table is then stored in one folder per month of it, so
-    that date filters skip whole months and a month can be rewritten alone.
+    ``month_of`` names a date or timestamp column: the table is then stored in one folder per month
+    of it, so that date filters skip whole months and a month can be rewritten alone.
     """
 
     name: str
@@ -49,6 +49,23 @@ EXPORT_FILES = Table(
     "export_files",
     {"file_id": "bigint", "file_name": "string", "fetched_at": "timestamp", "body": "string"},
 )
+COMPLAINT_NARRATIVES = Table(
+    "complaint_narratives",
+    {
+        "complaint_id": "bigint",
+        "date_received": "timestamp",
+        **typed("string", "issue", "narrative"),
+    },
+)
+REPORT_REVISIONS = Table(
+    "report_revisions",
+    {
+        "revision_id": "bigint",
+        "report": "string",
+        "version": "int",
+        "declared_columns": "array<struct<column_name:string,data_type:string,required:boolean>>",
+    },
+)
 
 GROUP_COLUMNS = {"product_group": "string", "display_order": "int"}
 COMPANY_OVERRIDES = Table("company_overrides", typed("string", "variant_name", "canonical_name"))

@@ -1,93 +1,145 @@
 """Upserting by key into a large table without rewriting it for every batch.
 
 Every daily load corrects a few complaints in nearly every month of history. Rewriting the months
-that a batch touches would therefore rewrite the whole table each day. Instead, upserted rows are
-kept in a small companion table, ``<name>_recent``, where they stand in for the main table's rows of
-the same key. They are folded into the main table once they have become a sizeable share of it.
+that a batch touches would therefore rewrite the whole table each day. Instead, a batch appends the
+rows that it changes as a new *part*, and a key's rows are those of the newest part that has it.
+Parts of like size are compacted, so a row is rewritten only a logarithmic number of times.
+
+The parts lie under private names. The table's own name is a view of the current rows, so no reader
+can meet a superseded one, and compaction changes nothing that a reader sees.
 """
 
-import uuid
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from starmart.functions.dates import in_months
-from starmart.sources.merge import Merger
+from starmart.sources import parquet
+from starmart.sources.catalog import Schema, parquet_relation
+from starmart.sources.files import Ledger
+from starmart.sources.merge import AppliedBatches
 from starmart.sources.tables import Table
-from starmart.sources.warehouse import BatchId, Warehouse, months_in
+from starmart.sources.warehouse import BatchId, Warehouse
+
+
+class Part(NamedTuple):
+    """The number of a part's folder, and how many rows it holds."""
+
+    folder: int
+    rows: int
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table stored by month whose rows are replaced by ``key``. A key may have several rows."""
+    """A table whose rows are replaced by a non-null ``key``. A key may have several rows.
+
+    If the warehouse has a catalog schema, SQL reads the table there by its name.
+    """
 
     warehouse: Warehouse
     table: Table
     key: str
-    fold_share: float = 0.2
-    fold_min_rows: int = 1_000_000
-
-    def exists(self) -> bool:
-        """Whether a first batch has been stored."""
-        return Merger(self.warehouse, self.table).is_created()
-
-    def read(self, months: Collection[date] | None = None) -> DataFrame:
-        """The current rows, optionally of some months only."""
-        main = self.warehouse.read(self.table, months=months)
-        if not self.warehouse.has(self._recent):
-            return main
-        recent = self.warehouse.read(self._recent)
-        current = self._replacing(main, recent, recent)
+    parts_per_compaction: int = 4
+
+    def parts(self) -> list[Part]:
+        """The current parts, oldest first. Only the oldest is stored by month."""
+        return [Part(*part) for part in self._state().get("parts", [])]
+
+    def read(
+        self, months: Collection[date] | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """The current rows, optionally only of some months, or of the keys in a DataFrame."""
+        spark, frames = self.warehouse.spark, {}
+        for age, part in enumerate(self.parts()):
+            rows = parquet.read_folder(spark, self._layout(age), self._path(part), months=months)
+            if keys is not None:
+                rows = rows.join(keys.select(self.key).distinct(), self.key, "left_semi")
+            frames[f"part_{age}"] = rows
+        current = spark.sql(self._current_sql([f"{{{name}}}" for name in frames]), **frames)
         if months is None:
             return current
-        return current.where(in_months(f"trunc({self.table.month_of}, 'month')", months))
+        return current.where(parquet.month_of(self.table).isin(list(months)))
 
     def upsert(
         self, batch_id: BatchId, arrivals: DataFrame, resolve: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Replace the rows of the keys in ``arrivals`` by ``resolve(their current rows)``.
+        """Store ``resolve(the current rows of the keys in arrivals)`` as those keys' new rows.
 
-        ``resolve`` must return rows for each of those keys. A batch is applied only once.
+        A key that ``resolve`` leaves out keeps its rows. A batch is applied only once.
         """
-        main, recent = Merger(self.warehouse, self.table), Merger(self.warehouse, self._recent)
-        if not main.is_created() or main.was_applied(batch_id):
-            main.merge(batch_id, resolve)
+        applied = AppliedBatches(self.warehouse, self.table)
+        applied.add(self._state().get("batch_id"))
+        self._publish()
+        if batch_id in applied:
             return
-        keys = arrivals.select(self.key).distinct()
-
-        def merged(stored: DataFrame) -> DataFrame:
-            current = self._replacing(self.warehouse.read(self.table), stored, stored)
-            resolved = resolve(current.join(keys, self.key, "left_semi"))
-            return self._replacing(stored, keys, resolved.selectExpr(*self.table.columns))
-
-        recent.merge(batch_id, merged)
-        if self._is_due():
-            self.fold()
-
-    def fold(self) -> None:
-        """Move the recent rows into the main table, which any Parquet reader can then use alone."""
-        main, recent = Merger(self.warehouse, self.table), Merger(self.warehouse, self._recent)
-        if not recent.is_created():
-            return
-        rows, fold_id = self.warehouse.read(self._recent), f"fold-{uuid.uuid4().hex}"
-
-        def touched_months(stored: DataFrame) -> set[date]:
-            return months_in(stored.join(rows, self.key, "left_semi").unionByName(rows), self.table)
-
-        main.merge(fold_id, lambda stored: self._replacing(stored, rows, rows), touched_months)
-        recent.merge(fold_id, lambda stored: stored.limit(0))
-
-    @property
-    def _recent(self) -> Table:
-        return Table(f"{self.table.name}_recent", self.table.columns)
-
-    def _replacing(self, stored: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
-        return stored.join(keys, self.key, "left_anti").unionByName(rows)
-
-    def _is_due(self) -> bool:
-        waiting = self.warehouse.read(self._recent).count()
-        if waiting < self.fold_min_rows:
-            return False
-        return waiting >= self.fold_share * self.warehouse.read(self.table).count()
+        self._commit(self.parts(), resolve(self.read(keys=arrivals)), batch_id)
+        applied.add(batch_id)
+        sizes = [part.rows for part in self.parts()]
+        for age in range(len(sizes) - self.parts_per_compaction + 1):
+            if sizes[age] <= sum(sizes[age + 1 :]):
+                self.compact(age)
+                break
+
+    def compact(self, first: int = 0) -> None:
+        """Rewrite all parts from the ``first`` on as one, without their superseded rows."""
+        parts = self.parts()
+        if len(parts) - first > 1:
+            self._commit(parts[:first], self.warehouse.spark.sql(self._view_sql(parts[first:])))
+
+    def _commit(self, kept: list[Part], rows: DataFrame, batch_id: BatchId | None = None) -> None:
+        """Write the rows as a part, and make it and ``kept`` the table in one step.
+
+        Folders are used again, but not while a reader of the state before may still be at them.
+        """
+        before = [part.folder for part in self.parts()]
+        taken = {*before, *self._state().get("before", [])}
+        part = Part(next(number for number in count() if number not in taken), 0)
+        layout, folder = self._layout(len(kept)), self._path(part)
+        parquet.write_folder(layout, rows, folder)
+        if size := parquet.read_folder(self.warehouse.spark, layout, folder).count():
+            kept = [*kept, part._replace(rows=size)]
+        self._states().append("state", {"parts": kept, "before": before, "batch_id": batch_id})
+        self._publish()
+
+    def _publish(self) -> None:
+        if self.warehouse.catalog_schema is not None:
+            schema = Schema(self.warehouse.spark, self.warehouse.catalog_schema)
+            schema.list_view(self.table.name, self._view_sql(self.parts()))
+
+    def _view_sql(self, parts: Sequence[Part]) -> str:
+        spark = self.warehouse.spark
+        return self._current_sql([parquet_relation(spark, self._path(part)) for part in parts])
+
+    def _current_sql(self, relations: Sequence[str]) -> str:
+        """The large oldest part is only filtered by the others' keys, never grouped or sorted."""
+        columns = ", ".join(self.table.columns)
+        if not relations:
+            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.table.columns.items())
+            return f"SELECT {', '.join(nulls)} WHERE false"
+        oldest, *newer = relations
+        if not newer:
+            return f"SELECT {columns} FROM {oldest}"
+        changes = " UNION ALL ".join(
+            f"SELECT {columns}, {age} AS part FROM {relation}" for age, relation in enumerate(newer)
+        )
+        return f"""
+            SELECT {columns} FROM {oldest} LEFT ANTI JOIN ({changes}) USING ({self.key})
+            UNION ALL
+            SELECT {columns}
+            FROM (SELECT *, max(part) OVER (PARTITION BY {self.key}) AS newest FROM ({changes}))
+            WHERE part = newest"""
+
+    def _layout(self, age: int) -> Table:
+        return self.table if age == 0 else replace(self.table, month_of=None)
+
+    def _path(self, part: Part) -> str:
+        return f"{self.warehouse.root}/parts/{self.table.name}/{part.folder}"
+
+    def _states(self) -> Ledger:
+        return self.warehouse.ledger(f"parts/{self.table.name}")
+
+    def _state(self) -> dict:
+        return self._states().latest("state") or {}

@@ -1,32 +1,34 @@
-"""A folder of Parquet tables, optionally listed in the session's catalog."""
+"""A folder of Parquet tables that are replaced safely, and optionally listed in the catalog.
+
+A table has two folders, ``<root>/<name>/a`` and ``b``, and a ledger that says which one is current.
+A replacement is written to the other and then promoted by one new record. Readers thus see the old
+rows or the new ones, and a write that fails costs them nothing. No file is moved or copied.
+"""
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from starmart.functions.dates import in_months, month_start
-from starmart.functions.text import sql_string
 from starmart.operators.frames import literal_rows
 from starmart.session import concurrently
-from starmart.sources.files import Ledger, absolute, exists, literal_path, locate
+from starmart.sources import parquet
+from starmart.sources.catalog import Schema, parquet_relation
+from starmart.sources.files import Ledger, exists, locate
 from starmart.sources.tables import Table
 
 BatchId = str | int
 
-_YEAR, _MONTH = "year", "month"
-
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables stored as ``<root>/<table name>``.
+    """Tables under ``root``. One job at a time may write to each.
 
     With ``catalog_schema``, that schema is created if it is absent, and every replaced table can
-    also be read in SQL as ``<catalog_schema>.<table name>``.
+    also be read in SQL as ``<catalog_schema>.<table name>``. A table once listed stays listed.
     """
 
     spark: SparkSession
@@ -34,8 +36,9 @@ class Warehouse:
     catalog_schema: str | None = None
 
     def path(self, table: Table) -> str:
-        """Where the table's files lie."""
-        return f"{self.root}/{table.name}"
+        """Where the table's files lie now."""
+        current = self.promotion(table)
+        return f"{self.root}/{current['folder']}" if current else self._batches(table)
 
     def area(self, name: str) -> "Warehouse":
         """A subfolder for working copies that readers of this warehouse should not see."""
@@ -46,11 +49,11 @@ class Warehouse:
         return Ledger(self.spark, f"{self.root}/ledgers/{name}")
 
     def has(self, table: Table) -> bool:
-        """Whether anything was ever written to the table."""
+        """Whether a write to the table was ever finished."""
         return exists(self.spark, self.path(table))
 
     def is_source_of(self, table: Table, rows: DataFrame) -> bool:
-        """Whether the rows are read from this very table, which they then must not replace."""
+        """Whether the rows are read from this very table."""
         file_system, location = locate(self.spark, self.path(table))
         folder = file_system.makeQualified(location).toUri().getRawPath()
         return any(urlsplit(uri).path.startswith(f"{folder}/") for uri in rows.inputFiles())
@@ -59,29 +62,22 @@ class Warehouse:
         self, table: Table, since: date | None = None, months: Collection[date] | None = None
     ) -> DataFrame:
         """The table's rows. One stored by month can be read from a date on, or for some months."""
-        if table.month_of is None:
-            return self._open(self.path(table), table.schema).drop("batch_id")
-        rows = self._open(self.path(table), f"{table.schema}, {_YEAR} int, {_MONTH} date")
+        if (folder := self.path(table)) != self._batches(table):
+            return parquet.read_folder(self.spark, table, folder, since, months)
+        rows = parquet.read_folder(self.spark, replace(table, month_of=None), folder)
         if since is not None:
-            rows = rows.where(F.col(_MONTH) >= since.replace(day=1))
-            rows = rows.where(F.col(table.month_of) >= since)
+            rows = rows.where(parquet.dated_from(table, since))
         if months is not None:
-            rows = rows.where(in_months(_MONTH, months))
-        return rows.drop(_YEAR, _MONTH)
+            rows = rows.where(parquet.month_of(table).isin(list(months)))
+        return rows.drop("batch_id")
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Replace the whole table by the declared columns of ``rows``."""
-        writer = _overwriter(table, rows, "static")
-        if self.catalog_schema is None:
-            writer.save(self.path(table))
-            return
-        # The catalog would take a relative path from its own folder, not the working directory.
-        schema, root = f"`{self.catalog_schema}`", absolute(self.spark, self.root)
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {sql_string(root)}")
-        writer.saveAsTable(f"{schema}.{table.name}", path=f"{root}/{table.name}")
+        """Replace the table by the declared columns of ``rows``, which may be read from it."""
+        self.draft(table, rows)
+        self.promote(table)
 
     def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
-        """Replace several tables side by side. None may be made from another of them."""
+        """Replace several tables side by side."""
         concurrently(self.spark, (partial(self.replace, *item) for item in contents.items()))
 
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -89,61 +85,101 @@ class Warehouse:
         self.replace(table, rows)
         return self.read(table)
 
+    def draft(self, table: Table, rows: DataFrame) -> None:
+        """Write the table's next rows where no reader looks yet."""
+        # A job that died while promoting may have left the catalog pointing at the spare folder.
+        self.sql_name(table)
+        parquet.write_folder(table, rows, self.spare_folder(table))
+
+    def read_draft(self, table: Table) -> DataFrame:
+        """What :meth:`draft` has written and :meth:`promote` has not released."""
+        return parquet.read_folder(self.spark, table, self.spare_folder(table))
+
+    def spare_folder(self, table: Table) -> str:
+        """That one of the table's two folders which isn't current."""
+        return f"{self.root}/{table.name}/{'ab'[self._promotions(table).last_number('copy') % 2]}"
+
+    def promote(self, table: Table, note: dict | None = None, folder: str | None = None) -> None:
+        """Make the draft, or another ``folder`` of this warehouse, the table that readers see.
+
+        ``note`` is recorded in the same step, and :meth:`promotion` gives it back.
+        """
+        record = {
+            "folder": (folder or self.spare_folder(table)).removeprefix(f"{self.root}/"),
+            "schema": self.catalog_schema or self.promotion(table).get("schema"),
+        }
+        self._promotions(table).append("copy", record | (note or {}))
+        self.sql_name(table)
+
+    def promotion(self, table: Table) -> dict:
+        """The record of the table's last promotion; empty if there was none."""
+        return self._promotions(table).latest("copy") or {}
+
+    def sql_name(self, table: Table) -> str | None:
+        """A name under which SQL always finds the current rows, or None if there is none.
+
+        The catalog is brought up to date first.
+        """
+        if not (current := self.promotion(table)):
+            return parquet_relation(self.spark, self._batches(table)) if self.has(table) else None
+        if (name := self.catalog_schema or current["schema"]) is None:
+            return None
+        schema = Schema(self.spark, name)
+        schema.list_table(table, f"{self.root}/{current['folder']}")
+        return schema.qualified(table.name)
+
     def replace_months(self, table: Table, rows: DataFrame, months: Collection[date]) -> None:
         """Replace the given months by ``rows``, leaving the files of all other months alone.
 
         A listed month without rows ends up empty. ``rows`` is read twice, so pass stored rows.
         """
-        filled = months_in(rows, table)
+        filled, folder = parquet.months_in(rows, table), self.path(table)
         if strays := filled - set(months):
             raise ValueError(f"rows of {table.name} lie outside the months to replace: {strays}")
-        _overwriter(table, rows, "dynamic").save(self.path(table))
+        if not self.promotion(table):
+            self.replace(table, rows)
+            return
+        parquet.write_folder(table, rows, folder, keep_months=True)
         for month in set(months) - filled:
-            folder = f"{self.path(table)}/{_YEAR}={month.year}/{_MONTH}={month}"
-            _declared(table, rows.limit(0)).write.parquet(folder, mode="overwrite")
-        if self.catalog_schema is not None:
-            listed_as = f"`{self.catalog_schema}`.{table.name}"
-            if self.spark.catalog.tableExists(listed_as):
-                self.spark.catalog.recoverPartitions(listed_as)
+            emptied = parquet.month_folder(folder, month)
+            parquet.write_folder(replace(table, month_of=None), rows.limit(0), emptied)
+        if name := self.sql_name(table):
+            self.spark.catalog.recoverPartitions(name)
 
-    def append_batch(self, table: Table, rows: DataFrame, batch_id: BatchId) -> DataFrame:
-        """Add a batch to a table that only grows, and read that batch back.
+    def append_batch(self, table: Table, rows: DataFrame, batch_id: BatchId) -> None:
+        """Add a batch to a table that only grows.
 
         Each batch has a folder of its own, so one that is delivered again replaces itself.
         """
-        if exists(self.spark, f"{self.path(table)}/_SUCCESS"):
-            raise ValueError(f"{table.name} was written whole; batch folders would hide its rows")
-        folder = f"{self.path(table)}/batch_id={batch_id}"
-        _declared(table, rows).write.parquet(folder, mode="overwrite")
-        return self._open(folder, table.schema)
+        if self.promotion(table):
+            raise ValueError(f"{table.name} was written whole; readers would not see a batch")
+        parquet.write_folder(table, rows, f"{self._batches(table)}/batch_id={batch_id}")
 
-    def read_batches(self, table: Table, id_type: str = "bigint") -> DataFrame:
+    def read_batches(self, table: Table) -> DataFrame:
         """Everything added with :meth:`append_batch`, with each row's ``batch_id``."""
-        schema = f"{table.schema}, batch_id {id_type}"
+        numbered = Table(table.name, {**table.columns, "batch_id": "bigint"})
         if not self.has(table):
-            return literal_rows(self.spark, [], schema)
-        return self._open(self.path(table), schema)
+            return literal_rows(self.spark, [], numbered.schema)
+        return parquet.read_folder(self.spark, numbered, self._batches(table))
 
-    def _open(self, folder: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(literal_path(folder))
+    def _promotions(self, table: Table) -> Ledger:
+        return self.ledger(f"tables/{table.name}")
 
+    def _batches(self, table: Table) -> str:
+        return f"{self.root}/{table.name}/batches"
 
-def months_in(rows: DataFrame, table: Table) -> set[date]:
-    """The months of ``table`` that the rows fall in. The calendar bounds their number."""
-    return {row[0] for row in rows.select(month_start(table.month_of)).distinct().collect()}
 
+@dataclass(frozen=True, kw_only=True)
+class Overlay(Warehouse):
+    """A warehouse that holds only the tables named in ``own``, and reads others from ``base``."""
 
-def _declared(table: Table, rows: DataFrame) -> DataFrame:
-    casts = (f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items())
-    return rows.selectExpr(*casts)
+    base: Warehouse
+    own: frozenset[str]
 
-
-def _overwriter(table: Table, rows: DataFrame, partition_mode: str) -> DataFrameWriter:
-    rows = _declared(table, rows)
-    if table.month_of is None:
-        return rows.write.format("parquet").mode("overwrite")
-    # Rebalancing gathers each month into well-sized files, and splits a large month over tasks.
-    folders = {_YEAR: F.year(table.month_of), _MONTH: month_start(table.month_of)}
-    by_month = rows.withColumns(folders).hint("rebalance", _MONTH)
-    writer = by_month.write.format("parquet").mode("overwrite").partitionBy(*folders)
-    return writer.option("partitionOverwriteMode", partition_mode)
+    def read(
+        self, table: Table, since: date | None = None, months: Collection[date] | None = None
+    ) -> DataFrame:
+        """The table's rows, from whichever of the two warehouses holds it."""
+        if table.name in self.own:
+            return super().read(table, since, months)
+        return self.base.read(table, since, months)

@@ -1,5 +1,7 @@
 """Following open complaints until they first close."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions.dates import hours_between, utc_date
 from starmart.models.responses import with_response_flags
 from starmart.models.versions import VERSION_KEY, load_versions
-from starmart.operators.ranking import greatest_per_key
 from starmart.sources.merge import Merger
+from starmart.sources.parquet import months_in
 from starmart.sources.tables import Table, typed
-from starmart.sources.warehouse import Warehouse, months_in
+from starmart.sources.upsert import KeyedTable
+from starmart.sources.warehouse import Warehouse
 from starmart.streaming.runner import start_job, state_on_disk
 
 VERSION_BUCKETS = Table(
@@ -28,6 +31,7 @@ CLOSURES = Table(
     },
     month_of="opened_date",
 )
+_FRESH_CLOSURES = Table(CLOSURES.name, CLOSURES.columns)
 
 
 def track_closures(
@@ -36,21 +40,29 @@ def track_closures(
     """Keep when each complaint was first seen open, and when and how it then first closed.
 
     Spark's state settles which row stands for a complaint in each load, and the buckets of those
-    versions are logged. A batch's complaints are then read off their whole logged history, so a
-    closing may well arrive before its opening.
+    versions are kept by complaint. A batch's complaints are then read off their whole history, so
+    a closing may well arrive before its opening.
     """
+    histories = KeyedTable(warehouse.area("state"), VERSION_BUCKETS, "complaint_id")
+    incoming = warehouse.area("incoming")
 
     def apply(versions: DataFrame, batch_id: int) -> None:
-        arrived = warehouse.append_batch(VERSION_BUCKETS, with_response_flags(versions), batch_id)
-        logged = warehouse.read_batches(VERSION_BUCKETS).join(arrived, "complaint_id", "left_semi")
-        closures = first_closures(greatest_per_key(logged, VERSION_KEY, ["batch_id"]))
-        ever_open = logged.where("response_bucket = 'in_progress'")
-        openings = ever_open.select(utc_date("loaded_at").alias("opened_date"))
+        arrived = incoming.store(VERSION_BUCKETS, with_response_flags(versions))
+
+        def extended(stored: DataFrame) -> DataFrame:
+            return stored.join(arrived, list(VERSION_KEY), "left_anti").unionByName(arrived)
+
+        histories.upsert(batch_id, arrived, extended)
+        closures = incoming.store(_FRESH_CLOSURES, first_closures(histories.read(keys=arrived)))
 
         def merged(stored: DataFrame) -> DataFrame:
             return stored.join(arrived, "complaint_id", "left_anti").unionByName(closures)
 
-        Merger(warehouse, CLOSURES).merge(batch_id, merged, lambda _: months_in(openings, CLOSURES))
+        def touched_months(stored: DataFrame) -> set[date]:
+            outdated = stored.join(arrived, "complaint_id", "left_semi")
+            return months_in(outdated.unionByName(closures), CLOSURES)
+
+        Merger(warehouse, CLOSURES).merge(batch_id, merged, touched_months)
 
     with state_on_disk(warehouse.spark):
         return start_job(load_versions(staged), warehouse, CLOSURES.name, apply, interval, "update")

@@ -75,7 +75,7 @@ def count_violations(
 
     The counts live in Spark's state, and are few enough to be stored whole after every batch.
     """
-    cleaned = clean(raw, is_staged(start_date).alias("is_staged"))
+    cleaned = clean(raw.withColumn("is_staged", is_staged(start_date)), "is_staged")
     rows = with_unknown_state(with_product_group(cleaned, groups), jurisdictions)
     defects = {
         "no_company_rows": F.col("company_name_raw").isNull(),

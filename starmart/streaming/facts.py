@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.plans.incremental import merge_into_fact
 from starmart.sources.tables import STAGED_COLUMNS, Table
 from starmart.sources.warehouse import Warehouse
-from starmart.streaming.runner import start_job
+from starmart.streaming.runner import query_id, start_job
 
 # The merge reads a batch several times, a few columns each, which only a stored copy makes cheap.
 _BATCH = Table("staged_updates", STAGED_COLUMNS)
@@ -25,10 +25,8 @@ def upsert_facts(
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        # The query's id survives restarts, and keeps a fresh checkpoint's batch 0 from being
-        # mistaken for one that was applied already.
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        # The query's id keeps a fresh checkpoint's batch 0 from being taken for an applied one.
         stored = warehouse.area("incoming").store(_BATCH, batch)
-        merge_into_fact(warehouse, stored, f"{query_id}-{batch_id}", overrides, groups)
+        merge_into_fact(warehouse, stored, f"{query_id(batch)}-{batch_id}", overrides, groups)
 
-    return start_job(staged, warehouse, "upsert_facts", merge, interval)
+    return start_job(staged, warehouse, "upsert_facts", merge, interval, survives_reset=True)

@@ -1,21 +1,25 @@
 """Appending export files to the raw table as they arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.plans.load import RAW_TABLE, REJECTED_RECORDS, land
+from starmart.operators.frames import literal_rows
+from starmart.plans.load import HIDDEN_FILE, LANDED_EXPORT, RAW_TABLE, REJECTED_RECORDS, land
 from starmart.session import concurrently
 from starmart.sources.archive import delivery_file_id, delivery_time
-from starmart.sources.csv_records import read_records
-from starmart.sources.exports import parse_records
+from starmart.sources.files import is_hidden, list_files, literal_path, plain_path
+from starmart.sources.parquet import read_folder
+from starmart.sources.scratch import temporary_folder
 from starmart.sources.tables import Table
 from starmart.sources.warehouse import Warehouse
-from starmart.streaming.runner import arriving_files, start_job
+from starmart.streaming.runner import arriving_files, checkpoint_folder, start_job
 
 INGESTED_TABLE = Table(RAW_TABLE.name, {"file_id": "bigint", **RAW_TABLE.columns})
 
+_JOB = "ingest_exports"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_HIDDEN_FILES_BATCH = -1
 
 
 def ingest_exports(
@@ -23,20 +27,25 @@ def ingest_exports(
 ) -> StreamingQuery:
     """Watch ``inbox`` and append each CSV file's good records to the raw table exactly once.
 
-    Bad records and refused files are set aside and don't stop the stream. A file not named as a
-    delivery (see :mod:`starmart.sources.archive`) has no ``file_id``, and is stamped with the time
-    at which it was last modified.
+    Bad records and refused or empty files are set aside and don't stop the stream. A name that
+    begins with ``_`` or ``.`` marks a file as still being written; each start of the job lists
+    those that it finds among the rejects. A file not named as a delivery (see
+    :mod:`starmart.sources.archive`) has no ``file_id``, and is stamped with its modification time.
 
     The stream hands over file names, at most ``files_per_batch`` at a time, and the batch loader
-    reads them. That way a very large file is still split over many tasks.
+    opens just those. That way a very large file is still split over many tasks.
     """
     spark = warehouse.spark
+    hidden = [(path, HIDDEN_FILE, None) for path in list_files(spark, inbox) if is_hidden(path)]
+    hidden = literal_rows(spark, hidden, REJECTED_RECORDS.schema)
+    warehouse.append_batch(REJECTED_RECORDS, hidden, _HIDDEN_FILES_BATCH)
     arrivals = (
         arriving_files(spark, _FILE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .load(inbox, format="binaryFile")
         .select(
-            F.col("_metadata.file_path").alias("file"),
+            plain_path("_metadata.file_path").alias("file"),
+            "length",
             delivery_file_id("path").alias("file_id"),
             F.coalesce(delivery_time("path"), "modificationTime").alias("loaded_at"),
         )
@@ -44,17 +53,29 @@ def ingest_exports(
 
     def append(files: DataFrame, batch_id: int) -> None:
         listed = files.toArrow()
-        if listed.num_rows == 0:
-            return
-        records = read_records(spark, inbox, only=listed["file"].to_pylist())
-        good, rejected = land(parse_records(records), warehouse)
-        stamped = good.join(spark.createDataFrame(listed), "file")
-        concurrently(
-            spark,
-            [
-                lambda: warehouse.append_batch(INGESTED_TABLE, stamped, batch_id),
-                lambda: warehouse.append_batch(REJECTED_RECORDS, rejected, batch_id),
-            ],
-        )
+        paths = _files_of_batch(spark, checkpoint_folder(warehouse, _JOB), batch_id)
+        sizes = dict.fromkeys(paths, 0)
+        sizes |= zip(listed["file"].to_pylist(), listed["length"].to_pylist())
+        with temporary_folder(spark, "landing") as folder:
+            folders = land(spark, sizes, folder)
+            good, rejected = (
+                read_folder(spark, table, folders[table])
+                for table in (LANDED_EXPORT, REJECTED_RECORDS)
+            )
+            stamped = good.join(spark.createDataFrame(listed), "file")
+            concurrently(
+                spark,
+                [
+                    lambda: warehouse.append_batch(INGESTED_TABLE, stamped, batch_id),
+                    lambda: warehouse.append_batch(REJECTED_RECORDS, rejected, batch_id),
+                ],
+            )
+
+    return start_job(arrivals, warehouse, _JOB, append, interval)
+
 
-    return start_job(arrivals, warehouse, "ingest_exports", append, interval)
+def _files_of_batch(spark: SparkSession, checkpoint: str, batch_id: int) -> list[str]:
+    """The files that the checkpoint assigns to a batch. Spark gives no row for one of no bytes."""
+    entries = f"{literal_path(checkpoint)}/sources/0/{{{batch_id},{batch_id}.compact}}"
+    logged = spark.read.json(entries, "path string, batchId bigint").where(f"batchId = {batch_id}")
+    return [row[0] for row in logged.select(plain_path("path")).collect()]

@@ -24,6 +24,10 @@ _DISK_STATE = {
 }
 
 
+class CheckpointReset(RuntimeError):
+    """A job's checkpoint was lost or replaced, while its tables still hold the earlier batches."""
+
+
 def arriving_files(spark: SparkSession, schema: str) -> DataStreamReader:
     """A file source that takes every new file. By default Spark skips those modified a week ago."""
     return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
@@ -41,14 +45,29 @@ def start_job(
     write_batch: Callable[[DataFrame, int], None],
     interval: str | None,
     output_mode: str = "append",
+    survives_reset: bool = False,
 ) -> StreamingQuery:
     """Start or resume a job from its checkpoint in the warehouse.
 
     With an ``interval`` such as ``"5 minutes"`` it keeps running; without, it takes what has
     arrived and stops. After a failure Spark offers the last batch again under the same id, so
     ``write_batch`` must be safe to repeat.
+
+    A new checkpoint numbers its batches from 0 again, and offers all rows again. Unless the job
+    ``survives_reset``, it then fails with :class:`CheckpointReset` before it writes anything.
     """
-    spark = warehouse.spark
+    spark, owners = warehouse.spark, warehouse.ledger("streams")
+
+    def write_own_batch(batch: DataFrame, batch_id: int) -> None:
+        if not owners.has(name):
+            owners.put(name, {"query_id": query_id(batch)})
+        if not survives_reset and owners.get(name)["query_id"] != query_id(batch):
+            raise CheckpointReset(
+                f"{name} wrote its tables under another checkpoint;"
+                " restore that one, or rebuild them in a new warehouse"
+            )
+        write_batch(batch, batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     # Adaptive execution cannot resize state, so its partitions must suit the cores from the start.
     cores = spark.sparkContext.defaultParallelism
@@ -56,13 +75,23 @@ def start_job(
     with preferring(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
         return (
             rows.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
-            .foreachBatch(write_batch)
+            .option("checkpointLocation", checkpoint_folder(warehouse, name))
+            .foreachBatch(write_own_batch)
             .trigger(**trigger)
             .start()
         )
 
 
+def checkpoint_folder(warehouse: Warehouse, name: str) -> str:
+    """Where a job keeps its progress and its state."""
+    return f"{warehouse.root}/checkpoints/{name}"
+
+
+def query_id(batch: DataFrame) -> str:
+    """The id of the stream that a batch is from. It lasts as long as the checkpoint does."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """Jobs started inside keep their state in RocksDB, unless the session has chosen otherwise.
 

@@ -1,7 +1,6 @@
 """Per-company response figures that follow complaints as they close, reopen or change company."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.measures import totals
@@ -10,9 +9,9 @@ from starmart.models.reports import TALLIES, response_rates
 from starmart.models.responses import with_response_flags
 from starmart.models.versions import newest_versions
 from starmart.operators.frames import union_all
-from starmart.operators.ranking import greatest_per_key
 from starmart.sources.merge import Merger
 from starmart.sources.tables import Table, typed
+from starmart.sources.upsert import KeyedTable
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.runner import start_job, state_on_disk
 
@@ -38,18 +37,14 @@ def keep_scorecard(
     """Keep each company's figures over the newest version of every complaint.
 
     Spark's state holds the newest versions and emits those that a batch touches. What each adds to
-    its company is logged, so that the complaint's next version can take exactly that back. The
+    its company is kept by complaint, so that the next version can take exactly that back. The
     stored figures change by the difference and are never recounted.
     """
+    contributions = KeyedTable(warehouse.area("state"), CONTRIBUTIONS, "complaint_id")
 
     def apply(newest: DataFrame, batch_id: int) -> None:
-        added = warehouse.append_batch(CONTRIBUTIONS, _contributions(newest, overrides), batch_id)
-        earlier = (
-            warehouse.read_batches(CONTRIBUTIONS)
-            .where(F.col("batch_id") < batch_id)
-            .join(added, "complaint_id", "left_semi")
-        )
-        superseded = greatest_per_key(earlier, ["complaint_id"], ["batch_id"])
+        added = warehouse.area("incoming").store(CONTRIBUTIONS, _contributions(newest, overrides))
+        superseded = contributions.read(keys=added)
         taken_back = superseded.selectExpr("company_name", *(f"-{n} AS {n}" for n in _COUNTS))
 
         def merged(stored: DataFrame) -> DataFrame:
@@ -62,6 +57,7 @@ def keep_scorecard(
             )
 
         Merger(warehouse, LIVE_SCORECARD).merge(batch_id, merged)
+        contributions.upsert(batch_id, added, lambda _: added)
 
     newest = newest_versions(staged)
     with state_on_disk(warehouse.spark):

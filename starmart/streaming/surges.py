@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.functions.dates import months_through
 from starmart.functions.measures import row_count, totals
 from starmart.models.companies import with_company_name
 from starmart.settings import DEFAULT_START_DATE
@@ -19,9 +20,10 @@ WEEK_DAYS, PRIOR_DAYS = 7, 28
 # A complaint bears on the alerts of its own date and of this many days after it.
 _REACH = WEEK_DAYS + PRIOR_DAYS - 1
 
-COMPANY_DAYS = Table(
+_BATCH_DAYS = Table(
     "company_daily_counts", {"company_name": "string", "day": "date", "complaint_count": "bigint"}
 )
+COMPANY_DAYS = Table(_BATCH_DAYS.name, _BATCH_DAYS.columns, month_of="day")
 SURGE_ALERTS = Table(
     "surge_alerts",
     {
@@ -42,9 +44,10 @@ def watch_surges(
 ) -> StreamingQuery:
     """Keep the standing alerts. Late complaints can raise, change or withdraw one.
 
-    Each batch logs its counts per company and day. Alerts are then worked out again only for the
-    batch's companies, and only over the dates that its complaints can reach.
+    The counts per company and day are stored by month. A batch adds to its own months, and alerts
+    are worked out again only for its companies, in the months that its complaints can reach.
     """
+    state = warehouse.area("state")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         counts = (
@@ -52,26 +55,24 @@ def watch_surges(
             .groupBy("company_name", F.col("received_date").alias("day"))
             .agg(row_count("complaint_count"))
         )
-        affected = (
-            warehouse.append_batch(COMPANY_DAYS, counts, batch_id)
-            .groupBy("company_name")
-            .agg(F.expr("min(day) AS first_day"), F.expr(f"max(day) + {_REACH} AS last_day"))
-        )
-        nearby_days = (
-            warehouse.read_batches(COMPANY_DAYS)
-            .join(affected, "company_name")
-            .where(f"day BETWEEN first_day - {_REACH} AND last_day")
-            .groupBy("company_name", "first_day", "day")
-            .agg(*totals("complaint_count"))
-        )
-        fresh = surge_alerts(nearby_days, start_date, min_week_count)
-        fresh = fresh.where("alert_date >= first_day").select(*SURGE_ALERTS.columns)
+        added = warehouse.area("incoming").store(_BATCH_DAYS, counts)
+        days = [row["day"] for row in added.select("day").distinct().collect()]
+
+        def summed(stored: DataFrame) -> DataFrame:
+            by_day = stored.union(added).groupBy("company_name", "day")
+            return by_day.agg(*totals("complaint_count"))
+
+        Merger(state, COMPANY_DAYS).merge(batch_id, summed, lambda _: _months_around(days, 0))
+        nearby_days = state.read(COMPANY_DAYS, months=_months_around(days, _REACH))
+        nearby_days = nearby_days.join(added.select("company_name").distinct(), "company_name")
+        affected = added.selectExpr(
+            "company_name", f"explode(sequence(day, day + {_REACH})) AS alert_date"
+        ).distinct()
+        fresh = surge_alerts(nearby_days, start_date, min_week_count).select(*SURGE_ALERTS.columns)
 
         def merged(stored: DataFrame) -> DataFrame:
-            unaffected = stored.join(affected, "company_name", "left").where(
-                "first_day IS NULL OR alert_date NOT BETWEEN first_day AND last_day"
-            )
-            return unaffected.select(*SURGE_ALERTS.columns).union(fresh)
+            unaffected = stored.join(affected, affected.columns, "left_anti")
+            return unaffected.union(fresh.join(affected, affected.columns, "left_semi"))
 
         Merger(warehouse, SURGE_ALERTS).merge(batch_id, merged)
 
@@ -98,3 +99,9 @@ def surge_alerts(days: DataFrame, start_date: date, min_week_count: int) -> Data
         .where(f"week_count >= {min_week_count} AND week_count > prior_count")
         .where(F.col("alert_date") >= start_date + timedelta(days=_REACH))
     )
+
+
+def _months_around(days: list[date], reach: int) -> set[date]:
+    span = timedelta(days=reach)
+    spans = (months_through(day - span, min(day, date.max - span) + span) for day in days)
+    return set().union(*spans)

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrame
 
 DEATH = "the job died here on purpose"
 
@@ -16,9 +17,9 @@ def dying(owner: type, method: str, when: Callable[..., bool], last_act=None) ->
     """
     original = getattr(owner, method)
 
-    def sabotaged(*arguments):
+    def sabotaged(*arguments, **options):
         if not when(*arguments):
-            return original(*arguments)
+            return original(*arguments, **options)
         if last_act:
             last_act(original, *arguments)
         raise RuntimeError(DEATH)
@@ -26,3 +27,9 @@ def dying(owner: type, method: str, when: Callable[..., bool], last_act=None) ->
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=DEATH):
         patch.setattr(owner, method, sabotaged)
         yield
+
+
+def poisoned(rows: DataFrame) -> DataFrame:
+    """The rows, and one more partition whose task fails."""
+    failing = rows.sparkSession.range(1).where(f"assert_true(id < 0, '{DEATH}') IS NULL")
+    return rows.unionByName(failing.select(), allowMissingColumns=True)

@@ -18,6 +18,9 @@ _ARROW_TYPES = {
     "int": pa.int32(),
     "string": pa.string(),
     "timestamp": pa.timestamp("us", "UTC"),
+    tables.REPORT_REVISIONS.columns["declared_columns"]: pa.list_(
+        pa.struct({"column_name": pa.string(), "data_type": pa.string(), "required": pa.bool_()})
+    ),
 }
 _IDS = [None, -5, 0, 2**63 - 1, *[7] * 40, *range(1, 140)]
 _DAYS = """1969-12-31 2019-12-31 2020-01-01 2020-02-03 2020-02-04 2020-02-29 2021-02-28 2023-03-01

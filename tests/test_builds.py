@@ -5,16 +5,20 @@ from datetime import date
 
 import pytest
 
+from starmart.models.calendar import CalendarGap, require_coverage
 from starmart.models.star import Star
 from starmart.operators.checks import holds
-from starmart.plans import build, quarantine
-from starmart.plans.gated_build import build_gated
+from starmart.operators.compare import RowCountMismatch
+from starmart.plans import build, load, quarantine
+from starmart.plans.gated_build import GATE_REPORT, build_gated
 from starmart.plans.stored_star import DIMENSIONS, MARTS
+from starmart.plans.trial import try_lookups
+from starmart.quality import audit, reconciliation
 from starmart.quality.suite import ALL_CHECKS, GATE_POLICIES
 from starmart.settings import Settings
 from starmart.sources import tables
 from starmart.sources.warehouse import Warehouse
-from tests.builders import JURISDICTIONS, complaint, data_files, sources
+from tests.builders import GROUPS, JURISDICTIONS, complaint, data_files, sources
 from tests.comparison import assert_same_rows, rows
 from tests.faults import dying
 
@@ -44,7 +48,7 @@ def test_a_resumed_build_redoes_only_what_was_unfinished(spark, warehouse):
     inputs = sources(spark, CLEAN)
     with dying(
         Warehouse,
-        "replace",
+        "draft",
         when=lambda _, table, facts: table == tables.FCT_COMPLAINTS,
         last_act=lambda write, target, table, facts: write(target, table, facts.limit(1)),
     ):
@@ -74,13 +78,16 @@ def test_a_gate_keeps_the_last_good_tables(spark, warehouse):
     protected = (tables.DIM_PRODUCT, tables.FCT_COMPLAINTS, *tables.REPORTS)
     before = [data_files(warehouse.path(table)) for table in protected]
     assert all(before)
+    assert data_files(f"{warehouse.root}/fct_complaints") == before[1]
 
     unmapped = sources(spark, [*CLEAN, complaint(3, product="Novelty")])
     outcome = build_gated(unmapped, warehouse, SETTINGS, GATE_POLICIES["tripwire"])
     assert statuses(outcome) == {t.name: "skipped" for t in protected} | {"dim_product": "failed"}
     assert [data_files(warehouse.path(table)) for table in protected] == before
     assert warehouse.read(tables.DIM_COMPANY).count() == 3
-    assert warehouse.area("candidates").read(tables.DIM_PRODUCT).count() == 3
+    assert warehouse.read_draft(tables.DIM_PRODUCT).count() == 3
+    reasons = rows(warehouse.read(GATE_REPORT).where("status = 'fail'"), "subject", "failures")
+    assert reasons == [("display_order", 1), ("product_group", 1)]
     with pytest.raises(RuntimeError, match="bypass"):
         build.resume_build(unmapped, warehouse)
 
@@ -107,3 +114,79 @@ def test_quarantine_puts_each_fact_in_exactly_one_table(spark, warehouse):
         ("2", "repeated_id"),
         ("2", "repeated_id,future_date,unknown_state,no_relief_flag"),
     ]
+
+
+def test_a_fact_that_lost_rows_is_never_released(spark, warehouse, monkeypatch):
+    draft = Warehouse.draft
+
+    def lossy(target, table, facts):
+        draft(target, table, facts.limit(1) if table == tables.FCT_COMPLAINTS else facts)
+
+    monkeypatch.setattr(Warehouse, "draft", lossy)
+    for run_build in (build.build_warehouse, build_gated):
+        with pytest.raises(RowCountMismatch, match="by -1 rows"):
+            run_build(sources(spark, CLEAN), warehouse, SETTINGS, ())
+    assert not warehouse.has(tables.FCT_COMPLAINTS)
+
+
+def test_the_staging_view_outlives_its_session_and_follows_each_load(spark, warehouse):
+    listed = replace(warehouse, catalog_schema="lasting_test")
+    dirty = [complaint(3, "2024-01-01T00:30", state=" none"), complaint(None)]
+    inputs = sources(spark, [*CLEAN, *dirty])
+    lookups = {table.name: getattr(inputs, table.name) for table in tables.LOOKUPS}
+    load.store_raw(inputs.raw_complaints.limit(1), listed)
+    build.build_warehouse(build.loaded_inputs(listed, lookups), listed, SETTINGS, checks=())
+    load.store_raw(inputs.raw_complaints, listed)
+
+    later = spark.newSession()
+    later.conf.set("spark.sql.session.timeZone", "Pacific/Honolulu")
+    view = later.table("lasting_test.stage_complaints")
+    assert_same_rows(view, Star(inputs, SETTINGS).stage_complaints)
+
+
+def test_audits_see_damage_to_the_stored_star(spark, warehouse):
+    inputs, scope = sources(spark, CLEAN), audit.Scope(date(2024, 1, 1), ("Card", "Wire"))
+    sound = build.build_warehouse(inputs, warehouse, SETTINGS, checks=())
+    facts, products = sound.relation("fct_complaints"), sound.relation("dim_product")
+
+    def findings() -> tuple:
+        star = build.open_warehouse(inputs.raw_complaints, warehouse)
+        verdict = audit.audit_verdict(star.relation, scope)
+        audits = verdict, audit.audit_warehouse(star.relation, star.models, scope)
+        counts = dict(rows(reconciliation.row_count_reconciliation(star.relation, SETTINGS)))
+        failed = ({row[0] for row in rows(result) if row[-1] == "fail"} for result in audits)
+        return *failed, counts["fact"] - counts["staged"]
+
+    counted = {"complaints", "timely_ct"}
+    assert findings() == (set(), set(), 0)
+    warehouse.replace(tables.DIM_PRODUCT, products.union(products.limit(1)))
+    assert findings() == (counted, counted, 1)
+    sound.rebuild(tables.DIM_PRODUCT)
+    warehouse.replace(tables.FCT_COMPLAINTS, facts.where("month(received_date) != 3"))
+    assert findings() == (counted | {"companies"}, counted | {"companies", "all_rows"}, -1)
+
+
+def test_a_trial_stores_only_what_an_edit_reaches_and_spares_production(spark, warehouse, tmp_path):
+    inputs = sources(spark, [*CLEAN, complaint(3, product="Novelty")])
+    production = build.build_warehouse(inputs, warehouse, SETTINGS, checks=())
+    before, target = data_files(warehouse.root), Warehouse(spark, str(tmp_path / "trial"))
+    groups = sources(spark, groups=[*GROUPS, ("Novelty", "Cards", 2)]).product_groups
+
+    assert rows(try_lookups(production, target, {tables.PRODUCT_GROUPS: groups})) == [
+        ("company_scorecard", 3, 0, 0, 0),
+        ("dim_product", 3, 1, 1, 0),
+        ("fct_complaints", 3, 0, 0, 0),
+        ("monthly_trends", 6, 1, 4, 0),
+        ("state_summary", 8, 1, 5, 0),
+    ]
+    assert data_files(warehouse.root) == before
+    assert not any(map(target.has, [tables.DIM_COMPANY, tables.DIM_DATE, tables.JURISDICTIONS]))
+    with pytest.raises(ValueError, match="apart from production"):
+        try_lookups(production, warehouse, {tables.PRODUCT_GROUPS: groups})
+
+
+def test_a_calendar_must_hold_every_day_of_receipt_up_to_today(spark):
+    star = Star(sources(spark, [*CLEAN, complaint(3, "2030-01-01")]), SETTINGS)
+    require_coverage(star.dim_date, star.stage_complaints, SETTINGS.today)
+    with pytest.raises(CalendarGap, match="2024-03-01"):
+        require_coverage(star.dim_date.limit(60), star.stage_complaints, SETTINGS.today)

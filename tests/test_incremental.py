@@ -1,11 +1,12 @@
 """Tables kept from later loads don't depend on how those loads are batched."""
 
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
 
 from starmart.models.calendar import date_spine, dim_date
-from starmart.models.facts import fct_complaints
+from starmart.models.facts import NAME_COLUMNS, fct_complaints
 from starmart.plans import backfill, incremental, snapshot
 from starmart.queries import common
 from starmart.queries.plain_sql import plain_sql
@@ -23,16 +24,20 @@ def inputs(spark, odd_dir) -> DataFolder:
 
 
 def test_scattered_and_repeated_batches_give_the_fact_of_a_full_rebuild(inputs, warehouse):
+    warehouse = replace(warehouse, catalog_schema="incremental_test")
     first, second, third = map(common.staged, scattered(inputs.all_loads, 3))
     lookups = inputs.company_overrides, inputs.product_groups
     for batch_id, batch in [("a", first), ("b", second), ("a", first)]:
         incremental.merge_into_fact(warehouse, batch, batch_id, *lookups)
-    incremental.current_fact(warehouse).fold()
+    incremental.current_fact(warehouse).compact()
     for batch_id, batch in [("c", third), ("b-again", second), ("empty", third.limit(0))]:
         incremental.merge_into_fact(warehouse, batch, batch_id, *lookups)
 
     fact = incremental.read_current_fact(warehouse)
     assert_matches_sql(fact, plain_sql("fact_incremental_merge"), inputs.folder)
+    shared = [name for name in fact.columns if name not in NAME_COLUMNS]
+    by_name = inputs.spark.newSession().table("incremental_test.fct_complaints")
+    assert rows(by_name, *shared) == rows(fact, *shared)
     companies = warehouse.read(incremental.TRACKED_COMPANIES)
     assert_matches_sql(companies, plain_sql("dim_company_upsert"), inputs.folder)
 
@@ -41,10 +46,11 @@ def test_a_corrected_complaint_leaves_its_old_month_even_if_the_job_dies(spark,
     groups = sources(spark).product_groups
     dates = dim_date(date_spine(spark, date(2024, 1, 1), date(2024, 3, 15)))
     full_load = staged(spark, [complaint(1, product="Wire"), complaint(2, "2024-02-01")])
-    correction = staged(spark, [complaint(1, "2024-03-01", loaded="2024-03-16")])
+    unchanged = complaint(2, "2024-02-01", loaded="2024-03-16", zip_code="12345")
+    correction = staged(spark, [complaint(1, "2024-03-01", loaded="2024-03-16"), unchanged])
 
     incremental.refresh_monthly_trends(warehouse, full_load, 0, groups, dates)
-    with dying(Warehouse, "replace", lambda _, table, __: table == incremental.MONTHLY_TALLIES):
+    with dying(Warehouse, "draft", lambda _, table, __: table == incremental.MONTHLY_TALLIES):
         incremental.refresh_monthly_trends(warehouse, correction, 1, groups, dates)
     incremental.refresh_monthly_trends(warehouse, correction, 1, groups, dates)
 
@@ -58,11 +64,16 @@ def test_a_corrected_complaint_leaves_its_old_month_even_if_the_job_dies(spark,
     ]
 
 
-def test_the_snapshot_sees_a_return_as_a_change_and_ignores_old_loads(spark, warehouse):
+@pytest.mark.parametrize(
+    "batches", [[(0, 1), (2, 3), (1, 2)], [(1, 3), (2,), (0,)]], ids=["again", "late"]
+)
+def test_the_snapshot_sees_a_return_as_a_change_whenever_loads_come(spark, warehouse, batches):
+    warehouse = replace(warehouse, catalog_schema="snapshot_test")
     outcomes = {1: OPEN, 2: OPEN, 3: EXPLAINED, 4: OPEN}
     loads = [complaint(1, outcome=text, loaded=f"2024-03-0{day}") for day, text in outcomes.items()]
-    for batch_id, batch in enumerate([loads[:2], loads[2:], loads[1:3]]):
-        snapshot.extend_snapshot(warehouse, staged(spark, batch), batch_id)
+    for batch_id, batch in enumerate(batches):
+        snapshot.extend_snapshot(warehouse, staged(spark, [loads[n] for n in batch]), batch_id)
+        assert spark.table("snapshot_test.complaint_snapshot").where("is_current").count() == 1
     intervals = ("version_number", "company_response", "valid_from", "valid_to", "is_current")
     assert rows(snapshot.read_snapshot(warehouse), *intervals) == [
         (1, OPEN, datetime(2024, 3, 1), datetime(2024, 3, 3), False),
@@ -77,7 +88,8 @@ def test_a_backfill_can_empty_a_month_and_touches_no_other(spark, warehouse):
     warehouse.replace(tables.FCT_COMPLAINTS, fct_complaints(staged(spark, full_load), overrides))
     january = {p: t for p, t in data_files(warehouse.root).items() if "2024-01-01" in str(p)}
 
-    all_loads = staged(spark, [*full_load, complaint(2, "2024-03-31", loaded="2024-04-01")])
+    moved = complaint(2, "2024-03-31", loaded="2024-04-01")
+    all_loads = sources(spark, [*full_load, moved]).raw_complaints
     february, march = date(2024, 2, 1), date(2024, 3, 1)
     for _ in range(2):
         backfill.backfill_months(warehouse, all_loads, overrides, february, march)

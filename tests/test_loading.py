@@ -1,23 +1,26 @@
 """Reading CSV exports and lookups. All file contents, the corrupted ones too, are made up."""
 
 import csv
+import gzip
 import io
 import os
 import random
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from starmart.operators.frames import literal_rows
 from starmart.plans import load
-from starmart.queries import loading, streams
-from starmart.queries.plain_sql import plain_sql
-from starmart.sources import archive, exports, tables
+from starmart.queries import loading
+from starmart.sources import exports, tables
 from starmart.sources.csv_records import read_records
+from starmart.sources.files import list_files
 from starmart.sources.warehouse import Warehouse
 from tests.builders import HEADERS, export_text, instant
-from tests.comparison import assert_matches_sql, rows
+from tests.comparison import rows
 
 LOADED_AT = instant("2024-03-15T22:00:00")
 
@@ -25,19 +28,16 @@ LOADED_AT = instant("2024-03-15T22:00:00")
 def write_files(folder: Path, texts: dict[str, str]) -> str:
     folder.mkdir(exist_ok=True)
     for name, text in texts.items():
-        (folder / name).write_bytes(text.encode())
+        (folder / name).write_bytes((gzip.compress if name[-3:] == ".gz" else bytes)(text.encode()))
     return str(folder)
 
 
-@pytest.fixture
-def tiny_blocks(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+def parsed_records(spark, folder: str, **options):
+    return exports.parse_records(read_records(spark, list_files(spark, folder), **options))
 
 
-@pytest.mark.parametrize("whole_file_bytes", [1_000_000, 100], ids=["whole", "in_blocks"])
-def test_records_match_pythons_csv_reader(spark, tmp_path, tiny_blocks, whole_file_bytes):
+@pytest.mark.parametrize("block_bytes", [None, 700], ids=["whole", "in_blocks"])
+def test_records_match_pythons_csv_reader(spark, tmp_path, block_bytes):
     chance = random.Random(3)
 
     def noise(length: int) -> str:
@@ -64,25 +64,61 @@ def test_records_match_pythons_csv_reader(spark, tmp_path, tiny_blocks, whole_fi
     texts["cut.csv"] = export_text([]) + "," * 15 + '"never\n' + "closed\n" * 300
     folder = write_files(tmp_path / "in [box]", texts)
 
-    parsed = exports.parse_records(read_records(spark, folder, whole_file_bytes=whole_file_bytes))
+    parsed = parsed_records(spark, folder, block_bytes=block_bytes)
     found = rows(parsed, "verdict", "complaint_id", "tags", "narrative")
     assert [row[1:] for row in found if row[0] == "good"] == expected
     assert [row[0] for row in found if row[0] != "good"] == ["broken_record", *["header"] * 3]
 
 
+def test_size_and_compression_change_no_row(spark, tmp_path):
+    stories = [{"Complaint ID": n, HEADERS[-1]: 'a "b",\r\nc\n' * n} for n in range(9)]
+    stray, last = '20,,,a 5" nail' + "," * 12 + "\n", "21" + "," * 15 + "end\r"
+    headless = export_text(stories).split("\n", 1)[1]
+    texts = {
+        "sound": "\ufeff" + export_text(stories) + stray + headless + last,
+        "cut": export_text(stories) + '22,"never\n' + "closed\n" * 30,
+        "endless": export_text(stories) + '23,"never\n' + "an endless line\n" * 60,
+    }
+    files = {f"{name}.csv{end}": text for name, text in texts.items() for end in ("", ".gz")}
+    folder = write_files(tmp_path / "exports", files)
+    columns = ("regexp_extract(file, '([a-z]+)[.]csv')", "verdict", "record", "narrative")
+
+    def read(pattern: str, block_bytes: int | None) -> list[tuple]:
+        parsed = parsed_records(spark, folder, block_bytes=block_bytes, max_record_bytes=400)
+        return rows(parsed.where(f"file LIKE '{pattern}' AND verdict != 'header'"), *columns)
+
+    whole = read("%.csv", None)
+    assert whole == read("%.gz", None) == read("%.csv", 900) == read("%.csv", 150)
+    assert Counter(row[:2] for row in whole) == {
+        ("sound", "good"): 20,
+        ("cut", "good"): 9,
+        ("cut", "broken_record"): 1,
+        ("endless", "good"): 9,
+        ("endless", "broken_record"): 61,
+    }
+    assert ("sound", "good", last.strip(), "end") in whole
+    bodies = literal_rows(spark, [("sound.csv", texts["sound"])], "file string, body string")
+    assert rows(exports.good_records(bodies), *columns) == [r for r in whole if r[0] == "sound"]
+
+
 def test_a_very_long_field_is_read_whole(spark, tmp_path):
     narrative = 'a "quoted", line\n' * 100_000
     text = export_text([{"Consumer complaint narrative": narrative}])
-    parsed = exports.parse_records(read_records(spark, write_files(tmp_path, {"a.csv": text})))
+    parsed = parsed_records(spark, write_files(tmp_path, {"a.csv": text}), block_bytes=300_000)
     assert rows(parsed.where("verdict = 'good'"), "narrative") == [(narrative,)]
 
 
 def test_a_load_replaces_the_table_keeps_unknown_columns_and_names_rejects(spark, tmp_path):
     good = {"Complaint ID": 1, "ZIP code": "01234", "Desk": "north", HEADERS[-1]: "private story"}
+    bad = good | {"Complaint ID": "x"}
     source = write_files(
         tmp_path / "exports",
         {
-            "mixed.csv": export_text([good, {"Complaint ID": "x"}], [*HEADERS, "Desk"]) + "1,2\n",
+            "mixed.csv": export_text([good, bad], [*HEADERS, "Desk"]) + "1,2\n",
+            "nothing + 100%.csv": "",
+            "nothing.csv.gz": "",
+            "_late.csv": export_text([good]),
+            "_SUCCESS": "",
             "error.csv": "<html>busy</html>",
         },
     )
@@ -92,12 +128,17 @@ def test_a_load_replaces_the_table_keeps_unknown_columns_and_names_rejects(spark
 
     raw = spark.table("loading_test.raw_complaints")
     assert rows(raw, "complaint_id", "zip_code", "other_columns['Desk']") == [(1, "01234", "north")]
-    assert "private story" not in str(listed.area("landing").read(load.LANDED_EXPORT).collect())
+    for table in (load.LANDED_EXPORT, load.RAW_TABLE, load.REJECTED_RECORDS):
+        stored = str(spark.read.parquet(listed.path(table)).collect())
+        assert ("private story" in stored) == (table == load.REJECTED_RECORDS)
     rejects = rows(listed.read(load.REJECTED_RECORDS), "substring_index(file, '/', -1)", "reason")
     assert rejects == [
+        ("_late.csv", "hidden_file"),
         ("error.csv", "bad_header"),
         ("mixed.csv", "bad_value"),
         ("mixed.csv", "broken_record"),
+        ("nothing + 100%.csv", "empty_file"),
+        ("nothing.csv.gz", "empty_file"),
     ]
 
 
@@ -110,12 +151,6 @@ def test_a_trial_load_keeps_only_qualifying_records(tmp_path, warehouse):
     assert set(rows(warehouse.read(load.RAW_TABLE), "complaint_id")) < {(2,), (3,), (4,)}
 
 
-def test_exports_can_be_restored_through_sparks_own_writer(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(archive, "absolute", lambda _, folder: f"remote:{folder}")
-    ingested = streams.stream_export_ingest(spark, odd_dir)
-    assert_matches_sql(ingested, plain_sql("stream_export_ingest"), odd_dir)
-
-
 def test_everything_that_validation_counts_as_bad_is_set_aside(spark, odd_dir):
     refused = "int(status IN ('empty', 'bad_header'))"
     verdicts = loading.validate_export_files(spark, odd_dir).where("status != 'ok'")

@@ -1,5 +1,6 @@
 """Merges and upserts apply a batch exactly once, wherever a job dies."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -12,7 +13,7 @@ from starmart.sources.upsert import KeyedTable
 from starmart.sources.warehouse import Warehouse
 from tests.builders import data_files, frame
 from tests.comparison import rows
-from tests.faults import dying
+from tests.faults import DEATH, dying, poisoned
 
 JAN, FEB, MAR = (date(2024, month, 1) for month in (1, 2, 3))
 TOTALS = Table("totals", {"id": "int", "day": "date", "n": "bigint"}, month_of="day")
@@ -51,7 +52,7 @@ def test_a_merge_rewrites_only_its_months_and_only_once(warehouse):
 @pytest.mark.parametrize(
     "fault",
     [
-        (Ledger, "put", lambda _, key, record: key == "_complete"),
+        (Warehouse, "promote", lambda *_: True),
         (Warehouse, "replace_months", lambda *_: True, lose_the_months),
         (Ledger, "put", lambda _, key, record: key == "batch-1"),
     ],
@@ -66,12 +67,14 @@ def test_a_merge_that_dies_is_completed_by_the_next(warehouse, fault):
 
 
 def test_an_unfinished_first_batch_is_not_taken_for_a_table(warehouse):
+    with dying(Warehouse, "promote", lambda *_: True):
+        merge(warehouse, 0, [(1, JAN, 1)])
+    assert not warehouse.has(TOTALS)
     with dying(Ledger, "put", lambda _, key, record: key == "batch-0"):
         merge(warehouse, 0, [(1, JAN, 1)])
-    with pytest.raises(RuntimeError, match="batch 0 of totals is unfinished"):
-        merge(warehouse, 1, [(1, JAN, 10)])
+    merge(warehouse, 1, [(1, JAN, 10)])
     merge(warehouse, 0, [(1, JAN, 1)])
-    assert rows(warehouse.read(TOTALS)) == [(1, JAN, 1)]
+    assert rows(warehouse.read(TOTALS)) == [(1, JAN, 11)]
 
 
 def test_rows_outside_the_months_to_replace_are_refused(spark, warehouse):
@@ -86,27 +89,52 @@ def test_batches_cannot_be_appended_to_a_table_that_was_written_whole(spark, war
         warehouse.append_batch(log, batch, 0)
 
 
-def test_upserts_leave_the_main_table_alone_until_enough_have_gathered(warehouse):
-    table = KeyedTable(warehouse, TOTALS, "id", fold_min_rows=3)
-    upsert(table, "full", [(1, JAN, 1), (2, FEB, 1), (3, FEB, 1)])
-    main_files = data_files(warehouse.path(TOTALS))
-    for _ in range(2):
-        upsert(table, "monday", [(1, MAR, 10), (4, MAR, 1)])
-        upsert(table, "full", [(1, JAN, 1)])
-    assert data_files(warehouse.path(TOTALS)) == main_files
-    assert rows(table.read()) == [(1, MAR, 11), (2, FEB, 1), (3, FEB, 1), (4, MAR, 1)]
-    assert rows(table.read([JAN, FEB]), "id") == [(2,), (3,)]
-
-    upsert(table, "tuesday", [(1, MAR, 100), (2, FEB, 10)])
-    folded = [(1, MAR, 111), (2, FEB, 11), (3, FEB, 1), (4, MAR, 1)]
-    assert rows(table.read()) == rows(warehouse.read(TOTALS)) == folded
-
-
-def test_a_fold_that_dies_loses_nothing(warehouse):
+def test_sql_reads_current_rows_after_every_batch_and_only_compaction_rewrites(spark, warehouse):
+    table = KeyedTable(replace(warehouse, catalog_schema="merging_test"), TOTALS, "id")
+    upsert(table, "empty", [])
+    assert rows(spark.table("merging_test.totals")) == []
+
+    expected = {n: (n, FEB, 1) for n in range(20)}
+    upsert(table, "full", list(expected.values()))
+    base_files, sizes = data_files(warehouse.root), []
+    for day in range(1, 6):
+        before = data_files(warehouse.root)
+        for batch_id in (day, day, "full"):
+            upsert(table, batch_id, [(0, MAR, 10), (20 + day, JAN, 1)])
+        expected |= {0: (0, MAR, 1 + 10 * day), 20 + day: (20 + day, JAN, 1)}
+        by_name = spark.newSession().table("merging_test.totals")
+        assert rows(by_name) == rows(table.read()) == sorted(expected.values())
+        assert day > 3 or before.items() <= data_files(warehouse.root).items()
+        sizes.append([part.rows for part in table.parts()])
+
+    assert sizes == [[20, 2], [20, 2, 2], [20, 2, 2, 2], [20, 5], [20, 5, 2]]
+    assert base_files.items() <= data_files(warehouse.root).items()
+    assert rows(table.read([FEB]), "id") == [(n,) for n in range(1, 20)]
+    assert not warehouse.has(TOTALS)
+
+
+@pytest.mark.parametrize("record", ["state-3", "batch-2"])
+def test_an_upsert_or_compaction_that_dies_loses_and_doubles_nothing(warehouse, record):
     table = KeyedTable(warehouse, TOTALS, "id")
     upsert(table, 0, [(1, JAN, 1), (2, JAN, 1)])
     upsert(table, 1, [(1, FEB, 10)])
-    with dying(Warehouse, "replace_months", lambda *_: True, lose_the_months):
-        table.fold()
+    with dying(Ledger, "put", lambda _, key, content: key == "state-3"):
+        table.compact()
+    with dying(Ledger, "put", lambda _, key, content: key == record):
+        upsert(table, 2, [(2, JAN, 10)])
     upsert(table, 2, [(2, JAN, 10)])
     assert rows(table.read()) == [(1, FEB, 11), (2, JAN, 11)]
+
+
+@pytest.mark.parametrize("month_of", [None, "day"])
+def test_a_failed_replacement_leaves_the_last_good_table(spark, warehouse, month_of):
+    table = replace(TOTALS, month_of=month_of)
+    listed = replace(warehouse, catalog_schema="safe_test")
+    for n, day in enumerate([JAN, FEB, MAR]):
+        listed.replace(table, frame(spark, table, [(n, day, 1)]))
+        with pytest.raises(Exception, match=DEATH):
+            warehouse.replace(table, poisoned(frame(spark, table, [(9, JAN, 9)] * 8)))
+        by_name = spark.newSession().table("safe_test.totals").select(*table.columns)
+        assert rows(by_name) == rows(warehouse.read(table)) == [(n, day, 1)]
+    warehouse.replace(table, warehouse.read(table).withColumn("n", F.lit(5)))
+    assert rows(spark.table("safe_test.totals"), "n") == [(5,)]

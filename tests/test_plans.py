@@ -1,14 +1,20 @@
 """The physical plans keep the properties that let the jobs scale."""
 
 import re
+from datetime import date
 
 import pytest
 
 from starmart.operators.checks import run_checks
-from starmart.quality.suite import FACT_CHECKS
+from starmart.plans.backfill import complaints_now_in
+from starmart.plans.build import build_warehouse
+from starmart.plans.load import RAW_TABLE, store_raw
+from starmart.quality.suite import ALL_CHECKS, FACT_CHECKS
 from starmart.queries.common import SETTINGS, star_of
 from starmart.queries.registry import JOBS
 from starmart.sources import scratch
+from starmart.sources.csv_records import read_records
+from starmart.sources.inputs import DataFolder
 from starmart.sources.tables import FCT_COMPLAINTS
 
 LAZY_JOBS = [
@@ -81,3 +87,41 @@ def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster(spark,
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_folder(spark, "test")
+
+
+def test_raw_staging_and_flags_are_checked_from_one_scan(spark, sample_dir, plan_of):
+    relations = ("raw_complaints", "stage_complaints", "response_flags")
+    checks = [check for check in ALL_CHECKS if check.relation in relations]
+    plan = plan_of(star_of(spark, sample_dir).check(checks))
+    assert plan.count("raw_complaints.parquet") == 1
+    assert operators(plan).count("Exchange") == 2
+
+
+def test_dimensions_and_checks_add_one_scan_of_raw_to_a_build(spark, odd_dir, warehouse, plan_of):
+    star = build_warehouse(DataFolder(spark, odd_dir), warehouse, SETTINGS, checks=())
+    assert plan_of(star.check()).count("raw_complaints.parquet") == 1
+    for dimension in (star.counted_models().dim_company, star.counted_models().dim_product):
+        assert "raw_complaints.parquet" not in plan_of(dimension)
+
+
+def test_the_latest_complaints_take_one_shuffle(spark, sample_dir, plan_of):
+    assert operators(plan_of(JOBS["latest_complaints"](spark, sample_dir))).count("Exchange") == 1
+
+
+def test_a_backfill_pushes_its_dates_to_the_scan(spark, sample_dir, plan_of):
+    raw = DataFolder(spark, sample_dir).raw_complaints
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    plan = plan_of(complaints_now_in(raw, [date(2026, 6, 1)], SETTINGS.start_date))
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    (wide_scan,) = re.findall(r"PushedFilters: (.*)\nReadSchema: .*zip_code", plan)
+    assert re.search(r"LessThan\(date_received,2026-0[67]", wide_scan)
+
+
+def test_raw_is_stored_by_month_and_exports_are_parsed_without_a_shuffle(
+    spark, odd_dir, warehouse, tmp_path, plan_of
+):
+    store_raw(DataFolder(spark, odd_dir).raw_complaints, warehouse)
+    period = warehouse.read(RAW_TABLE, since=SETTINGS.scorecard_start)
+    assert re.search(r"PartitionFilters: .*month#\d+ >= 2025-08-01", plan_of(period))
+    (tmp_path / "a.csv").write_text("header\nrecord\n")
+    assert "Exchange" not in operators(plan_of(read_records(spark, {f"{tmp_path}/a.csv": 14})))

@@ -1,17 +1,23 @@
 """Versioned publication of the reports."""
 
 from dataclasses import replace
+from datetime import date
 
 import pytest
 
+from starmart.models.star import Star
 from starmart.operators.frames import literal_rows
 from starmart.plans.publish import (
     PublicationRefused,
     ReportSchema,
     publish,
+    publish_submissions,
     published_editions,
     read_published,
 )
+from starmart.settings import Settings
+from starmart.sources.tables import REPORT_REVISIONS
+from tests.builders import complaint, sources
 from tests.comparison import rows
 
 FIRST = ReportSchema("volume", 1, {"state": "string", "n": "int"}, ["state"], ["state", "n"])
@@ -58,3 +64,24 @@ def test_older_editions_and_versions_stay_readable(warehouse):
         (1, 2, "state string, n int, rate double", 2),
         (2, 1, "region string", 0),
     ]
+
+
+def test_submissions_may_widen_and_reorder_columns_but_must_make_sense(spark, warehouse):
+    key, count = ("company_key", "string", True), ("complaint_count", "bigint", True)
+    grain = [("month_start_date", "date", True), ("product_group", "string", False)]
+    attempts = [
+        ("company_scorecard", [key], None),
+        ("company_scorecard", [count, key], None),
+        ("monthly_trends", [*grain, ("display_order", "bigint", False)], None),
+        ("company_scorecard", [key], "complaint_count is missing"),
+        ("channel_summary", [key], "there is no such report"),
+        ("company_scorecard", [key, key], "company_key is listed twice"),
+        ("company_scorecard", [key, None], "None is not fully declared"),
+        ("company_scorecard", [key, (count[0], "int", True)], "complaint_count is bigint, not int"),
+        ("company_scorecard", [], "company_key is part of the grain"),
+    ]
+    numbered = [(n, report, 1, columns) for n, (report, columns, _) in enumerate(attempts)]
+    submissions = spark.createDataFrame(numbered[::-1], REPORT_REVISIONS.schema)
+    star = Star(sources(spark, [complaint(1)]), Settings(today=date(2024, 3, 15)))
+    outcomes = publish_submissions(warehouse, submissions, star.relation)
+    assert [row[-1] for row in rows(outcomes)] == [reason for *_, reason in attempts]

@@ -123,6 +123,7 @@ def test_every_jurisdiction_is_on_the_map(star):
 def test_only_the_unanswered_and_the_unidentified_complaint_fail_checks(star):
     results = rows(run_checks(star.relation, ALL_CHECKS))
     assert len(results) == 85
+    assert rows(star.check(ALL_CHECKS)) == results
     assert [result[:4] for result in results if result[4] == "fail"] == [
         ("fct_complaints", "not_null", "got_relief", 1),
         ("fct_complaints", "not_null", "is_timely", 1),
@@ -132,7 +133,7 @@ def test_only_the_unanswered_and_the_unidentified_complaint_fail_checks(star):
 
 def test_the_audit_excuses_merged_names_but_not_dirt(star):
     scope = audit.Scope(date(2024, 1, 1), ("Home loan", "Card"))
-    sides = star.inputs.raw_complaints, star.company_facts, scope
+    sides = star.relation, scope
     assert rows(audit.audit_totals(*sides)) == [
         ("legacy_monolith", 4, 6, 5, 1),
         ("star_schema", 2, 6, 4, 2),

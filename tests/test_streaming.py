@@ -11,6 +11,8 @@ from starmart.plans.load import REJECTED_RECORDS
 from starmart.queries.common import staged
 from starmart.queries.plain_sql import plain_sql
 from starmart.sources.inputs import DataFolder
+from starmart.sources.tables import RAW_COMPLAINTS
+from starmart.sources.upsert import KeyedTable
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming import closures, counts, facts, ingest, runner, scorecard, surges
 from starmart.streaming.replay import replay
@@ -23,12 +25,12 @@ def run_with_crashes(module, deliveries, start):
     """Replay the deliveries, letting the job die after each write but before Spark records it."""
     spark = deliveries[0].sparkSession
 
-    def start_dying(rows, warehouse, name, write_batch, *options):
+    def start_dying(rows, warehouse, name, write_batch, *options, **named):
         def write_and_die(batch, batch_id):
             write_batch(batch, batch_id)
             raise RuntimeError(DEATH)
 
-        return runner.start_job(rows, warehouse, name, write_and_die, *options)
+        return runner.start_job(rows, warehouse, name, write_and_die, *options, **named)
 
     def crash_and_restart(inbox):
         with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=DEATH):
@@ -114,16 +116,51 @@ def test_each_export_file_is_taken_once_however_old_it_looks(tmp_path, warehouse
     inbox.mkdir()
     (inbox / "first one.csv").write_text(export_text([{"Complaint ID": 1}]))
     (inbox / "error.csv").write_text("<html>made-up error page</html>")
-    with dying(Warehouse, "append_batch", lambda _, table, *rest: table == REJECTED_RECORDS):
+    (inbox / "_hidden.csv").write_text(export_text([{"Complaint ID": 3}]))
+    with dying(Warehouse, "append_batch", lambda _, *call: call[::2] == (REJECTED_RECORDS, 0)):
         ingest.ingest_exports(str(inbox), warehouse).awaitTermination()
 
     (inbox / "old.csv").write_text(export_text([{"Complaint ID": 2}]))
     os.utime(inbox / "old.csv", (86_400, 86_400))
     ingest.ingest_exports(str(inbox), warehouse).awaitTermination()
+    (inbox / "no bytes.csv").touch()
+    ingest.ingest_exports(str(inbox), warehouse).awaitTermination()
 
     raw = warehouse.read_batches(ingest.INGESTED_TABLE)
     assert rows(raw, "complaint_id", "unix_seconds(loaded_at) = 86400") == [(1, False), (2, True)]
-    assert rows(warehouse.read_batches(REJECTED_RECORDS), "reason") == [("bad_header",)]
+    assert rows(warehouse.read(REJECTED_RECORDS), "substring_index(file, '/', -1)", "reason") == [
+        ("_hidden.csv", "hidden_file"),
+        ("error.csv", "bad_header"),
+        ("no bytes.csv", "empty_file"),
+    ]
+
+
+def test_many_batches_leave_no_pile_of_superseded_state(spark, warehouse, tmp_path):
+    inbox, overrides = str(tmp_path / "inbox"), sources(spark).company_overrides
+    versions = [complaint(1, company=f"Firm {n}", loaded=f"2024-03-{n}") for n in range(10, 19)]
+    sources(spark, versions).raw_complaints.write.option("maxRecordsPerFile", 1).parquet(inbox)
+    feed = runner.arriving_files(spark, RAW_COMPLAINTS.schema).option("maxFilesPerTrigger", 1)
+    stream = scorecard.keep_scorecard(staged(feed.parquet(inbox)), warehouse, overrides)
+    stream.awaitTermination()
+
+    assert stream.lastProgress["batchId"] == len(versions) - 1
+    assert rows(warehouse.read(scorecard.LIVE_SCORECARD), "company_name") == [("Firm 18",)]
+    state = KeyedTable(warehouse.area("state"), scorecard.CONTRIBUTIONS, "complaint_id")
+    assert sum(part.rows for part in state.parts()) < state.parts_per_compaction
+
+
+def test_a_reset_checkpoint_is_refused_before_it_counts_twice(spark, warehouse, monkeypatch):
+    inputs = sources(spark, [complaint(1)])
+
+    def start(inbox):
+        feed = staged(runner.read_feed(spark, inbox))
+        return counts.count_daily_volume(feed, warehouse, inputs.product_groups)
+
+    replay([inputs.raw_complaints], start)
+    monkeypatch.setattr(runner, "checkpoint_folder", lambda *_: f"{warehouse.root}/another")
+    with pytest.raises(Exception, match="under another checkpoint"):
+        replay([inputs.raw_complaints], start)
+    assert rows(warehouse.read(counts.DAILY_COUNTS), "complaint_count") == [(1,)]
 
 
 def test_state_is_kept_on_disk_and_sized_to_the_cores_without_changing_the_session(
