@@ -1,8 +1,8 @@
 """Forecasting monthly complaint volume a year ahead.
 
 A group's forecast is its last year's volume, times its yearly growth, spread over the months the
-way recent years were. Growth and seasonal shape are blended with those of all groups together,
-because a small group's own are mostly noise.
+way earlier years were. Both are learnt from the whole history, with older years weighing less. They
+are blended with those of all groups together, because a small group's own are mostly noise.
 """
 
 from datetime import date
@@ -13,36 +13,47 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import month_index
 from starmart.functions.measures import row_count
 
-SEASONAL_YEARS = 3
-
 
 def volume_forecast(
-    facts: DataFrame, first_month: date, today: date, market_weight: float = 2000
+    facts: DataFrame,
+    first_month: date,
+    today: date,
+    market_weight: float = 2000,
+    season_decay: float = 0.8,
+    growth_decay: float = 0.3,
 ) -> DataFrame:
     """Twelve months from ``first_month`` for each ``product_group``, learnt from earlier months.
 
     Months that are over by ``today`` show their actual count, so a past ``first_month`` tests the
-    forecast. ``market_weight`` is the number of complaints that the market's pattern counts as.
+    forecast. ``market_weight`` is the number of complaints that the market's pattern counts as. The
+    two decays are the weight of a year against the year after it.
     """
     ahead = month_index("received_date") - month_index(F.lit(first_month))
-    same_months = ", ".join(f"step - {12 * back}" for back in range(1, SEASONAL_YEARS + 1))
+
+    def weighted(decay: float, condition: str, first_age: int) -> Column:
+        return F.expr(f"sum(if({condition}, n * pow({decay}, age - {first_age}), 0))")
+
     months = (
         facts.where("product_group IS NOT NULL")
         .groupBy("product_group", ahead.alias("ahead"))
         .agg(row_count("n"))
+        .selectExpr("*", "-floor(ahead / 12) AS years_back")
+        .selectExpr("*", "max(years_back) OVER (PARTITION BY product_group) AS oldest")
         .selectExpr("*", "explode(sequence(0, 11)) AS step")
+        .selectExpr("*", "if(pmod(ahead, 12) = step, years_back, NULL) AS age")
         .groupBy("product_group", "step")
         .agg(
-            F.expr("sum(if(ahead = step, n, 0)) AS actual"),
-            F.expr("sum(if(ahead = step - 12, n, 0)) AS last_year"),
-            F.expr("sum(if(ahead = step - 24, n, 0)) AS year_before"),
-            F.expr(f"sum(if(ahead IN ({same_months}), n, 0)) AS season"),
+            F.expr("sum(if(age = 0, n, 0)) AS actual"),
+            F.expr("sum(if(age = 1, n, 0)) AS last_year"),
+            weighted(growth_decay, "age >= 1 AND age < oldest", 1).alias("later"),
+            weighted(growth_decay, "age >= 2", 2).alias("earlier"),
+            weighted(season_decay, "age >= 1", 1).alias("season"),
         )
     )
     whole_year, all_groups = Window.partitionBy("product_group"), Window.partitionBy("step")
     yearly = {
         f"{name}_total": F.sum(name).over(whole_year)
-        for name in ("last_year", "year_before", "season")
+        for name in ("last_year", "later", "earlier", "season")
     }
 
     def blended(part: str, whole: str, default: float) -> Column:
@@ -50,7 +61,7 @@ def volume_forecast(
         pull = market_weight * F.coalesce(market, F.lit(default))
         return (F.col(part) + pull) / (F.col(whole) + market_weight)
 
-    growth = blended("last_year_total", "year_before_total", default=1.0)
+    growth = blended("later_total", "earlier_total", default=1.0)
     shape = blended("season", "season_total", default=1 / 12)
     month = F.add_months(F.lit(first_month.replace(day=1)), F.col("step"))
     return months.withColumns(yearly).select(

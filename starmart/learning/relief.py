@@ -31,11 +31,11 @@ _LABEL = "if(response_bucket IN ('in_progress', 'no_response'), NULL, got_relief
 
 def fit_relief_model(
     facts: DataFrame, path: str, feature_slots: int = 2**16, prior_variance: float = 0.15
-) -> None:
+) -> LogisticRegressionModel:
     """Learn from the closed complaints among ``facts`` and store the model at a new ``path``.
 
     ``prior_variance`` is how far one intake value is expected to move the log odds. It holds back
-    rare companies, and fades as their complaints accumulate.
+    rare companies, and fades as their complaints accumulate. The fit runs until it has converged.
     """
     seen = (
         facts.selectExpr(*INTAKE_COLUMNS, _LABEL)
@@ -50,10 +50,12 @@ def fit_relief_model(
         weightCol="weight",
         regParam=1 / (prior_variance * examples.agg(F.sum("weight")).first()[0]),
         standardization=False,
-        maxIter=15,
+        maxIter=2**31 - 1,
     )
     examples = examples.withColumn("label", F.col("label").cast("double"))
-    learner.fit(_with_features(examples, feature_slots)).save(path)
+    model = learner.fit(_with_features(examples, feature_slots))
+    model.save(path)
+    return model
 
 
 def score_relief(facts: DataFrame, path: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Themes in the narratives that the fixed list of issues does not capture.
 
 Consumers name what went wrong in a word or two: "overdraft", "late fee". One pass over the
-narratives counts such terms. Everything else works on those counts: which terms are set phrases,
-which always come together, which the issue list covers already, and which are rising.
+narratives counts such terms. Everything else works on those counts: which terms are phrases, which
+are bits of set wording, which always come together, which the issue list covers already, and which
+are rising.
 """
 
 from datetime import date, timedelta
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import utc_date
-from starmart.functions.measures import row_count, totals
+from starmart.functions.measures import totals
 from starmart.functions.text import sql_string, trimmed
 from starmart.sources.scratch import materialize
 
@@ -25,43 +26,55 @@ _ANY_TERM = ""
 # Terms whose narratives have the same smallest hashes occur in nearly the same narratives.
 _MIN_HASHES = tuple(f"min_hash_{seed}" for seed in range(8))
 
+# Each use of a term adds 1 or -1 to every tally, by a hash of the words on either side. The mean
+# square of the tallies estimates how often two uses have the same neighbours (Alon et al., 1996).
+_CONTEXT_TALLIES = tuple(f"context_{bit}" for bit in range(16))
+
+LANGUAGES = ("english", "spanish", "french", "german")
+
 
 def narrative_themes(
     records: DataFrame,
     today: date,
     recent_days: int = 365,
     min_narratives: int = 5,
+    min_share: float = 0.001,
     max_share: float = 0.3,
+    max_sameness: float = 0.6,
     rising_score: float = 3.0,
 ) -> DataFrame:
     """One row per theme: its reach, its trend, and the product and issue that it comes with most.
 
-    A theme needs ``min_narratives``. A term in more than ``max_share`` of all narratives is none,
-    since it shows how people write rather than what about. Terms that always come together, as in
-    a form letter, make one theme and are listed in ``terms``.
+    A theme needs ``min_narratives``, and ``min_share`` of all narratives, so that typos stay out
+    however large the corpus is. A term in more than ``max_share`` of them shows how people write
+    rather than what about. So does set wording, in any language: a term two of whose uses have the
+    same neighbours with a chance above ``max_sameness``. Terms that always come together make one
+    theme and are listed in ``terms``.
 
     ``trend_score`` is the z-score of the theme's share in the last ``recent_days`` against its
     share before. From ``rising_score`` on the theme is ``rising``, or ``new`` if it never occurred
-    before; otherwise it is ``recurring``.
+    before; otherwise it is ``recurring``. Undated and future-dated narratives count towards a
+    theme's reach, but not its trend.
     """
     counts = materialize(_term_counts(records, today, recent_days), "terms")
-    everything = counts.where(F.col("term") == _ANY_TERM)
+    sizes = ("narrative_count", "dated_count", "recent_count")
+    overall = counts.where(F.col("term") == _ANY_TERM).agg(F.struct(*totals(*sizes))).scalar()
+    squares = " + ".join(f"pow(sum({tally}), 2)" for tally in _CONTEXT_TALLIES)
     terms = (
         counts.where(F.col("term") != _ANY_TERM)
         .groupBy("term")
         .agg(
-            *totals("narrative_count", "recent_count"),
+            *totals(*sizes),
             F.min("first_received").alias("first_received"),
             F.xxhash64(*map(F.min, _MIN_HASHES)).alias("signature"),
+            F.expr(f"({squares}) / {len(_CONTEXT_TALLIES)} / pow(sum(uses), 2) AS sameness"),
         )
-        .where(F.col("narrative_count") >= min_narratives)
-    )
-    overall = everything.agg(F.struct(*totals("narrative_count", "recent_count"))).scalar()
-    candidates = (
-        _set_phrases_and_words(materialize(terms, "terms"))
         .withColumn("overall", overall)
         .withColumn("share", F.expr("try_divide(narrative_count, overall.narrative_count)"))
-        .where(F.col("share") <= max_share)
+        .where((F.col("narrative_count") >= min_narratives) & (F.col("share") >= min_share))
+    )
+    candidates = _phrases_and_words(materialize(terms, "terms")).where(
+        (F.col("share") <= max_share) & (F.col("sameness") <= max_sameness)
     )
     themes = _one_per_signature(_beyond_the_issue_list(candidates, counts))
     return _with_trend(themes, rising_score).selectExpr(
@@ -80,41 +93,61 @@ def narrative_themes(
 
 
 def _with_terms(rows: DataFrame, text: str) -> DataFrame:
-    """A row for each distinct ``term`` of a text: its words and pairs of adjacent words.
+    """Rows for the distinct ``term``s of a text: its words and pairs of adjacent words.
 
-    Stop words, punctuation and numbers become null, and so take the pairs next to them along.
+    A term has one row without a ``context``, and one for each hash of its neighbours. Stop words,
+    punctuation and numbers become null, and so take the pairs next to them along.
     """
-    breaks = ", ".join(map(sql_string, ["", *StopWordsRemover.loadDefaultStopWords("english")]))
+    stop_words = set().union(*map(StopWordsRemover.loadDefaultStopWords, LANGUAGES))
+    breaks = ", ".join(map(sql_string, ["", *sorted(stop_words)]))
     tokens = f"regexp_extract_all(replace(lower({text}), '’', '\\''), {sql_string(_TOKEN)}, 1)"
-    words = f"transform({tokens}, token -> if(token IN ({breaks}), NULL, token))"
-    pairs = "transform(words, (word, at) -> concat(word, ' ', get(words, at + 1)))"
-    terms = f"array_except(concat(words, {pairs}, array('{_ANY_TERM}')), array(string(NULL)))"
-    return rows.withColumn("words", F.expr(words)).withColumn("term", F.explode(F.expr(terms)))
+    words = f"transform(tokens, token -> if(token IN ({breaks}), NULL, token))"
+    uses = (
+        f"transform(words, (word, at) -> struct({term} AS term,"
+        f" xxhash64(get(tokens, at - 1), get(tokens, at + {length})) AS context))"
+        for length, term in enumerate(["word", "concat(word, ' ', get(words, at + 1))"], 1)
+    )
+    distinct = f"array_distinct(array_append(uses.term, '{_ANY_TERM}'))"
+    plain = f"transform({distinct}, term -> struct(term, bigint(NULL) AS context))"
+    return (
+        rows.withColumn("tokens", F.expr(tokens))
+        .withColumn("words", F.expr(words))
+        .withColumn("uses", F.expr(f"filter(concat({', '.join(uses)}), u -> u.term IS NOT NULL)"))
+        .selectExpr(*rows.columns, f"inline_outer(concat({plain}, uses))")
+    )
 
 
 def _term_counts(records: DataFrame, today: date, recent_days: int) -> DataFrame:
     received = utc_date("date_received")
-    narratives = records.where(F.col("narrative").isNotNull() & (received <= today)).select(
+    narratives = records.where(trimmed("narrative").isNotNull()).select(
         trimmed("product").alias("product"),
         trimmed("issue").alias("issue"),
-        received.alias("received"),
+        F.when(received <= today, received).alias("received"),
         F.xxhash64("narrative", "date_received").alias("identity"),
         "narrative",
     )
+    is_narrative = F.isnull("context")
+    is_recent = F.col("received") >= today - timedelta(recent_days)
     return (
         _with_terms(narratives, "narrative")
         .groupBy("term", "product", "issue")
         .agg(
-            row_count("narrative_count"),
-            F.count_if(F.col("received") >= today - timedelta(recent_days)).alias("recent_count"),
+            F.count_if(is_narrative).alias("narrative_count"),
+            F.count_if(is_narrative & F.isnotnull("received")).alias("dated_count"),
+            F.count_if(is_narrative & is_recent).alias("recent_count"),
             F.min("received").alias("first_received"),
+            F.count("context").alias("uses"),
             *(F.expr(f"min(hash({n}, identity)) AS {name}") for n, name in enumerate(_MIN_HASHES)),
+            *(
+                F.expr(f"sum(2 * getbit(context, {bit}) - 1) AS {name}")
+                for bit, name in enumerate(_CONTEXT_TALLIES)
+            ),
         )
     )
 
 
-def _set_phrases_and_words(terms: DataFrame, min_cohesion: float = 0.2) -> DataFrame:
-    """The pairs whose words belong together, and the words that don't mostly stand in one.
+def _phrases_and_words(terms: DataFrame, min_cohesion: float = 0.2) -> DataFrame:
+    """The pairs whose words belong together, and the words that don't mostly stand in such pairs.
 
     Cohesion is a pair's count over the geometric mean of its words' counts.
     """
@@ -127,9 +160,13 @@ def _set_phrases_and_words(terms: DataFrame, min_cohesion: float = 0.2) -> DataF
         .join(word_counts.toDF("b", "b_count"), "b")
         .where(f"narrative_count >= {min_cohesion} * sqrt(a_count) * sqrt(b_count)")
     )
-    absorbed = phrases.selectExpr(
-        "narrative_count", "stack(2, a, a_count, b, b_count) AS (term, word_count)"
-    ).where("2 * narrative_count > word_count")
+    absorbed = (
+        phrases.selectExpr("narrative_count", "stack(2, a, a_count, b, b_count)")
+        .toDF("narrative_count", "term", "word_count")
+        .groupBy("term", "word_count")
+        .agg(*totals("narrative_count"))
+        .where("2 * narrative_count > word_count")
+    )
     return words.join(absorbed, "term", "left_anti").unionByName(phrases.select(*terms.columns))
 
 
@@ -166,12 +203,13 @@ def _one_per_signature(terms: DataFrame) -> DataFrame:
 
 
 def _with_trend(themes: DataFrame, rising_score: float) -> DataFrame:
-    recent = "(overall.recent_count / overall.narrative_count)"
-    spread = f"sqrt(narrative_count * {recent} * (1 - {recent}) * (1 - share))"
-    trend_score = F.expr(f"try_divide(recent_count - narrative_count * {recent}, {spread})")
+    recent = "try_divide(overall.recent_count, overall.dated_count)"
+    others = "(1 - try_divide(dated_count, overall.dated_count))"
+    spread = f"sqrt(dated_count * {recent} * (1 - {recent}) * {others})"
+    trend_score = F.expr(f"try_divide(recent_count - dated_count * {recent}, {spread})")
     is_rising = F.col("trend_score") >= rising_score
     status = (
-        F.when(is_rising & F.expr("recent_count = narrative_count"), "new")
+        F.when(is_rising & F.expr("recent_count = dated_count"), "new")
         .when(is_rising, "rising")
         .otherwise("recurring")
     )

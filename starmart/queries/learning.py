@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.learning import forecast, relief, routing, segments, smoothing, suggestions, themes
+from starmart.operators.frames import spread
 from starmart.queries.common import TODAY, star_of
 from starmart.sources.exports import good_records
 from starmart.sources.inputs import DataFolder
@@ -55,3 +56,10 @@ def narrative_product_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 def narrative_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recurring and rising themes in the narratives that the issue list does not capture."""
     return themes.narrative_themes(good_records(DataFolder(spark, data_dir).export_files), TODAY)
+
+
+def emerging_story_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Themes in the stored stories, each counted once, and which rose in the last 90 days."""
+    stories = spread(DataFolder(spark, data_dir).complaint_narratives.distinct())
+    records = stories.withColumn("product", F.lit(None).cast("string"))
+    return themes.narrative_themes(records, TODAY, recent_days=90).drop("top_product")

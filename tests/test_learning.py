@@ -8,11 +8,12 @@ from datetime import date
 
 import pytest
 
+from starmart.functions.dates import months_through
 from starmart.learning import forecast, relief, routing, segments, smoothing, themes
 from starmart.models.star import Star
 from starmart.operators.frames import literal_rows
 from starmart.queries import learning
-from starmart.queries.common import SETTINGS, star_of
+from starmart.queries.common import SETTINGS, TODAY, star_of
 from starmart.sources.tables import COMPANY_SCORECARD
 from tests.builders import EXPLAINED, MONEY, OPEN, complaint, frame, instant, sources
 from tests.comparison import rows
@@ -115,7 +116,9 @@ def test_relief_is_predicted_for_a_combination_that_training_never_saw(spark, tm
     ]
     undecided = [complaint(0, outcome=outcome, company="Kind") for outcome in (OPEN, None)]
     model = str(tmp_path / "model")
-    relief.fit_relief_model(facts_of(spark, training * 10 + undecided * 500), model)
+    fitted = relief.fit_relief_model(facts_of(spark, training * 10 + undecided * 500), model)
+    *_, before, last = fitted.summary.objectiveHistory
+    assert fitted.summary.totalIterations < fitted.getMaxIter() // 1000 and before - last < 1e-6
     held_out = [complaint(1, company=" Kind "), complaint(2, company="Strict", product="Wire")]
     chances = [row[3] for row in rows(relief.score_relief(facts_of(spark, held_out), model))]
     assert chances == pytest.approx([0.8, 0.2], abs=0.04)
@@ -156,6 +159,17 @@ def test_the_forecast_continues_growth_and_never_looks_ahead(spark):
     ]
 
 
+def test_the_oldest_month_still_bears_on_the_forecast(spark):
+    def forecasts(*extra: date) -> list[float]:
+        days = [*months_through(date(2020, 1, 1), date(2026, 1, 1)), *extra]
+        columns = "product_group string, received_date date"
+        facts = literal_rows(spark, [("Cards", day) for day in days], columns)
+        return [row[-1] for row in rows(forecast.volume_forecast(facts, date(2026, 2, 1), TODAY))]
+
+    assert forecasts() == pytest.approx([1] * 12, rel=0.1)
+    assert forecasts(*[date(2020, 1, 9)] * 10)[-1] > 1.2
+
+
 def test_segments_explain_most_of_the_spread(spark, sample_dir):
     assert assert_segments_are_settled(learning.company_segments(spark, sample_dir)) <= 0.5
 
@@ -204,8 +218,10 @@ def test_odd_narratives_are_routed_to_a_known_group(spark, tmp_path, products):
 def test_themes_leave_out_boilerplate_and_what_the_issues_capture(spark):
     # The narratives are made up for the test.
     def told(count: int, year: int, story: str, issue: str | None = None) -> list[tuple]:
-        received, text = instant(f"{year}-06-01"), f"Dear sirs, it’s about the {story}."
-        return [(received, "Card", issue or f"Issue {n % 4}", text) for n in range(count)]
+        frame = "Dear sirs, it’s about {0} " + story + "."
+        texts = [frame.format(word) for word in ("the", "my", "a", "your")]
+        received = instant(f"{year}-06-01")
+        return [(received, "Card", issue or f"Issue {n % 4}", texts[n % 4]) for n in range(count)]
 
     records = [
         *told(60, 2022, "Lost Letter and the lost letter"),
@@ -215,17 +231,32 @@ def test_themes_leave_out_boilerplate_and_what_the_issues_capture(spark):
         *told(12, 2024, "of " * 20_000 + "crypto kiosk"),
         *told(40, 2022, "late fee"),
         *told(40, 2022, "rude clerk", issue="A late fee"),
-        *told(6, 2022, "statute; I hereby demand validation"),
+        *told(6, 2022, "statute; {0} hereby demand validation {0}"),
         *told(200, 2022, "17"),
         *told(2, 2022, "rare remark"),
         *told(9, 2062, "misdated story"),
+        *[(None, "Card", None, "This crypto kiosk!")] * 2,
+        *((None, "Card", None, f"Niemand hilft seit {n} Wochen") for n in range(30)),
         (instant("2024-06-01"), None, None, None),
     ]
     columns = "date_received timestamp, product string, issue string, narrative string"
     found = themes.narrative_themes(literal_rows(spark, records, columns), date(2024, 12, 31))
     assert rows(found, "theme", "status", "narrative_count", "recent_count", "terms") == [
-        ("crypto kiosk", "new", 12, 12, "crypto kiosk"),
+        ("crypto kiosk", "new", 14, 12, "crypto kiosk"),
         ("demand validation", "recurring", 6, 0, "demand validation, hereby demand, statute"),
         ("frozen app", "rising", 22, 20, "frozen app"),
         ("lost letter", "recurring", 68, 8, "lost letter"),
+        ("misdated story", "recurring", 9, 0, "misdated story"),
     ]
+
+
+def test_themes_of_the_shared_exports_hold_no_fragments_of_set_wording(spark, large_sample_dir):
+    found = learning.narrative_themes(spark, large_sample_dir)
+    statuses = dict(rows(found, "theme", "status"))
+    assert not {"anyone wants", "contestó en", "contestó", "weeks", "late"} & statuses.keys()
+    assert statuses["checkout plan"] == "rising"
+
+
+def test_a_subject_of_the_last_weeks_is_a_new_theme(spark, sample_dir):
+    found = learning.emerging_story_themes(spark, sample_dir)
+    assert ("cloned voice", "new") in rows(found, "theme", "status")
