@@ -17,7 +17,9 @@ from starmart.llm.merge_table import MergeTable
 from starmart.llm.rows import text_or_empty
 
 # The standard byte-level rule: contractions, letters, digits, other signs and white space.
-_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_WORDS = regex.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+)
 
 # Most chunks are just one word of Latin letters, and need no further cutting.
 _SINGLE_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
@@ -46,24 +48,43 @@ def decode(rows: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     Null and unknown ids are skipped, bytes that aren't UTF-8 become U+FFFD, and a null list gives
     the empty text.
     """
+    decoder = rows.sparkSession.sparkContext.broadcast(Decoder(read_definition(tokenizer_file)))
+    ids = F.col("token_ids").cast("array<int>")
+    return with_computed(rows, ids, lambda lists: [decoder.value(lists)], "decoded string")
+
+
+def round_trip(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python worker per task instead of two."""
     definition = read_definition(tokenizer_file)
-    spellings = _spellings(definition)
-    for token in definition["added_tokens"]:
-        spellings[token["id"]] = token["content"].encode()
-    vocabulary = rows.sparkSession.sparkContext.broadcast(pa.array([*spellings, b""], pa.binary()))
+    codec = docs.sparkSession.sparkContext.broadcast((Encoder(definition), Decoder(definition)))
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        encoder, decoder = codec.value
+        ids = encoder(texts)
+        return [ids, decoder(ids)]
+
+    schema = "token_ids array<int>, decoded string"
+    return with_computed(docs, text_or_empty(), there_and_back, schema)
+
 
-    def texts_of(lists: pa.Array) -> list[pa.Array]:
+class Decoder:
+    """Turns batches of id lists into texts."""
+
+    def __init__(self, definition: dict) -> None:
+        spellings = _spellings(definition)
+        for token in definition["added_tokens"]:
+            spellings[token["id"]] = token["content"].encode()
+        self._spellings, self._unknown = pa.array([*spellings, b""], pa.binary()), len(spellings)
+
+    def __call__(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy().view(np.uint32)
-        pieces = vocabulary.value.take(np.minimum(ids, len(vocabulary.value) - 1))
+        data, bounds = ragged.from_binaries(self._spellings.take(np.minimum(ids, self._unknown)))
         offsets = ragged.offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-        data, bounds = ragged.from_binaries(pieces)
         texts = ragged.to_binaries(data, bounds[offsets])
         try:
-            return [texts.cast(pa.string())]
+            return texts.cast(pa.string())
         except pa.ArrowInvalid:
-            return [pa.array(decoded(texts))]
-
-    return with_computed(rows, F.col("token_ids").cast("array<int>"), texts_of, "decoded string")
+            return pa.array(decoded(texts))
 
 
 class Encoder(ChunkedEncoder):

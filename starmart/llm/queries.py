@@ -44,10 +44,8 @@ def seekable_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode all documents, and report digests of the ids and of the decoded text."""
-    tokenizer = tokenizer_path(BYTE_BPE)
-    encoded = bpe.encode(_documents(spark, data_dir), tokenizer)
     listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return bpe.decode(encoded, tokenizer).select(
+    return bpe.round_trip(_documents(spark, data_dir), tokenizer_path(BYTE_BPE)).select(
         "doc_id",
         F.array_size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(listed, 256).alias("ids_sha256"),
@@ -87,7 +85,9 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     sample = labelled_sample(read_table(spark, data_dir, "documents"), labels, "quality")
     scored = score_quality(_documents(spark, data_dir), fit_quality(sample))
     predicted = (F.col("score") >= 0.5).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def toxic_spans(spark: SparkSession, data_dir: str) -> DataFrame:
