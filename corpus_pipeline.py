@@ -53,8 +53,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text counts as empty, and has no ids.
     """
-    tokenizer = tokenizer_path(BYTE_BPE)
-    return bpe.decode(bpe.encode(docs.select("doc_id", "text"), tokenizer), tokenizer).select(
+    return bpe.round_trip(docs.select("doc_id", "text"), tokenizer_path(BYTE_BPE)).select(
         "doc_id",
         "token_ids",
         F.array_size("token_ids").cast("long").alias("n_tokens"),
