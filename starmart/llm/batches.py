@@ -1,9 +1,7 @@
 """Running vectorised code over Arrow batches of a bounded size."""
 
-import os
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starmart.llm.rows import unused_name
+from starmart.session import share_package
 
 BATCH_BYTES = 2 << 20
 
@@ -89,8 +88,4 @@ def _prepare(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
-    root = str(Path(__file__).resolve().parents[2])
-    environment = spark.sparkContext.environment
-    folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
-    if root not in folders:
-        environment["PYTHONPATH"] = os.pathsep.join([*folders, root])
+    share_package(spark)

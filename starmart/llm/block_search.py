@@ -133,7 +133,8 @@ def _search_cell(cell: pa.RecordBatch, k: int, block_size: int) -> Iterator[Colu
         return
     ids, vectors = cell["vec_id"].to_numpy(), _exact_matrix(cell["vector"])
     index = BlockIndex(ids[:indexed], vectors[:indexed], block_size)
-    found, scores = zip(*(index.search(*query, k) for query in zip(vectors[indexed:], ids[indexed:])))
+    queries = zip(vectors[indexed:], ids[indexed:])
+    found, scores = zip(*(index.search(query, own_id, k) for query, own_id in queries))
     query_ids = np.repeat(ids[indexed:], [len(best) for best in found])
     yield [query_ids, np.concatenate(found), np.concatenate(scores)]
 

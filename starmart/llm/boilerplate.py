@@ -36,7 +36,8 @@ def remove_boilerplate(
     """
     site, lines = F.xxhash64(host), F.split("text", "\n")
     keys = F.transform(lines, lambda line: _line_key(site, line))
-    boilerplate = materialize(_frequent_lines(docs, site, keys, max_ratio, min_pages), "boilerplate")
+    frequent = _frequent_lines(docs, site, keys, max_ratio, min_pages)
+    boilerplate = materialize(frequent, "boilerplate")
 
     work = unused_name(docs, "work")
     if len(listed := [row["key"] for row in boilerplate.take(inline_lines + 1)]) <= inline_lines:

@@ -77,7 +77,8 @@ class Forest:
             widths = children[b + 1] - children[b]
             combinations = (children[a + 1] - children[a]) * widths
             rows, columns = np.divmod(ragged.ranges(0, combinations), widths.repeat(combinations))
-            a, b = children[a].repeat(combinations) + rows, children[b].repeat(combinations) + columns
+            a = children[a].repeat(combinations) + rows
+            b = children[b].repeat(combinations) + columns
             yield from self._descend(height - 1, a[a <= b], b[a <= b], threshold)
 
 
@@ -100,7 +101,8 @@ def _plausible(
     a, b = a[passes], b[passes]
     for marks in level.marks.T:
         mark = marks[a]
-        passes = np.logical_and.reduce([mark != others[b] for others in level.marks.T]) | (mark == 0)
+        is_shared = np.logical_or.reduce([mark == others[b] for others in level.marks.T])
+        passes = ~is_shared | (mark == 0)
         a, b = a[passes], b[passes]
     overlap = np.minimum(level.corner[a], level.corner[b]).sum(axis=1, dtype=np.int64)
     passes = is_similar(overlap, level.size[a] + level.size[b], threshold)

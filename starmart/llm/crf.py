@@ -144,7 +144,8 @@ def _compose(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     if len(x) > 1:
         a1, b1, c1, a2, b2, c2 = a[:-1:2], b[:-1:2], c[:-1:2], a[1::2], b[1::2], c[1::2]
         scale = 1 / (c2 * b1 + 1)
-        x[1::2] = _compose((a2 * a1 + b2 * c1) * scale, (a2 * b1 + b2) * scale, (c2 * a1 + c1) * scale)
+        paired = (a2 * a1 + b2 * c1) * scale, (a2 * b1 + b2) * scale, (c2 * a1 + c1) * scale
+        x[1::2] = _compose(*paired)
         earlier = x[1:-1:2]
         x[2::2] = (a[2::2] * earlier + b[2::2]) / (c[2::2] * earlier + 1)
     return x

@@ -35,7 +35,7 @@ def flag_contaminated(
     min_match: int = MIN_MATCH,
     min_coverage: float = MIN_COVERAGE,
 ) -> DataFrame:
-    """Add ``contaminated``, ``n_items`` and the best item's ``item_id``, ``coverage`` and ``tiles``.
+    """Add ``contaminated, n_items``, and the best item's ``item_id, coverage, tiles``.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, in lower case.
     A document contains an item if tiles of at least ``min_match`` words cover ``min_coverage`` of
@@ -57,7 +57,8 @@ def flag_contaminated(
         "coverage": F.coalesce(f"{verdict}.best.coverage", F.lit(0.0)),
         "tiles": F.col(f"{verdict}.best.tiles"),
     }
-    judged = docs.join(broadcast_if_few(verdicts, 100_000), row_key() == F.col(f"{verdict}.row"), "left")
+    verdicts = broadcast_if_few(verdicts, most=100_000)
+    judged = docs.join(verdicts, row_key() == F.col(f"{verdict}.row"), "left")
     return judged.withColumns(added).drop(verdict)
 
 
@@ -87,7 +88,7 @@ def _contained_items(
         "item_words array<bigint>, seeds array<bigint>",
     )
     items = materialize(items.drop("text"), "benchmark")
-    item_seeds = items.select("item", F.size("item_words").alias("n"), F.explode("seeds").alias("seed"))
+    item_seeds = items.selectExpr("item", "size(item_words) AS n", "explode(seeds) AS seed")
     sieve = broadcast_sieve(item_seeds.select("seed"))
 
     def cut_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -120,7 +121,8 @@ def _contained_items(
         partial(_tile_pairs, min_match=min_match),
         f"coverage double, tiles {_TILES}",
     )
-    return tiled.where(F.col("coverage") >= min_coverage).select("row", "item_id", "coverage", "tiles")
+    contained = tiled.where(F.col("coverage") >= min_coverage)
+    return contained.select("row", "item_id", "coverage", "tiles")
 
 
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

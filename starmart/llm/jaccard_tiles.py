@@ -66,7 +66,8 @@ def verify_tiles(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iter
             partners = np.unpackbits(bitmaps[rows[start] : rows[end]]).reshape(end - start, -1)
             a, b = np.nonzero(partners[:, slots[tile]])
             sizes = np.diff(offsets[start : end + 1])
-            held, owners = tokens[offsets[start] : offsets[end]], np.arange(len(sizes)).repeat(sizes)
+            held = tokens[offsets[start] : offsets[end]]
+            owners = np.arange(len(sizes)).repeat(sizes)
 
             # A pair belongs to the cell of the first token that it shares, and counts only there.
             is_earlier = held < tile_keys[0][start]

@@ -72,7 +72,8 @@ def fit_quality(sample: Sample, penalty: float = 1.0) -> QualityModel:
 
     features = features @ whitening
     penalties = np.full(features.shape[1], penalty)
-    weights, cost = crf.fit(features.dot, features.T.dot, labels, ragged.offsets_of(counts), penalties)
+    offsets = ragged.offsets_of(counts)
+    weights, cost = crf.fit(features.dot, features.T.dot, labels, offsets, penalties)
     return QualityModel(whitening @ weights, cost)
 
 
@@ -131,7 +132,7 @@ def _repeats(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     texts = ragged.row_numbers(offsets)
     stutters, echoes = np.zeros(len(hashes), bool), np.zeros(len(hashes), bool)
     stutters[1:] = (hashes[1:] == hashes[:-1]) & (texts[1:] == texts[:-1])
-    # Sorting hashes with their places in the low bits brings equal phrases together, earliest first.
+    # Sorting hashes with their places in the low bits puts equal phrases together, earliest first.
     bits = np.uint64(len(hashes).bit_length())
     places = np.flatnonzero(texts[:-2] == texts[2:])
     phrases = mix(window_hashes(hashes, 3)[places] + texts[places].view(np.uint64))

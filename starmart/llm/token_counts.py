@@ -43,7 +43,7 @@ def count_tokens(docs: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
 
 
 def token_totals(counted: DataFrame, *keys: str) -> DataFrame:
-    """Documents, words, tokens and tokens per word of :func:`count_tokens`, for each of ``keys``."""
+    """Documents, words, tokens and tokens per word of :func:`count_tokens`, by ``keys``."""
     totals = (F.sum(name).alias(name) for name in _COUNTS)
     fertility = F.try_divide(F.sum("n_tokens"), F.sum("n_words")).alias("tokens_per_word")
     return counted.groupBy(*keys).agg(F.count("*").alias("n_documents"), *totals, fertility)

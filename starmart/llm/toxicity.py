@@ -74,7 +74,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def fit_toxicity(sample: Sample, penalty: float = 0.1) -> ToxicityModel:
-    """Fit the model to documents labelled toxic (1) or not. Without toxic ones, nothing is toxic."""
+    """Fit the model to documents labelled toxic (1) or not. Without toxic ones, all is clean."""
     tokens = tokenize(sample.texts)
     toxic, suspect = label_tokens(tokens, sample.labels)
     return fit_tagger(tokens, toxic, suspect, penalty)
@@ -183,7 +183,7 @@ def _noisy_or(text: np.ndarray, feature: np.ndarray, toxic_texts: np.ndarray) ->
 
 
 def _matches(features: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each entry of ``features`` that is among the sorted ``known``: its row, and which it is."""
+    """For each entry of ``features`` among the sorted ``known``: its row, and which one it is."""
     maybe = np.zeros(1 << 20, bool)
     maybe[known >> np.uint64(44)] = True
     places = np.flatnonzero(maybe[(features >> np.uint64(44)).view(np.int64)])
@@ -204,7 +204,8 @@ def _spans(words: Words, is_toxic: np.ndarray) -> pa.ListArray:
     texts = np.searchsorted(words.offsets, tokens, "right") - 1
     runs = ragged.run_offsets(texts, tokens - np.arange(len(tokens)))
     texts = texts[runs[:-1]]
-    edges = np.stack([words.bounds[texts], words.starts[tokens[runs[:-1]]], words.ends[tokens[runs[1:] - 1]]])
+    firsts, lasts = tokens[runs[:-1]], tokens[runs[1:] - 1]
+    edges = np.stack([words.bounds[texts], words.starts[firsts], words.ends[lasts]])
     edges -= np.searchsorted(np.flatnonzero(words.data >> 6 == 2), edges)
     spans = pa.StructArray.from_arrays(list(edges[1:] - edges[0]), ["start", "end"])
     return ragged.to_lists(spans, np.searchsorted(texts, np.arange(len(words.offsets))))

@@ -59,5 +59,5 @@ def labelled_sample(
         .withColumn("filled", F.sum(size).over(Window.partitionBy("label").orderBy(draw, "doc_id")))
         .where(F.col("filled") <= max_bytes // 2)
     )
-    table = drawn.select("text", "label").toArrow().sort_by([("text", "ascending"), ("label", "ascending")])
+    table = drawn.toArrow().sort_by([("text", "ascending"), ("label", "ascending")])
     return Sample(table["text"].combine_chunks(), table["label"].to_numpy() == 1)

@@ -17,7 +17,7 @@ from starmart.sources.scratch import Passes, materialize
 ALLOW, BLOCK = "allow", "block"
 
 # Words that mark a host name as gambling, adult, pharmacy or link spam.
-SPAM_WORDS = ("adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
+SPAM_WORDS = ("adult", "bets", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _URL = r"://([^/?#]*)([^?#]*)"

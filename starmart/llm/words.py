@@ -16,7 +16,7 @@ _LONG_WORD = 48
 
 
 class Words(NamedTuple):
-    """Where words lie in ``data``. Each text begins at a byte in ``bounds``, a word in ``offsets``."""
+    """Where words lie in ``data``. A text begins at a byte in ``bounds``, a word in ``offsets``."""
 
     data: np.ndarray
     bounds: np.ndarray

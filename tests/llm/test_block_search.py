@@ -28,7 +28,8 @@ def brute_force(queries: list[tuple], vectors: list[tuple], k: int) -> list[tupl
 
 def test_shards_and_batches_agree_with_brute_force_on_ties_and_odd_rows(spark):
     chance = random.Random(5)
-    vectors = [(n, chance.choices(range(-2, 3), k=chance.choice([0, 3, 4]))) for n in range(-20, 200)]
+    lengths = enumerate(chance.choices([0, 3, 4], k=220), -20)
+    vectors = [(n, chance.choices(range(-2, 3), k=length)) for n, length in lengths]
     vectors += [(n, [2, 2, 2, 2]) for n in range(200, 300)] + [(201, [2, 2, 2, 2])]
     vectors += [(300, [2**13 + 1, 1]), (310, [2**30 + 1, 1]), (320, [-(2**62)]), (330, [2**62])]
     queries = [row for row in vectors if row[0] % 10 == 0]

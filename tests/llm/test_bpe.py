@@ -22,7 +22,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, sample_texts, with_clashing_c
 FILE = tokenizer_path(queries.BYTE_BPE)
 LIBRARY = Tokenizer.from_file(str(FILE))
 
-FRAGMENTS = st.sampled_from([" ", "\n", "'s", "'", "a", "é", "1", ".", "<", "<|endoftext|>", "\xa0"])
+FRAGMENTS = st.sampled_from([*" \n'aé1.<\xa0", "'s", "<|endoftext|>"])
 
 
 @pytest.fixture(scope="module", params=[bpe.Encoder, LibraryEncoder])
@@ -52,7 +52,8 @@ def test_two_tokens_are_compatible_exactly_if_merging_gives_them_back(seed):
 
     def merged(word: bytes) -> list[int]:
         ids = list(word)
-        while found := [(merges.index(p), at) for at, p in enumerate(zip(ids, ids[1:])) if p in merges]:
+        ranks = {pair: rank for rank, pair in enumerate(merges)}
+        while found := [(ranks[p], at) for at, p in enumerate(zip(ids, ids[1:])) if p in ranks]:
             rank, at = min(found)
             ids[at : at + 2] = [256 + rank]
         return ids

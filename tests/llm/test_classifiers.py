@@ -24,7 +24,8 @@ def sentence(chance: random.Random) -> str:
 
 def test_inference_matches_enumerating_all_labellings():
     lengths, cost = [0, 1, 7, 0, 2, 5, 0], 1.3
-    scores, offsets = np.random.default_rng(3).normal(0, 2, sum(lengths)), ragged.offsets_of(lengths)
+    scores = np.random.default_rng(3).normal(0, 2, sum(lengths))
+    offsets = ragged.offsets_of(lengths)
     marginals, log_partition, switches = [], 0.0, 0.0
     for own in filter(len, np.split(scores, offsets)):
         labellings = np.array(list(itertools.product([0, 1], repeat=len(own))))
@@ -89,7 +90,9 @@ def test_toxic_spans_are_found_in_unseen_forms_and_odd_rows(spark):
     assert toxicity.drop_toxic(docs.limit(0), model).collect() == []
 
 
-@pytest.mark.parametrize("ones, zeros", [([], []), (["a b c"] * 5, []), ([], ["a b c"]), (["!"], [" "])])
+@pytest.mark.parametrize(
+    "ones, zeros", [([], []), (["a b c"] * 5, []), ([], ["a b c"]), (["!"], [" "])]
+)
 def test_models_can_be_fitted_to_next_to_nothing(ones, zeros):
     for fit in (quality.fit_quality, toxicity.fit_toxicity):
         for texts in (["a b c", ""], [""]):
@@ -98,8 +101,10 @@ def test_models_can_be_fitted_to_next_to_nothing(ones, zeros):
 
 
 def test_the_training_sample_is_bounded_and_skips_what_teaches_nothing(spark):
-    docs = documents(spark, [*((n, f"text {n:03}") for n in range(100)), (100, None), (0, "text 000")])
-    marks = [*((n, int(n < 3)) for n in range(90)), (0, 0), (90, None), (100, 1), (500, 1), (None, 1)]
+    texts = [(n, f"text {n:03}") for n in range(100)]
+    docs = documents(spark, [*texts, (100, None), texts[0]])
+    marks = [(n, int(n < 3)) for n in range(90)]
+    marks += [(0, 0), (90, None), (100, 1), (500, 1), (None, 1)]
     labels = literal_rows(spark, marks, "doc_id bigint, toxic int")
     assert np.bincount(labelled_sample(docs, labels, "toxic").labels).tolist() == [87, 3]
     assert np.bincount(labelled_sample(docs, labels, "toxic", 20).labels).tolist() == [10, 3]
@@ -107,11 +112,11 @@ def test_the_training_sample_is_bounded_and_skips_what_teaches_nothing(spark):
 
 
 @pytest.mark.parametrize(
-    "job, label, least", [(queries.line_quality, "quality", 0.97), (queries.toxic_spans, "toxic", 0.9)]
+    "job, label, least",
+    [(queries.line_quality, "quality", 0.97), (queries.toxic_spans, "toxic", 0.9)],
 )
-def test_held_out_documents_of_both_labels_are_recognised(spark, sample_dir, job, label, least):
-    data_dir = sample_dir.replace("sf0.01", "sf0.1")
-    scored = job(spark, data_dir).where("held_out")
-    judged = scored.join(queries.read_table(spark, data_dir, "labels"), "doc_id")
+def test_both_labels_are_recognised_when_held_out(spark, large_sample_dir, job, label, least):
+    scored = job(spark, large_sample_dir).where("held_out")
+    judged = scored.join(queries.read_table(spark, large_sample_dir, "labels"), "doc_id")
     truth, predicted = np.array(rows(judged, label, "predicted")).T
     assert min((predicted[truth == value] == value).mean() for value in (0, 1)) >= least

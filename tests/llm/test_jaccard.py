@@ -2,7 +2,7 @@
 
 import random
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -22,7 +22,8 @@ from tests.llm.corpus import (
 
 def brute_force(texts: list[str | None], width: int, percent: int) -> list[tuple]:
     words = [(text or "").encode().lower().split() for text in texts]
-    sets = [{tuple(w[n : n + width]) for n in range(max(len(w) - width + 1, bool(w)))} for w in words]
+    starts = [range(max(len(own) - width + 1, bool(own))) for own in words]
+    sets = [{tuple(own[n : n + width]) for n in places} for own, places in zip(words, starts)]
     components, n_links = list(range(len(texts))), [0] * len(texts)
     for a, b in combinations(range(len(texts)), 2):
         shared = len(sets[a] & sets[b])
@@ -70,7 +71,7 @@ def test_the_trees_keep_exactly_the_pairs_that_the_count_bound_allows():
     forest = Forest(Level(counts, sizes, sizes, np.zeros((300, 1))), np.array([0, 200, 203, 300]))
     joined = forest.join(np.array([0, 1]), np.array([0, 2]), threshold)
     found = sorted(tuple(sorted(pair)) for a, b in joined for pair in zip(a, b))
-    pairs = [*combinations(range(200), 2), *((a, b) for a in range(200, 203) for b in range(203, 300))]
+    pairs = [*combinations(range(200), 2), *product(range(200, 203), range(203, 300))]
     assert found == [
         (a, b)
         for a, b in pairs

@@ -15,7 +15,7 @@ from tests.comparison import rows
 from tests.llm.corpus import prose, with_clashing_columns
 
 SCHEMAS = {
-    "documents": {"doc_id": "int64", "text": "str", "lang": "str", "source": "str", "n_chars": "int64"},
+    "documents": dict(doc_id="int64", text="str", lang="str", source="str", n_chars="int64"),
     "labels": {"doc_id": "int64", "quality": "int32", "toxic": "int32"},
     "benchmark": {"item_id": "int64", "text": "str"},
 }
@@ -61,7 +61,8 @@ def test_each_stage_drops_what_was_planted_for_it(spark, planted_dir):
     assert all(FOOTER not in text and len(text) == size for _, text, size in texts if text)
     library = Tokenizer.from_file(str(tokenizer_path(BYTE_BPE)))
     expected = [(doc_id, library.encode(text or "").ids, True) for doc_id, text, _ in texts]
-    assert rows(tokenize(spark, docs, planted_dir), "doc_id", "token_ids", "round_trips") == expected
+    encoded = tokenize(spark, docs, planted_dir)
+    assert rows(encoded, "doc_id", "token_ids", "round_trips") == expected
 
 
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):

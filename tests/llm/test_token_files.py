@@ -36,8 +36,9 @@ def plain_content(file: bytes) -> bytes:
 
 @pytest.mark.parametrize("id_bytes", [2, 4])
 def test_a_reader_decompresses_only_the_frames_that_it_needs(monkeypatch, id_bytes):
-    reader, frames, decompress = seekable.Reader(io.BytesIO(small_file(id_bytes))), [], zstandard.decompress
-    monkeypatch.setattr(zstandard, "decompress", lambda frame: frames.append(frame) or decompress(frame))
+    reader = seekable.Reader(io.BytesIO(small_file(id_bytes)))
+    frames, decompress = [], zstandard.decompress
+    monkeypatch.setattr(zstandard, "decompress", lambda f: frames.append(f) or decompress(f))
     assert reader.ids(2, 2).tolist() == list(range(35, 40))
     assert len(frames) == 1
     assert reader.ids(0, 3).tolist() == list(range(100))
