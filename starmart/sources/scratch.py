@@ -2,13 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.session import is_local
-from starmart.sources.files import locate
+from starmart.sources.files import literal_path, locate
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -34,10 +36,14 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and lets Spark choose the joins
     that follow from a measured size instead of an estimate.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession, label: str) -> Iterator[Store]:
+    """A function like :func:`materialize` whose tables are all removed on exit."""
+    with temporary_folder(spark, label) as folder:
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
 class Passes:
@@ -51,12 +57,17 @@ class Passes:
         """Like :func:`materialize`. What the call before returned can no longer be read."""
         spark = rows.sparkSession
         folder = scratch_folder(spark, self._label)
-        rows.write.parquet(folder)
+        stored = _written(rows, folder)
         if self._latest is not None:
             file_system, location = locate(spark, self._latest)
             file_system.delete(location, True)
         self._latest = folder
-        return spark.read.schema(rows.schema).parquet(folder)
+        return stored
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
 
 
 def _shared_root(spark: SparkSession) -> str:
