@@ -16,6 +16,9 @@ from starmart.llm import ragged
 
 CERTAIN = 40.0
 
+# Beyond this many decimals, a probability depends on which sequences were handled together.
+DIGITS = 11
+
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 

@@ -21,7 +21,7 @@ from starmart.llm.rows import broadcast_if_few, matching, row_key, text_or_empty
 from starmart.llm.sieve import Sieve, broadcast_sieve
 from starmart.llm.tiling import greedy_tiles
 from starmart.llm.words import plain_words, window_hashes
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import Store, materialize, temporary_tables
 
 MIN_MATCH = 5
 MIN_COVERAGE = 0.5
@@ -45,11 +45,12 @@ def flag_contaminated(
     null or empty text is clean; clean rows have coverage 0 and neither item nor tiles. Rows are
     judged by their text, whether or not their ids are null or repeat. Equal items count once.
     """
-    found = _contained_items(docs, benchmark, min_match, min_coverage)
-    best = F.min(F.struct((-F.col("coverage")).alias("gap"), "item_id", "coverage", "tiles"))
-    verdicts = found.groupBy("row").agg(best.alias("best"), F.count("*").alias("n_items"))
     verdict = unused_name(docs, "verdict")
-    verdicts = materialize(verdicts.select(F.struct("*").alias(verdict)), "contamination")
+    best = F.min(F.struct((-F.col("coverage")).alias("gap"), "item_id", "coverage", "tiles"))
+    with temporary_tables(docs.sparkSession, "tiling") as store:
+        found = _contained_items(docs, benchmark, min_match, min_coverage, store)
+        verdicts = found.groupBy("row").agg(best.alias("best"), F.count("*").alias("n_items"))
+        verdicts = materialize(verdicts.select(F.struct("*").alias(verdict)), "contamination")
     added = {
         "contaminated": F.col(verdict).isNotNull(),
         "n_items": F.coalesce(f"{verdict}.n_items", F.lit(0)),
@@ -69,13 +70,14 @@ def drop_contaminated(
     min_coverage: float = MIN_COVERAGE,
 ) -> DataFrame:
     """The rows that :func:`flag_contaminated` finds clean, with their columns unchanged."""
-    found = _contained_items(docs, benchmark, min_match, min_coverage)
-    rows = materialize(found.select("row").distinct(), "contamination")
+    with temporary_tables(docs.sparkSession, "tiling") as store:
+        found = _contained_items(docs, benchmark, min_match, min_coverage, store)
+        rows = materialize(found.select("row").distinct(), "contamination")
     return matching(docs, row_key(), broadcast_if_few(rows), "anti")
 
 
 def _contained_items(
-    docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float
+    docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float, store: Store
 ) -> DataFrame:
     """``row, item_id, coverage, tiles`` for each item that a document contains."""
     if min_match < 1 or not 0 < min_coverage <= 1:
@@ -87,7 +89,7 @@ def _contained_items(
         partial(_words_and_seeds, width=min_match),
         "item_words array<bigint>, seeds array<bigint>",
     )
-    items = materialize(items.drop("text"), "benchmark")
+    items = store(items.drop("text"))
     item_seeds = items.selectExpr("item", "size(item_words) AS n", "explode(seeds) AS seed")
     sieve = broadcast_sieve(item_seeds.select("seed"))
 
@@ -100,7 +102,7 @@ def _contained_items(
         "row struct<id bigint, digest bigint>, words array<bigint>, places array<int>, "
         "seeds array<bigint>",
     )
-    excerpts = materialize(excerpts, "excerpts")
+    excerpts = store(excerpts.dropDuplicates(["row"]))
 
     # A shared seed covers min_match words at most, which rules out most pairs before tiling.
     candidates = (
@@ -110,11 +112,7 @@ def _contained_items(
         .count()
         .where(F.col("count") * min_match / F.col("n") >= min_coverage)
     )
-    pairs = (
-        candidates.join(excerpts.drop("seeds"), "row")
-        .dropDuplicates(["row", "item"])
-        .join(items.drop("seeds"), "item")
-    )
+    pairs = candidates.join(excerpts.drop("seeds"), "row").join(items.drop("seeds"), "item")
     tiled = with_computed(
         pairs,
         F.struct("item_words", "words", "places"),

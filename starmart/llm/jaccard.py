@@ -30,7 +30,7 @@ from starmart.llm.rows import broadcast_if_few, matching, text_or_empty
 from starmart.llm.shingles import fit_shingler
 from starmart.llm.sieve import broadcast_sieve
 from starmart.operators.graphs import connected_components
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import Store, materialize, temporary_tables
 
 WIDTH = 5
 THRESHOLD = 0.8
@@ -62,17 +62,16 @@ def jaccard_components(
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
     docs = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     shingler = docs.sparkSession.sparkContext.broadcast(fit_shingler(docs, width))
-    signatures = materialize(_signatures(docs, shingler, threshold, groups), "signatures")
-    searchable = signatures.where("doc_id IS NOT NULL AND n_shingles > 0")
-    classes = searchable.groupBy("digest", "check").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
-    )
-    classes = materialize(classes, "classes")
+    with temporary_tables(docs.sparkSession, "jaccard") as store:
+        signatures = store(_signatures(docs, shingler, threshold, groups))
+        searchable = signatures.where("doc_id IS NOT NULL AND n_shingles > 0")
+        copies = F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+        classes = store(searchable.groupBy("digest", "check").agg(*copies))
 
-    members = materialize(_cell_members(searchable, classes), "cells")
-    survivors = materialize(_filter(_tiles(members, block_size), threshold), "survivors")
-    links = materialize(_verify(survivors, docs, shingler, threshold), "links")
-    return _label(signatures, classes, links)
+        members = store(_cell_members(searchable, classes, store))
+        survivors = store(_filter(_tiles(members, block_size, store), threshold))
+        links = store(_verify(survivors, docs, shingler, threshold))
+        return materialize(_label(signatures, classes, links, store), "near-copies")
 
 
 def drop_near_duplicates(
@@ -135,7 +134,7 @@ def _fingerprints(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sets)), np.int64).reshape(-1, 2).T
 
 
-def _cell_members(signatures: DataFrame, classes: DataFrame) -> DataFrame:
+def _cell_members(signatures: DataFrame, classes: DataFrame, store: Store) -> DataFrame:
     """One row per distinct set that may be in a cell, with a list of those ``cells``.
 
     A token needs no cell if all who hold it have the same token just before it, for they have then
@@ -149,7 +148,7 @@ def _cell_members(signatures: DataFrame, classes: DataFrame) -> DataFrame:
         .agg((F.min("before") != F.max("before")).alias("is_meeting"))
         .where("is_meeting")
     )
-    sieve = broadcast_sieve(materialize(meetings.select("token"), "meetings"))
+    sieve = broadcast_sieve(store(meetings.select("token")))
 
     def list_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -181,7 +180,7 @@ def _cell_members(signatures: DataFrame, classes: DataFrame) -> DataFrame:
     return listed.dropDuplicates(key).join(classes.drop("check"), key)
 
 
-def _tiles(members: DataFrame, block_size: int) -> DataFrame:
+def _tiles(members: DataFrame, block_size: int, store: Store) -> DataFrame:
     """Each member once per tile: a pair of blocks of its cell, one of which it lies in."""
     entries = members.select("*", F.inline("cells")).drop("cells")
     before = F.coalesce(F.nullif(F.col("earlier")[0], F.lit(0)), "digest")
@@ -192,7 +191,7 @@ def _tiles(members: DataFrame, block_size: int) -> DataFrame:
         .agg(blocks.alias("blocks"), (F.min(before) != F.max(before)).alias("is_meeting"))
         .where("is_meeting")
     )
-    cells = broadcast_if_few(materialize(cells.drop("is_meeting"), "cells"))
+    cells = broadcast_if_few(store(cells.drop("is_meeting")))
     return (
         entries.join(cells, "token")
         .withColumn("block", F.pmod(F.hash("digest"), F.col("blocks")))
@@ -240,13 +239,13 @@ def _tile_order(last: str) -> list[str]:
     return ["tile.token", "tile.low", "tile.high", last]
 
 
-def _label(signatures: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:
+def _label(signatures: DataFrame, classes: DataFrame, links: DataFrame, store: Store) -> DataFrame:
     """Carry the links of distinct sets, and the components that they form, back to all rows."""
     counts = links.groupBy("doc_id", "digest").agg(F.sum("n_links").alias("n_links"))
     linked = classes.join(counts, ["doc_id", "digest"], "left").selectExpr(
         "digest", "check", "doc_id AS root", "copies - 1 + coalesce(n_links, 0) AS n_links"
     )
-    linked = broadcast_if_few(materialize(linked.where("n_links > 0"), "classes"))
+    linked = broadcast_if_few(store(linked.where("n_links > 0")))
     rows = signatures.join(linked, ["digest", "check"], "left")
     edges = links.select("doc_id", "root").union(rows.select("doc_id", "root"))
     components = connected_components(edges).withColumnRenamed("node", "doc_id")

@@ -39,7 +39,7 @@ class QualityModel:
         features, sizes, offsets = describe_lines(texts)
         good = crf.Posterior(features @ self.weights, offsets, self.switch_cost).marginals
         good_size, size = (ragged.reduce_rows(np.add, x, offsets) for x in (good * sizes, sizes))
-        return [np.minimum(good_size / np.maximum(size, 1), 1), ragged.to_lists(good, offsets)]
+        return [(good_size / np.maximum(size, 1)).round(crf.DIGITS), ragged.to_lists(good, offsets)]
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import heapq
 from collections import defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -27,39 +28,49 @@ def greedy_tiles(pattern: np.ndarray, text: np.ndarray, min_match: int) -> list[
     """
     tiles: list[Tile] = []
     free_pattern, free_text = np.ones(len(pattern), bool), np.ones(len(text), bool)
-
-    def run_length(p: int, t: int, most: int) -> int:
-        n = min(len(pattern) - p, len(text) - t, most)
-        same = pattern[p : p + n] == text[t : t + n]
-        same &= free_pattern[p : p + n] & free_text[t : t + n]
-        return n if same.all() else int(same.argmin())
-
-    longest = search = min(len(pattern), len(text))
-    while search >= min_match and free_pattern.any():
-        places = defaultdict(list)
-        for t, digest in _free_windows(text, free_text, search):
-            places[digest].append(t)
+    longest = search = unmarked = min(len(pattern), len(text))
+    while min(search, unmarked) >= min_match:
+        # A match enters with the greatest length that it could have, and is measured in its turn.
         matches = [
-            (-run_length(p, t, longest), p, t)
-            for p, digest in _free_windows(pattern, free_pattern, search)
-            for t in places.get(digest, ())
+            (-min(len(pattern) - p, len(text) - t, longest), p, t)
+            for p, t in _match_starts(pattern, free_pattern, text, free_text, search)
         ]
         heapq.heapify(matches)
-        while matches and -matches[0][0] >= search:
-            expected, p, t = heapq.heappop(matches)
-            if not (free_pattern[p] and free_text[t]):
+        while matches and unmarked >= search:
+            priority, p, t = heapq.heappop(matches)
+            here, there = slice(p, p - priority), slice(t, t - priority)
+            holds = (pattern[here] == text[there]) & free_pattern[here] & free_text[there]
+            if holds.all():
+                free_pattern[here] = free_text[there] = False
+                tiles.append(Tile(p, t, len(holds)))
+                unmarked -= len(holds)
                 continue
-            length = run_length(p, t, -expected)
-            if length < -expected:
-                heapq.heappush(matches, (-length, p, t))
-                continue
-            free_pattern[p : p + length] = free_text[t : t + length] = False
-            tiles.append(Tile(p, t, length))
+            runs = np.flatnonzero(np.diff(holds, prepend=False, append=False)).reshape(-1, 2)
+            for start, end in runs[runs[:, 1] - runs[:, 0] >= search].tolist():
+                heapq.heappush(matches, (start - end, p + start, t + start))
         longest, search = search - 1, min(search - 1, max(search // 2, min_match))
     return tiles
 
 
-def _free_windows(tokens: np.ndarray, free: np.ndarray, width: int) -> zip:
+def _match_starts(
+    pattern: np.ndarray, free_pattern: np.ndarray, text: np.ndarray, free_text: np.ndarray, n: int
+) -> Iterator[tuple[int, int]]:
+    """Where ``n`` unmarked tokens hash alike, unless that only continues a match further left.
+
+    Leaving those out keeps two runs of one repeated token from matching everywhere.
+    """
+    places = defaultdict(lambda: defaultdict(list))
+    for t, digest, before in _free_windows(text, free_text, n):
+        places[digest][before].append(t)
+    for p, digest, before in _free_windows(pattern, free_pattern, n):
+        for other, starts in places.get(digest, {}).items():
+            if before is None or before != other:
+                yield from ((p, t) for t in starts)
+
+
+def _free_windows(tokens: np.ndarray, free: np.ndarray, n: int) -> Iterator[tuple]:
+    """Each unmarked window's start and hash, and the unmarked token before it or None."""
     marked = np.concatenate([[0], np.cumsum(~free)])
-    starts = np.flatnonzero(marked[width:] == marked[:-width])
-    return zip(starts.tolist(), window_hashes(tokens, width)[starts].tolist())
+    starts = np.flatnonzero(marked[n:] == marked[:-n])
+    before = np.where((starts > 0) & free[starts - 1], tokens[starts - 1], None)
+    return zip(starts.tolist(), window_hashes(tokens, n)[starts].tolist(), before.tolist())

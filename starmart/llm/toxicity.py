@@ -51,7 +51,7 @@ class ToxicityModel:
         toxic = crf.Posterior(scores[codes], words.offsets, self.switch_cost).marginals
         # Squaring keeps the faint doubts about a long text's many tokens from adding up.
         clean = ragged.reduce_rows(np.add, np.log1p(-np.minimum(toxic**2, 1 - 1e-9)), words.offsets)
-        return [1 - np.exp(clean), _spans(words, toxic**2 >= THRESHOLD)]
+        return [(1 - np.exp(clean)).round(crf.DIGITS), _spans(words, toxic**2 >= THRESHOLD)]
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart.llm.rows import broadcast_if_few, unused_name
-from starmart.sources.scratch import Passes, materialize
+from starmart.sources.scratch import Passes, Store, temporary_tables
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -108,7 +108,36 @@ def host_scores(
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be at least 0 and below 1, and tolerance positive")
-    steps = _weighted_steps(links)
+    with temporary_tables(links.sparkSession, "host-links") as store:
+        return _propagate(_weighted_steps(links, store), seeds, damping, tolerance)
+
+
+def url_host(url: Column | str) -> Column:
+    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case."""
+    return F.translate(F.coalesce(F.regexp_extract(url, _URL, 1), F.lit("")), _UPPER, _LOWER)
+
+
+def url_path(url: Column | str) -> Column:
+    """What follows the host up to ``?`` or ``#``."""
+    return F.coalesce(F.regexp_extract(url, _URL, 2), F.lit(""))
+
+
+def _is_within(host: Column, domain: str) -> Column:
+    return (host == domain) | host.endswith(f".{domain}")
+
+
+def _weighted_steps(links: DataFrame, store: Store) -> DataFrame:
+    """``trusted, host, next, share``: trust steps along each link, and distrust against it.
+
+    Both sides of every join here are stored, which lets Spark split the rows of a hub over tasks.
+    """
+    both_ways = "stack(2, true, source, target, false, target, source) AS (trusted, host, next)"
+    steps = store(links.selectExpr(both_ways))
+    shares = steps.groupBy("host", "trusted").agg((1 / F.count("*")).alias("share"))
+    return store(steps.join(store(shares), ["host", "trusted"]))
+
+
+def _propagate(steps: DataFrame, seeds: DataFrame, damping: float, tolerance: float) -> DataFrame:
     state = (
         seeds.select("host", "trusted")
         .dropna()
@@ -139,29 +168,3 @@ def host_scores(
         F.sum(F.when(~F.col("trusted"), kept).otherwise(0.0)).alias("distrust"),
     )
     return passes.store(scores)
-
-
-def url_host(url: Column | str) -> Column:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case."""
-    return F.translate(F.coalesce(F.regexp_extract(url, _URL, 1), F.lit("")), _UPPER, _LOWER)
-
-
-def url_path(url: Column | str) -> Column:
-    """What follows the host up to ``?`` or ``#``."""
-    return F.coalesce(F.regexp_extract(url, _URL, 2), F.lit(""))
-
-
-def _is_within(host: Column, domain: str) -> Column:
-    return (host == domain) | host.endswith(f".{domain}")
-
-
-def _weighted_steps(links: DataFrame) -> DataFrame:
-    """``trusted, host, next, share``: trust steps along each link, and distrust against it.
-
-    Both sides of every join here are stored, which lets Spark split the rows of a hub over tasks.
-    """
-    both_ways = "stack(2, true, source, target, false, target, source) AS (trusted, host, next)"
-    steps = materialize(links.selectExpr(both_ways), "host-links")
-    shares = steps.groupBy("host", "trusted").agg((1 / F.count("*")).alias("share"))
-    shares = materialize(shares, "host-links")
-    return materialize(steps.join(shares, ["host", "trusted"]), "host-links")

@@ -59,11 +59,12 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A Karp-Rabin hash of each run of ``width`` neighbours, at the place where the run begins."""
-    count = max(len(hashes) - width + 1, 0)
-    windows = hashes[:count].copy()
-    for step in range(1, width):
-        windows *= _MULTIPLIER
-        windows += hashes[step : step + count]
+    windows, done = hashes, 1
+    for bit in f"{width:b}"[1:]:
+        windows = windows[:-done] * np.uint64(pow(int(_MULTIPLIER), done, 1 << 64)) + windows[done:]
+        done *= 2
+        if bit == "1":
+            windows, done = windows[:-1] * _MULTIPLIER + hashes[done:], done + 1
     return mix(windows)
 
 

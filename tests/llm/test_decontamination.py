@@ -40,6 +40,11 @@ def test_tiles_are_those_of_the_plain_greedy_method(pattern, text, min_match):
     assert tiles == brute_force(pattern, text, min_match)
 
 
+def test_long_runs_of_one_token_are_tiled_without_trying_every_pair():
+    pattern, text = np.repeat(np.uint64([2, 1]), [1, 50_000]), np.ones(100_000, np.uint64)
+    assert greedy_tiles(pattern, text, 5) == [(1, 0, 50_000)]
+
+
 def test_reordered_and_reformatted_items_are_found_among_odd_rows(spark):
     chance = random.Random(2)
     item, other, filler = prose(chance, 40), prose(chance, 20), prose(chance, 200_000)
