@@ -47,9 +47,9 @@ def top_k(
     bits saturates. Rows without an id or a vector take no part. A repeated candidate is found once
     per copy; equal queries count once, and different ones under one id share its ranking.
 
-    The vectors are dealt into shards of about ``shard_size`` and the queries into batches of about
-    ``batch_size``. A task meets one shard with one batch at a time, so nothing is broadcast, and at
-    most ``k`` rows per query and shard go on to the final ranking.
+    Ranges of ids are dealt into shards of about ``shard_size`` vectors, and into batches of about
+    ``batch_size`` queries. A task meets one shard with one batch at a time, so nothing is
+    broadcast, and at most ``k`` rows per query and shard go on to the final ranking.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -61,7 +61,7 @@ def top_k(
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
     def one_of(count: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(count))
+        return F.pmod(F.xxhash64(F.expr(f"vec_id DIV {block_size}")), F.lit(count))
 
     grid = vectors.withColumns(
         {"is_query": F.lit(False), "shard": one_of(shards), "batch": every(batches)}

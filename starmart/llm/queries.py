@@ -115,3 +115,20 @@ def site_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        seekable_token_files,
+        bpe_round_trip,
+        block_max_top_k,
+        benchmark_tiling,
+        word_piece_counts,
+        link_graph_url_filter,
+        line_quality,
+        toxic_spans,
+        ngram_jaccard_join,
+        site_line_dedup,
+    )
+}
