@@ -5,11 +5,12 @@ import re
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -52,7 +53,11 @@ def share_package(spark: SparkSession) -> None:
 def session_with(spark: SparkSession, conf: Mapping[str, str | int]) -> SparkSession:
     """A sibling of the session that has these settings on top of its own."""
     sibling = spark.newSession()
-    for key, value in [*(spark.conf.getAll.items() - sibling.conf.getAll.items()), *conf.items()]:
+    for key, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
+        # Settings of the application as a whole cannot be given to a session.
+        with suppress(AnalysisException):
+            sibling.conf.set(key, value)
+    for key, value in conf.items():
         sibling.conf.set(key, value)
     return sibling
 

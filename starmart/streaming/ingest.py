@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.operators.frames import literal_rows
-from starmart.plans.load import HIDDEN_FILE, LANDED_EXPORT, RAW_TABLE, REJECTED_RECORDS, land
+from starmart.plans.load import (
+    HIDDEN_FILE,
+    LANDED_EXPORT,
+    RAW_TABLE,
+    REJECTED_RECORDS,
+    land,
+    reject_unread_files,
+)
 from starmart.session import concurrently
 from starmart.sources.archive import delivery_file_id, delivery_time
 from starmart.sources.files import is_hidden, list_files, literal_path, plain_path
@@ -58,6 +65,7 @@ def ingest_exports(
         sizes |= zip(listed["file"].to_pylist(), listed["length"].to_pylist())
         with temporary_folder(spark, "landing") as folder:
             folders = land(spark, sizes, folder)
+            reject_unread_files(spark, sizes, folders)
             good, rejected = (
                 read_folder(spark, table, folders[table])
                 for table in (LANDED_EXPORT, REJECTED_RECORDS)

@@ -91,7 +91,13 @@ _JURISDICTIONS = [
     ("xz", "Lower", "South", "state", 2**31 - 1),
     ("UM", "Islands", None, "territory", None),
 ]
-_NARRATIVES = ["", "The late fee, again", 'Said "no"\r\n\r\nthen\nleft \\', "número 5 ☃", '"']
+_NARRATIVES = [
+    "",
+    "The late fee, again: a late fee on my late fee",
+    'Said "no"\r\n\r\nthen\nleft \\',
+    "número 5 ☃",
+    '"',
+]
 
 
 def write_odd_tables(folder: Path, seed: int = 1) -> str:

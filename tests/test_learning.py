@@ -228,7 +228,7 @@ def test_themes_leave_out_boilerplate_and_what_the_issues_capture(spark):
         *told(8, 2024, "lost letter"),
         *told(2, 2022, "frozen app"),
         *told(20, 2024, "frozen app"),
-        *told(12, 2024, "of " * 20_000 + "crypto kiosk"),
+        *told(12, 2024, "of " * 20_000 + "{0} crypto kiosk"),
         *told(40, 2022, "late fee"),
         *told(40, 2022, "rude clerk", issue="A late fee"),
         *told(6, 2022, "statute; {0} hereby demand validation {0}"),
