@@ -7,15 +7,16 @@ stops can therefore be resumed, even on another day, without redoing or trusting
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
+from itertools import chain
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starmart.models.staging import STAGING_VIEW, staging_sql
 from starmart.models.star import Star
 from starmart.operators.checks import Check
-from starmart.operators.frames import literal_rows
+from starmart.operators.frames import literal_rows, union_all
 from starmart.plans.load import RAW_TABLE, load_export
 from starmart.plans.stored_star import DIMENSIONS, MARTS, STORED_TABLES, StoredStar, relation_sizes
 from starmart.quality.suite import ALL_CHECKS
@@ -94,22 +95,36 @@ def resume_build(
     if record.is_gated:
         raise RuntimeError("resuming would bypass the last build's gate; run a new build instead")
     star = StoredStar(inputs.raw_complaints, warehouse, record.settings)
-    layers = (*_LAYERS, (tables.QUALITY_REPORT,)) if checks else _LAYERS
-    unfinished = [[t for t in layer if record.finished_in(t) is None] for layer in layers]
+    unfinished = [[t for t in layer if record.finished_in(t) is None] for layer in _LAYERS]
+    if record.finished_in(tables.QUALITY_REPORT) is not None:
+        checks = ()
 
-    def write(table: Table, run: int) -> None:
+    def write(table: Table) -> None:
         if table in tables.LOOKUPS:
             store_lookup(inputs, warehouse, table)
-        elif table == tables.QUALITY_REPORT:
-            warehouse.replace(table, star.check(checks))
         else:
             star.rebuild(table)
         record.finish(table, run)
 
-    if any(unfinished):
+    def check(layers_done: int) -> list[Row]:
+        due = [check for check in checks if _layers_needed(check) == layers_done]
+        return star.check(due).collect() if due else []
+
+    def write_and_check(layer: int) -> list[Row]:
+        """What a layer has written is checked while the later ones are being written."""
+        if layer == len(unfinished):
+            return []
+        concurrently(warehouse.spark, (partial(write, table) for table in unfinished[layer]))
+        steps = partial(check, layer + 1), partial(write_and_check, layer + 1)
+        return list(chain(*concurrently(warehouse.spark, steps)))
+
+    if any(unfinished) or checks:
         run = record.begin_run()
-        for layer in unfinished:
-            concurrently(warehouse.spark, (partial(write, table, run) for table in layer))
+        results = write_and_check(0)
+        if checks:
+            report = literal_rows(warehouse.spark, results, tables.QUALITY_REPORT.schema)
+            warehouse.replace(tables.QUALITY_REPORT, report.coalesce(1))
+            record.finish(tables.QUALITY_REPORT, run)
     expose_staging(Star(inputs, record.settings), warehouse, staging_view)
     return star
 
@@ -166,7 +181,10 @@ def build_summary(star: StoredStar) -> DataFrame:
         .groupBy("relation")
         .agg(F.expr("count_if(status = 'fail') AS failed_checks"))
     )
-    sizes = relation_sizes(star.relation, ["stage_complaints", *STORED_TABLES])
+    staged = star.counted_models().name_counts.selectExpr(
+        f"'{STAGING_VIEW}' AS relation", "coalesce(sum(staged_rows), 0) AS row_count"
+    )
+    sizes = union_all([relation_sizes(star.relation, STORED_TABLES), staged])
     return sizes.join(failed, "relation", "left").fillna(0, subset=["failed_checks"])
 
 
@@ -176,3 +194,9 @@ def run_summary(star: StoredStar) -> DataFrame:
     runs = [(mart.name, record.finished_in(mart)) for mart in MARTS]
     finished = literal_rows(star.warehouse.spark, runs, "relation string, built_in_run int")
     return finished.join(relation_sizes(star.relation, dict(runs)), "relation")
+
+
+def _layers_needed(check: Check) -> int:
+    """How many layers must be written before a check can run. Unstored relations need lookups."""
+    written_by = {table.name: done for done, layer in enumerate(_LAYERS, 1) for table in layer}
+    return max(written_by.get(name, 1) for name in (check.relation, check.parent))
