@@ -5,6 +5,9 @@ the sum of their coordinate minima, so the upper corners of two boxes bound the
 pairs below them. See Zhang et al., "A Transformation-Based Framework for KNN Set Similarity
 Search" (2020).
 
+The counts of large sets all look alike, so a set gets more groups the larger it is. The trees index
+the counts folded onto the fewest groups, and a pair of points meets in the most that both have.
+
 Many trees are built and walked at once, level by level, since most are tiny.
 """
 
@@ -18,9 +21,48 @@ from starmart.llm import ragged
 
 FANOUT = 8
 
+_FEWEST_GROUPS, _TOKENS_PER_GROUP = 64, 8
 _PAIRS_PER_STEP = 1 << 15
 
 
+class CountVectors(NamedTuple):
+    """One byte per group for some sets. A set's number of groups is a power of two."""
+
+    counts: np.ndarray
+    offsets: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, tokens: np.ndarray, offsets: np.ndarray) -> "CountVectors":
+        """Count the hashed tokens of the sets between ``offsets``."""
+        sizes, owners = np.diff(offsets), ragged.row_numbers(offsets)
+        wanted = np.maximum(sizes / _TOKENS_PER_GROUP, _FEWEST_GROUPS)
+        groups = 1 << np.ceil(np.log2(wanted)).astype(np.int64)
+        starts = ragged.offsets_of(groups)
+        counts = np.bincount(starts[owners] + (tokens & groups[owners] - 1), minlength=starts[-1])
+        return cls(np.minimum(counts, 255).astype(np.uint8), starts, sizes)
+
+    def folded(self, sets: np.ndarray, groups: int = _FEWEST_GROUPS) -> np.ndarray:
+        """Some sets' counts in so many groups, and in a last one what didn't fit into bytes."""
+        lengths = np.diff(self.offsets)[sets]
+        rows = self.counts[ragged.ranges(self.offsets[sets], lengths)].reshape(-1, groups)
+        counts = np.add.reduceat(rows, ragged.offsets_of(lengths // groups)[:-1], dtype=np.int64)
+        counts = np.column_stack([counts, self.sizes[sets] - counts.sum(axis=1)])
+        return counts.astype(np.min_scalar_type(counts.max()))
+
+    def may_be_similar(self, a: np.ndarray, b: np.ndarray, threshold: Fraction) -> np.ndarray:
+        """Whether pairs that passed in the fewest groups also pass in the most that they share."""
+        passes = np.ones(len(a), bool)
+        shared = np.minimum(np.diff(self.offsets)[a], np.diff(self.offsets)[b])
+        for groups in np.unique(shared[shared > _FEWEST_GROUPS]):
+            pairs = np.stack([a, b])[:, shared == groups]
+            sets, (left, right) = np.unique(pairs, return_inverse=True)
+            counts = self.folded(sets, groups)
+            overlap = np.minimum(counts[left], counts[right]).sum(axis=1, dtype=np.int64)
+            passes[shared == groups] = is_similar(overlap, self.sizes[pairs].sum(axis=0), threshold)
+        return passes
+
+
 class Level(NamedTuple):
     """The boxes of one level. A point is a box around one set.
 

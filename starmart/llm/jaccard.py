@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import jaccard_tiles, ragged
 from starmart.llm.batches import Columns, map_batches
+from starmart.llm.count_tree import CountVectors
 from starmart.llm.rows import broadcast_if_few, matching, text_or_empty
 from starmart.llm.shingles import fit_shingler
 from starmart.llm.sieve import broadcast_sieve
@@ -40,11 +41,7 @@ _SHINGLES_PER_MEMBER = 512
 
 
 def jaccard_components(
-    docs: DataFrame,
-    width: int = WIDTH,
-    threshold: float = THRESHOLD,
-    groups: int = 96,
-    block_size: int = 768,
+    docs: DataFrame, width: int = WIDTH, threshold: float = THRESHOLD, block_size: int = 768
 ) -> DataFrame:
     """``doc_id, n_shingles, component_id, n_links`` for every row of ``docs``.
 
@@ -55,7 +52,7 @@ def jaccard_components(
 
     A null, empty or blank text has an empty set and links with nothing. A row without an id takes
     no part, and has no component. Repeated rows are copies of each other, and rows that share an
-    id share a component. ``groups`` and ``block_size`` affect only speed and memory.
+    id share a component. ``block_size`` affects only speed and memory.
     """
     threshold = Fraction(threshold).limit_denominator(10_000)
     if width < 1 or not 0 < threshold <= 1:
@@ -63,7 +60,7 @@ def jaccard_components(
     docs = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     shingler = docs.sparkSession.sparkContext.broadcast(fit_shingler(docs, width))
     with temporary_tables(docs.sparkSession, "jaccard") as store:
-        signatures = store(_signatures(docs, shingler, threshold, groups))
+        signatures = store(_signatures(docs, shingler, threshold))
         searchable = signatures.where("doc_id IS NOT NULL AND n_shingles > 0")
         copies = F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
         classes = store(searchable.groupBy("digest", "check").agg(*copies))
@@ -99,17 +96,14 @@ def drop_near_duplicates(
     return single.union(repeats.dropDuplicates(["doc_id", "text"]))
 
 
-def _signatures(
-    docs: DataFrame, shingler: Broadcast, threshold: Fraction, groups: int
-) -> DataFrame:
+def _signatures(docs: DataFrame, shingler: Broadcast, threshold: Fraction) -> DataFrame:
     """Each row's size, counts and prefix. ``digest`` and ``check`` are its 128-bit fingerprint."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             tokens, offsets = shingler.value(batch["text"])
             sizes = np.diff(offsets)
-            cells = ragged.row_numbers(offsets) * groups + ((tokens & 0xFFFF) * groups >> 16)
-            counts = np.bincount(cells, minlength=len(batch) * groups)
+            vectors = CountVectors.of(tokens, offsets)
             least_overlap = -(-sizes * threshold.numerator // threshold.denominator)
             prefixes = np.minimum(sizes - least_overlap + 1, sizes)
             prefix_tokens = tokens[ragged.ranges(offsets[:-1], prefixes)]
@@ -117,7 +111,7 @@ def _signatures(
                 batch["doc_id"],
                 sizes,
                 *_fingerprints(tokens, offsets),
-                ragged.to_lists(counts, np.arange(len(batch) + 1) * groups),
+                ragged.to_binaries(vectors.counts, vectors.offsets),
                 ragged.to_lists(prefix_tokens, ragged.offsets_of(prefixes)),
             ]
 
@@ -125,7 +119,7 @@ def _signatures(
         docs,
         sign,
         "doc_id bigint, n_shingles bigint, digest bigint, check bigint, "
-        "counts array<int>, prefix array<bigint>",
+        "counts binary, prefix array<bigint>",
     )
 
 
@@ -173,7 +167,7 @@ def _cell_members(signatures: DataFrame, classes: DataFrame, store: Store) -> Da
     listed = map_batches(
         signatures.select("doc_id", "digest", "n_shingles", "counts", "prefix"),
         list_cells,
-        "doc_id bigint, digest bigint, n_shingles bigint, counts array<int>, "
+        "doc_id bigint, digest bigint, n_shingles bigint, counts binary, "
         "cells array<struct<token bigint, reach bigint, earlier array<bigint>>>",
     )
     key = ["doc_id", "digest"]
@@ -181,17 +175,27 @@ def _cell_members(signatures: DataFrame, classes: DataFrame, store: Store) -> Da
 
 
 def _tiles(members: DataFrame, block_size: int, store: Store) -> DataFrame:
-    """Each member once per tile: a pair of blocks of its cell, one of which it lies in."""
+    """Each member once per tile: a pair of blocks of its cell, one of which it lies in.
+
+    A shared passage gives many cells with the same members, of which only the first is needed.
+    """
     entries = members.select("*", F.inline("cells")).drop("cells")
     before = F.coalesce(F.nullif(F.col("earlier")[0], F.lit(0)), "digest")
     load = F.sum(F.greatest("n_shingles", F.lit(_SHINGLES_PER_MEMBER))) / _SHINGLES_PER_MEMBER
     blocks = F.least(F.ceil(load / block_size), F.count("*")).cast("int")
+    membership = F.struct(F.bit_xor("digest"), F.bit_xor(F.xxhash64("doc_id", "digest")))
     cells = (
         entries.groupBy("token")
-        .agg(blocks.alias("blocks"), (F.min(before) != F.max(before)).alias("is_meeting"))
+        .agg(
+            blocks.alias("blocks"),
+            membership.alias("membership"),
+            (F.min(before) != F.max(before)).alias("is_meeting"),
+        )
         .where("is_meeting")
+        .groupBy("membership", "blocks")
+        .agg(F.min("token").alias("token"))
     )
-    cells = broadcast_if_few(store(cells.drop("is_meeting")))
+    cells = broadcast_if_few(store(cells.drop("membership")))
     return (
         entries.join(cells, "token")
         .withColumn("block", F.pmod(F.hash("digest"), F.col("blocks")))

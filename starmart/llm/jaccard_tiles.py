@@ -12,7 +12,7 @@ import pyarrow as pa
 
 from starmart.llm import ragged
 from starmart.llm.batches import Columns, whole_groups
-from starmart.llm.count_tree import Forest, Level, is_similar
+from starmart.llm.count_tree import CountVectors, Forest, Level, is_similar
 
 TILE = "struct<token bigint, low int, high int>"
 SURVIVORS = f"tile {TILE}, doc_id bigint, digest bigint, copies bigint, slot int, partners binary"
@@ -28,19 +28,18 @@ def filter_tiles(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iter
         tile_keys = [key.to_numpy() for key in batch["tile"].flatten()]
         tiles = ragged.run_offsets(*tile_keys)
         blocks = ragged.run_offsets(*tile_keys, batch["block"].to_numpy())
-        corners = _matrix(batch["counts"])
-        points = Level(
-            corners.astype(np.min_scalar_type(corners.max())),
-            batch["n_shingles"].to_numpy(),
-            batch["reach"].to_numpy(),
-            _matrix(batch["earlier"]),
-        )
+        sizes, reach = batch["n_shingles"].to_numpy(), batch["reach"].to_numpy()
+        vectors = CountVectors(*ragged.from_binaries(batch["counts"]), sizes)
+        earlier = batch["earlier"].flatten().to_numpy().reshape(len(batch), -1)
+        points = Level(vectors.folded(np.arange(len(batch))), sizes, reach, earlier)
         trees = np.searchsorted(blocks, tiles)
 
         slots = ragged.ranges(0, np.diff(tiles))
         rows = ragged.offsets_of(np.repeat((np.diff(tiles) + 7) // 8, np.diff(tiles)))
         partners, survives = np.zeros(8 * rows[-1], bool), np.zeros(len(batch), bool)
         for a, b in Forest(points, blocks).join(trees[:-1], trees[1:] - 1, threshold):
+            passes = vectors.may_be_similar(a, b, threshold)
+            a, b = a[passes], b[passes]
             partners[8 * rows[a] + slots[b]] = survives[a] = survives[b] = True
         survivors = batch.select(["tile", "doc_id", "digest", "copies"]).filter(survives)
         bitmaps = ragged.to_binaries(np.packbits(partners), rows)
@@ -84,10 +83,6 @@ def verify_tiles(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iter
         yield [ids[linked], batch["digest"].filter(linked), roots[linked], n_links[linked]]
 
 
-def _matrix(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
-
-
 def _overlaps(
     tokens: np.ndarray, owners: np.ndarray, n_sets: int, a: np.ndarray, b: np.ndarray
 ) -> np.ndarray:

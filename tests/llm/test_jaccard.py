@@ -7,7 +7,7 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 
-from starmart.llm.count_tree import Forest, Level, is_similar
+from starmart.llm.count_tree import CountVectors, Forest, Level, is_similar
 from starmart.llm.jaccard import drop_near_duplicates, jaccard_components
 from tests.comparison import rows
 from tests.llm.corpus import (
@@ -79,6 +79,16 @@ def test_the_trees_keep_exactly_the_pairs_that_the_count_bound_allows():
     ]
 
 
+def test_finer_groups_tell_large_sets_apart_and_overflowing_counts_lose_nothing():
+    random_tokens = np.random.default_rng(1).integers(1 << 60, size=60_000)
+    in_one_group = np.arange(5_000) << 20
+    sets = [random_tokens[:24_000], random_tokens[1_000:26_000], random_tokens[-24_000:]]
+    sets += [in_one_group, in_one_group[1:]]
+    vectors = CountVectors.of(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
+    passes = vectors.may_be_similar(np.array([0, 0, 3]), np.array([1, 2, 4]), Fraction(4, 5))
+    assert passes.tolist() == [True, False, True]
+
+
 def test_one_document_of_each_group_stays(spark):
     first, second = (" ".join(prose(random.Random(seed), 60)) for seed in (1, 2))
     kept = [(None, first), (1, first), (4, None), (5, ""), (6, ""), (7, "other"), (7, second)]
