@@ -76,6 +76,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 def fit_toxicity(sample: Sample, penalty: float = 0.1) -> ToxicityModel:
     """Fit the model to documents labelled toxic (1) or not. Without toxic ones, all is clean."""
     tokens = tokenize(sample.texts)
+    pa.default_memory_pool().release_unused()
     toxic, suspect = label_tokens(tokens, sample.labels)
     return fit_tagger(tokens, toxic, suspect, penalty)
 
@@ -92,19 +93,21 @@ def label_tokens(tokens: Tokens, toxic_texts: np.ndarray) -> tuple[np.ndarray, n
     text, code = np.divmod(_distinct(texts * len(features) + codes), max(len(features), 1))
     is_toxic = toxic_texts[text]
 
-    names, ids = np.unique(features, return_inverse=True)
-    in_toxic, in_clean = (
-        np.bincount(ids.ravel(), np.repeat(np.bincount(code[side], None, len(ids)), ids.shape[1]))
-        for side in (is_toxic, ~is_toxic)
-    )
-    leans = _leans_toxic(in_toxic, in_clean, (is_toxic.sum() + 1) / (len(text) + 2)) & (names != 0)
-    rows, slots = np.nonzero(leans[ids][code])
-    used, feature = np.unique(ids[code[rows], slots], return_inverse=True)
+    base_rate = (is_toxic.sum() + 1) / (len(text) + 2)
+    uses = [np.bincount(code[side], minlength=len(features)) for side in (is_toxic, ~is_toxic)]
+    leaning = []
+    for column in features.T:
+        names, ids = np.unique(column, return_inverse=True)
+        in_toxic, in_clean = (np.bincount(ids, counts) for counts in uses)
+        leaning.append(names[_leans_toxic(in_toxic, in_clean, base_rate) & (names != 0)])
+    rows, columns = _matches(features, _distinct(np.concatenate(leaning)))
 
-    chances = np.zeros(len(names))
-    chances[used] = _noisy_or(text[rows], feature, toxic_texts)
-    blame = (1 - np.prod(1 - chances[ids], axis=1))[codes]
-    return (blame > _GUILTY) & toxic_texts[texts], blame > _SUSPECT
+    firsts = np.searchsorted(rows, np.arange(len(features) + 1))
+    counts = np.diff(firsts)[code]
+    held = columns[ragged.ranges(firsts[code], counts)]
+    chances = _noisy_or(text.repeat(counts), held, toxic_texts)
+    blame = 1 - np.exp(np.bincount(rows, np.log1p(-chances)[columns], len(features)))
+    return (blame > _GUILTY)[codes] & toxic_texts[texts], (blame > _SUSPECT)[codes]
 
 
 def fit_tagger(
@@ -149,12 +152,13 @@ def tokenize(texts: pa.Array) -> Tokens:
     firsts = np.searchsorted(characters, bounds)
     lengths = np.diff(firsts)
 
-    features = [slice_hashes(data, bounds[:-1], bounds[1:])]
-    for length in _PREFIX_LENGTHS:
+    features = np.empty((len(lengths), 1 + 2 * len(_PREFIX_LENGTHS)), np.uint64)
+    features[:, 0] = slice_hashes(data, bounds[:-1], bounds[1:])
+    for length, prefixes, stems in zip(_PREFIX_LENGTHS, features.T[1::2], features.T[2::2]):
         ends = characters[firsts[:-1] + np.minimum(lengths, length)]
-        prefixes = mix(slice_hashes(data, bounds[:-1], ends)) * (lengths >= length)
-        features += [prefixes, mix(prefixes) * (lengths <= length + _LONGEST_ENDING)]
-    return Tokens(words, encoded.indices.to_numpy(), np.column_stack(features))
+        prefixes[:] = mix(slice_hashes(data, bounds[:-1], ends)) * (lengths >= length)
+        stems[:] = mix(prefixes) * (lengths <= length + _LONGEST_ENDING)
+    return Tokens(words, encoded.indices.to_numpy(), features)
 
 
 def _leans_toxic(in_toxic: np.ndarray, in_clean: np.ndarray, base_rate: float) -> np.ndarray:
@@ -184,9 +188,9 @@ def _noisy_or(text: np.ndarray, feature: np.ndarray, toxic_texts: np.ndarray) ->
 
 def _matches(features: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each entry of ``features`` among the sorted ``known``: its row, and which one it is."""
-    maybe = np.zeros(1 << 20, bool)
-    maybe[known >> np.uint64(44)] = True
-    places = np.flatnonzero(maybe[(features >> np.uint64(44)).view(np.int64)])
+    maybe = np.zeros(1 << 16, bool)
+    maybe[known.astype(np.uint16)] = True
+    places = np.flatnonzero(maybe[features.astype(np.uint16)])
     values = features.ravel()[places]
     columns = np.minimum(np.searchsorted(known, values), len(known) - 1)
     is_known = known[columns] == values
