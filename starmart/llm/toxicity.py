@@ -95,6 +95,8 @@ def label_tokens(tokens: Tokens, toxic_texts: np.ndarray) -> tuple[np.ndarray, n
 
     base_rate = (is_toxic.sum() + 1) / (len(text) + 2)
     uses = [np.bincount(code[side], minlength=len(features)) for side in (is_toxic, ~is_toxic)]
+    # Copies of one toxic text are a single piece of evidence against its rare words.
+    uses[0] = np.minimum(uses[0], _contexts(codes[toxic_texts[texts]], len(features)))
     leaning = []
     for column in features.T:
         names, ids = np.unique(column, return_inverse=True)
@@ -161,6 +163,13 @@ def tokenize(texts: pa.Array) -> Tokens:
     return Tokens(words, encoded.indices.to_numpy(), features)
 
 
+def _contexts(codes: np.ndarray, n_words: int) -> np.ndarray:
+    """How many different pairs of neighbours each word has."""
+    codes = codes.astype(np.int64)
+    neighbours = (np.roll(codes, 1) * 1_000_003 + np.roll(codes, -1)) & 0xFFFFFFFF
+    return np.bincount(_distinct(codes << 32 | neighbours) >> 32, minlength=n_words)
+
+
 def _leans_toxic(in_toxic: np.ndarray, in_clean: np.ndarray, base_rate: float) -> np.ndarray:
     """Whether toxic texts have twice the odds of a feature, by more than chance would give."""
     rate = (in_toxic + 1e-9) / (in_toxic + in_clean + 2e-9)
