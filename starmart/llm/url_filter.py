@@ -6,6 +6,7 @@ linked from one (Krishnan and Raj, 2006). Everything here is built from DataFram
 """
 
 from collections.abc import Sequence
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -103,8 +104,10 @@ def host_scores(
     """``host, trust, distrust`` for every host that the ``host, trusted`` seeds reach.
 
     Both are personalised PageRank with one unit of mass per seed, so a score doesn't shrink as the
-    graph grows. A host keeps ``1 - damping`` of the mass that reaches it and passes the rest on,
-    until no host is left holding more than ``tolerance``. A seed listed both ways is blocked.
+    graph grows. A host keeps ``1 - damping`` of the mass that reaches it and passes the rest on.
+    Each seed's mass is followed until at most ``tolerance`` of it is left, however thinly it is
+    spread. That takes at most ``log(tolerance) / log(damping)`` steps on a graph of any size.
+    A seed listed both ways is blocked.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be at least 0 and below 1, and tolerance positive")
@@ -146,10 +149,11 @@ def _propagate(steps: DataFrame, seeds: DataFrame, damping: float, tolerance: fl
         .withColumns({"arrived": F.lit(1.0), "total": F.lit(1.0)})
     )
     passes = Passes("host-scores")
-    while True:
+    for step in count():
         in_flight = Observation()
-        state = passes.store(state.observe(in_flight, F.max("arrived").alias("most")))
-        if (in_flight.get["most"] or 0) * damping <= tolerance:
+        state = passes.store(state.observe(in_flight, F.sum("arrived").alias("mass")))
+        most_of_one_seed = min(in_flight.get["mass"] or 0, damping**step)
+        if most_of_one_seed * damping <= tolerance:
             break
         sent = steps.join(state.where("arrived > 0"), ["host", "trusted"]).select(
             F.col("next").alias("host"),

@@ -12,6 +12,7 @@ from tests.comparison import rows
 from tests.llm.corpus import with_clashing_columns
 
 PAGES, SEEDS = "url string, html string", "host string, trusted boolean"
+LINKS = "source string, target string"
 
 
 def page(host: str, *targets: str) -> tuple[str, str]:
@@ -55,7 +56,7 @@ def test_scores_are_personalised_pagerank_in_both_directions(spark):
     linked = np.random.default_rng(4).random((12, 12)) < 0.2
     links = [(f"{a:02}", f"{b:02}") for a, b in zip(*np.nonzero(linked))]
     seeds = [("00", True), ("01", True), ("02", True), ("02", False), ("03", None), (None, True)]
-    edges = literal_rows(spark, links, "source string, target string")
+    edges = literal_rows(spark, links, LINKS)
     inputs = edges, literal_rows(spark, seeds, SEEDS)
     scores = np.zeros((2, 12))
     for host, *found in rows(host_scores(*inputs, damping=0.3, tolerance=1e-4)):
@@ -82,6 +83,27 @@ def test_linking_to_spam_blocks_a_host_unless_it_is_trusted_more(spark, capsys):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", capsys.readouterr().out)
 
 
+def test_distrust_spread_thinly_over_a_link_farm_adds_up_at_its_owner(spark):
+    farm = [f"farm-{n}" for n in range(2000)]
+    graph = [page("owner", *farm), *(page(host, "spam") for host in farm)]
+    seeds = literal_rows(spark, [("spam", False)], SEEDS)
+    judged = judge_urls(literal_rows(spark, graph, PAGES), [], seeds)
+    blocked = rows(judged.where("verdict = 'block'"), "host", "distrust")
+    assert blocked == [("owner", pytest.approx(0.15 * 0.85**2))]
+
+
+def test_a_seed_is_followed_equally_far_however_many_others_there_are(spark):
+    def trust_around_the_ring(n_fans: int) -> list[tuple]:
+        fans = [f"fan-{n}" for n in range(n_fans)]
+        links = [("a", "b"), ("b", "a"), ("hub", "twin"), ("twin", "hub")]
+        links = literal_rows(spark, links + [(fan, "hub") for fan in fans], LINKS)
+        seeds = literal_rows(spark, [(host, True) for host in ["a", *fans]], SEEDS)
+        scores = host_scores(links, seeds, damping=0.5, tolerance=0.2)
+        return rows(scores.where("host IN ('a', 'b')"), "host", "trust")
+
+    assert trust_around_the_ring(0) == trust_around_the_ring(100) == [("a", 0.625), ("b", 0.25)]
+
+
 def test_the_job_judges_every_page(spark, sample_dir):
     judged = rows(queries.link_graph_url_filter(spark, sample_dir))
     urls = rows(queries.read_table(spark, sample_dir, "pages"), "page_id", "url")
