@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.rows import row_key, unused_name
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import Store, materialize, temporary_tables
 
 MAX_RATIO = 0.01
 MIN_PAGES = 3
@@ -36,8 +36,9 @@ def remove_boilerplate(
     """
     site, lines = F.xxhash64(host), F.split("text", "\n")
     keys = F.transform(lines, lambda line: _line_key(site, line))
-    frequent = _frequent_lines(docs, site, keys, max_ratio, min_pages)
-    boilerplate = materialize(frequent, "boilerplate")
+    with temporary_tables(docs.sparkSession, "line-counts") as store:
+        frequent = _frequent_lines(docs, site, keys, max_ratio, min_pages, store)
+        boilerplate = materialize(frequent, "boilerplate")
 
     work = unused_name(docs, "work")
     if len(listed := [row["key"] for row in boilerplate.take(inline_lines + 1)]) <= inline_lines:
@@ -87,7 +88,7 @@ def _line_key(site: Column, line: Column) -> Column:
 
 
 def _frequent_lines(
-    docs: DataFrame, site: Column, keys: Column, max_ratio: float, min_pages: int
+    docs: DataFrame, site: Column, keys: Column, max_ratio: float, min_pages: int, store: Store
 ) -> DataFrame:
     """``site, key`` of the boilerplate.
 
@@ -97,7 +98,7 @@ def _frequent_lines(
     with_total = F.array_distinct(F.array_append(keys, F.lit(None).cast("long")))
     counts = docs.select(site.alias("site"), F.explode_outer(with_total).alias("key"))
     counts = counts.groupBy("site", "key").agg(F.count("*").alias("pages"))
-    counts = materialize(counts.where(F.col("pages") >= min_pages), "line-counts")
+    counts = store(counts.where(F.col("pages") >= min_pages))
     totals = counts.where("key IS NULL").selectExpr("site", "pages AS total")
     shares = counts.where(F.col("key") != _line_key(F.col("site"), F.lit(""))).join(totals, "site")
     return shares.where(F.col("pages") / F.col("total") > max_ratio).select("site", "key")

@@ -35,13 +35,14 @@ from starmart.sources.scratch import Store, materialize, temporary_tables
 
 WIDTH = 5
 THRESHOLD = 0.8
+BLOCK_SIZE = 768
 
 _EARLIER_TOKENS = 4
 _SHINGLES_PER_MEMBER = 512
 
 
 def jaccard_components(
-    docs: DataFrame, width: int = WIDTH, threshold: float = THRESHOLD, block_size: int = 768
+    docs: DataFrame, width: int = WIDTH, threshold: float = THRESHOLD, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """``doc_id, n_shingles, component_id, n_links`` for every row of ``docs``.
 
@@ -54,21 +55,8 @@ def jaccard_components(
     no part, and has no component. Repeated rows are copies of each other, and rows that share an
     id share a component. ``block_size`` affects only speed and memory.
     """
-    threshold = Fraction(threshold).limit_denominator(10_000)
-    if width < 1 or not 0 < threshold <= 1:
-        raise ValueError("width must be positive, and threshold above 0 and at most 1")
-    docs = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    shingler = docs.sparkSession.sparkContext.broadcast(fit_shingler(docs, width))
     with temporary_tables(docs.sparkSession, "jaccard") as store:
-        signatures = store(_signatures(docs, shingler, threshold))
-        searchable = signatures.where("doc_id IS NOT NULL AND n_shingles > 0")
-        copies = F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
-        classes = store(searchable.groupBy("digest", "check").agg(*copies))
-
-        members = store(_cell_members(searchable, classes, store))
-        survivors = store(_filter(_tiles(members, block_size, store), threshold))
-        links = store(_verify(survivors, docs, shingler, threshold))
-        return materialize(_label(signatures, classes, links, store), "near-copies")
+        return materialize(_components(docs, width, threshold, block_size, store), "near-copies")
 
 
 def drop_near_duplicates(
@@ -79,14 +67,15 @@ def drop_near_duplicates(
     Of repeated rows one stays. Rows without an id or without words are linked with nothing, and
     stay; so do different texts under an id that stays.
     """
-    verdicts = (
-        jaccard_components(docs, width, threshold)
-        .where("n_links > 0")
-        .groupBy("doc_id")
-        .agg(F.bool_or(F.expr("doc_id = component_id")).alias("stays"), F.count("*").alias("rows"))
-        .where("NOT stays OR rows > 1")
-    )
-    verdicts = materialize(verdicts, "duplicates")
+    with temporary_tables(docs.sparkSession, "jaccard") as store:
+        verdicts = (
+            _components(docs, width, threshold, BLOCK_SIZE, store)
+            .where("n_links > 0")
+            .groupBy("doc_id")
+            .agg(F.expr("bool_or(doc_id = component_id) AS stays"), F.count("*").alias("rows"))
+            .where("NOT stays OR rows > 1")
+        )
+        verdicts = materialize(verdicts, "duplicates")
     doc_id = F.col("doc_id")
     single = matching(docs, doc_id, broadcast_if_few(verdicts.select("doc_id")), "anti")
     repeated = verdicts.where("stays").select("doc_id")
@@ -96,6 +85,26 @@ def drop_near_duplicates(
     return single.union(repeats.dropDuplicates(["doc_id", "text"]))
 
 
+def _components(
+    docs: DataFrame, width: int, threshold: float, block_size: int, store: Store
+) -> DataFrame:
+    """The rows of :func:`jaccard_components`, readable for as long as the tables of ``store``."""
+    threshold = Fraction(threshold).limit_denominator(10_000)
+    if width < 1 or not 0 < threshold <= 1:
+        raise ValueError("width must be positive, and threshold above 0 and at most 1")
+    docs = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    shingler = docs.sparkSession.sparkContext.broadcast(fit_shingler(docs, width))
+    signatures = store(_signatures(docs, shingler, threshold))
+    searchable = signatures.where("doc_id IS NOT NULL AND n_shingles > 0")
+    copies = F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+    classes = store(searchable.groupBy("digest", "check").agg(*copies))
+
+    members = store(_cell_members(searchable, classes, store))
+    survivors = store(_filter(_tiles(members, block_size, store), threshold))
+    links = store(_verify(survivors, docs, shingler, threshold))
+    return _label(signatures, classes, links, store)
+
+
 def _signatures(docs: DataFrame, shingler: Broadcast, threshold: Fraction) -> DataFrame:
     """Each row's size, counts and prefix. ``digest`` and ``check`` are its 128-bit fingerprint."""
 

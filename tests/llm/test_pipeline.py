@@ -1,6 +1,7 @@
 """Each stage of the corpus pipeline makes its own decisions, and no others."""
 
 import random
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -65,5 +66,14 @@ def test_each_stage_drops_what_was_planted_for_it(spark, planted_dir):
     assert rows(encoded, "doc_id", "token_ids", "round_trips") == expected
 
 
+def test_the_deduplicating_stages_leave_only_their_decisions_behind(spark, planted_dir):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    docs, before = read_table(spark, planted_dir, "documents"), set(shared.glob("starmart-*"))
+    corpus_pipeline.dedup_lines(spark, docs, planted_dir)
+    corpus_pipeline.dedup_documents(spark, docs, planted_dir)
+    left = {folder.name.rsplit("-", 1)[0] for folder in set(shared.glob("starmart-*")) - before}
+    assert left == {"starmart-boilerplate", "starmart-components", "starmart-duplicates"}
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path)).collect() == []
