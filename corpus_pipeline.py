@@ -29,7 +29,8 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's boilerplate lines, and bring ``n_chars`` up to date.
 
-    A document that held nothing else goes. One that was null or blank to begin with stays.
+    A document that held nothing else goes. One that was null or blank to begin with stays. A group
+    of copies counts as one page, so that its text is left for the next stage to keep once.
     """
     wrapped = docs.select(F.struct("*").alias("row"), "doc_id", "source", "text")
     cleaned = remove_boilerplate(wrapped, host="source", drop_emptied=True)

@@ -1,9 +1,10 @@
 """Removing the lines that a site repeats on many of its pages."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.rows import row_key, unused_name
+from starmart.llm.jaccard import component_ids
+from starmart.llm.rows import broadcast_if_few, row_key, unused_name
 from starmart.sources.scratch import Store, materialize, temporary_tables
 
 MAX_RATIO = 0.01
@@ -26,9 +27,14 @@ def remove_boilerplate(
     at least ``min_pages`` of them, which protects small sites. Lines end at line feeds and are
     compared without the blanks around them. All other lines, blank ones too, stay as they are.
 
-    Every row counts as a page, repeats included. A page of nothing but boilerplate is left blank,
-    or with ``drop_emptied`` is dropped. A null text stays null, and like an empty one has no lines.
-    Rows without a host form one site of their own.
+    Copying a text doesn't make it boilerplate. Equal texts, and near copies as
+    ``drop_near_duplicates`` groups them, count as one page, for a line and in the host's total. For
+    the sake of looser copies, a line also stays if most of its pages would lose most of their
+    words, unless its other pages alone make it boilerplate.
+
+    A page of nothing but boilerplate is left blank, or with ``drop_emptied`` is dropped. A null
+    text stays null, and like an empty one has no lines. Rows without a host form one site of their
+    own.
 
     Only hashes of lines are counted. Up to ``inline_lines`` boilerplate hashes are put into the
     plan, and no text is shuffled. With more, each page is joined once with the places of its own
@@ -37,7 +43,7 @@ def remove_boilerplate(
     site, lines = F.xxhash64(host), F.split("text", "\n")
     keys = F.transform(lines, lambda line: _line_key(site, line))
     with temporary_tables(docs.sparkSession, "line-counts") as store:
-        frequent = _frequent_lines(docs, site, keys, max_ratio, min_pages, store)
+        frequent = _frequent_lines(_page_lines(docs, site, store), max_ratio, min_pages, store)
         boilerplate = materialize(frequent, "boilerplate")
 
     work = unused_name(docs, "work")
@@ -87,18 +93,54 @@ def _line_key(site: Column, line: Column) -> Column:
     return F.xxhash64(site, _trimmed(line))
 
 
-def _frequent_lines(
-    docs: DataFrame, site: Column, keys: Column, max_ratio: float, min_pages: int, store: Store
-) -> DataFrame:
+def _page_lines(docs: DataFrame, site: Column, store: Store) -> DataFrame:
+    """``site, page, page_words, place, key, words`` of each line, and its ``group`` of copies.
+
+    Equal texts share a ``page``. A null text has one row, so that its site's total includes it.
+    """
+
+    def measured(line: Column) -> Column:
+        words = F.regexp_count(_trimmed(line), F.lit(r"\S+"))
+        return F.struct(_line_key(site, line).alias("key"), words.alias("words"))
+
+    page = F.xxhash64("text")
+    groups = component_ids(docs.select(page.alias("doc_id"), "text"), store).toDF("page", "group")
+    lines = F.transform(F.split("text", "\n"), measured)
+    page_words = F.aggregate("lines", F.lit(0), lambda words, line: words + line["words"])
+    stored = store(
+        docs.select(site.alias("site"), page.alias("page"), lines.alias("lines"))
+        .withColumn("page_words", page_words)
+        .select("site", "page", "page_words", F.posexplode_outer("lines").alias("place", "line"))
+        .select("site", "page", "page_words", "place", "line.*")
+    )
+    grouped = stored.join(broadcast_if_few(groups), "page", "left")
+    return grouped.withColumn("group", F.coalesce("group", "page"))
+
+
+def _frequent_lines(lines: DataFrame, max_ratio: float, min_pages: int, store: Store) -> DataFrame:
     """``site, key`` of the boilerplate.
 
-    Every page also counts once under a null key, so that one scan gives the sites' totals too. Both
-    counts are summed within each task first, which leaves little of a dominant site or line.
+    All counts are summed within each task first, which leaves little of a dominant site or line.
     """
-    with_total = F.array_distinct(F.array_append(keys, F.lit(None).cast("long")))
-    counts = docs.select(site.alias("site"), F.explode_outer(with_total).alias("key"))
-    counts = counts.groupBy("site", "key").agg(F.count("*").alias("pages"))
-    counts = store(counts.where(F.col("pages") >= min_pages))
-    totals = counts.where("key IS NULL").selectExpr("site", "pages AS total")
-    shares = counts.where(F.col("key") != _line_key(F.col("site"), F.lit(""))).join(totals, "site")
-    return shares.where(F.col("pages") / F.col("total") > max_ratio).select("site", "key")
+
+    def are_many(pages: str) -> Column:
+        return (F.col(pages) >= min_pages) & (F.col(pages) / F.col("total") > max_ratio)
+
+    totals = lines.groupBy("site").agg(F.count_distinct("group").alias("total"))
+    repeated = store(
+        lines.where("words > 0")
+        .groupBy("site", "key")
+        .agg(F.count_distinct("group").alias("pages"))
+        .join(totals, "site")
+        .where(are_many("pages"))
+    )
+    at_stake = F.sum("words").over(Window.partitionBy("site", "page"))
+    return (
+        lines.join(broadcast_if_few(repeated), ["site", "key"])
+        .distinct()
+        .withColumn("own_group", F.when(2 * at_stake <= F.col("page_words"), F.col("group")))
+        .groupBy("site", "key", "pages", "total")
+        .agg(F.count_distinct("own_group").alias("own_pages"))
+        .where((2 * F.col("own_pages") >= F.col("pages")) | are_many("own_pages"))
+        .select("site", "key")
+    )

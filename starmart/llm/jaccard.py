@@ -85,6 +85,12 @@ def drop_near_duplicates(
     return single.union(repeats.dropDuplicates(["doc_id", "text"]))
 
 
+def component_ids(docs: DataFrame, store: Store) -> DataFrame:
+    """``doc_id, component_id`` once for each id but its component's smallest, kept in ``store``."""
+    linked = _components(docs, WIDTH, THRESHOLD, BLOCK_SIZE, store).where("doc_id != component_id")
+    return store(linked.select("doc_id", "component_id").distinct())
+
+
 def _components(
     docs: DataFrame, width: int, threshold: float, block_size: int, store: Store
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """A line is boilerplate only where its own site repeats it."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ def test_lines_above_the_ratio_go_and_all_others_stay(spark, inline_lines):
         *[(5, "small", "Menu\n", "Menu\n", 2, 0)] * 2,
         *[(9, None, "Footer\nbody", "body", 2, 1)] * 2,
         (9, None, "other\nFooter", "other", 2, 1),
+        (10, None, "third\nFooter", "third", 2, 1),
     ]
     docs = with_clashing_columns(literal_rows(spark, [case[:3] for case in cases], PAGES))
     cleaned = remove_boilerplate(docs, "source", max_ratio=0.5, inline_lines=inline_lines)
@@ -49,5 +52,21 @@ def test_few_boilerplate_lines_cost_no_shuffle_and_hosts_can_come_from_urls(spar
     assert rows(remove_boilerplate(docs.limit(1), "source"), "n_removed") == [(0,)]
 
 
+def test_copies_neither_make_boilerplate_nor_hide_it(spark, tmp_path):
+    story = "a short story\nthat was passed on"
+    cases = [
+        *[("loose", f"{story}\nnote {n}\nMenu", f"{story}\nnote {n}") for n in range(20)],
+        *[("loose", f"page {n}\nMenu", f"page {n}") for n in range(3)],
+        ("loose", story, story),
+        *[("crowded", story, story)] * 400,
+        *[("crowded", f"page {n}\nMenu", f"page {n}") for n in range(3)],
+    ]
+    pages = [dict(doc_id=n, source=case[0], text=case[1]) for n, case in enumerate(cases)]
+    pq.write_table(pa.Table.from_pylist(pages), tmp_path / "documents.parquet")
+    cleaned = remove_boilerplate(spark.read.parquet(f"{tmp_path}/documents.parquet"), "source")
+    assert dict(rows(cleaned, "doc_id", "text")) == {n: case[2] for n, case in enumerate(cases)}
+    assert_job_matches_sql(spark, "site_line_dedup", "documents", str(tmp_path))
+
+
 def test_the_job_matches_plain_sql(spark, sample_dir):
     assert_job_matches_sql(spark, "site_line_dedup", "documents", sample_dir)

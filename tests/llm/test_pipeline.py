@@ -66,6 +66,23 @@ def test_each_stage_drops_what_was_planted_for_it(spark, planted_dir):
     assert rows(encoded, "doc_id", "token_ids", "round_trips") == expected
 
 
+def test_groups_that_hold_a_third_of_the_rows_each_keep_one_whole_document(spark, tmp_path):
+    chance = random.Random(7)
+    bodies = [f"{' '.join(prose(chance, 90))}\n{' '.join(prose(chance, 30))}" for _ in range(32)]
+    *others, exact, near = bodies
+    edited = [f"edit{n} {near}" if n % 2 else f"{near} edit{n}" for n in range(29)]
+    texts = [text + FOOTER for text in [*others, exact, near, *[exact] * 29, *edited]]
+    pages = [(n, text, "xx", "site", len(text)) for n, text in enumerate(texts)]
+    folder = write_tables(tmp_path, documents=pages)
+
+    cleaned = corpus_pipeline.dedup_lines(spark, read_table(spark, folder, "documents"), folder)
+    cleaned = materialize(cleaned, "cleaned")
+    expected = {n: text.removesuffix(FOOTER) for n, text in enumerate(texts)}
+    assert dict(rows(cleaned, "doc_id", "text")) == expected
+    kept = corpus_pipeline.dedup_documents(spark, cleaned, folder)
+    assert dict(rows(kept, "doc_id", "text")) == dict(enumerate(bodies))
+
+
 def test_the_deduplicating_stages_leave_only_their_decisions_behind(spark, planted_dir):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     docs, before = read_table(spark, planted_dir, "documents"), set(shared.glob("starmart-*"))
