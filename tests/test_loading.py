@@ -101,6 +101,48 @@ def test_size_and_compression_change_no_row(spark, tmp_path):
     assert rows(exports.good_records(bodies), *columns) == [r for r in whole if r[0] == "sound"]
 
 
+def test_a_large_gzip_file_is_parsed_by_many_tasks(spark, tmp_path):
+    stories = [(n, f"a\n\ufeffb {n}\n\nc") for n in range(400)]
+    text = export_text({"Complaint ID": n, HEADERS[-1]: story} for n, story in stories)
+    parsed = parsed_records(spark, write_files(tmp_path, {"a +%.csv.gz": text}), block_bytes=9_000)
+    good = parsed.selectExpr("*", "spark_partition_id() AS task").where("verdict = 'good'")
+    found = rows(good, "complaint_id", "narrative", "file", "task")
+    assert [row[:2] for row in found] == stories
+    assert {row[2] for row in found} == set(list_files(spark, str(tmp_path)))
+    assert max(Counter(row[3] for row in found).values()) < len(stories) / 4
+
+
+@pytest.mark.parametrize("block_bytes", [None, 20_000], ids=["whole", "in_blocks"])
+def test_binding_by_batch_agrees_with_binding_by_record(spark, tmp_path, block_bytes):
+    chance = random.Random(5)
+    usual = ["", '""', "x", " é ", "NULL", '"a,""b""\r\nc"', '5" nail', "\ufeff", "\\"]
+    odd = ["a\rb", '"a"b', "\0", '"\0,"', "a,b"]
+    times = ["", "2024-01-02T03:04:05.25+01:00", "20240102T0304Z", "2024-01-02T03:04:05Z", "never"]
+
+    def export(headers: list[str]) -> str:
+        records = (
+            [str(n), *chance.choices(times, k=2)]
+            + chance.choices(usual * 9 + odd, k=len(headers) - 3)
+            for n in range(300)
+        )
+        return "\n".join(map(",".join, [headers, *records]))
+
+    texts = {
+        "a.csv": export(HEADERS),
+        "b.csv.gz": export(HEADERS) + '\n1,"never closed',
+        "c.csv": export([*HEADERS, "Desk", "Tags", "Intake desk", "Desk", "Room"]),
+        "d.csv": export(HEADERS[:-1]),
+        "e.csv": "\n\nx",
+    }
+    files = list_files(spark, folder := write_files(tmp_path, texts))
+    by_record = parsed_records(spark, folder, block_bytes=block_bytes)
+    by_batch = exports.read_exports(spark, files, block_bytes=block_bytes)
+    shown = ("verdict", "file", "record", "if(verdict = 'good', to_json(struct(*)), NULL)")
+    assert by_batch.dtypes == by_record.dtypes
+    assert (found := rows(by_batch, *shown)) == rows(by_record, *shown)
+    assert len({row[0] for row in found}) == 5
+
+
 def test_a_very_long_field_is_read_whole(spark, tmp_path):
     narrative = 'a "quoted", line\n' * 100_000
     text = export_text([{"Consumer complaint narrative": narrative}])
