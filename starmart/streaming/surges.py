@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions.dates import months_through
 from starmart.functions.measures import row_count, totals
 from starmart.models.companies import with_company_name
+from starmart.operators.frames import union_all
 from starmart.settings import DEFAULT_START_DATE
 from starmart.sources.merge import Merger
 from starmart.sources.tables import Table, typed
@@ -64,15 +65,9 @@ def watch_surges(
 
         Merger(state, COMPANY_DAYS).merge(batch_id, summed, lambda _: _months_around(days, 0))
         nearby_days = state.read(COMPANY_DAYS, months=_months_around(days, _REACH))
-        nearby_days = nearby_days.join(added.select("company_name").distinct(), "company_name")
-        affected = added.selectExpr(
-            "company_name", f"explode(sequence(day, day + {_REACH})) AS alert_date"
-        ).distinct()
-        fresh = surge_alerts(nearby_days, start_date, min_week_count).select(*SURGE_ALERTS.columns)
 
         def merged(stored: DataFrame) -> DataFrame:
-            unaffected = stored.join(affected, affected.columns, "left_anti")
-            return unaffected.union(fresh.join(affected, affected.columns, "left_semi"))
+            return _revised(stored, added, nearby_days, start_date, min_week_count)
 
         Merger(warehouse, SURGE_ALERTS).merge(batch_id, merged)
 
@@ -101,6 +96,27 @@ def surge_alerts(days: DataFrame, start_date: date, min_week_count: int) -> Data
     )
 
 
+def _revised(
+    alerts: DataFrame, added: DataFrame, days: DataFrame, start_date: date, min_week_count: int
+) -> DataFrame:
+    """The alerts, worked out again for the ``added`` companies on the dates that any of them reach.
+
+    Companies and dates are matched apart. Their pairs are many times the batch, which Spark does
+    not foresee when it chooses what to broadcast.
+    """
+    companies = added.select("company_name").distinct()
+    reach = f"explode(sequence(day, day + {_REACH})) AS alert_date"
+    dates = added.select("day").distinct().selectExpr(reach).distinct()
+    fresh = surge_alerts(days.join(companies, "company_name", "semi"), start_date, min_week_count)
+    return union_all(
+        [
+            alerts.join(companies, "company_name", "anti"),
+            alerts.join(companies, "company_name", "semi").join(dates, "alert_date", "anti"),
+            fresh.select(*SURGE_ALERTS.columns).join(dates, "alert_date", "semi"),
+        ]
+    )
+
+
 def _months_around(days: list[date], reach: int) -> set[date]:
     span = timedelta(days=reach)
     spans = (months_through(day - span, min(day, date.max - span) + span) for day in days)

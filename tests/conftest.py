@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/Anchorage",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.ui.retainedExecutions": "10",
+        "spark.ui.retainedStages": "100000",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
     }

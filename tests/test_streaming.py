@@ -18,6 +18,7 @@ from starmart.streaming import closures, counts, facts, ingest, runner, scorecar
 from starmart.streaming.replay import replay
 from tests.builders import complaint, export_text, scattered, sources
 from tests.comparison import assert_matches_sql, rows
+from tests.effort import effort
 from tests.faults import DEATH, dying
 
 
@@ -111,6 +112,21 @@ def test_late_complaints_raise_change_and_withdraw_alerts(spark, warehouse):
     ]
 
 
+def test_alerts_are_revised_without_broadcasting_each_companys_dates(spark, warehouse):
+    inputs = sources(spark, [complaint(1)])
+    firms = spark.range(20_000).selectExpr("'Firm ' || greatest(id, 9) AS company")
+    feed = inputs.raw_complaints.drop("company").crossJoin(firms)
+
+    def start(inbox):
+        arrivals = staged(runner.read_feed(spark, inbox))
+        return surges.watch_surges(arrivals, warehouse, inputs.company_overrides)
+
+    with effort(spark) as spent:
+        replay([feed], start)
+    assert rows(warehouse.read(surges.SURGE_ALERTS)) == [("Firm 9", date(2024, 1, 15), 10, 0)]
+    assert spent["largest_result"] < 1_000_000
+
+
 def test_each_export_file_is_taken_once_however_old_it_looks(tmp_path, warehouse):
     inbox = tmp_path / "in box"
     inbox.mkdir()
