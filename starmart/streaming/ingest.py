@@ -13,7 +13,7 @@ from starmart.plans.load import (
     land,
     reject_unread_files,
 )
-from starmart.session import concurrently
+from starmart.session import concurrently, in_session, listing_settings, session_with
 from starmart.sources.archive import delivery_file_id, delivery_time
 from starmart.sources.files import is_hidden, list_files, literal_path, plain_path
 from starmart.sources.parquet import read_folder
@@ -46,8 +46,9 @@ def ingest_exports(
     hidden = [(path, HIDDEN_FILE, None) for path in list_files(spark, inbox) if is_hidden(path)]
     hidden = literal_rows(spark, hidden, REJECTED_RECORDS.schema)
     warehouse.append_batch(REJECTED_RECORDS, hidden, _HIDDEN_FILES_BATCH)
+    lister = session_with(spark, listing_settings(spark))
     arrivals = (
-        arriving_files(spark, _FILE_SCHEMA)
+        arriving_files(lister, _FILE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .load(inbox, format="binaryFile")
         .select(
@@ -59,7 +60,7 @@ def ingest_exports(
     )
 
     def append(files: DataFrame, batch_id: int) -> None:
-        listed = files.toArrow()
+        listed = files.coalesce(spark.sparkContext.defaultParallelism).toArrow()
         paths = _files_of_batch(spark, checkpoint_folder(warehouse, _JOB), batch_id)
         sizes = dict.fromkeys(paths, 0)
         sizes |= zip(listed["file"].to_pylist(), listed["length"].to_pylist())
@@ -79,7 +80,7 @@ def ingest_exports(
                 ],
             )
 
-    return start_job(arrivals, warehouse, _JOB, append, interval)
+    return start_job(in_session(arrivals, spark), warehouse, _JOB, append, interval)
 
 
 def _files_of_batch(spark: SparkSession, checkpoint: str, batch_id: int) -> list[str]:

@@ -151,6 +151,19 @@ def test_each_export_file_is_taken_once_however_old_it_looks(tmp_path, warehouse
     ]
 
 
+def test_an_inbox_of_many_folders_takes_fewer_tasks_than_files(spark, tmp_path, warehouse):
+    for n in range(count := 1_100):
+        (folder := tmp_path / "inbox" / str(n)).mkdir(parents=True)
+        (folder / "export.csv").write_text(export_text([{"Complaint ID": n}]))
+    with effort(spark) as spent:
+        stream = ingest.ingest_exports(str(tmp_path / "inbox"), warehouse)
+        assert stream.id in [active.id for active in spark.streams.active]
+        stream.awaitTermination()
+    raw = warehouse.read_batches(ingest.INGESTED_TABLE)
+    assert rows(raw, "complaint_id") == [(n,) for n in range(count)]
+    assert spent["tasks"] < count / 4
+
+
 def test_many_batches_leave_no_pile_of_superseded_state(spark, warehouse, tmp_path):
     inbox, overrides = str(tmp_path / "inbox"), sources(spark).company_overrides
     versions = [complaint(1, company=f"Firm {n}", loaded=f"2024-03-{n}") for n in range(10, 19)]
