@@ -80,7 +80,7 @@ class StoredStar:
         if table in tables.REPORTS:
             self.warehouse.draft(table, report_rows(table, self.warehouse, self.settings))
         else:
-            self.warehouse.draft(table, self._model(table.name))
+            self.warehouse.draft(table.rescanning(), self._model(table.name))
         written = self.warehouse.read_draft(table)
         if table == tables.FCT_COMPLAINTS:
             confirm_fact(self.counted_models(), written)

@@ -16,6 +16,9 @@ from starmart.sources import scratch
 from starmart.sources.csv_records import read_records
 from starmart.sources.inputs import DataFolder
 from starmart.sources.tables import FCT_COMPLAINTS
+from tests.builders import complaint, data_files, sources
+from tests.comparison import assert_same_rows
+from tests.effort import effort
 
 LAZY_JOBS = [
     *(name for name, job in JOBS.items() if job.__module__.endswith(("audits", "dashboard"))),
@@ -125,3 +128,19 @@ def test_raw_is_stored_by_month_and_exports_are_parsed_without_a_shuffle(
     assert re.search(r"PartitionFilters: .*month#\d+ >= 2025-08-01", plan_of(period))
     (tmp_path / "a.csv").write_text("header\nrecord\n")
     assert "Exchange" not in operators(plan_of(read_records(spark, {f"{tmp_path}/a.csv": 14})))
+
+
+def test_raw_and_the_fact_are_stored_by_month_without_shuffling_them(spark, warehouse):
+    days = [None, *(f"202{year}-{month:02}-09" for year in (3, 4) for month in range(1, 13))]
+    inputs = sources(spark, [complaint(n, day) for n, day in enumerate(days * 40)])
+    with effort(spark) as spent:
+        store_raw(raw := inputs.raw_complaints.coalesce(4), warehouse)
+    assert spent["shuffled_rows"] == 0 and spent["tasks"] > 1
+    assert len(data_files(warehouse.path(RAW_TABLE))) == len(days)
+    assert_same_rows(warehouse.read(RAW_TABLE).select(*raw.columns), raw)
+
+    star = build_warehouse(inputs, warehouse, SETTINGS, checks=())
+    with effort(spark) as spent:
+        star.rebuild(FCT_COMPLAINTS)
+    assert spent["shuffled_rows"] < 200
+    assert_same_rows(warehouse.read(FCT_COMPLAINTS), star.models.fct_complaints)
