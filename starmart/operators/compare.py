@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import totals
+from starmart.operators.frames import in_smaller_tasks
+from starmart.sources.scratch import materialize
 
 
 class RowCountMismatch(RuntimeError):
@@ -21,12 +23,22 @@ def require_same_row_count(
         raise RowCountMismatch(f"{name} differs from its source by {surplus:+} rows")
 
 
-def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """``row_count, added_rows, removed_rows``, comparing whole rows and counting each copy."""
-    removed = before.selectExpr("struct(*)", "-1")
-    sides = after.selectExpr("struct(*) AS row", "1 AS sign").union(removed)
+def row_changes(before: DataFrame, after: DataFrame, numbered: Sequence[str] = ()) -> DataFrame:
+    """``row_count, added_rows, removed_rows``, comparing whole rows and counting each copy.
+
+    ``numbered`` names columns of long texts that repeat much, such as dimension keys. Each of their
+    values gets a number of its own, which is shuffled in its place. That changes no result.
+    """
+    places = {name: f"column_{place}" for place, name in enumerate(after.columns)}
+    both = after.selectExpr("*", "1").union(before.selectExpr("*", "-1"))
+    both = both.toDF(*places.values(), "sign")
+    sides = in_smaller_tasks(both, both.columns[0])
+    for column in (places[name] for name in numbered):
+        values = both.select(column).distinct()
+        numbers = materialize(values.withColumn("n", F.monotonically_increasing_id()), "numbers")
+        sides = sides.join(numbers, column, "left").withColumn(column, F.col("n")).drop("n")
     return (
-        sides.groupBy("row")
+        sides.groupBy(*places.values())
         .agg(F.expr("count_if(sign > 0) AS row_count"), F.expr("sum(sign) AS net"))
         .selectExpr("*", "greatest(net, 0) AS added_rows", "greatest(-net, 0) AS removed_rows")
         .agg(*totals("row_count", "added_rows", "removed_rows"))

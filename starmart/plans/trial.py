@@ -13,7 +13,7 @@ from starmart.plans.stored_star import MARTS, StoredStar, dependents
 from starmart.quality.suite import ALL_CHECKS
 from starmart.session import concurrently
 from starmart.sources.files import absolute
-from starmart.sources.tables import LOOKUPS, QUALITY_REPORT, REPORTS, Table
+from starmart.sources.tables import FCT_COMPLAINTS, LOOKUPS, QUALITY_REPORT, REPORTS, Table
 from starmart.sources.warehouse import Overlay, Warehouse
 
 
@@ -49,6 +49,10 @@ def try_lookups(
     own_checks = [check for check in checks if check.relation in affected]
     report = overlay.store(QUALITY_REPORT, trial.check(own_checks))
 
+    def compared(mart: Table) -> DataFrame:
+        keys = ("company_key", "product_key") if mart == FCT_COMPLAINTS else ()
+        return row_changes(base.read(mart), overlay.read(mart), numbered=keys)
+
     failed = report.groupBy("relation").agg(F.expr("count_if(status = 'fail') AS failed_checks"))
-    changes = {mart.name: row_changes(base.read(mart), overlay.read(mart)) for mart in rebuilt}
+    changes = {mart.name: compared(mart) for mart in rebuilt}
     return stack(changes, "relation").join(failed, "relation", "left").fillna(0, "failed_checks")

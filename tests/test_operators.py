@@ -2,11 +2,13 @@
 
 import itertools
 import random
+from collections import Counter
 
 import pytest
 
 from starmart.operators.batches import split_by_time
-from starmart.operators.frames import literal_rows
+from starmart.operators.compare import row_changes
+from starmart.operators.frames import in_smaller_tasks, literal_rows
 from starmart.operators.gapfill import fill_gaps
 from starmart.operators.graphs import connected_components, follow_chains
 from starmart.operators.joins import join_salted
@@ -14,6 +16,7 @@ from starmart.operators.near_matches import one_edit_pairs
 from starmart.operators.sampling import sample_by_key
 from tests.builders import instant
 from tests.comparison import rows
+from tests.effort import effort
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -95,3 +98,27 @@ def test_a_sample_depends_only_on_key_and_seed_and_grows_with_the_chance(spark):
     assert tenth != chosen(2_000, 0.1, seed=8)
     with pytest.raises(ValueError):
         chosen(10, 10)
+
+
+def test_numbered_columns_shrink_a_comparison_and_keep_it_exact(spark):
+    def facts(count: int, firms: int):
+        key = f"md5(string(nullif(id % 20000 % {firms}, 7))) AS key"
+        return spark.range(count).selectExpr("nullif(id % 20000, 3) AS id", key, "md5(key) AS n")
+
+    before, after = facts(21_000, 3_000), facts(20_500, 4_000)
+    old, new = Counter(rows(before)), Counter(rows(after))
+    shuffled = []
+    for numbered in ((), ("key", "n")):
+        changes = row_changes(before, after, numbered)
+        with effort(spark) as spent:
+            assert rows(changes) == [(new.total(), (new - old).total(), (old - new).total())]
+        shuffled.append(spent["shuffled_bytes"])
+    assert shuffled[1] < shuffled[0] / 2
+
+
+def test_only_large_splits_are_sliced_and_no_row_is_lost(spark):
+    scan = spark.range(0, 600, 1, 2).selectExpr("nullif(id % 50, 0) AS key")
+    sliced = in_smaller_tasks(scan, "key", task_rows=100)
+    assert sliced.rdd.getNumPartitions() == 6 and rows(sliced) == rows(scan)
+    assert in_smaller_tasks(scan, "key", task_rows=300) is scan
+    assert rows(in_smaller_tasks(scan.limit(0), "key")) == []
