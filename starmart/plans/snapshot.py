@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.models.versions import load_versions
+from starmart.operators.frames import in_smaller_tasks
 from starmart.sources.tables import Table, typed
 from starmart.sources.upsert import KeyedTable
 from starmart.sources.warehouse import BatchId, Warehouse
@@ -56,7 +57,7 @@ def _extended(history: DataFrame, batch: DataFrame) -> DataFrame:
     known = history.selectExpr(
         *carried, "first_received_date", "explode(seen_at) AS loaded_at", "false AS is_new"
     )
-    arrivals = load_versions(batch).selectExpr(
+    arrivals = load_versions(in_smaller_tasks(batch, "complaint_id")).selectExpr(
         *carried, "received_date AS first_received_date", "loaded_at", "true AS is_new"
     )
     in_order = Window.partitionBy("complaint_id").orderBy("loaded_at", "is_new")

@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from starmart.session import in_session
 from starmart.sources import parquet
 from starmart.sources.catalog import Schema, parquet_relation
 from starmart.sources.files import Ledger
@@ -24,6 +25,8 @@ from starmart.sources.merge import AppliedBatches
 from starmart.sources.tables import Table
 from starmart.sources.warehouse import BatchId, Warehouse
 
+_FILTER_WORDS_LOG2 = 20
+
 
 class Part(NamedTuple):
     """The number of a part's folder, and how many rows it holds."""
@@ -55,10 +58,9 @@ class KeyedTable:
         spark, frames = self.warehouse.spark, {}
         for age, part in enumerate(self.parts()):
             rows = parquet.read_folder(spark, self._layout(age), self._path(part), months=months)
-            if keys is not None:
-                rows = rows.join(keys.select(self.key).distinct(), self.key, "left_semi")
-            frames[f"part_{age}"] = rows
-        current = spark.sql(self._current_sql([f"{{{name}}}" for name in frames]), **frames)
+            frames[f"part_{age}"] = rows if keys is None else self._of_keys(rows, keys)
+        relations = [f"{{{name}}}" for name in frames]
+        current = spark.sql(self._current_sql(relations, sift=keys is None), **frames)
         if months is None:
             return current
         return current.where(parquet.month_of(self.table).isin(list(months)))
@@ -113,8 +115,37 @@ class KeyedTable:
         spark = self.warehouse.spark
         return self._current_sql([parquet_relation(spark, self._path(part)) for part in parts])
 
-    def _current_sql(self, relations: Sequence[str]) -> str:
-        """The large oldest part is only filtered by the others' keys, never grouped or sorted."""
+    def _of_keys(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        keys = keys.selectExpr(f"CAST({self.key} AS {self.table.columns[self.key]}) AS {self.key}")
+        query = f"""
+            SELECT {", ".join(self.table.columns)} FROM ({self._sifted_sql("{rows}", "{keys}")})
+            LEFT SEMI JOIN (SELECT DISTINCT {self.key} AS _wanted FROM {{keys}})
+            ON _candidate = _wanted"""
+        spark = self.warehouse.spark
+        return spark.sql(query, rows=rows, keys=in_session(keys, spark))
+
+    def _sifted_sql(self, rows: str, keys: str) -> str:
+        """The rows with a ``_candidate``: their key, or null if that is surely not among ``keys``.
+
+        A Bloom filter of bounded size decides, so that only candidates need to be shuffled for an
+        exact join, however many the keys are.
+        """
+        hashed = f"xxhash64({self.key})"
+        word = f"shiftrightunsigned({hashed}, {64 - _FILTER_WORDS_LOG2})"
+        bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {n}) & 63))" for n in (0, 6))
+        return f"""
+            SELECT /*+ BROADCAST(bloom) */ {", ".join(self.table.columns)},
+                   if((_bits | {bits}) = _bits, {self.key}, NULL) AS _candidate
+            FROM {rows}
+            LEFT JOIN (
+                SELECT {word} AS _word, bit_or({bits}) AS _bits FROM {keys} GROUP BY {word}
+            ) AS bloom ON {word} = _word"""
+
+    def _current_sql(self, relations: Sequence[str], sift: bool = True) -> str:
+        """The large oldest part is only filtered by the others' keys, never grouped or sorted.
+
+        With ``sift``, its rows that surely have no successor bypass the join with those keys.
+        """
         columns = ", ".join(self.table.columns)
         if not relations:
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.table.columns.items())
@@ -125,8 +156,17 @@ class KeyedTable:
         changes = " UNION ALL ".join(
             f"SELECT {columns}, {age} AS part FROM {relation}" for age, relation in enumerate(newer)
         )
+        unchanged = f"SELECT {columns} FROM {oldest} LEFT ANTI JOIN ({changes}) USING ({self.key})"
+        if sift:
+            sifted = self._sifted_sql(oldest, f"({changes})")
+            unchanged = f"""
+                SELECT {columns} FROM ({sifted}) WHERE _candidate IS NULL
+                UNION ALL
+                SELECT {columns} FROM (SELECT * FROM ({sifted}) WHERE _candidate IS NOT NULL)
+                LEFT ANTI JOIN (SELECT {self.key} AS _changed FROM ({changes}))
+                ON _candidate = _changed"""
         return f"""
-            SELECT {columns} FROM {oldest} LEFT ANTI JOIN ({changes}) USING ({self.key})
+            {unchanged}
             UNION ALL
             SELECT {columns}
             FROM (SELECT *, max(part) OVER (PARTITION BY {self.key}) AS newest FROM ({changes}))

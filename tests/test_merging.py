@@ -13,6 +13,7 @@ from starmart.sources.upsert import KeyedTable
 from starmart.sources.warehouse import Warehouse
 from tests.builders import data_files, frame
 from tests.comparison import rows
+from tests.effort import effort
 from tests.faults import DEATH, dying, poisoned
 
 JAN, FEB, MAR = (date(2024, month, 1) for month in (1, 2, 3))
@@ -138,3 +139,18 @@ def test_a_failed_replacement_leaves_the_last_good_table(spark, warehouse, month
         assert rows(by_name) == rows(warehouse.read(table)) == [(n, day, 1)]
     warehouse.replace(table, warehouse.read(table).withColumn("n", F.lit(5)))
     assert rows(spark.table("safe_test.totals"), "n") == [(5,)]
+
+
+def test_keys_too_many_to_broadcast_leave_the_other_rows_unshuffled(spark, warehouse):
+    stored = spark.range(50_000).selectExpr("int(id) AS id", f"DATE '{JAN}' AS day", "1L AS n")
+    batch, table = stored.where("id % 100 = 0"), KeyedTable(warehouse, TOTALS, "id")
+    table.upsert(0, stored, adding(stored))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with effort(spark) as spent:
+            table.upsert(1, batch.selectExpr("bigint(id) AS id"), adding(batch))
+            found = rows(table.read(), "id", "n")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert found == [(n, 1 if n % 100 else 2) for n in range(50_000)]
+    assert spent["shuffled_rows"] < 10_000
