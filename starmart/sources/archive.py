@@ -4,20 +4,34 @@ A delivery is named ``<file_id>@<fetched_at in microseconds>@<its own name>``, w
 identity travels with it. It is either a file, or a ``delivery=`` folder that holds one.
 """
 
-from pyspark.sql import Column, DataFrame
+import os
+from collections import Counter
+from collections.abc import Iterable
+
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import spread
+from starmart.session import share_package
+from starmart.sources.files import absolute, make_folder
 
 _DELIVERY = r"/(?:delivery=)?(-?\d+)@(-?\d+)@[^/]*(?:/[^/]*)?\z"
 
 
 def restore_exports(archive: DataFrame, folder: str) -> None:
-    """Write each ``body`` as a delivery in ``folder``. Spark ends every file with a line feed."""
+    """Write each ``body`` as a delivery in ``folder``. Every file ends with a line feed."""
     own_name = F.regexp_replace(F.right("file_name", F.lit(100)), r"[^A-Za-z0-9_.-]|_COPYING_", "-")
     name = F.concat_ws("@", "file_id", F.unix_micros("fetched_at"), own_name)
     deliveries = spread(archive.select(name.alias("delivery"), "body"))
-    deliveries.write.mode("append").partitionBy("delivery").text(folder, compression="none")
+    spark = archive.sparkSession
+    scheme, _, path = absolute(spark, make_folder(spark, folder)).partition(":")
+    if scheme == "file":
+        # On a mounted folder, Spark's writer may start several processes to create one file.
+        share_package(spark)
+        deliveries.foreachPartition(lambda rows: _write_files(rows, path))
+    else:
+        deliveries.write.mode("append").partitionBy("delivery").text(folder, compression="none")
 
 
 def delivery_file_id(path: Column | str) -> Column:
@@ -28,3 +42,14 @@ def delivery_file_id(path: Column | str) -> Column:
 def delivery_time(path: Column | str) -> Column:
     """The time of delivery in a delivered file's path, or null."""
     return F.timestamp_micros(F.regexp_extract(path, _DELIVERY, 2).try_cast("bigint"))
+
+
+def _write_files(deliveries: Iterable[Row], folder: str) -> None:
+    """A repeated task writes the same bytes to the same files, and never empties one first."""
+    task, copies = TaskContext.get().partitionId(), Counter()
+    for name, body in deliveries:
+        copies[name] += 1
+        path = f"{folder}/{name}.{task}-{copies[name]}.txt"
+        with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as file:
+            file.write(f"{body or ''}\n".encode())
+            file.truncate()

@@ -16,6 +16,7 @@ from starmart.operators.frames import literal_rows
 from starmart.plans import load
 from starmart.queries import loading
 from starmart.sources import exports, tables
+from starmart.sources.archive import restore_exports
 from starmart.sources.csv_records import read_records
 from starmart.sources.files import list_files
 from starmart.sources.warehouse import Warehouse
@@ -193,6 +194,33 @@ def test_a_trial_load_keeps_only_qualifying_records(tmp_path, warehouse):
     assert set(rows(warehouse.read(load.RAW_TABLE), "complaint_id")) < {(2,), (3,), (4,)}
 
 
+def test_many_files_are_listed_in_few_calls(spark, tmp_path, monkeypatch):
+    expected = {}
+    for n in range(300):
+        folder = write_files(tmp_path / f"d [{n}]", {"é %20\n.csv": "x" * n, "_SUCCESS": ""})
+        expected[f"file:{folder}/é %20\n.csv"] = n
+    write_files(tmp_path / "_unfinished", {"a.csv": ""})
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def counted(command, *arguments, **options):
+        calls.append(command[0])
+        return send(command, *arguments, **options)
+
+    monkeypatch.setattr(client, "send_command", counted)
+    found = list_files(spark, str(tmp_path))
+    assert 0 < calls.count("c") < 100
+    del found[f"file:{tmp_path}/_unfinished"]
+    assert found == expected
+
+
+def test_each_archived_export_is_restored_as_one_file_and_nothing_else(spark, tmp_path):
+    archive = [(1, "a.gz", LOADED_AT, "é\r\n"), *[(2, "../b", LOADED_AT, "twice")] * 20]
+    restore_exports(literal_rows(spark, archive, tables.EXPORT_FILES.schema), f"{tmp_path}/in box")
+    found = [file.read_bytes() for file in sorted((tmp_path / "in box").iterdir())]
+    assert found == [f"{body}\n".encode() for *_, body in archive]
+
+
 def test_everything_that_validation_counts_as_bad_is_set_aside(spark, odd_dir):
     refused = "int(status IN ('empty', 'bad_header'))"
     verdicts = loading.validate_export_files(spark, odd_dir).where("status != 'ok'")
