@@ -1,10 +1,19 @@
 """Removing the lines that a site repeats on many of its pages."""
 
+from collections.abc import Iterator
+from functools import reduce
+from operator import or_
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.llm import ragged
+from starmart.llm.batches import Columns, map_batches
 from starmart.llm.jaccard import component_ids
 from starmart.llm.rows import broadcast_if_few, row_key, unused_name
+from starmart.llm.words import spaced_word_counts
 from starmart.sources.scratch import Store, materialize, temporary_tables
 
 MAX_RATIO = 0.01
@@ -86,7 +95,9 @@ def _with_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(_BLANKS))
+    """Trimming by a set of characters walks the whole line, so a look at its ends comes first."""
+    ends = (test(blank) for test in (line.startswith, line.endswith) for blank in _BLANKS)
+    return F.when(reduce(or_, ends), F.btrim(line, F.lit(_BLANKS))).otherwise(line)
 
 
 def _line_key(site: Column, line: Column) -> Column:
@@ -98,25 +109,33 @@ def _page_lines(docs: DataFrame, site: Column, store: Store) -> DataFrame:
 
     Equal texts share a ``page``. A null text has one row, so that its site's total includes it.
     """
-
-    def measured(line: Column) -> Column:
-        words = F.regexp_count(_trimmed(line), F.lit(r"\S+"))
-        return F.struct(_line_key(site, line).alias("key"), words.alias("words"))
-
     page = F.xxhash64("text")
     groups = component_ids(docs.select(page.alias("doc_id"), "text"), store).toDF("page", "group")
-    lines = F.transform(F.split("text", "\n"), measured)
-    page_words = F.aggregate("lines", F.lit(0), lambda words, line: words + line["words"])
+    lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), _trimmed)
+    pages = _with_once(docs.select(site.alias("site"), page.alias("page"), "text"), "lines", lines)
+    keys = F.transform("lines", lambda line: F.xxhash64("site", line))
     stored = store(
-        docs.select(site.alias("site"), page.alias("page"), lines.alias("lines"))
-        .withColumn("page_words", page_words)
-        .select("site", "page", "page_words", F.posexplode_outer("lines").alias("place", "line"))
-        .select("site", "page", "page_words", "place", "line.*")
+        map_batches(
+            pages.select("site", "page", "lines", keys.alias("keys")),
+            _measure_lines,
+            "site bigint, page bigint, page_words int, place int, key bigint, words int",
+        )
     )
     grouped = stored.join(broadcast_if_few(groups), "page", "left")
     return grouped.withColumn("group", F.coalesce("group", "page"))
 
 
+def _measure_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for pages in batches:
+        keys, offsets = ragged.from_lists(pages["keys"])
+        words = spaced_word_counts(pages["lines"].flatten())
+        page_words = np.diff(ragged.offsets_of(words)[offsets])
+        owners = np.repeat(np.arange(len(pages)), np.diff(offsets))
+        places = np.arange(len(keys)) - offsets[owners]
+        site, page = (pages[name].take(owners) for name in ("site", "page"))
+        yield [site, page, page_words[owners], places, keys, words]
+
+
 def _frequent_lines(lines: DataFrame, max_ratio: float, min_pages: int, store: Store) -> DataFrame:
     """``site, key`` of the boilerplate.
 

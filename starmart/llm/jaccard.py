@@ -87,14 +87,24 @@ def drop_near_duplicates(
 
 def component_ids(docs: DataFrame, store: Store) -> DataFrame:
     """``doc_id, component_id`` once for each id but its component's smallest, kept in ``store``."""
-    linked = _components(docs, WIDTH, THRESHOLD, BLOCK_SIZE, store).where("doc_id != component_id")
-    return store(linked.select("doc_id", "component_id").distinct())
+    signatures, classes, links = _search(docs, WIDTH, THRESHOLD, BLOCK_SIZE, store)
+    copied = classes.where("copies > 1").selectExpr("digest", "check", "doc_id AS root")
+    copies = signatures.join(broadcast_if_few(copied), ["digest", "check"])
+    edges = links.select("doc_id", "root").union(copies.select("doc_id", "root"))
+    return store(connected_components(edges).toDF("doc_id", "component_id"))
 
 
 def _components(
     docs: DataFrame, width: int, threshold: float, block_size: int, store: Store
 ) -> DataFrame:
     """The rows of :func:`jaccard_components`, readable for as long as the tables of ``store``."""
+    return _label(*_search(docs, width, threshold, block_size, store), store)
+
+
+def _search(
+    docs: DataFrame, width: int, threshold: float, block_size: int, store: Store
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows' signatures, the classes of equal sets, and the links between those classes."""
     threshold = Fraction(threshold).limit_denominator(10_000)
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
@@ -108,7 +118,7 @@ def _components(
     members = store(_cell_members(searchable, classes, store))
     survivors = store(_filter(_tiles(members, block_size, store), threshold))
     links = store(_verify(survivors, docs, shingler, threshold))
-    return _label(signatures, classes, links, store)
+    return signatures, classes, links
 
 
 def _signatures(docs: DataFrame, shingler: Broadcast, threshold: Fraction) -> DataFrame:

@@ -74,6 +74,11 @@ def spaced_words(texts: pa.Array) -> Words:
     return _runs(data, bounds, (data != 32) & (data - np.uint8(9) > 4))
 
 
+def spaced_word_counts(texts: pa.Array) -> np.ndarray:
+    """How many :func:`spaced_words` each text has."""
+    return np.diff(spaced_words(texts).offsets)
+
+
 def plain_words(texts: pa.Array) -> Words:
     """Runs of letters, digits and combining marks, in any script."""
     data, bounds = ragged.from_binaries(texts)

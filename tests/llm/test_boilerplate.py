@@ -5,9 +5,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm.boilerplate import remove_boilerplate
+from starmart.llm.boilerplate import _page_lines, remove_boilerplate
 from starmart.llm.url_filter import url_host
 from starmart.operators.frames import literal_rows
+from starmart.sources.scratch import temporary_tables
 from tests.comparison import rows
 from tests.llm.corpus import assert_job_matches_sql, with_clashing_columns
 
@@ -68,5 +69,17 @@ def test_copies_neither_make_boilerplate_nor_hide_it(spark, tmp_path):
     assert_job_matches_sql(spark, "site_line_dedup", "documents", str(tmp_path))
 
 
+def test_lines_are_measured_without_a_pattern_match_for_each_word(spark, capsys):
+    text = "a  b\tc\n\n\xa0 é\xa0d \xa0\r\n\xa0\né\xa0d"
+    docs = literal_rows(spark, [(1, "a", text), (2, "a", None)], PAGES)
+    with temporary_tables(spark, "test") as store:
+        lines = _page_lines(docs, F.col("doc_id"), lambda table: table.explain() or store(table))
+        found = rows(lines, "site", "place", "words", "page_words", "key")
+    counts = [(1, place, words, 5) for place, words in enumerate([3, 0, 1, 0, 1])]
+    assert [row[:4] for row in found] == [*counts, (2, 0, 0, 0)]
+    assert found[2][4] == found[4][4] != found[0][4]
+    assert "regexp" not in capsys.readouterr().out
+
+
 def test_the_job_matches_plain_sql(spark, sample_dir):
     assert_job_matches_sql(spark, "site_line_dedup", "documents", sample_dir)
